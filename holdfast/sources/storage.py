@@ -1,0 +1,100 @@
+"""Folders on any file system that Spark can reach, and the shared scratch space."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.encoding import constant
+from holdfast.schemas import Columns, ddl
+
+_FINISHED = "_FINISHED"
+_scratch_lock = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A location that jobs read and write. `folder / "name"` is a location inside it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def read(self, columns: Columns) -> DataFrame:
+        """The Parquet table here. Stating its columns spares Spark a job to look them up."""
+        return self.spark.read.schema(ddl(columns)).parquet(self.path)
+
+    def read_or_empty(self, columns: Columns) -> DataFrame:
+        return self.read(columns) if self.exists() else empty_table(self.spark, columns)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the Parquet table here, and return that table."""
+        rows.write.mode("overwrite").parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def mark_finished(self) -> None:
+        """Record that everything here is complete. Unlike `_SUCCESS`, this does not depend on the committer."""
+        file_system, marker = (self / _FINISHED)._resolve()
+        file_system.create(marker, True).close()
+
+    def is_finished(self) -> bool:
+        return (self / _FINISHED).exists()
+
+    def finished_children(self) -> list[str]:
+        file_system, markers = (self / "*" / _FINISHED)._resolve()
+        return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
+    """A few summary rows as a one-partition table that, unlike `createDataFrame`, starts no Python workers."""
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{ddl(columns)}>>")))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder that all executors can reach."""
+    return Folder(spark, _checkpoint_dir(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared scratch space, where they outlive any executor."""
+    _checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    with _scratch_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_scratch(context.master))
+        return context.getCheckpointDir()
+
+
+def _local_scratch(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    folder = tempfile.mkdtemp(prefix="holdfast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
