@@ -8,7 +8,7 @@ from holdfast.functions.risk import bulk_risk_level
 from holdfast.models.churn_model import RANDOM_FOREST
 from holdfast.operators.sampling import with_split
 from holdfast.plans.features import rebuild_features, stored_features
-from holdfast.plans.ingestion import ingest_export
+from holdfast.plans.ingestion import ingest_export, require_counts_match
 from holdfast.plans.reporting import KEY_FEATURES
 from holdfast.plans.training import train_one
 from holdfast.schemas import ACCOUNT, FEATURE_TABLE, LABEL
@@ -27,10 +27,6 @@ RISK_SCORES = {
 }
 
 
-class RowCountError(RuntimeError):
-    """A table did not read back with the number of rows that were loaded."""
-
-
 def run_all_phases(
     export: Folder,
     store: Folder,
@@ -45,18 +41,13 @@ def run_all_phases(
     """
     models = ModelStore(store)
 
-    def ingest() -> None:
-        failed = [row.source_table for row in ingest_export(export, store).where("NOT verified").collect()]
-        if failed:
-            raise RowCountError(f"These tables did not read back with the rows that were loaded: {failed}")
-
     def score() -> None:
         scored = models.load(run_id).score(stored_features(store)).select(ACCOUNT, LABEL, *KEY_FEATURES, "probability")
         rated = with_split(scored, settings).withColumn("risk_level", bulk_risk_level("probability"))
         (store / "risk_scores.parquet").replace(rated.select(*RISK_SCORES))
 
     phases = {
-        "ingest": ingest,
+        "ingest": lambda: require_counts_match(ingest_export(export, store)),
         "features": lambda: rebuild_features(CustomerTables.loaded(store), store, horizon),
         "training": lambda: train_one(RANDOM_FOREST, stored_features(store), models, settings, run_id),
         "scoring": score,
@@ -66,6 +57,7 @@ def run_all_phases(
         if progress.is_finished():
             log.info("Skipping the finished %s phase", name)
             continue
+        log.info("Run %s: starting the %s phase", run_id, name)
         phase()
         progress.mark_finished()
     return (store / "risk_scores.parquet").read(RISK_SCORES)

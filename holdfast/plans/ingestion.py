@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, SourceTable
 from holdfast.session import side_by_side
 from holdfast.sources.csv_export import read_export
 from holdfast.sources.storage import Folder, materialize, small_table
-from holdfast.sources.tables import loaded_table
+from holdfast.sources.tables import loaded_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,10 @@ REFRESH_REPORT = {
 }
 
 
+class RowCountError(RuntimeError):
+    """A table did not read back with the number of rows that were loaded."""
+
+
 def set_aside(store: Folder, table: SourceTable) -> Folder:
     """Where a store keeps the records of a table that were not loaded."""
     return store / "set_aside" / table.name
@@ -98,14 +102,14 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
     return (store / "reports" / "ingest").replace(small_table(store.spark, _parents_first(store.spark, load), INGEST_REPORT))
 
 
-def refresh_store(tables: Mapping[str, DataFrame], store: Folder) -> DataFrame:
+def refresh_store(source_tables: Folder, store: Folder) -> DataFrame:
     """Replace the store's five tables by typed ones, keeping only the first delivery of a usage id.
 
     Returns an audit: each table should read back with as many rows as its source has distinct keys.
     """
 
     def refresh(table: SourceTable) -> tuple:
-        source = tables[table.name]
+        source = read_table(store.spark, source_tables.path, table.name)
         (given, expected), actual = side_by_side(
             store.spark,
             [
@@ -120,6 +124,14 @@ def refresh_store(tables: Mapping[str, DataFrame], store: Folder) -> DataFrame:
     )
 
 
+def require_counts_match(report: DataFrame) -> DataFrame:
+    """Pass on the report of `ingest_export` or `refresh_store`, unless a table failed its row count check."""
+    failed = [table for table, *_, matches in report.collect() if not matches]
+    if failed:
+        raise RowCountError(f"These tables did not read back with the rows that were loaded: {', '.join(failed)}")
+    return report
+
+
 def remove_repeats(usage: DataFrame, target: Folder) -> tuple[DataFrame, int]:
     """Store the first delivery of each usage id. Returns the stored table and how many rows were removed."""
     kept = target.replace(first_deliveries(usage))

@@ -61,7 +61,7 @@ def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the typed source tables into a store, and compare stored with expected row counts."""
-    return refresh_store(_source_tables(spark, data_dir), scratch_folder(spark, "store"))
+    return refresh_store(Folder(spark, data_dir), scratch_folder(spark, "store"))
 
 
 def dedup_usage(spark: SparkSession, data_dir: str) -> DataFrame:

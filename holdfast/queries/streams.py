@@ -10,6 +10,7 @@ from holdfast.schemas import ACCOUNT
 from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
 from holdfast.streaming.drift import MONTH, ContinuousRetraining, MonthlyDrift
+from holdfast.streaming.job import StreamJob
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
 
@@ -17,30 +18,31 @@ from holdfast.streaming.usage import UsageFeatures, UsageIngest
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction of the serving model for each arriving feature row."""
     job = RowScoring(scratch_folder(spark, "stream"), newest_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "incoming_features"))
+    return _caught_up(job, data_dir)
 
 
 def stream_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of arriving requests, rejections, customers and high-risk customers."""
     job = RequestCounts(scratch_folder(spark, "stream"), newest_model(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "score_requests"))
+    return _caught_up(job, data_dir)
 
 
 def stream_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current score and risk level, from scores that arrive late, twice or out of order."""
     job = CurrentRisk(scratch_folder(spark, "stream"), read_table(spark, data_dir, "accounts"))
-    return job.catch_up(stream_table(spark, data_dir, "score_log"))
+    return _caught_up(job, data_dir)
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed usage table with each id once, loaded from arriving CSV records."""
-    return UsageIngest(scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "csv_records"))
+    return _caught_up(UsageIngest(scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's main usage features, kept current from arriving usage rows."""
     job = UsageFeatures(scratch_folder(spark, "stream"), read_table(spark, data_dir, "subscriptions"))
-    return job.catch_up(stream_table(spark, data_dir, "feature_usage")).select(
+    features = _caught_up(job, data_dir).fillna(0, ["recent_usage_events", "recent_usage_minutes"])
+    return features.select(
         ACCOUNT,
         "total_usage_events",
         "total_usage_minutes",
@@ -48,17 +50,21 @@ def stream_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "recent_usage_events",
         "recent_usage_minutes",
         "days_since_last_usage",
-    ).fillna(0, ["recent_usage_events", "recent_usage_minutes"])
+    )
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drift verdict for each month of arriving feature rows."""
     job = MonthlyDrift(scratch_folder(spark, "stream"), baseline_rows(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "incoming_features")).select(MONTH, "new_rows", *VERDICT_COLUMNS)
+    return _caught_up(job, data_dir).select(MONTH, "new_rows", *VERDICT_COLUMNS)
 
 
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving row's prediction by the model serving in its month, with retraining whenever one drifts."""
     read_tables = partial(CustomerTables.delivered, spark, data_dir)
     job = ContinuousRetraining(store_with_history(spark, data_dir), baseline_rows(spark, data_dir), read_tables)
-    return job.catch_up(stream_table(spark, data_dir, "incoming_features"))
+    return _caught_up(job, data_dir)
+
+
+def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(stream_table(job.folder.spark, data_dir, job.reads))

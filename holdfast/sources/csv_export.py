@@ -1,5 +1,6 @@
 """CSV in and out: exports as records to be checked, and tables as files that read back unchanged."""
 
+import re
 import uuid
 from collections import defaultdict
 from functools import reduce
@@ -25,6 +26,8 @@ DIALECT = {
 # `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
 _POSITION_BITS = 33
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def split_records(csv_records: DataFrame) -> DataFrame:
     """Records from a table or stream that holds each one's `csv_text` beside its file's `header_line`."""
@@ -88,7 +91,7 @@ def _file_records(place: Folder, table: SourceTable) -> list[DataFrame]:
         rows = (
             spark.read.schema(ddl(dict.fromkeys([*fields, "unsplit"], "string")))
             .options(**DIALECT, columnNameOfCorruptRecord="unsplit")
-            .csv(list(files))
+            .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in files])
             .withColumn("file_name", F.col("_metadata.file_path"))
             .withColumn("position", F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1))
         )

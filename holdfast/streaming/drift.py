@@ -31,6 +31,7 @@ class MonthlyDrift(StreamJob):
     Only value counts are stored, not rows, and the baseline is counted once per start.
     """
 
+    reads = "incoming_features"
     KEY = {MONTH: "date", "feature_index": "int", "value": "double"}
 
     def __init__(self, folder: Folder, baseline: DataFrame, significance: float = SIGNIFICANCE):
@@ -72,6 +73,7 @@ class ContinuousRetraining(StreamJob):
     same challenger would come out. `read_tables` is called anew for each batch, to see new files.
     """
 
+    reads = "incoming_features"
     COLUMNS = {**PREDICTIONS, MONTH: "date", "verdict": "string"}
 
     def __init__(

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder for their output and progress, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,12 +10,14 @@ from holdfast.sources.storage import Folder
 
 
 class StreamJob(ABC):
-    """A job that resumes where it stopped whenever it is started on the same folder.
+    """A job over a stream of the table `reads`. Started on the same folder, it resumes where it stopped.
 
     No row is ever too late, so the jobs that skip repeats keep every id in Spark's state store. On a
     cluster, choose the RocksDB store, which holds that state on disk.
     """
 
+    reads: ClassVar[str]
+
     def __init__(self, folder: Folder):
         self.folder = folder
 

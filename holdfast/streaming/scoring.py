@@ -32,6 +32,8 @@ def predictions(rows: DataFrame, model: ChurnModel) -> DataFrame:
 class RowScoring(StreamJob):
     """Appends one prediction per `row_id` to a Parquet table, exactly once."""
 
+    reads = "incoming_features"
+
     def __init__(self, folder: Folder, model: ChurnModel):
         super().__init__(folder)
         self.model = model
@@ -48,6 +50,7 @@ class RowScoring(StreamJob):
 class RequestCounts(StreamJob):
     """Scores JSON requests and keeps daily counts. A late request adds to its own day; a bad one is counted."""
 
+    reads = "score_requests"
     COLUMNS = {
         "request_date": "date",
         **dict.fromkeys(["request_count", "rejected_count", "total_customers", "high_risk_count"], "bigint"),
@@ -71,6 +74,7 @@ class RequestCounts(StreamJob):
 class CurrentRisk(StreamJob):
     """Keeps each known account's newest score. Taking the newest is idempotent, so no stream state is needed."""
 
+    reads = "score_log"
     COLUMNS = {ACCOUNT: "string", "industry": "string", "plan_tier": "string", **TABLES["score_log"]}
 
     def __init__(self, folder: Folder, accounts: DataFrame):

@@ -28,6 +28,7 @@ from holdfast.streaming.job import StreamJob
 class UsageIngest(StreamJob):
     """Keeps the earliest sound CSV record of each usage id, also when it arrives after a later one."""
 
+    reads = "csv_records"
     REFUSED = {"record_id": "bigint", "file_name": "string", "csv_text": "string", "reason": "string"}
 
     def __init__(self, folder: Folder):
@@ -59,6 +60,7 @@ class UsageFeatures(StreamJob):
     remembered row is taken back out of its account's tallies and the earlier one is put in.
     """
 
+    reads = "feature_usage"
     COUNTED = {
         "usage_id": "string",
         DELIVERY_ORDER: "bigint",
