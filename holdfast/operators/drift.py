@@ -159,7 +159,7 @@ def _compare(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     is_value = F.isnotnull("value") & ~F.isnan("value")
     samples = counts.withColumns({"a": F.when(is_value, F.col("baseline")), "b": F.when(is_value, F.col("new"))})
-    steps = running_totals(samples, by, magnitude_bucket("value"), ["value"], ["a", "b"]).selectExpr(
+    steps = running_totals(samples, by, magnitude_bucket(samples, "value"), ["value"], ["a", "b"]).selectExpr(
         "*",
         "abs(running_a * double(total_b) - running_b * double(total_a)) AS gap",
         "try_divide(abs(a * double(total_b) - b * double(total_a)), total_a + total_b) AS off_expected",

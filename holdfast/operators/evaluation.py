@@ -71,7 +71,7 @@ def score_quality(
         .agg(
             F.try_divide(pairs_won, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc_roc"),
             *[F.sum(name).alias(name) for name in ("positives", "negatives")],
-            *[F.max(f"total_{name}").alias(name) for name in ("true_positives", "false_positives")],
+            *[F.max(f"running_{name}").alias(name) for name in ("true_positives", "false_positives")],
         )
     )
     return _with_rates(totals)
@@ -101,7 +101,7 @@ def _class_counts(scored: DataFrame, by: Sequence[str], score: Column, *more: Co
 
 def _from_the_top(counts: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
     amounts = ["positives", "negatives", *more]
-    return running_totals(counts, by, -magnitude_bucket("threshold"), [F.desc("threshold")], amounts)
+    return running_totals(counts, by, -magnitude_bucket(counts, "threshold"), [F.desc("threshold")], amounts)
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

@@ -1,29 +1,54 @@
 """Features of an account's product usage, the largest and most lopsided table.
 
-Rows are first reduced to tallies, which are plain sums and can be added to and taken from. The features are
-formulas over those tallies, shared by the batch job and the stream.
+Rows are first reduced to per-account totals: the sums of `AMOUNTS`, the `last_day`, and five distinct
+counts. The features are formulas over those totals, shared by the batch job and the stream.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import minutes, or_zero, ratio, rounded, trend, zero_as_null
-from holdfast.functions.encoding import flag
+from holdfast.functions.arithmetic import minutes, ratio, rounded, trend, zero_as_null
+from holdfast.functions.encoding import constant
 from holdfast.functions.periods import days_since, is_older, is_recent
 from holdfast.operators.ranking import keep_first
 from holdfast.operators.reshape import named
 from holdfast.operators.skew import hot_keys, salted_join
 from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, USAGE_FEATURES
+from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 
 USAGE_TREND_CAP = 5.0
 
-# The columns of a usage row that its tallies depend on.
+# The columns of a usage row that the features depend on.
 MEASURED = ("usage_date", "feature_name", "usage_count", "usage_duration_secs", "error_count", "is_beta_feature")
-TALLY_KEY = (ACCOUNT, "is_day", "usage_date", "feature_name")
 
+# What one row, marked by `with_periods`, adds to each of its account's sums.
+AMOUNTS = {
+    "events": "1",
+    "seconds": "coalesce(usage_duration_secs, 0)",
+    "errors": "coalesce(error_count, 0)",
+    "uses": "coalesce(usage_count, 0)",
+    "rows_with_uses": "if(usage_count IS NULL, 0, 1)",
+    "beta_rows": "if(is_beta_feature, 1, 0)",
+    "rows_with_beta_flag": "if(is_beta_feature IS NULL, 0, 1)",
+    "recent_events": "if(is_recent, 1, 0)",
+    "recent_seconds": "if(is_recent, coalesce(usage_duration_secs, 0), 0)",
+    "recent_errors": "if(is_recent, coalesce(error_count, 0), 0)",
+    "older_events": "if(is_older, 1, 0)",
+    "older_seconds": "if(is_older, coalesce(usage_duration_secs, 0), 0)",
+}
+
+# The distinct counts, over rows that each hold an account's sums for one day or for one feature.
+DISTINCT_COUNTS = {
+    "days": "count(usage_date) FILTER (WHERE events > 0)",
+    "recent_days": "count(usage_date) FILTER (WHERE recent_events > 0)",
+    "features": "count(feature_name) FILTER (WHERE events > 0)",
+    "recent_features": "count(feature_name) FILTER (WHERE recent_events > 0)",
+    "older_features": "count(feature_name) FILTER (WHERE older_events > 0)",
+}
 _NEED_DISTINCT_COUNTS = {
     "unique_features_used",
     "avg_daily_usage_mins",
@@ -32,6 +57,10 @@ _NEED_DISTINCT_COUNTS = {
     "feature_diversity_trend",
 }
 
+# The 64-day words that hold one bit per day. Word 0 starts with the recent period.
+_DAY_WORDS = range(-12, 3)
+_WORD_BITS = 64
+
 
 def first_deliveries(usage: DataFrame) -> DataFrame:
     """The first delivered row of each usage id. A table without a delivery order is already unique."""
@@ -54,6 +83,10 @@ def usage_with_accounts(
     return salted_join(rows, subscription_owners(subscriptions), "subscription_id", how, hot)
 
 
+def with_periods(rows: DataFrame, horizon: Horizon) -> DataFrame:
+    return rows.withColumns({"is_recent": is_recent("usage_date", horizon), "is_older": is_older("usage_date", horizon)})
+
+
 def usage_features(
     usage: DataFrame,
     subscriptions: DataFrame,
@@ -61,73 +94,15 @@ def usage_features(
     features: Collection[str] = USAGE_FEATURES,
 ) -> DataFrame:
     """The chosen usage features of every account that has usage. Recent ones are null without recent usage."""
-    if not _NEED_DISTINCT_COUNTS.isdisjoint(features):
-        tallies = usage_tallies(usage_with_accounts(usage, subscriptions, MEASURED), horizon)
-        return features_from_tallies(tallies, horizon, features)
-
-    # Summed by subscription first, even the busiest is one row in the join, which needs no shuffle of its own.
-    amounts = _amounts(horizon)
-    sums = (
-        first_deliveries(usage)
-        .groupBy("subscription_id")
-        .agg(F.max("usage_date").alias("last_day"), *[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .join(subscription_owners(subscriptions), "subscription_id")
-        .groupBy(ACCOUNT)
-        .agg(F.max("last_day").alias("last_day"), *[F.sum(name).alias(name) for name in amounts])
-    )
-    return sums.select(ACCOUNT, *named(_formulas(horizon), features))
-
-
-def usage_tallies(rows: DataFrame, horizon: Horizon, sign: Column | int = 1) -> DataFrame:
-    """Sums per account and day (`is_day`), and again per account and feature. A `sign` of -1 takes a row back.
-
-    Counting these groups gives all five exact distinct counts without holding a set in memory.
-    """
-    sums = [F.sum(amount.cast("bigint") * sign).alias(name) for name, amount in _amounts(horizon).items()]
-    groups = rows.groupingSets(
-        [[ACCOUNT, "usage_date"], [ACCOUNT, "feature_name"]], ACCOUNT, "usage_date", "feature_name"
-    )
-    return groups.agg((F.grouping("usage_date") == 0).alias("is_day"), *sums)
-
-
-def features_from_tallies(tallies: DataFrame, horizon: Horizon, features: Collection[str] = USAGE_FEATURES) -> DataFrame:
-    totals = tallies.groupBy(ACCOUNT).agg(
-        *[F.expr(f"sum({name}) FILTER (WHERE is_day) AS {name}") for name in tallies.columns if name not in TALLY_KEY],
-        F.expr("max(usage_date) FILTER (WHERE events > 0) AS last_day"),
-        F.expr("count(usage_date) FILTER (WHERE events > 0) AS days"),
-        F.expr("count(usage_date) FILTER (WHERE recent_events > 0) AS recent_days"),
-        F.expr("count(feature_name) FILTER (WHERE events > 0) AS features"),
-        F.expr("count(feature_name) FILTER (WHERE recent_events > 0) AS recent_features"),
-        F.expr("count(feature_name) FILTER (WHERE older_events > 0) AS older_features"),
-    )
-    return totals.select(ACCOUNT, *named(_formulas(horizon), features))
-
-
-def _amounts(horizon: Horizon) -> Mapping[str, Column]:
-    """What one usage row adds to each sum."""
-    recent, older = flag(is_recent("usage_date", horizon)), flag(is_older("usage_date", horizon))
-    seconds, errors = or_zero("usage_duration_secs"), or_zero("error_count")
-    return {
-        "events": F.lit(1),
-        "seconds": seconds,
-        "errors": errors,
-        "uses": or_zero("usage_count"),
-        "rows_with_uses": flag(F.isnotnull("usage_count")),
-        "beta_rows": flag("is_beta_feature"),
-        "rows_with_beta_flag": flag(F.isnotnull("is_beta_feature")),
-        "recent_events": recent,
-        "recent_seconds": recent * seconds,
-        "recent_errors": recent * errors,
-        "older_events": older,
-        "older_seconds": older * seconds,
-    }
+    totals = _sums if _NEED_DISTINCT_COUNTS.isdisjoint(features) else _sums_and_distinct_counts
+    return features_from_totals(totals(usage, subscriptions, horizon), horizon, features)
 
 
-def _formulas(horizon: Horizon) -> Mapping[str, Column]:
+def features_from_totals(totals: DataFrame, horizon: Horizon, features: Collection[str] = USAGE_FEATURES) -> DataFrame:
     is_active = F.col("recent_events") > 0
     total_minutes, recent_minutes = minutes("seconds"), F.when(is_active, minutes("recent_seconds"))
     recent_features = F.when(is_active, F.col("recent_features"))
-    return {
+    formulas = {
         "total_usage_events": F.col("events"),
         "avg_usage_count": F.try_divide("uses", "rows_with_uses"),
         "unique_features_used": F.col("features"),
@@ -145,3 +120,68 @@ def _formulas(horizon: Horizon) -> Mapping[str, Column]:
         "usage_trend_ratio": trend(recent_minutes, F.col("older_seconds") / 60, USAGE_TREND_CAP),
         "feature_diversity_trend": trend(recent_features, "older_features", USAGE_TREND_CAP),
     }
+    return totals.select(ACCOUNT, *named(formulas, features))
+
+
+def _sums(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataFrame:
+    """Summed by subscription first, even the busiest is one row in the join, which needs no shuffle of its own."""
+    return (
+        with_periods(first_deliveries(usage), horizon)
+        .groupBy("subscription_id")
+        .agg(F.expr("max(usage_date) AS last_day"), *[F.expr(f"sum({sql}) AS {name}") for name, sql in AMOUNTS.items()])
+        .join(subscription_owners(subscriptions), "subscription_id")
+        .groupBy(ACCOUNT)
+        .agg(F.expr("max(last_day) AS last_day"), *[F.expr(f"sum({name}) AS {name}") for name in AMOUNTS])
+    )
+
+
+def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataFrame:
+    """Exact distinct counts at about the cost of sums, with no set held in memory.
+
+    The 64 most used features and the days around the horizon each own a bit, so an account's rows combine
+    into one small row before the shuffle. A row with any other feature or day also joins a group of its
+    own for that value, and those groups are counted on top.
+    """
+    rows, common = side_by_side(
+        usage.sparkSession,
+        [partial(usage_with_accounts, usage, subscriptions, MEASURED), partial(hot_keys, usage, "feature_name")],
+    )
+    rows = with_periods(rows, horizon).withColumns(
+        {
+            "feature": F.array_position(constant(common[:_WORD_BITS], "array<string>"), F.col("feature_name")),
+            "day": horizon.window_days - days_since("usage_date", horizon),
+        }
+    )
+    rare_feature = "if(feature = 0, feature_name, NULL)"
+    rare_day = f"if(day >> 6 NOT BETWEEN {_DAY_WORDS[0]} AND {_DAY_WORDS[-1]}, usage_date, NULL)"
+    feature_bit = "if(feature > 0, 1L << int(feature - 1), 0)"
+    day_bits = {word: f"if(day >> 6 = {word}, 1L << (day & 63), 0)" for word in _DAY_WORDS}
+    bits = {
+        "days": list(day_bits.values()),
+        "recent_days": [bit for word, bit in day_bits.items() if word >= 0],
+        "features": [feature_bit],
+        "recent_features": [f"if(is_recent, {feature_bit}, 0)"],
+        "older_features": [f"if(is_older, {feature_bit}, 0)"],
+    }
+    words = {bit: f"word_{number}" for number, bit in enumerate(bit for own in bits.values() for bit in own)}
+
+    groups = (
+        rows.selectExpr("*", f"explode(if({rare_feature} IS NULL AND {rare_day} IS NULL, array(0), array(0, 1, 2))) AS copy")
+        .groupBy(
+            ACCOUNT,
+            "copy",
+            F.expr(f"if(copy = 1, {rare_feature}, NULL) AS feature_name"),
+            F.expr(f"if(copy = 2, {rare_day}, NULL) AS usage_date"),
+        )
+        .agg(
+            F.expr("max(usage_date) AS last_day"),
+            *[F.expr(f"sum({sql}) AS {name}") for name, sql in AMOUNTS.items()],
+            *[F.expr(f"bit_or({bit}) AS {word}") for bit, word in words.items()],
+        )
+    )
+    set_bits = {name: " + ".join(f"bit_count(bit_or({words[bit]}))" for bit in own) for name, own in bits.items()}
+    return groups.groupBy(ACCOUNT).agg(
+        F.expr("max(last_day) AS last_day"),
+        *[F.expr(f"sum({name}) FILTER (WHERE copy = 0) AS {name}") for name in AMOUNTS],
+        *[F.expr(f"{rare} + {set_bits[name]} AS {name}") for name, rare in DISTINCT_COUNTS.items()],
+    )

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import as_column
+from holdfast.session import shuffle_width
 from holdfast.sources.storage import materialize
 
 Keys = Sequence[Column | str]
@@ -39,13 +39,13 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropDuplicates([key]) if rows.isStreaming else keep_first(rows, [key], [key])
 
 
-def magnitude_bucket(value: Column | str) -> Column:
-    """Order-preserving buckets about 0.1% wide, found without a pass over the data.
+def magnitude_bucket(rows: DataFrame, column: str) -> Column:
+    """Order-preserving buckets for distinct numbers of any scale, found without a pass over the data.
 
-    They suit distinct numbers of any scale, and all doubles together fill fewer than 1.5 million of them.
+    They are equally wide on a logarithmic scale, four for each shuffle partition between any x and 2x.
     """
-    value = as_column(value)
-    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e9) * 1024)
+    value = F.col(column)
+    return F.rint(F.signum(value) * F.log2(1 + F.abs(value) * 1e9) * (4 * shuffle_width(rows.sparkSession)))
 
 
 def running_totals(

@@ -1,7 +1,6 @@
 """From CSV records to typed, checked rows.
 
-A record has a `record_id` that gives the file order, its `source_table`, `file_name` and `csv_text`, and
-the arrays `header` and `fields`. `holdfast.sources.csv_export` produces them.
+Records have the columns of the table `csv_records`, which `holdfast.sources.csv_export` also makes of files.
 """
 
 from collections.abc import Sequence
@@ -10,17 +9,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import parsed
+from holdfast.functions.text import csv_fields, parsed
 from holdfast.operators.ranking import keep_first
 from holdfast.operators.reshape import as_rows, computed_once
 from holdfast.schemas import LENIENT_COLUMNS, SOURCE_TABLES, SourceTable, text_limit
 
 
+def records_of(records: DataFrame, table: SourceTable) -> DataFrame:
+    return records.where(F.col("source_table") == table.name)
+
+
 def typed_records(records: DataFrame, table: SourceTable) -> DataFrame:
     """A table's records with its typed columns and the `reason` to refuse each, null for a sound one."""
     values = {name: parsed(_text(name), kind) for name, kind in table.columns.items()}
     return computed_once(_bind_by_header(records, table), values).select(
-        "record_id", "file_name", "csv_text", *table.columns, _first_fault(table).alias("reason")
+        *records.drop("header_line", "source_table").columns, *table.columns, _first_fault(table).alias("reason")
     )
 
 
@@ -70,7 +73,8 @@ def _bind_by_header(records: DataFrame, table: SourceTable) -> DataFrame:
         for name in table.columns
     }
     well_formed = F.expr("fields IS NOT NULL AND array_size(fields) <=> array_size(header)")
-    return computed_once(records.where(F.col("source_table") == table.name), {"_well_formed": well_formed, **texts})
+    split = {"header": csv_fields("header_line"), "fields": csv_fields("csv_text")}
+    return computed_once(computed_once(records_of(records, table), split), {"_well_formed": well_formed, **texts})
 
 
 def _first_fault(table: SourceTable) -> Column:

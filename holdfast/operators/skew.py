@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_width
+
 MAX_HOT_KEYS = 1000
 PROBE_SHARE = 0.01
 MIN_SIGHTINGS = 20
@@ -25,7 +27,7 @@ def salted_join(facts: DataFrame, parents: DataFrame, key: str, how: str, hot: l
     and are dealt out too. A row's lane is a hash of its content, so a retried task deals the same way.
     `hot` may come from a cheaper table with the same keys; by default `facts` is probed.
     """
-    lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_width(facts.sparkSession)
     is_hot = F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
     own_lane = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*facts.columns), F.lit(lanes))).otherwise(0)
     all_lanes = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import first_deliveries
-from holdfast.operators.records import first_sound_records, typed_records
+from holdfast.operators.records import first_sound_records, records_of, typed_records
 from holdfast.operators.skew import salted_join
 from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, SourceTable
 from holdfast.session import side_by_side
@@ -48,32 +48,13 @@ def set_aside(store: Folder, table: SourceTable) -> Folder:
     return store / "set_aside" / table.name
 
 
-def load_records(records: DataFrame, table: SourceTable, store: Folder, check_parent: bool = False) -> DataFrame:
-    """Replace a table by the first sound record of each key, and set all other records aside with a reason.
+def load_records(records: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+    """Replace one table by the first sound record of each key, whatever its parent, and return it.
 
-    With `check_parent`, a record is also refused if its foreign key is not in the stored parent table.
+    All its other records are set aside with a reason.
     """
-    typed = typed_records(records, table)
-    firsts = materialize(first_sound_records(typed, table)).withColumn("is_orphan", F.lit(False))
-    if check_parent and table.parent:
-        link = table.parent.key
-        parents = loaded_table(store, table.parent).read({link: "string"}).withColumn("has_parent", F.lit(True))
-        is_orphan = F.isnotnull(link) & F.isnull("has_parent")
-        firsts = salted_join(firsts, parents, link, "left").withColumn("is_orphan", is_orphan)
-
-    refused = (
-        typed.join(firsts.select("record_id", "is_orphan"), "record_id", "left")
-        .where("is_orphan IS NOT FALSE")
-        .selectExpr(
-            "record_id",
-            "file_name",
-            "csv_text",
-            "CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN is_orphan THEN 'orphaned' ELSE 'repeated' END AS outcome",
-            f"coalesce(reason, if(is_orphan, 'its parent was not loaded', '{table.key} was seen before')) AS reason",
-        )
-    )
-    loaded = firsts.where("NOT is_orphan").select(*table.columns)
-    writes = [partial(loaded_table(store, table).replace, loaded), partial(set_aside(store, table).replace, refused)]
+    firsts = _first_records(records, table)
+    writes = [partial(_write_table, firsts, table, store), partial(_write_refused, records, firsts, table, store)]
     return side_by_side(store.spark, writes)[0]
 
 
@@ -83,15 +64,23 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
     Returns how many records of each table had each outcome. A table is `verified` if, read back, it has a
     row for every record that was not set aside.
     """
-    records = read_export(export)
-
-    def load(table: SourceTable) -> tuple:
-        stored = load_records(records, table, store, check_parent=True)
+    spark, records = store.spark, read_export(export)
+    firsts = dict(zip(SOURCE_TABLES, side_by_side(spark, [partial(_first_records, records, t) for t in SOURCE_TABLES])))
+
+    def load(table: SourceTable) -> None:
+        if table.parent:
+            link = table.parent.key
+            parents = loaded_table(store, table.parent).read({link: "string"}).withColumn("has_parent", F.lit(True))
+            joined = salted_join(firsts[table], parents, link, "left")
+            firsts[table] = joined.withColumn("is_orphan", F.isnotnull(link) & F.isnull("has_parent"))
+        _write_table(firsts[table], table, store)
+
+    def account_for(table: SourceTable) -> tuple:
         outcomes = (
-            set_aside(store, table)
-            .read({"outcome": "string"})
-            .union(records.where(F.col("source_table") == table.name).select(F.lit("read")))
-            .union(stored.select(F.lit("stored")))
+            _write_refused(records, firsts[table], table, store)
+            .select("outcome")
+            .union(records_of(records, table).select(F.lit("read")))
+            .union(loaded_table(store, table).read(table.columns).select(F.lit("stored")))
         )
         counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))
         refused = [counts[outcome] for outcome in REFUSALS]
@@ -99,7 +88,9 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
         log.info("%s: loaded %d of %d records", table.name, loaded, counts["read"])
         return table.name, counts["read"], *refused, loaded, counts["stored"] == loaded
 
-    return (store / "reports" / "ingest").replace(small_table(store.spark, _parents_first(store.spark, load), INGEST_REPORT))
+    _parents_first(spark, load)
+    report = side_by_side(spark, [partial(account_for, table) for table in SOURCE_TABLES])
+    return (store / "reports" / "ingest").replace(small_table(spark, report, INGEST_REPORT))
 
 
 def refresh_store(source_tables: Folder, store: Folder) -> DataFrame:
@@ -140,7 +131,28 @@ def remove_repeats(usage: DataFrame, target: Folder) -> tuple[DataFrame, int]:
     return kept, removed
 
 
-def _parents_first(spark: SparkSession, job: Callable[[SourceTable], tuple], table: SourceTable = ACCOUNTS) -> list[tuple]:
+def _first_records(records: DataFrame, table: SourceTable) -> DataFrame:
+    return materialize(first_sound_records(typed_records(records, table), table)).withColumn("is_orphan", F.lit(False))
+
+
+def _write_table(firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+    return loaded_table(store, table).replace(firsts.where("NOT is_orphan").select(*table.columns))
+
+
+def _write_refused(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+    """Only the records that were not loaded are read a second time, to find out why."""
+    judged = records_of(records, table).join(firsts.select("record_id", "is_orphan"), "record_id", "left")
+    refused = typed_records(judged.where("is_orphan IS NOT FALSE"), table).selectExpr(
+        "record_id",
+        "file_name",
+        "csv_text",
+        "CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN is_orphan THEN 'orphaned' ELSE 'repeated' END AS outcome",
+        f"coalesce(reason, if(is_orphan, 'its parent was not loaded', '{table.key} was seen before')) AS reason",
+    )
+    return set_aside(store, table).replace(refused)
+
+
+def _parents_first(spark: SparkSession, job: Callable[[SourceTable], object], table: SourceTable = ACCOUNTS) -> list:
     """Run a job for a table and then, side by side, for each line of its descendants."""
     own = job(table)
     lines = [partial(_parents_first, spark, job, child) for child in SOURCE_TABLES if child.parent is table]

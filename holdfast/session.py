@@ -22,6 +22,11 @@ def start_session(name: str = "holdfast", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions, which is how finely large groups are worth splitting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run jobs concurrently and return their results in order, so that one's tail overlaps the next."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,16 +1,15 @@
 """CSV in and out: exports as records to be checked, and tables as files that read back unchanged."""
 
+import csv
 import re
 import uuid
 from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.encoding import constant
-from holdfast.functions.text import csv_fields
-from holdfast.operators.reshape import computed_once
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, SourceTable, ddl
 from holdfast.sources.storage import Folder, empty_table, small_table
 
@@ -29,12 +28,6 @@ _POSITION_BITS = 33
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
-def split_records(csv_records: DataFrame) -> DataFrame:
-    """Records from a table or stream that holds each one's `csv_text` beside its file's `header_line`."""
-    split = {"header": csv_fields("header_line"), "fields": csv_fields("csv_text")}
-    return computed_once(csv_records, split).drop("header_line")
-
-
 def read_export(export: Folder) -> DataFrame:
     """The records of an export: the table `csv_records.parquet` if there is one, and otherwise CSV files.
 
@@ -42,13 +35,13 @@ def read_export(export: Folder) -> DataFrame:
     and the column order may differ from file to file.
     """
     if (export / "csv_records.parquet").exists():
-        return split_records((export / "csv_records.parquet").read(TABLES["csv_records"]))
+        return (export / "csv_records.parquet").read(TABLES["csv_records"])
     places = [(table, export / name) for table in SOURCE_TABLES for name in (table.name, f"{table.name}.csv")]
     found = {table: place for table, place in places if place.exists()}
     if not found:
         raise FileNotFoundError(f"{export.path} holds neither CSV files of a source table nor csv_records.parquet.")
     parts = [part for table, place in found.items() for part in _file_records(place, table)]
-    return reduce(DataFrame.unionByName, parts, split_records(empty_table(export.spark, TABLES["csv_records"])))
+    return reduce(DataFrame.unionByName, parts, empty_table(export.spark, TABLES["csv_records"]))
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
@@ -71,37 +64,33 @@ def _file_records(place: Folder, table: SourceTable) -> list[DataFrame]:
     Only names and header lines are collected, one per file, like the listing that Spark itself keeps.
     """
     spark = place.spark
-    header_lines = (
+    first_lines = (
         spark.read.text(place.path)
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file_path")
-        .agg(F.ltrim(F.min_by("value", "line"), F.lit("\ufeff")).alias("header_line"))
-        .select("file_path", F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), csv_fields("header_line"))
+        .agg(F.min_by("value", "line"))
     )
     files_by_header = defaultdict(dict)
-    for number, (uri, path, header) in enumerate(sorted(header_lines.collect(), key=lambda file: file[1])):
-        if header is None:
-            raise ValueError(f"The header line of {path} is not valid CSV.")
-        files_by_header[tuple(header)][path] = (uri, number)
-
-    def scan(header: tuple[str, ...], files: dict) -> DataFrame:
-        fields = [f"field_{position}" for position in range(len(header))]
-        numbers = small_table(spark, files.values(), {"file_name": "string", "file_number": "bigint"})
+    for number, (uri, line) in enumerate(sorted(first_lines.collect(), key=lambda file: unquote(file.file_path))):
+        files_by_header[line.removeprefix("\ufeff")][uri] = number
+
+    def scan(header_line: str, numbers: dict[str, int]) -> DataFrame:
+        fields = [f"field_{position}" for position, _ in enumerate(next(csv.reader([header_line])) or [""])]
         rows = (
             spark.read.schema(ddl(dict.fromkeys([*fields, "unsplit"], "string")))
             .options(**DIALECT, columnNameOfCorruptRecord="unsplit")
-            .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in files])
+            .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in numbers])
             .withColumn("file_name", F.col("_metadata.file_path"))
             .withColumn("position", F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1))
         )
-        return rows.join(numbers, "file_name").select(
+        files = small_table(spark, numbers.items(), {"file_name": "string", "file_number": "bigint"})
+        return rows.join(files, "file_name").select(
             (F.shiftleft("file_number", _POSITION_BITS) + F.col("position")).alias("record_id"),
             F.lit(table.name).alias("source_table"),
             "file_name",
+            F.lit(header_line).alias("header_line"),
             F.coalesce("unsplit", F.to_csv(F.struct(*fields), DIALECT)).alias("csv_text"),
-            constant(header, "array<string>").alias("header"),
-            F.when(F.isnull("unsplit"), F.array(*fields)).alias("fields"),
         )
 
-    return [scan(header, files) for header, files in files_by_header.items()]
+    return [scan(header_line, numbers) for header_line, numbers in files_by_header.items()]

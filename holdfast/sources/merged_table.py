@@ -32,6 +32,7 @@ class MergedTable:
     fanout: int = 16
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
+        """Store a batch's changes, which must have at most one row per key."""
         span = 1
         while (batch_id + 1) % (span * self.fanout) == 0:
             span *= self.fanout
@@ -46,10 +47,11 @@ class MergedTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, or as it was `before` a batch; only rows that agree with a row of `matching`, if given."""
-        rows = self._rows(self._parts(before))
+        parts = self._parts(before)
+        rows = self._rows(parts)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return self.merge(rows).select(*self.columns)
+        return (self.merge(rows) if len(parts) > 1 else rows).select(*self.columns)
 
     def next_batch_id(self) -> int:
         return max((last + 1 for _, last in self._parts(None)), default=0)

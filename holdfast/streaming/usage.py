@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.features.usage import (
+    AMOUNTS,
+    DISTINCT_COUNTS,
     MEASURED,
-    TALLY_KEY,
-    features_from_tallies,
+    features_from_totals,
     first_deliveries,
-    usage_tallies,
     usage_with_accounts,
+    with_periods,
 )
-from holdfast.operators.ranking import keep_first
+from holdfast.operators.ranking import keep_first, once_each
 from holdfast.operators.records import first_sound_records, typed_records
 from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, USAGE, USAGE_FEATURES
 from holdfast.session import side_by_side
 from holdfast.settings import Horizon
-from holdfast.sources.csv_export import split_records
 from holdfast.sources.merged_table import MergedTable, summing
-from holdfast.sources.storage import Folder, empty_table, materialize
+from holdfast.sources.storage import Folder, materialize
 from holdfast.streaming.job import StreamJob
 
 
@@ -42,8 +42,8 @@ class UsageIngest(StreamJob):
         return rows.where(F.col("source_table") == USAGE.name).writeStream.foreachBatch(self.process)
 
     def process(self, csv_records: DataFrame, batch_id: int) -> None:
-        typed = materialize(typed_records(split_records(csv_records), USAGE))
-        self._refused.upsert(batch_id, typed.where(F.isnotnull("reason")))
+        typed = materialize(typed_records(csv_records, USAGE))
+        self._refused.upsert(batch_id, once_each(typed.where(F.isnotnull("reason")), "record_id"))
         self._usage.upsert(batch_id, first_sound_records(typed, USAGE))
 
     def result(self) -> DataFrame:
@@ -56,8 +56,9 @@ class UsageIngest(StreamJob):
 class UsageFeatures(StreamJob):
     """Keeps the usage features of every account, recomputing only the accounts that a batch touches.
 
-    The row that counts for each usage id is remembered. If an earlier delivery of that id turns up, the
-    remembered row is taken back out of its account's tallies and the earlier one is put in.
+    It stores the row that counts for each usage id, and tallies per account and day and per account and
+    feature. If an earlier delivery of an id turns up, the stored row is taken back out of the tallies and
+    the earlier one is put in, which sets of days and features would not allow.
     """
 
     reads = "feature_usage"
@@ -67,13 +68,15 @@ class UsageFeatures(StreamJob):
         ACCOUNT: "string",
         **{name: USAGE.columns[name] for name in MEASURED},
     }
+    TALLY_KEY = {ACCOUNT: "string", "is_day": "boolean", "usage_date": "date", "feature_name": "string"}
 
     def __init__(self, folder: Folder, subscriptions: DataFrame, horizon: Horizon = Horizon()):
         super().__init__(folder)
         self.subscriptions, self.horizon = subscriptions, horizon
-        tally_columns = dict(usage_tallies(empty_table(folder.spark, self.COUNTED), horizon).dtypes)
         self._counted = MergedTable(folder / "counted", self.COUNTED, first_deliveries)
-        self._tallies = MergedTable(folder / "tallies", tally_columns, summing(*TALLY_KEY))
+        self._tallies = MergedTable(
+            folder / "tallies", self.TALLY_KEY | dict.fromkeys(AMOUNTS, "bigint"), summing(*self.TALLY_KEY)
+        )
         self._features = MergedTable(
             folder / "features",
             {ACCOUNT: "string", **USAGE_FEATURES, "batch_id": "bigint"},
@@ -90,16 +93,28 @@ class UsageFeatures(StreamJob):
         winners = arrived.join(rivals.select("usage_id", F.struct("*").alias("displaced")), "usage_id", "left").where(
             f"displaced IS NULL OR {DELIVERY_ORDER} < displaced.{DELIVERY_ORDER}"
         )
-        moves = winners.select(*self.COUNTED, F.lit(1).alias("sign")).union(winners.select("displaced.*", F.lit(-1)))
-        changes = usage_tallies(moves.where(F.isnotnull(ACCOUNT)), self.horizon, F.col("sign"))
-        side_by_side(
-            self.folder.spark,
-            [partial(self._counted.upsert, batch_id, winners), partial(self._tallies.upsert, batch_id, changes)],
-        )
+        moves = winners.selectExpr(*self.COUNTED, "1L AS sign").union(winners.selectExpr("displaced.*", "-1L"))
+        writes = [(self._counted, winners), (self._tallies, self._tally(moves.where(F.isnotnull(ACCOUNT))))]
+        side_by_side(self.folder.spark, [partial(table.upsert, batch_id, changes) for table, changes in writes])
 
-        tallies = self._tallies.read(matching=moves.select(ACCOUNT).distinct())
-        features = features_from_tallies(tallies, self.horizon)
+        touched = arrived.select(ACCOUNT).union(rivals.select(ACCOUNT)).distinct()
+        features = features_from_totals(self._totals(self._tallies.read(matching=touched)), self.horizon)
         self._features.upsert(batch_id, features.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def result(self) -> DataFrame:
         return self._features.read().where("total_usage_events > 0").drop("batch_id")
+
+    def _tally(self, moves: DataFrame) -> DataFrame:
+        groups = with_periods(moves, self.horizon).groupingSets(
+            [[ACCOUNT, "usage_date"], [ACCOUNT, "feature_name"]], ACCOUNT, "usage_date", "feature_name"
+        )
+        sums = [F.expr(f"sum(sign * {sql}) AS {name}") for name, sql in AMOUNTS.items()]
+        return groups.agg(F.expr("grouping(usage_date) = 0 AS is_day"), *sums)
+
+    @staticmethod
+    def _totals(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(ACCOUNT).agg(
+            F.expr("max(usage_date) FILTER (WHERE events > 0) AS last_day"),
+            *[F.expr(f"sum({name}) FILTER (WHERE is_day) AS {name}") for name in AMOUNTS],
+            *[F.expr(f"{sql} AS {name}") for name, sql in DISTINCT_COUNTS.items()],
+        )

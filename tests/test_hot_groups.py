@@ -32,14 +32,17 @@ def test_running_totals_equal_one_window_per_group(facts):
     expected = facts.select(
         "id", F.sum("amount").over(group.orderBy("value")).alias("running"), F.sum("amount").over(group).alias("total")
     )
-    actual = running_totals(facts, ["key"], magnitude_bucket("value"), ["value"], ["amount"])
+    actual = running_totals(facts, ["key"], magnitude_bucket(facts, "value"), ["value"], ["amount"])
     assert_same_table(actual.selectExpr("id", "running_amount AS running", "total_amount AS total"), expected)
     assert largest_partition_share(actual.where("running_amount IS NOT NULL")) < 0.2
 
 
 def test_magnitude_buckets_keep_the_order_of_all_doubles(spark):
     values = [-1.7e308, -1e9, -1, -5e-324, 0, 5e-324, 1e-12, 0.5, 0.502, 1e299, 1.7e308]
-    buckets = small_table(spark, zip(values), {"x": "double"}).select(magnitude_bucket("x")).collect()
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = small_table(wide, zip(values), {"x": "double"})
+    buckets = rows.select(magnitude_bucket(rows, "x")).collect()
     assert buckets == sorted(buckets)
     assert buckets[7] < buckets[8]
 
