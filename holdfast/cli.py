@@ -14,7 +14,7 @@ from holdfast.functions.risk import CHURN_THRESHOLD, LEVELS, prediction_columns
 from holdfast.models.churn_model import MODEL_TYPES, NoModelError
 from holdfast.models.fitting import SingleClassError
 from holdfast.operators.audit import feature_checks
-from holdfast.operators.drift import MODERATE_DRIFT, SIGNIFICANCE, VERDICT_COLUMNS, VERDICTS
+from holdfast.operators.drift import MODERATE_DRIFT, VERDICT_COLUMNS, VERDICTS
 from holdfast.operators.portfolio import CustomerFilter
 from holdfast.operators.ranking import once_each
 from holdfast.plans.end_to_end import run_all_phases
@@ -24,7 +24,7 @@ from holdfast.plans.reporting import answer_requests, export_customers, score_po
 from holdfast.plans.retraining import RetrainingPolicy, check_drift, retrain_if_drifted
 from holdfast.plans.training import train_best
 from holdfast.session import start_session
-from holdfast.settings import Horizon, TrainingSettings
+from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
 from holdfast.sources.storage import Folder, materialize
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
@@ -86,7 +86,7 @@ def export(store: Folder, args: Args) -> DataFrame:
 
 def drift(store: Folder, args: Args) -> DataFrame:
     """Test the input folder's incoming rows against the feature table."""
-    report = check_drift(stored_features(store), _incoming(store, args), store, args.significance)
+    report = check_drift(stored_features(store), _incoming(store, args), store, _settings(DriftSettings, args))
     return report.select(*VERDICT_COLUMNS, "drifted_features")
 
 
@@ -120,10 +120,10 @@ def stream(store: Folder, args: Args) -> DataFrame:
         case "usage-features":
             job = UsageFeatures(folder, tables().subscriptions, _settings(Horizon, args))
         case "drift":
-            job = MonthlyDrift(folder, materialize(stored_features(store)), args.significance)
+            job = MonthlyDrift(folder, materialize(stored_features(store)), _settings(DriftSettings, args))
         case _:
             job = ContinuousRetraining(store, materialize(stored_features(store)), tables, _policy(args))
-    limit = {"maxBytesPerTrigger": args.batch_size} if args.batch_size else None
+    limit = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else None
     job.start(stream_table(store.spark, args.input, job.reads, limit), args.every).awaitTermination()
     return job.result()
 
@@ -139,14 +139,13 @@ OPTIONS = {
     "--risk": {"nargs": "+", "choices": LEVELS, "help": "the risk levels to keep"},
     "--industry": {"nargs": "+", "help": "the industries to keep"},
     "--plan": {"nargs": "+", "help": "the plans to keep"},
-    "--significance": {"type": float, "default": SIGNIFICANCE, "help": "the p-value below which a feature drifts"},
     "--minimum-verdict": {"choices": VERDICTS, "default": MODERATE_DRIFT, "help": "the least drift to retrain on"},
     "--beat-serving-model": {"action": "store_true", "help": "hold a challenger to the serving model's AUC"},
     "--run-id": {"help": "a name for the run; give it again to resume after a stop"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
-    "--batch-size": {"help": "the most input to take at once, such as 100g"},
+    "--batch-bytes": {"type": int, "help": "the most input to take in one batch"},
 }
-_POLICY = ("--significance", "--minimum-verdict", "--beat-serving-model", Horizon, TrainingSettings)
+_POLICY = ("--minimum-verdict", "--beat-serving-model", DriftSettings, Horizon, TrainingSettings)
 COMMANDS = {
     ingest: ("--input",),
     refresh: ("--input",),
@@ -156,10 +155,10 @@ COMMANDS = {
     answer: ("--input",),
     overview: (Horizon,),
     export: ("--risk", "--industry", "--plan", Horizon),
-    drift: ("--input", "--significance"),
+    drift: ("--input", DriftSettings),
     retrain: ("--input", "--run-id", *_POLICY),
     run_all: ("--input", "--run-id", Horizon, TrainingSettings),
-    stream: ("job", "--input", "--every", "--batch-size", *_POLICY),
+    stream: ("job", "--input", "--every", "--batch-bytes", *_POLICY),
 }
 
 
@@ -203,8 +202,8 @@ def _settings(settings: type, args: Args):
 
 
 def _policy(args: Args) -> RetrainingPolicy:
-    horizon, training = _settings(Horizon, args), _settings(TrainingSettings, args)
-    return RetrainingPolicy(args.minimum_verdict, args.significance, args.beat_serving_model, horizon, training)
+    settings = [_settings(kind, args) for kind in (DriftSettings, Horizon, TrainingSettings)]
+    return RetrainingPolicy(args.minimum_verdict, args.beat_serving_model, *settings)
 
 
 def _incoming(store: Folder, args: Args) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from holdfast.operators.reshape import as_rows
 from holdfast.operators.skew import salted_join
 from holdfast.operators.statistics import column_profile
-from holdfast.schemas import FEATURES, LABEL, SOURCE_TABLES, SourceTable, text_limit
+from holdfast.schemas import DELIVERY_ORDER, FEATURES, LABEL, SOURCE_TABLES, SourceTable, text_limit
 from holdfast.session import side_by_side
 
 # What a feature table must satisfy before a model is fitted on it or applied to it.
@@ -38,7 +38,9 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def without_parent(child: SourceTable) -> DataFrame:
         link = child.parent.key
-        rows = tables[child.name].select(child.key, link).where(F.isnotnull(link))
+        # The delivery order, where there is one, lets even copies of a row fall into different lanes.
+        kept = [name for name in tables[child.name].columns if name in (child.key, link, DELIVERY_ORDER)]
+        rows = tables[child.name].select(kept).where(F.isnotnull(link))
         return salted_join(rows, tables[child.parent.name].select(link), link, "left_anti").select(
             F.lit(child.name).alias("child_table"), F.col(child.key).alias("child_id"), F.col(link).alias("missing_key")
         )

@@ -15,10 +15,7 @@ from holdfast.functions.significance import chi_squared_tail, exact_kolmogorov_t
 from holdfast.operators.ranking import magnitude_bucket, running_totals
 from holdfast.operators.reshape import feature_name, feature_values, with_every_feature
 from holdfast.schemas import CATEGORICAL_FEATURES, FEATURES
-from holdfast.settings import Horizon
-
-SIGNIFICANCE = 0.05
-EXACT_SAMPLE_LIMIT = 10_000
+from holdfast.settings import DriftSettings, Horizon
 
 # The shares of drifted features from which drift is moderate and significant.
 MODERATE_SHARE = 0.1
@@ -35,7 +32,7 @@ def feature_drift(
     new: DataFrame,
     features: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    significance: float = SIGNIFICANCE,
+    settings: DriftSettings = DriftSettings(),
     categorical: Collection[str] = CATEGORICAL_FEATURES,
     places: int | None = None,
 ) -> DataFrame:
@@ -53,14 +50,14 @@ def feature_drift(
     if not by:
         values = with_every_feature(values, features)
     counts = _side_counts(values, [*by, "feature_index"], value, F.col("is_new"))
-    return drift_from_counts(counts, features, by, significance, categorical)
+    return drift_from_counts(counts, features, by, settings, categorical)
 
 
 def drift_from_counts(
     counts: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
-    significance: float = SIGNIFICANCE,
+    settings: DriftSettings = DriftSettings(),
     categorical: Collection[str] = CATEGORICAL_FEATURES,
 ) -> DataFrame:
     """Test features from their `baseline` and `new` counts per `feature_index` and distinct `value`.
@@ -70,9 +67,10 @@ def drift_from_counts(
     decided on the unrounded p-value, with no correction for the number of tests.
     """
     is_categorical = F.col("feature").isin(*categorical)
-    tested = _compare(counts, [*by, "feature_index"]).withColumn("feature", feature_name(features))
+    tested = _with_ks_p_value(_compare(counts, [*by, "feature_index"]), settings)
+    tested = tested.withColumn("feature", feature_name(features))
     p_value = F.when(is_categorical, chi_squared_tail(F.col("chi_squared"), F.col("category_count") - 1))
-    return tested.withColumn("p", p_value.otherwise(kolmogorov_tail(F.col("z")))).select(
+    return tested.withColumn("p", p_value.otherwise(F.col("p"))).select(
         *by,
         "feature_index",
         "feature",
@@ -81,7 +79,7 @@ def drift_from_counts(
         "new_rows",
         "category_count",
         *SAMPLE_SIZES,
-        *_result(F.when(is_categorical, rounded("chi_squared", 4)).otherwise(F.col("distance")), significance),
+        *_result(F.when(is_categorical, rounded("chi_squared", 4)).otherwise(F.col("distance")), settings),
     )
 
 
@@ -91,23 +89,13 @@ def period_drift(
     value: str,
     moment: str,
     horizon: Horizon = Horizon(),
-    significance: float = SIGNIFICANCE,
-    exact_limit: int = EXACT_SAMPLE_LIMIT,
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
-    """Per group, a Kolmogorov-Smirnov test of the recent period's values against the older period's.
-
-    The p-value is exact while neither sample exceeds `exact_limit`, and the limiting one beyond that.
-    """
+    """Per group, a Kolmogorov-Smirnov test of the recent period's values against the older period's."""
     is_new = F.when(is_recent(moment, horizon), True).when(is_older(moment, horizon), False)
     counts = _side_counts(rows, by, F.when(is_new.isNotNull(), F.col(value).cast("double")), is_new)
-    n, m = map(F.col, SAMPLE_SIZES)
-    is_small = (F.greatest(n, m) <= exact_limit) & (F.col("gap") > 0)
-    exact = exact_kolmogorov_tail(n, m, F.when(is_small, F.col("gap").cast("bigint")))
-    # The summaries are few but costly, and adaptive execution would pack them into a single task.
-    summaries = _compare(counts, by).repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return summaries.withColumn("p", F.coalesce(exact, kolmogorov_tail(F.col("z")))).select(
-        *by, *SAMPLE_SIZES, *_result(F.col("distance"), significance)
-    )
+    tested = _with_ks_p_value(_compare(counts, by), settings)
+    return tested.select(*by, *SAMPLE_SIZES, *_result(F.col("distance"), settings))
 
 
 def drift_verdict(details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -188,9 +176,21 @@ def _compare(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _result(statistic: Column, significance: float) -> list[Column]:
+def _with_ks_p_value(summaries: DataFrame, settings: DriftSettings) -> DataFrame:
+    limiting = kolmogorov_tail(F.col("z"))
+    if not settings.exact_sample_limit:
+        return summaries.withColumn("p", limiting)
+    n, m = map(F.col, SAMPLE_SIZES)
+    is_small = (F.greatest(n, m) <= settings.exact_sample_limit) & (F.col("gap") > 0)
+    exact = exact_kolmogorov_tail(n, m, F.when(is_small, F.col("gap").cast("bigint")))
+    # The summaries are few but costly, and adaptive execution would pack them into a single task.
+    spread = summaries.repartition(summaries.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("p", F.coalesce(exact, limiting))
+
+
+def _result(statistic: Column, settings: DriftSettings) -> list[Column]:
     return [
         statistic.alias("statistic"),
         rounded("p", 4).alias("p_value"),
-        (F.col("p") < significance).alias("drift_detected"),
+        (F.col("p") < settings.significance).alias("drift_detected"),
     ]

@@ -6,10 +6,10 @@ no pair of accounts is ever formed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import ratio, rounded
+from holdfast.functions.arithmetic import or_zero, ratio, rounded
 from holdfast.functions.risk import CHURN_THRESHOLD
 from holdfast.operators.ranking import magnitude_bucket, running_totals
 from holdfast.schemas import LABEL
@@ -20,7 +20,9 @@ RATES = ("precision_score", "recall_score", "f1_score")
 
 def threshold_curve(scored: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """Confusion counts and unrounded rates at every distinct score, taken as the `threshold`."""
-    curve = _from_the_top(_class_counts(scored, by, F.col(score)), by).select(
+    counts = _class_counts(scored, by, F.col(score))
+    from_the_top = -magnitude_bucket(counts, "threshold"), [F.desc("threshold")]
+    curve = running_totals(counts, by, *from_the_top, ["positives", "negatives"]).select(
         *by,
         "threshold",
         F.col("total_positives").alias("positives"),
@@ -60,19 +62,27 @@ def score_quality(
 ) -> DataFrame:
     """`confusion` plus the unrounded `auc_roc`, with ties counting half; null if a class is missing.
 
-    With `ranked_places`, the area ranks the scores as rounded to that many places.
+    Each retained account is outranked by the churned ones above it in its own bucket of scores and by all
+    those in higher buckets, so the pairs are counted within buckets and then across them. With
+    `ranked_places`, scores are ranked as rounded to that many places.
     """
     ranked_by = F.col(score) if ranked_places is None else rounded(score, ranked_places)
     counts = _class_counts(scored, by, ranked_by, *_count_predicted(F.col(score) >= threshold))
-    pairs_won = F.sum(F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2))
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "true_positives", "false_positives")]
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+
+    def pairs_won(group: Sequence[str], rank: str) -> Column:
+        above = Window.partitionBy(*group).orderBy(F.desc(rank)).rowsBetween(Window.unboundedPreceding, -1)
+        return negatives * or_zero(F.sum(positives).over(above))
+
     totals = (
-        _from_the_top(counts, by, "true_positives", "false_positives")
+        counts.withColumn("bucket", magnitude_bucket(counts, "threshold"))
+        .withColumn("won", pairs_won([*by, "bucket"], "threshold") + positives * negatives / 2)
+        .groupBy(*by, "bucket")
+        .agg(F.sum("won").alias("won"), *sums)
+        .withColumn("won", pairs_won(by, "bucket") + F.col("won"))
         .groupBy(*by)
-        .agg(
-            F.try_divide(pairs_won, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc_roc"),
-            *[F.sum(name).alias(name) for name in ("positives", "negatives")],
-            *[F.max(f"running_{name}").alias(name) for name in ("true_positives", "false_positives")],
-        )
+        .agg(F.try_divide(F.sum("won"), F.sum(positives) * F.sum(negatives)).alias("auc_roc"), *sums)
     )
     return _with_rates(totals)
 
@@ -99,11 +109,6 @@ def _class_counts(scored: DataFrame, by: Sequence[str], score: Column, *more: Co
     return scored.groupBy(*by, score.alias("threshold")).agg(*_count_classes(), *more)
 
 
-def _from_the_top(counts: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
-    amounts = ["positives", "negatives", *more]
-    return running_totals(counts, by, -magnitude_bucket(counts, "threshold"), [F.desc("threshold")], amounts)
-
-
 def _with_rates(counts: DataFrame) -> DataFrame:
     positives, negatives, hits, alarms = map(F.col, ("positives", "negatives", "true_positives", "false_positives"))
     return counts.withColumns(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.encoding import constant, doubles
+from holdfast.functions.encoding import constant, quoted
 from holdfast.functions.risk import LEVELS, bulk_risk_level
 from holdfast.operators.ranking import keep_first, rank_all
 from holdfast.operators.reshape import as_rows
@@ -119,12 +119,13 @@ def segments(accounts: DataFrame, enough: int) -> DataFrame:
 def largest_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each account's non-zero features, ranked by value and then name. They are sorted within the row."""
     names = sorted(features)
-    entries = F.transform(doubles(names), lambda value, index: F.struct((-value).alias("negated"), index.alias("index")))
-    ranked = F.sort_array(F.filter(entries, lambda entry: entry["negated"] != 0))
-    return rows.select(ACCOUNT, F.posexplode(ranked).alias("position", "entry")).select(
+    # Sorted descending, a zero's null comes last, and the negated position puts earlier names first.
+    entries = (f"struct(nullif(double({quoted(name)}), 0D) AS value, {-n} AS negated)" for n, name in enumerate(names))
+    ranked = rows.selectExpr(ACCOUNT, f"posexplode(sort_array(array({', '.join(entries)}), false)) AS (position, entry)")
+    return ranked.where("entry.value IS NOT NULL").select(
         ACCOUNT,
-        constant(names, "array<string>")[F.col("entry.index")].alias("feature"),
-        (-F.col("entry.negated")).alias("feature_value"),
+        constant(names, "array<string>")[-F.col("entry.negated")].alias("feature"),
+        F.col("entry.value").alias("feature_value"),
         (F.col("position") + 1).alias("value_rank"),
     )
 

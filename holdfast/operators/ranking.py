@@ -35,8 +35,8 @@ def keep_first(rows: DataFrame, by: Keys, order: Keys) -> DataFrame:
 
 
 def once_each(rows: DataFrame, key: str) -> DataFrame:
-    """One of the rows that share a key, for tables and streams in which such rows are copies."""
-    return rows.dropDuplicates([key]) if rows.isStreaming else keep_first(rows, [key], [key])
+    """One of the rows that share a key, for tables in which such rows are copies."""
+    return keep_first(rows, [key], [key])
 
 
 def magnitude_bucket(rows: DataFrame, column: str) -> Column:
@@ -45,7 +45,7 @@ def magnitude_bucket(rows: DataFrame, column: str) -> Column:
     They are equally wide on a logarithmic scale, four for each shuffle partition between any x and 2x.
     """
     value = F.col(column)
-    return F.rint(F.signum(value) * F.log2(1 + F.abs(value) * 1e9) * (4 * shuffle_width(rows.sparkSession)))
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value) * 1e9) * (4 * shuffle_width(rows.sparkSession)))
 
 
 def running_totals(

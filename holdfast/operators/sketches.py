@@ -1,11 +1,10 @@
 """Estimates from mergeable sketches, for tables on which the exact answer is not worth its shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import or_zero
 from holdfast.functions.encoding import constant
 from holdfast.functions.periods import is_recent
 from holdfast.operators.features.usage import first_deliveries, subscription_owners
@@ -13,10 +12,12 @@ from holdfast.operators.reshape import feature_name, feature_values, with_every_
 from holdfast.schemas import ACCOUNT, LABEL
 from holdfast.settings import Horizon
 
-# A sample stands as POINTS evenly spaced quantiles, each within 1 / ACCURACY of its rank. The share of
-# points up to any value is then within 1 / ACCURACY + 1 / (2 * POINTS) = 0.0015 of the sample's.
-POINTS = 500
-ACCURACY = 2000
+# A quantile sketch of this size misses a rank by less than 0.0007 in 99 cases of 100. A sample stands as
+# POINTS evenly spaced quantiles, so the share of points up to a value is within 0.0012 of the sample's.
+SKETCH_SIZE = 4096
+POINTS = 1000
+
+_PARTITIONS_PER_MERGE = 512
 
 # 2^14 registers: a standard error of 0.8%, and practically exact counts up to about 1,500.
 _REGISTER_BITS = 14
@@ -24,18 +25,14 @@ _REGISTER_BITS = 14
 
 def approximate_quantiles(rows: DataFrame, features: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Each feature's exact count and range, and an estimate that occurs in it for each of the named shares."""
-    summary = (
-        with_every_feature(feature_values(rows, features), features)
-        .groupBy("feature_index")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", list(shares.values()), ACCURACY).alias("estimates"),
-        )
+    values = with_every_feature(feature_values(rows, features), features)
+    return _sketch(values, ["feature_index"], "value", shares.values()).select(
+        feature_name(features).alias("feature"),
+        "value_count",
+        "min_value",
+        "max_value",
+        *[F.col("quantiles")[position].alias(name) for position, name in enumerate(shares)],
     )
-    estimates = [F.col("estimates")[position].alias(name) for position, name in enumerate(shares)]
-    return summary.select(feature_name(features).alias("feature"), "value_count", "min_value", "max_value", *estimates)
 
 
 def approximate_shift(baseline: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,10 +41,10 @@ def approximate_shift(baseline: DataFrame, new: DataFrame, features: Sequence[st
         feature_values(new, features, [F.lit(False)])
     )
     steps = _quantile_steps(with_every_feature(values, features), ["feature_index"], "value", F.col("is_baseline"))
-    distance = F.max(F.when(F.least("size_a", "size_b") > 0, F.abs(F.col("up_to_a") - F.col("up_to_b")))) / POINTS
+    distance = F.expr("max(if(least(size_a, size_b) > 0, abs(up_to_a - up_to_b), 0))") / POINTS
     return (
         steps.groupBy("feature_index", "size_a", "size_b")
-        .agg(or_zero(distance).alias("statistic"))
+        .agg(distance.alias("statistic"))
         .select(feature_name(features), "size_a", "size_b", "statistic")
         .toDF("feature", "baseline_count", "new_count", "statistic")
     )
@@ -86,25 +83,46 @@ def approximate_breadth(usage: DataFrame, subscriptions: DataFrame, horizon: Hor
     )
 
 
+def _sketch(rows: DataFrame, by: Sequence[str], value: str, shares: Iterable[float]) -> DataFrame:
+    """Each group's count, range and estimated `quantiles`, which are null if it has no values.
+
+    Sketches are merged in two steps, so that no task receives one from every input partition.
+    """
+    partial = rows.withColumn("_run", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)).groupBy(*by, "_run")
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.expr(f"array({', '.join(f'{q!r}D' for q in shares)})"))
+    return (
+        partial.agg(
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy(*by)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.when(F.sum("value_count") > 0, quantiles).alias("quantiles"),
+        )
+    )
+
+
 def _quantile_steps(rows: DataFrame, by: Sequence[str], value: str, is_a: Column) -> DataFrame:
     """Two samples per group as their quantile points: how many of each lie at every value, and up to it.
 
-    A group has at most 2 * POINTS rows here, already in one partition, so the window needs no shuffle.
+    The windows see at most 2 * POINTS rows per group.
     """
-    shares = constant([(point + 0.5) / POINTS for point in range(POINTS)], "array<double>")
-    samples = {"a": F.when(is_a, F.col(value)), "b": F.when(~is_a, F.col(value))}
-    sketched = rows.groupBy(*by).agg(
-        *[F.count(sample).alias(f"size_{side}") for side, sample in samples.items()],
-        *[F.percentile_approx(sample, shares, ACCURACY).alias(f"points_{side}") for side, sample in samples.items()],
-    )
-    points = sketched.selectExpr(
-        "*",
-        "inline_outer(concat(transform(coalesce(points_a, array()), p -> struct(p AS point, 1 AS a, 0 AS b)),"
-        " transform(coalesce(points_b, array()), p -> struct(p AS point, 0 AS a, 1 AS b))))",
-    )
-    up_to = Window.partitionBy(*by).orderBy("point")
+    sketched = _sketch(rows.withColumn("is_a", is_a), [*by, "is_a"], value, [(n + 0.5) / POINTS for n in range(POINTS)])
+    sides = {"a": F.col("is_a"), "b": ~F.col("is_a")}
+    group = Window.partitionBy(*by)
+    sizes = {
+        f"size_{side}": F.sum(F.when(own, F.col("value_count")).otherwise(0)).over(group) for side, own in sides.items()
+    }
     return (
-        points.groupBy(*by, "size_a", "size_b", "point")
-        .agg(*[F.sum(side).alias(side) for side in samples])
-        .withColumns({f"up_to_{side}": F.sum(side).over(up_to) for side in samples})
+        sketched.withColumns(sizes)
+        .withColumn("point", F.explode_outer("quantiles"))
+        .groupBy(*by, *sizes, "point")
+        .agg(*[F.count(F.when(own, F.col("point"))).alias(side) for side, own in sides.items()])
+        .withColumns({f"up_to_{side}": F.sum(side).over(group.orderBy("point")) for side in sides})
     )

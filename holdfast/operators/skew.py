@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_width
+from holdfast.sources.storage import materialize
 
 MAX_HOT_KEYS = 1000
 PROBE_SHARE = 0.01
 MIN_SIGHTINGS = 20
+MAX_BROADCAST_ROWS = 100_000
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
@@ -33,3 +35,11 @@ def salted_join(facts: DataFrame, parents: DataFrame, key: str, how: str, hot: l
     all_lanes = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     joined = facts.withColumn("_lane", own_lane).join(parents.withColumn("_lane", all_lanes), [key, "_lane"], how)
     return joined.drop("_lane")
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """An inner join to a narrow table that is usually small: broadcast if a count shows so, else salted."""
+    lookup = materialize(lookup)
+    if lookup.count() <= max_rows:
+        return facts.join(F.broadcast(lookup), key)
+    return salted_join(facts, lookup, key, "inner")

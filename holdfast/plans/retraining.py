@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.churn_model import RANDOM_FOREST
-from holdfast.operators.drift import MODERATE_DRIFT, SIGNIFICANCE, VERDICTS, drift_verdict, feature_drift
+from holdfast.operators.drift import MODERATE_DRIFT, VERDICTS, drift_verdict, feature_drift
 from holdfast.operators.runs import RETRAINING_RUN_NAMES, champion
 from holdfast.plans.features import rebuild_features
 from holdfast.plans.training import Trained, fit_and_save, split_once
 from holdfast.schemas import FEATURES
-from holdfast.settings import Horizon, TrainingSettings
+from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.drift_report import read_reports, write_reports
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
 from holdfast.sources.storage import Folder
@@ -30,8 +30,8 @@ class RetrainingPolicy:
     """
 
     minimum_verdict: str = MODERATE_DRIFT
-    significance: float = SIGNIFICANCE
     beat_serving_model: bool = False
+    drift: DriftSettings = DriftSettings()
     horizon: Horizon = Horizon()
     training: TrainingSettings = TrainingSettings()
 
@@ -39,9 +39,11 @@ class RetrainingPolicy:
         return VERDICTS.index(verdict) >= VERDICTS.index(self.minimum_verdict)
 
 
-def check_drift(baseline: DataFrame, new: DataFrame, store: Folder, significance: float = SIGNIFICANCE) -> DataFrame:
+def check_drift(
+    baseline: DataFrame, new: DataFrame, store: Folder, settings: DriftSettings = DriftSettings()
+) -> DataFrame:
     """Test every shared feature, replace the store's JSON drift report, and return the report as saved."""
-    write_reports(drift_verdict(feature_drift(baseline, new, significance=significance)), store / "reports" / "drift")
+    write_reports(drift_verdict(feature_drift(baseline, new, settings=settings)), store / "reports" / "drift")
     return last_drift_report(store)
 
 
@@ -99,7 +101,7 @@ def retrain_if_drifted(
     run_id: str | None = None,
 ) -> Run:
     """Check new rows against the baseline, and act on the verdict."""
-    verdict = check_drift(baseline, new, store, policy.significance).select("verdict").first().verdict
+    verdict = check_drift(baseline, new, store, policy.drift).select("verdict").first().verdict
     return respond_to_drift(verdict, tables, store, policy, run_id)
 
 

@@ -17,6 +17,7 @@ from holdfast.operators.sketches import approximate_shift
 from holdfast.plans.retraining import check_drift
 from holdfast.queries.inputs import baseline_rows, incoming_rows
 from holdfast.schemas import CATEGORICAL_FEATURES, FEATURES
+from holdfast.settings import DriftSettings
 from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
 
@@ -65,9 +66,13 @@ def current_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the session lengths of each product feature changed between the last two periods."""
+    """Whether the session lengths of each product feature changed between the last two periods.
+
+    Rarely used features have small samples, so their p-values are exact.
+    """
     usage = first_deliveries(read_table(spark, data_dir, "feature_usage")).where(F.isnotnull("feature_name"))
-    return period_drift(usage, ["feature_name"], "usage_duration_secs", "usage_date")
+    settings = DriftSettings(exact_sample_limit=10_000)
+    return period_drift(usage, ["feature_name"], "usage_duration_secs", "usage_date", settings=settings)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

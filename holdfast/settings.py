@@ -1,4 +1,4 @@
-"""The parameters of feature building and training, with their production values as defaults."""
+"""The parameters of feature building, drift tests and training, with their production values as defaults."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -24,6 +24,18 @@ class Horizon:
         return self.as_of - timedelta(days=2 * self.window_days)
 
 
+@dataclass(frozen=True)
+class DriftSettings:
+    """When a test counts as drift.
+
+    A Kolmogorov-Smirnov p-value is exact while neither sample has more than `exact_sample_limit` values, and
+    is otherwise that of the limiting distribution, which is a little too high for small samples.
+    """
+
+    significance: float = 0.05
+    exact_sample_limit: int = 0
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """How rows are split, features are chosen and the three kinds of model are fitted."""

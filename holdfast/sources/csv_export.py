@@ -7,11 +7,13 @@ from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, SourceTable, ddl
-from holdfast.sources.storage import Folder, empty_table, small_table
+from holdfast.operators.ranking import rank_all
+from holdfast.operators.skew import lookup_join
+from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
+from holdfast.sources.storage import Folder, scratch_folder
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 DIALECT = {
@@ -25,6 +27,7 @@ DIALECT = {
 # `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
 _POSITION_BITS = 33
 
+_BYTE_ORDER_MARK = "\ufeff"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
@@ -37,18 +40,19 @@ def read_export(export: Folder) -> DataFrame:
     if (export / "csv_records.parquet").exists():
         return (export / "csv_records.parquet").read(TABLES["csv_records"])
     places = [(table, export / name) for table in SOURCE_TABLES for name in (table.name, f"{table.name}.csv")]
-    found = {table: place for table, place in places if place.exists()}
-    if not found:
+    lines = [
+        _located(export.spark.read.text(place.path), F.col("value")).withColumn("source_table", F.lit(table.name))
+        for table, place in places
+        if place.exists()
+    ]
+    if not lines:
         raise FileNotFoundError(f"{export.path} holds neither CSV files of a source table nor csv_records.parquet.")
-    parts = [part for table, place in found.items() for part in _file_records(place, table)]
-    return reduce(DataFrame.unionByName, parts, empty_table(export.spark, TABLES["csv_records"]))
+    return _records_of_lines(reduce(DataFrame.union, lines))
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Replace the CSV files in a folder. Null is an empty field and empty text is a pair of quotes."""
-    rows.write.mode("overwrite").options(**DIALECT, lineSep="\n").csv(
-        folder.path, timestampFormat="yyyy-MM-dd HH:mm:ss"
-    )
+    rows.write.mode("overwrite").options(**DIALECT, lineSep="\n").csv(folder.path)
 
 
 def read_csv(folder: Folder, columns: Columns) -> DataFrame:
@@ -58,39 +62,59 @@ def read_csv(folder: Folder, columns: Columns) -> DataFrame:
     return folder.spark.read.schema(ddl(columns)).options(**options).csv(folder.path)
 
 
-def _file_records(place: Folder, table: SourceTable) -> list[DataFrame]:
-    """One scan for each distinct header line. Records are ordered by file name, then by position.
+def _located(rows: DataFrame, text: Column) -> DataFrame:
+    """Text read from files, with the file and the `block` of it that it lay in, and a rising `position`."""
+    return rows.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1).alias("position"),
+        text.alias("csv_text"),
+    )
+
 
-    Only names and header lines are collected, one per file, like the listing that Spark itself keeps.
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Number the records by file name and position, and put their file's header line beside them.
+
+    In most files every line is a record, and they are read in parallel however large. Only a file in which
+    some line leaves a quote open is read again from its start. Both readings are stored, because positions
+    could come out differently in another scan.
     """
-    spark = place.spark
-    first_lines = (
-        spark.read.text(place.path)
-        .where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line"))
-    )
-    files_by_header = defaultdict(dict)
-    for number, (uri, line) in enumerate(sorted(first_lines.collect(), key=lambda file: unquote(file.file_path))):
-        files_by_header[line.removeprefix("\ufeff")][uri] = number
-
-    def scan(header_line: str, numbers: dict[str, int]) -> DataFrame:
-        fields = [f"field_{position}" for position, _ in enumerate(next(csv.reader([header_line])) or [""])]
-        rows = (
-            spark.read.schema(ddl(dict.fromkeys([*fields, "unsplit"], "string")))
-            .options(**DIALECT, columnNameOfCorruptRecord="unsplit")
-            .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in numbers])
-            .withColumn("file_name", F.col("_metadata.file_path"))
-            .withColumn("position", F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1))
+    stage = scratch_folder(lines.sparkSession, "export")
+    lines = (stage / "lines").replace(lines)
+    file, block = Window.partitionBy("file_name"), ["file_name", "block"]
+    blocks = (
+        lines.groupBy("source_table", *block)
+        .agg(
+            F.min("position").alias("first_position"),
+            F.min_by("csv_text", "position").alias("first_line"),
+            F.expr("""bool_or(regexp_count(csv_text, '"') % 2 = 1) AS open_quote"""),
         )
-        files = small_table(spark, numbers.items(), {"file_name": "string", "file_number": "bigint"})
-        return rows.join(files, "file_name").select(
-            (F.shiftleft("file_number", _POSITION_BITS) + F.col("position")).alias("record_id"),
-            F.lit(table.name).alias("source_table"),
-            "file_name",
-            F.lit(header_line).alias("header_line"),
-            F.coalesce("unsplit", F.to_csv(F.struct(*fields), DIALECT)).alias("csv_text"),
-        )
-
-    return [scan(header_line, numbers) for header_line, numbers in files_by_header.items()]
+        .withColumn("header_line", F.ltrim(F.min_by("first_line", "block").over(file), F.lit(_BYTE_ORDER_MARK)))
+        .withColumn("open_quote", F.bool_or("open_quote").over(file))
+    )
+    blocks = rank_all(blocks, block, "block_number")
+    record_id = (F.shiftleft("block_number", _POSITION_BITS) + F.col("position")).alias("record_id")
+    columns = [record_id, "source_table", "file_name", "header_line", "csv_text"]
+
+    by_line = lines.join(blocks.where("NOT open_quote"), ["source_table", *block])
+    records = by_line.where("csv_text != '' AND (block > 0 OR position > first_position)").select(columns)
+
+    files_by_header = defaultdict(list)
+    for header_line, uri in blocks.where("open_quote AND block = 0").select("header_line", "file_name").collect():
+        files_by_header[header_line].append(uri)
+    if files_by_header:
+        scans = [_multiline_records(lines.sparkSession, *files) for files in files_by_header.items()]
+        by_file = (stage / "multiline").replace(reduce(DataFrame.union, scans))
+        records = records.union(lookup_join(by_file, blocks.where("block = 0"), "file_name").select(columns))
+    return records
+
+
+def _multiline_records(spark: SparkSession, header_line: str, uris: list[str]) -> DataFrame:
+    """The records of files that share a header. One with the wrong number of fields keeps its raw text."""
+    fields = [f"field_{position}" for position, _ in enumerate(next(csv.reader([header_line])) or [""])]
+    rows = (
+        spark.read.schema(ddl(dict.fromkeys([*fields, "unsplit"], "string")))
+        .options(**DIALECT, columnNameOfCorruptRecord="unsplit")
+        .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris])
+    )
+    return _located(rows, F.coalesce("unsplit", F.to_csv(F.struct(*fields), DIALECT)))

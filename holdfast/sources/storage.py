@@ -32,6 +32,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def holds(self, uri: str) -> bool:
+        file_system, path = self._resolve()
+        return uri.startswith(file_system.makeQualified(path).toString().rstrip("/") + "/")
+
     def read(self, columns: Columns) -> DataFrame:
         """The Parquet table here. Stating its columns spares Spark a job to look them up."""
         return self.spark.read.schema(ddl(columns)).parquet(self.path)
@@ -85,10 +89,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _scratch_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_scratch(context.master))
+        current = context.getCheckpointDir()
+        if configured and not (current and Folder(spark, configured).holds(current)):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            context.setCheckpointDir(_local_scratch(context.master))
         return context.getCheckpointDir()
 
 

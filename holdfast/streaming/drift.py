@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.periods import month_start
-from holdfast.operators.drift import SIGNIFICANCE, drift_from_counts, drift_verdict
-from holdfast.operators.ranking import once_each
+from holdfast.operators.drift import drift_from_counts, drift_verdict
 from holdfast.operators.reshape import feature_values
 from holdfast.plans.retraining import RetrainingPolicy, respond_to_drift
 from holdfast.schemas import FEATURES, ddl
+from holdfast.settings import DriftSettings
 from holdfast.sources.drift_report import read_reports, write_reports
 from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.storage import Folder, empty_table, materialize
 from holdfast.sources.tables import CustomerTables
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import StreamJob, first_arrivals
 from holdfast.streaming.scoring import PREDICTIONS, predictions
 
 MONTH = "month_start"
@@ -34,9 +34,9 @@ class MonthlyDrift(StreamJob):
     reads = "incoming_features"
     KEY = {MONTH: "date", "feature_index": "int", "value": "double"}
 
-    def __init__(self, folder: Folder, baseline: DataFrame, significance: float = SIGNIFICANCE):
+    def __init__(self, folder: Folder, baseline: DataFrame, settings: DriftSettings = DriftSettings()):
         super().__init__(folder)
-        self.baseline, self.significance = baseline, significance
+        self.baseline, self.settings = baseline, settings
         self._counts = MergedTable(folder / "value_counts", {**self.KEY, "new": "bigint"}, summing(*self.KEY))
 
     @cached_property
@@ -45,7 +45,7 @@ class MonthlyDrift(StreamJob):
         return materialize(values.groupBy("feature_index", "value").agg(F.count("*").alias("baseline")))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return once_each(rows, "row_id").writeStream.foreachBatch(self.process)
+        return first_arrivals(rows, "row_id").writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> list:
         """Count the rows in, report anew on their months, and return those months in order."""
@@ -57,7 +57,7 @@ class MonthlyDrift(StreamJob):
             baseline = self._baseline_counts.withColumn(MONTH, F.explode(F.lit(months)))
             new = self._counts.read().where(F.col(MONTH).isin(months))
             both = baseline.unionByName(new, allowMissingColumns=True).fillna(0, ["baseline", "new"])
-            details = drift_from_counts(summing(*self.KEY)(both), FEATURES, [MONTH], self.significance)
+            details = drift_from_counts(summing(*self.KEY)(both), FEATURES, [MONTH], self.settings)
             write_reports(drift_verdict(details, [MONTH]), self.folder / "reports", [MONTH])
         return months
 
@@ -85,10 +85,10 @@ class ContinuousRetraining(StreamJob):
     ):
         super().__init__(store / "streams" / "retraining")
         self.store, self.read_tables, self.policy = store, read_tables, policy
-        self.monitor = MonthlyDrift(self.folder / "drift", baseline, policy.significance)
+        self.monitor = MonthlyDrift(self.folder / "drift", baseline, policy.drift)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return once_each(rows, "row_id").writeStream.foreachBatch(self.process)
+        return first_arrivals(rows, "row_id").writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         rows = materialize(rows).withColumn(MONTH, month_start("received_at"))

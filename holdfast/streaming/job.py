@@ -1,21 +1,43 @@
 """What all streaming jobs share: a folder for their output and progress, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.sources.storage import Folder
 
+# Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-class StreamJob(ABC):
-    """A job over a stream of the table `reads`. Started on the same folder, it resumes where it stopped.
 
-    No row is ever too late, so the jobs that skip repeats keep every id in Spark's state store. On a
-    cluster, choose the RocksDB store, which holds that state on disk.
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """A stream with each key once. No row is ever too late, so there is no watermark and every key is kept.
+
+    Streaming deduplication does nothing before its shuffle. Dropping the copies within each Arrow batch
+    first keeps a row that was sent millions of times from flooding one task.
     """
 
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+
+
+class StreamJob(ABC):
+    """A job over a stream of the table `reads`. Started on the same folder, it resumes where it stopped."""
+
     reads: ClassVar[str]
 
     def __init__(self, folder: Folder):
@@ -32,9 +54,24 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "1 minute" or, by default, until the rows that have arrived are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(rows).option("checkpointLocation", (self.folder / "progress").path).trigger(**trigger).start()
+        writer = self.writer(rows).option("checkpointLocation", (self.folder / "progress").path).trigger(**trigger)
+        with _state_defaults(rows.sparkSession):
+            return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process all rows that have arrived, and return the result."""
         self.start(rows).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

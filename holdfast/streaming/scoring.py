@@ -7,12 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.risk import bulk_risk_level, prediction_columns
 from holdfast.models.churn_model import ChurnModel, with_defaults
 from holdfast.operators.portfolio import latest_scores
-from holdfast.operators.ranking import once_each
 from holdfast.operators.requests import daily_counts, parse_requests, score_customers
 from holdfast.schemas import ACCOUNT, TABLES
 from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.storage import Folder
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import StreamJob, first_arrivals
 
 PREDICTIONS = {
     "row_id": "bigint",
@@ -40,7 +39,7 @@ class RowScoring(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         # Copies score alike, so dropping them afterwards shuffles six columns in place of seventy.
-        scored = once_each(predictions(rows, self.model), "row_id")
+        scored = first_arrivals(predictions(rows, self.model), "row_id")
         return scored.writeStream.format("parquet").option("path", (self.folder / "predictions").path)
 
     def result(self) -> DataFrame:
@@ -62,7 +61,7 @@ class RequestCounts(StreamJob):
         self._counts = MergedTable(folder / "daily_counts", self.COLUMNS, summing("request_date"))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return once_each(rows, "request_id").writeStream.foreachBatch(self.process)
+        return first_arrivals(rows, "request_id").writeStream.foreachBatch(self.process)
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
         self._counts.upsert(batch_id, daily_counts(score_customers(parse_requests(requests), self.model)))

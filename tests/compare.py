@@ -1,6 +1,8 @@
 """Comparing results regardless of row order and of the last bits of a double."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,14 @@ def by_key(rows: DataFrame, *columns: str) -> dict:
     return {row[0]: row[1] if len(row) == 2 else tuple(row[1:]) for row in selected}
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("<")[0]) for field in table.schema]
 

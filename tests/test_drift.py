@@ -11,6 +11,7 @@ from holdfast.plans.retraining import check_drift, last_drift_report
 from holdfast.queries.drift import usage_duration_drift
 from holdfast.queries.inputs import baseline_rows, incoming_rows
 from holdfast.schemas import FEATURES
+from holdfast.settings import DriftSettings
 from holdfast.sources.storage import small_table
 from tests.brute_force import exact_ks_p_value, ks_distance, limiting_ks_p_value
 from tests.compare import assert_same_table, by_key
@@ -46,7 +47,13 @@ def test_a_distance_exactly_between_two_places_rounds_to_even(spark, zeros, dist
 
 def test_the_significance_level_and_the_categorical_list_are_parameters(spark):
     samples = [0] * 30 + [1] * 10, [0] * 20 + [1] * 20
-    assert compared(spark, "seats", *samples, categorical=["seats"], significance=0.01) == [(4.32, 0.0377, False)]
+    strict = DriftSettings(significance=0.01)
+    assert compared(spark, "seats", *samples, categorical=["seats"], settings=strict) == [(4.32, 0.0377, False)]
+
+
+def test_features_can_have_exact_p_values_too(spark):
+    exact = DriftSettings(exact_sample_limit=5)
+    assert compared(spark, "seats", range(5), range(5, 10), settings=exact) == [(1.0, 0.0079, True)]
 
 
 def test_swapping_the_samples_changes_nothing(spark, tiny_dir):
@@ -92,7 +99,7 @@ def test_tables_without_a_shared_feature_do_not_drift(spark):
 def test_the_p_value_is_exact_up_to_the_limit(spark, exact_limit, p_value):
     rows = [("x", n, "2024-08-01" if n <= 5 else "2024-12-01") for n in range(1, 10)]
     rows = small_table(spark, rows, {"name": "string", "value": "int", "day": "date"})
-    result = period_drift(rows, ["name"], "value", "day", exact_limit=exact_limit).first()
+    result = period_drift(rows, ["name"], "value", "day", settings=DriftSettings(exact_sample_limit=exact_limit)).first()
     assert result.p_value == round(p_value(5, 4, 1), 4)
 
 

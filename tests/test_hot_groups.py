@@ -5,10 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import keep_first, magnitude_bucket, rank_all, running_totals, top_rows
-from holdfast.operators.skew import hot_keys, salted_join
+from holdfast.operators.skew import hot_keys, lookup_join, salted_join
 from holdfast.operators.vocabulary import for_each_entry
 from holdfast.sources.storage import small_table
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, final_plan
 
 
 @pytest.fixture
@@ -80,6 +80,14 @@ def test_salted_join_spreads_the_hot_key(facts):
     assert largest_partition_share(salted_join(facts, parents, "key", "inner")) < 0.25
 
 
+@pytest.mark.parametrize("max_rows, broadcast", [(2, True), (1, False)])
+def test_a_lookup_table_is_broadcast_only_within_its_limit(facts, max_rows, broadcast):
+    lookup = small_table(facts.sparkSession, [("hot", 1), ("7", 2)], {"key": "string", "parent": "int"})
+    joined = lookup_join(facts, lookup, "key", max_rows)
+    assert ("Broadcast" in final_plan(joined)) == broadcast
+    assert_same_table(joined, facts.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("page_size", [3, 10])
 def test_every_row_meets_every_entry_however_the_vocabulary_is_paged(spark, page_size):
     words = ["b", "", "😀", "Ａ", "a", "B", "a ", "é", "z", "0"]

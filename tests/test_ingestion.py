@@ -17,7 +17,7 @@ from holdfast.plans.ingestion import (
     set_aside,
 )
 from holdfast.schemas import ACCOUNTS, CHURN_EVENTS, SOURCE_TABLES, SUBSCRIPTIONS, TABLES, USAGE
-from holdfast.sources.csv_export import read_csv, write_csv
+from holdfast.sources.csv_export import read_csv, read_export, write_csv
 from holdfast.sources.storage import Folder, small_table
 from holdfast.sources.tables import loaded_table
 from tests.awkward import NAMES
@@ -90,6 +90,16 @@ def test_files_load_like_the_table_of_their_records(spark, export, store, data_d
         assert_same_table(stored(store / "a", source), stored(store / "b", source))
 
 
+def test_a_large_file_is_read_in_blocks_that_keep_their_order(spark, export):
+    lines = [f"u{number},{'x' * (number % 40)}" for number in range(3000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    folder = export({"feature_usage.csv": "\n".join(["usage_id,feature_name", *lines, "", ""])})
+    records = read_export(Folder(session, folder.path)).orderBy("record_id").collect()
+    assert [(row.header_line, row.csv_text) for row in records] == [("usage_id,feature_name", line) for line in lines]
+    assert len({row.record_id >> 33 for row in records}) > 5
+
+
 def test_a_folder_without_an_export_does_not_empty_the_store(export, store):
     with pytest.raises(FileNotFoundError):
         ingest_export(export({"notes.txt": ""}), store)
