@@ -26,8 +26,8 @@ from holdfast.plans.training import train_best
 from holdfast.session import start_session
 from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
-from holdfast.sources.storage import Folder, materialize
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
+from holdfast.storage import Folder, materialize
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
@@ -80,8 +80,7 @@ def overview(store: Folder, args: Args) -> DataFrame:
 def export(store: Folder, args: Args) -> DataFrame:
     """Export the chosen customers and their risk as CSV."""
     model, chosen = ModelStore(store).serving_model(), CustomerFilter(args.risk, args.industry, args.plan)
-    target = store / "exports" / "customer_risk"
-    return export_customers(CustomerTables.loaded(store), model, target, chosen, _settings(Horizon, args))
+    return export_customers(CustomerTables.loaded(store), model, store, chosen, _settings(Horizon, args))
 
 
 def drift(store: Folder, args: Args) -> DataFrame:

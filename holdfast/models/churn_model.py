@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.encoding import quoted
-from holdfast.schemas import FEATURES, TREND_FEATURES
+from holdfast.schemas import FEATURES
 
 MODEL_TYPES = BOOSTED_TREES, RANDOM_FOREST, LOGISTIC_REGRESSION = (
     "boosted_trees",
@@ -33,18 +32,6 @@ class NoModelError(LookupError):
     """The registry holds no model to score with."""
 
 
-def default_value(feature: str) -> int:
-    """What an omitted feature stands for: no activity, or no change."""
-    return 1 if feature in TREND_FEATURES else 0
-
-
-def with_defaults(rows: DataFrame) -> DataFrame:
-    """The rows with all 68 features, where null or absent ones have their default."""
-    present = rows.columns
-    features = [f"coalesce({name if name in present else 'NULL'}, {default_value(name)}) AS {name}" for name in FEATURES]
-    return rows.selectExpr(*[quoted(name) for name in present if name not in FEATURES], *features)
-
-
 @dataclass(frozen=True)
 class ChurnModel:
     """A logistic regression with its scaling in `terms`, or an ensemble of the trees in `nodes`.
@@ -102,10 +89,8 @@ class ChurnModel:
     def probability(self, columns: Collection[str]) -> Column:
         """The churn probability of a row with these columns."""
         if self.model_type == LOGISTIC_REGRESSION:
-            terms = [
-                f"{term['weight']!r}D * ({_value(term['feature'], columns)} - {term['center']!r}D) / {term['spread']!r}D"
-                for term in self.terms.to_pylist()
-            ]
+            formula = "{weight!r}D * ({value} - {center!r}D) / {spread!r}D"
+            terms = [formula.format(value=_value(term["feature"], columns), **term) for term in self.terms.to_pylist()]
             return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
         if self.model_type not in MODEL_TYPES:
             raise ValueError(f"Cannot score with a model of type {self.model_type!r}.")
@@ -140,6 +125,7 @@ class _Trees:
         position = {name: index for index, name in enumerate(model.features)} | {None: 0}
 
         self.boosted = model.model_type == BOOSTED_TREES
+        self.width = len(model.features)
         self.depth = int(number.max()).bit_length() - 1
         self.roots = np.flatnonzero(number == 1)
         self.feature = np.array([position[name] for name in feature.to_pylist()])[order]
@@ -150,13 +136,13 @@ class _Trees:
         self.value = np.log(leaf) - np.log1p(-leaf) if self.boosted else leaf
 
     def probabilities(self, inputs: pa.Array) -> pa.Array:
-        rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        rows = inputs.flatten().to_numpy().reshape(len(inputs), self.width)
         blocks = (rows[start : start + self.BLOCK_ROWS] for start in range(0, len(rows), self.BLOCK_ROWS))
         total = np.concatenate([self._sum_of_leaves(block) for block in blocks])
         return pa.array(1 / (1 + np.exp(-total)) if self.boosted else total / len(self.roots))
 
     def _sum_of_leaves(self, rows: np.ndarray) -> np.ndarray:
-        row_starts = np.arange(len(rows))[:, None] * rows.shape[1]
+        row_starts = np.arange(len(rows))[:, None] * self.width
         at = np.tile(self.roots, (len(rows), 1))
         for _ in range(self.depth):
             at = self.left.take(at) + (rows.take(row_starts + self.feature.take(at)) > self.threshold.take(at))

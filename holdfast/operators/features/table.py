@@ -13,8 +13,8 @@ from holdfast.operators.features.support import support_features
 from holdfast.operators.features.usage import usage_features
 from holdfast.schemas import ACCOUNT, BILLING_FEATURES, FEATURE_TABLE, SUPPORT_FEATURES, USAGE_FEATURES
 from holdfast.settings import Horizon
-from holdfast.sources.storage import materialize
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import materialize
 
 INTERACTION_INPUTS = {
     "frustration_score": {"total_usage_minutes", "ticket_count"},

@@ -6,6 +6,7 @@ counts. The features are formulas over those totals, shared by the batch job and
 
 from collections.abc import Collection
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +58,23 @@ _NEED_DISTINCT_COUNTS = {
     "feature_diversity_trend",
 }
 
-# The 64-day words that hold one bit per day. Word 0 starts with the recent period.
-_DAY_WORDS = range(-12, 3)
-_WORD_BITS = 64
+# Bits stand for the common features, by their `feature_rank` from 1, and for the days around the horizon,
+# by their `day_offset` from the start of the recent period. Any other value is rare.
+_COMMON_FEATURES = 64
+_DAY_BLOCKS = range(-12, 3)
+_FEATURE_BIT = "if(feature_rank > 0, 1L << int(feature_rank - 1), 0)"
+_DAY_BITS = {block: f"if(day_offset >> 6 = {block}, 1L << (day_offset & 63), 0)" for block in _DAY_BLOCKS}
+_RARE_FEATURE = "if(feature_rank = 0, feature_name, NULL)"
+_RARE_DAY = f"if(day_offset >> 6 BETWEEN {_DAY_BLOCKS[0]} AND {_DAY_BLOCKS[-1]}, NULL, usage_date)"
+
+# For each distinct count, the 64-bit words in which a row sets its bit.
+_WORDS = {
+    "days": list(_DAY_BITS.values()),
+    "recent_days": [bit for block, bit in _DAY_BITS.items() if block >= 0],
+    "features": [_FEATURE_BIT],
+    "recent_features": [f"if(is_recent, {_FEATURE_BIT}, 0)"],
+    "older_features": [f"if(is_older, {_FEATURE_BIT}, 0)"],
+}
 
 
 def first_deliveries(usage: DataFrame) -> DataFrame:
@@ -84,7 +99,8 @@ def usage_with_accounts(
 
 
 def with_periods(rows: DataFrame, horizon: Horizon) -> DataFrame:
-    return rows.withColumns({"is_recent": is_recent("usage_date", horizon), "is_older": is_older("usage_date", horizon)})
+    day = F.col("usage_date")
+    return rows.withColumns({"is_recent": is_recent(day, horizon), "is_older": is_older(day, horizon)})
 
 
 def usage_features(
@@ -138,50 +154,35 @@ def _sums(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataF
 def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataFrame:
     """Exact distinct counts at about the cost of sums, with no set held in memory.
 
-    The 64 most used features and the days around the horizon each own a bit, so an account's rows combine
-    into one small row before the shuffle. A row with any other feature or day also joins a group of its
-    own for that value, and those groups are counted on top.
+    Sums and bits let an account's rows combine into one small row before the shuffle. A row with a rare
+    feature or day is also copied into a group for that value, and those groups are counted on top.
     """
-    rows, common = side_by_side(
+    rows, most_used = side_by_side(
         usage.sparkSession,
         [partial(usage_with_accounts, usage, subscriptions, MEASURED), partial(hot_keys, usage, "feature_name")],
     )
-    rows = with_periods(rows, horizon).withColumns(
-        {
-            "feature": F.array_position(constant(common[:_WORD_BITS], "array<string>"), F.col("feature_name")),
-            "day": horizon.window_days - days_since("usage_date", horizon),
-        }
+    common = constant(most_used[:_COMMON_FEATURES], "array<string>")
+    copies = (
+        with_periods(rows, horizon)
+        .withColumn("feature_rank", F.array_position(common, F.col("feature_name")))
+        .withColumn("day_offset", horizon.window_days - days_since("usage_date", horizon))
+        .withColumn("is_rare", F.expr(f"{_RARE_FEATURE} IS NOT NULL OR {_RARE_DAY} IS NOT NULL"))
+        .withColumn("copy", F.expr("explode(if(is_rare, array(0, 1, 2), array(0)))"))
     )
-    rare_feature = "if(feature = 0, feature_name, NULL)"
-    rare_day = f"if(day >> 6 NOT BETWEEN {_DAY_WORDS[0]} AND {_DAY_WORDS[-1]}, usage_date, NULL)"
-    feature_bit = "if(feature > 0, 1L << int(feature - 1), 0)"
-    day_bits = {word: f"if(day >> 6 = {word}, 1L << (day & 63), 0)" for word in _DAY_WORDS}
-    bits = {
-        "days": list(day_bits.values()),
-        "recent_days": [bit for word, bit in day_bits.items() if word >= 0],
-        "features": [feature_bit],
-        "recent_features": [f"if(is_recent, {feature_bit}, 0)"],
-        "older_features": [f"if(is_older, {feature_bit}, 0)"],
-    }
-    words = {bit: f"word_{number}" for number, bit in enumerate(bit for own in bits.values() for bit in own)}
-
-    groups = (
-        rows.selectExpr("*", f"explode(if({rare_feature} IS NULL AND {rare_day} IS NULL, array(0), array(0, 1, 2))) AS copy")
-        .groupBy(
-            ACCOUNT,
-            "copy",
-            F.expr(f"if(copy = 1, {rare_feature}, NULL) AS feature_name"),
-            F.expr(f"if(copy = 2, {rare_day}, NULL) AS usage_date"),
-        )
-        .agg(
-            F.expr("max(usage_date) AS last_day"),
-            *[F.expr(f"sum({sql}) AS {name}") for name, sql in AMOUNTS.items()],
-            *[F.expr(f"bit_or({bit}) AS {word}") for bit, word in words.items()],
-        )
+    columns = {word: f"word_{number}" for number, word in enumerate(chain(*_WORDS.values()))}
+    groups = copies.groupBy(
+        ACCOUNT,
+        "copy",
+        F.expr(f"if(copy = 1, {_RARE_FEATURE}, NULL) AS feature_name"),
+        F.expr(f"if(copy = 2, {_RARE_DAY}, NULL) AS usage_date"),
+    ).agg(
+        F.expr("max(usage_date) AS last_day"),
+        *[F.expr(f"sum({sql}) AS {name}") for name, sql in AMOUNTS.items()],
+        *[F.expr(f"bit_or({word}) AS {column}") for word, column in columns.items()],
     )
-    set_bits = {name: " + ".join(f"bit_count(bit_or({words[bit]}))" for bit in own) for name, own in bits.items()}
+    bits = {name: " + ".join(f"bit_count(bit_or({columns[word]}))" for word in _WORDS[name]) for name in _WORDS}
     return groups.groupBy(ACCOUNT).agg(
         F.expr("max(last_day) AS last_day"),
         *[F.expr(f"sum({name}) FILTER (WHERE copy = 0) AS {name}") for name in AMOUNTS],
-        *[F.expr(f"{rare} + {set_bits[name]} AS {name}") for name, rare in DISTINCT_COUNTS.items()],
+        *[F.expr(f"{bits[name]} + {rare} AS {name}") for name, rare in DISTINCT_COUNTS.items()],
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.encoding import constant, quoted
 from holdfast.functions.risk import LEVELS, bulk_risk_level
 from holdfast.operators.ranking import keep_first, rank_all
-from holdfast.operators.reshape import as_rows
 from holdfast.schemas import ACCOUNT, FEATURES, LABEL
 
 HISTOGRAM_BINS = 20
@@ -63,7 +62,7 @@ def headline_figures(scored: DataFrame) -> DataFrame:
 def level_counts(scored: DataFrame, segment: str) -> DataFrame:
     """Accounts per known segment and risk level, with a row for every empty cell."""
     counts = scored.where(F.isnotnull(segment)).groupBy(segment).agg(*map(_count_level, LEVELS))
-    return counts.select(segment, as_rows({"risk_level": F.lit(level), "account_count": F.col(level)} for level in LEVELS))
+    return counts.unpivot(segment, list(LEVELS), "risk_level", "account_count")
 
 
 def ranked_levels(scored: DataFrame) -> DataFrame:
@@ -121,7 +120,8 @@ def largest_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     names = sorted(features)
     # Sorted descending, a zero's null comes last, and the negated position puts earlier names first.
     entries = (f"struct(nullif(double({quoted(name)}), 0D) AS value, {-n} AS negated)" for n, name in enumerate(names))
-    ranked = rows.selectExpr(ACCOUNT, f"posexplode(sort_array(array({', '.join(entries)}), false)) AS (position, entry)")
+    largest_first = F.sort_array(F.expr(f"array({', '.join(entries)})"), asc=False)
+    ranked = rows.select(ACCOUNT, F.posexplode(largest_first).alias("position", "entry"))
     return ranked.where("entry.value IS NOT NULL").select(
         ACCOUNT,
         constant(names, "array<string>")[-F.col("entry.negated")].alias("feature"),

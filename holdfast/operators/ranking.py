@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_width
-from holdfast.sources.storage import materialize
+from holdfast.storage import materialize
 
 Keys = Sequence[Column | str]
 

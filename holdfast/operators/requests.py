@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import HIGH_RISK, prediction_columns
-from holdfast.models.churn_model import ChurnModel, default_value
+from holdfast.models.churn_model import ChurnModel
+from holdfast.models.serving import default_value
 from holdfast.operators.reshape import computed_once
 from holdfast.schemas import FEATURES
 

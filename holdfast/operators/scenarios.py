@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import rounded
@@ -66,15 +66,14 @@ def best_matches(scenarios: DataFrame, candidates: DataFrame, n: int = MATCHES)
     """
     order = [F.desc("score"), ACCOUNT]
     finalists = top_per_group(candidates, list(SCENARIO.values()), order, n, "match_rank")
-    members = finalists.withColumn("pool", _pools_of(dict(zip(SCENARIO.values(), SCENARIO.values()))))
     pools = (
-        top_per_group(members, ["pool"], order, n, "match_rank")
+        top_per_group(_with_each_pool(finalists), ["pool"], order, n, "match_rank")
         .groupBy("pool")
         .agg(F.collect_list(F.struct("match_rank", *candidates.columns)).alias("matches"))
         .where((F.size("matches") == n) | (F.col("pool.relaxed") == len(_POOLS) - 1))
     )
     return (
-        scenarios.withColumn("pool", _pools_of({column: name for name, column in SCENARIO.items()}))
+        _with_each_pool(scenarios.withColumns({column: F.col(name) for name, column in SCENARIO.items()}))
         .join(pools, "pool")
         .groupBy(*SCENARIO)
         .agg(F.min_by("matches", "pool.relaxed").alias("matches"))
@@ -95,10 +94,10 @@ def rate_scenarios(matches: DataFrame) -> DataFrame:
     )
 
 
-def _pools_of(source: dict[str, str]) -> Column:
-    """A generator of a row's pools. `source` names the column that holds each compared value."""
+def _with_each_pool(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the nine pools it is in. A `pool` is how far it is `relaxed` and the values it shares."""
     pools = [
-        F.struct(F.lit(relaxed).alias("relaxed"), F.array(*map(source.get, columns)).cast("array<string>").alias("values"))
+        f"struct({relaxed} AS relaxed, CAST(array({', '.join(columns)}) AS array<string>) AS shared)"
         for relaxed, columns in enumerate(_POOLS)
     ]
-    return F.explode(F.array(*pools))
+    return rows.selectExpr("*", f"explode(array({', '.join(pools)})) AS pool")

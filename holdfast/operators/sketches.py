@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.encoding import constant
 from holdfast.functions.periods import is_recent
 from holdfast.operators.features.usage import first_deliveries, subscription_owners
 from holdfast.operators.reshape import feature_name, feature_values, with_every_feature

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_width
-from holdfast.sources.storage import materialize
+from holdfast.storage import materialize
 
 MAX_HOT_KEYS = 1000
 PROBE_SHARE = 0.01

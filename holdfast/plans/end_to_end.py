@@ -14,8 +14,8 @@ from holdfast.plans.training import train_one
 from holdfast.schemas import ACCOUNT, FEATURE_TABLE, LABEL
 from holdfast.settings import Horizon, TrainingSettings
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import Folder
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from holdfast.schemas import ACCOUNT, FEATURE_TABLE
 from holdfast.settings import Horizon
 from holdfast.sources.csv_export import read_csv, write_csv
 from holdfast.sources.merged_table import MergedTable
-from holdfast.sources.storage import Folder, materialize
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder, materialize
 
 FEATURE_VERSION = "v2"
 

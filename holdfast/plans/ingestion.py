@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from holdfast.operators.features import first_deliveries
 from holdfast.operators.records import first_sound_records, records_of, typed_records
 from holdfast.operators.skew import salted_join
-from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, SourceTable
+from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, USAGE, SourceTable
 from holdfast.session import side_by_side
 from holdfast.sources.csv_export import read_export
-from holdfast.sources.storage import Folder, materialize, small_table
 from holdfast.sources.tables import loaded_table, read_table
+from holdfast.storage import Folder, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -123,9 +123,9 @@ def require_counts_match(report: DataFrame) -> DataFrame:
     return report
 
 
-def remove_repeats(usage: DataFrame, target: Folder) -> tuple[DataFrame, int]:
+def remove_repeats(usage: DataFrame, store: Folder) -> tuple[DataFrame, int]:
     """Store the first delivery of each usage id. Returns the stored table and how many rows were removed."""
-    kept = target.replace(first_deliveries(usage))
+    kept = loaded_table(store, USAGE).replace(first_deliveries(usage))
     removed = usage.count() - kept.count()
     log.info("Removed %d repeated usage rows", removed)
     return kept, removed

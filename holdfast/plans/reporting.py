@@ -15,8 +15,8 @@ from holdfast.schemas import ACCOUNT, FEATURES, LABEL
 from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 from holdfast.sources.csv_export import read_csv, write_csv
-from holdfast.sources.storage import Folder, materialize
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder, materialize
 
 KEY_FEATURES = ("tenure_days", "avg_mrr", "ticket_count", "total_usage_minutes")
 
@@ -71,7 +71,7 @@ def write_overview(tables: CustomerTables, model: ChurnModel, store: Folder, hor
 def export_customers(
     tables: CustomerTables,
     model: ChurnModel,
-    target: Folder,
+    store: Folder,
     chosen: CustomerFilter = CustomerFilter(),
     horizon: Horizon = Horizon(),
 ) -> DataFrame:
@@ -79,6 +79,7 @@ def export_customers(
     customers = scored_customers(tables, model, horizon).select("*", *prediction_columns("score", bulk=True))
     # Stored first, because both the filter and the sort's sampling pass would score every account again.
     listed = chosen.apply(materialize(customers.select(*EXPORT_HEADINGS)))
+    target = store / "exports" / "customer_risk"
     write_csv(listed.orderBy(F.desc("churn_probability"), ACCOUNT).toDF(*EXPORT_HEADINGS.values()), target)
     return read_csv(target, dict(listed.dtypes))
 

@@ -15,8 +15,8 @@ from holdfast.schemas import FEATURES
 from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.drift_report import read_reports, write_reports
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
-from holdfast.sources.storage import Folder
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder
 
 log = logging.getLogger(__name__)
 

@@ -18,8 +18,8 @@ from holdfast.plans.retraining import check_drift
 from holdfast.queries.inputs import baseline_rows, incoming_rows
 from holdfast.schemas import CATEGORICAL_FEATURES, FEATURES
 from holdfast.settings import DriftSettings
-from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.storage import scratch_folder
 
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in CATEGORICAL_FEATURES)
 

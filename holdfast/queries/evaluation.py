@@ -15,8 +15,8 @@ from holdfast.operators.statistics import column_profile
 from holdfast.queries.inputs import baseline_rows, incoming_rows, newest_model
 from holdfast.schemas import ACCOUNT, FEATURES
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import scratch_folder, small_table
 from holdfast.sources.tables import read_table
+from holdfast.storage import scratch_folder, small_table
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

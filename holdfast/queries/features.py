@@ -18,8 +18,8 @@ from holdfast.schemas import (
     USAGE_FEATURES,
 )
 from holdfast.settings import Horizon
-from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.storage import scratch_folder
 
 TOP_ACCOUNTS = 20
 

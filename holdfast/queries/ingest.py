@@ -20,8 +20,8 @@ from holdfast.schemas import (
     SourceTable,
 )
 from holdfast.sources.csv_export import read_export
-from holdfast.sources.storage import Folder, scratch_folder
 from holdfast.sources.tables import read_table
+from holdfast.storage import Folder, scratch_folder
 
 
 def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage without repeated ids: the first delivered row of each. The number removed is logged."""
-    return remove_repeats(read_table(spark, data_dir, USAGE.name), scratch_folder(spark, "usage"))[0]
+    return remove_repeats(read_table(spark, data_dir, USAGE.name), scratch_folder(spark, "store"))[0]
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +99,5 @@ def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()])
+    labelled = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()]
+    return reduce(DataFrame.union, labelled)

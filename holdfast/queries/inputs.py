@@ -6,8 +6,8 @@ from holdfast.models.churn_model import ChurnModel
 from holdfast.operators.ranking import once_each
 from holdfast.session import side_by_side
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import Folder, scratch_folder
 from holdfast.sources.tables import read_table
+from holdfast.storage import Folder, scratch_folder
 
 
 def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:

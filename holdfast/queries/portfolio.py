@@ -10,8 +10,8 @@ from holdfast.operators.portfolio import CustomerFilter
 from holdfast.plans.reporting import KEY_FEATURES, export_customers, score_portfolio, scored_customers, write_overview
 from holdfast.queries.inputs import baseline_rows, newest_model
 from holdfast.schemas import ACCOUNT, INDUSTRIES, LABEL, PLAN_TIERS
-from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.storage import scratch_folder
 
 OUTREACH = CustomerFilter(risk_levels=("high", "medium"), industries=INDUSTRIES, plans=PLAN_TIERS)
 
@@ -25,7 +25,7 @@ def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customer_risk(spark: SparkSession, data_dir: str, chosen: CustomerFilter = CustomerFilter()) -> DataFrame:
     """The customer list with fresh predictions and four key features, as read back from its CSV export."""
     tables = CustomerTables.delivered(spark, data_dir)
-    return export_customers(tables, newest_model(spark, data_dir), scratch_folder(spark, "export"), chosen)
+    return export_customers(tables, newest_model(spark, data_dir), scratch_folder(spark, "store"), chosen)
 
 
 def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:

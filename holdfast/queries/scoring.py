@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import bulk_risk_level, churn_prediction, prediction_columns, risk_level
-from holdfast.models.churn_model import LOGISTIC_REGRESSION, ChurnModel, NoModelError, with_defaults
+from holdfast.models.churn_model import LOGISTIC_REGRESSION, ChurnModel, NoModelError
+from holdfast.models.serving import PREDICTIONS, predictions, with_defaults
 from holdfast.operators.ranking import once_each
 from holdfast.operators.requests import BATCH_ENDPOINT, parse_requests
 from holdfast.plans.reporting import answer_requests, score_portfolio, score_requests
 from holdfast.queries.inputs import baseline_rows, incoming_rows, newest_model
 from holdfast.schemas import ACCOUNT
-from holdfast.sources.storage import empty_table, scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
-from holdfast.streaming.scoring import PREDICTIONS, predictions
+from holdfast.storage import empty_table, scratch_folder
 
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def score_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests that cannot be answered, and what is wrong with each."""
-    parsed = parse_requests(read_table(spark, data_dir, "score_requests"))
-    return once_each(parsed.where(F.isnotnull("rejection")).drop("customers"), "request_id")
+    requests = once_each(read_table(spark, data_dir, "score_requests"), "request_id")
+    return parse_requests(requests).where(F.isnotnull("rejection")).drop("customers")
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.drift import VERDICT_COLUMNS
 from holdfast.queries.inputs import baseline_rows, newest_model, store_with_history
 from holdfast.schemas import ACCOUNT
-from holdfast.sources.storage import scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
+from holdfast.storage import scratch_folder
 from holdfast.streaming.drift import MONTH, ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring

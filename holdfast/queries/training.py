@@ -15,7 +15,7 @@ from holdfast.operators.evaluation import RATES
 from holdfast.operators.features import feature_table
 from holdfast.operators.reshape import feature_name
 from holdfast.operators.runs import with_outcome
-from holdfast.operators.sampling import balanced_weight, boosting_weight, class_sizes, with_folds, with_split
+from holdfast.operators.sampling import class_sizes, with_folds, with_split
 from holdfast.operators.scaling import learn_scales, z_scores
 from holdfast.operators.selection import feature_status, variances
 from holdfast.operators.sketches import approximate_quantiles
@@ -28,8 +28,8 @@ from holdfast.schemas import ACCOUNT, FEATURES, LABEL
 from holdfast.session import side_by_side
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore, new_run_id
-from holdfast.sources.storage import Folder, empty_table, scratch_folder
 from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.storage import Folder, empty_table, scratch_folder
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two weights of each training row that make churned accounts count as much as retained ones."""
     rows = baseline_rows(spark, data_dir).select(ACCOUNT, LABEL)
     sizes = class_sizes(rows)
-    return rows.withColumns({"balanced_weight": balanced_weight(*sizes), "boosting_weight": boosting_weight(*sizes)})
+    return rows.withColumns({"balanced_weight": sizes.balanced_weight(), "boosting_weight": sizes.boosting_weight()})
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.ranking import rank_all
 from holdfast.operators.skew import lookup_join
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
-from holdfast.sources.storage import Folder, scratch_folder
+from holdfast.storage import Folder, scratch_folder
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 DIALECT = {

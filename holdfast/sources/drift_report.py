@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schemas import Columns, ddl
-from holdfast.sources.storage import Folder, empty_table
+from holdfast.storage import Folder, empty_table
 
 REPORT = {
     "timestamp": "timestamp",

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import ACCOUNTS, SUBSCRIPTIONS, TABLES, TICKETS, USAGE, SourceTable, ddl
-from holdfast.sources.storage import Folder
+from holdfast.storage import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.periods import month_start
+from holdfast.models.serving import PREDICTIONS, predictions
 from holdfast.operators.drift import drift_from_counts, drift_verdict
 from holdfast.operators.reshape import feature_values
 from holdfast.plans.retraining import RetrainingPolicy, respond_to_drift
@@ -17,10 +18,9 @@ from holdfast.settings import DriftSettings
 from holdfast.sources.drift_report import read_reports, write_reports
 from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import Folder, empty_table, materialize
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder, empty_table, materialize
 from holdfast.streaming.job import StreamJob, first_arrivals
-from holdfast.streaming.scoring import PREDICTIONS, predictions
 
 MONTH = "month_start"
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for their output and progress, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from holdfast.sources.storage import Folder
+from holdfast.storage import Folder
 
 # Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -55,7 +57,7 @@ class StreamJob(ABC):
         """Run at an interval such as "1 minute" or, by default, until the rows that have arrived are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", (self.folder / "progress").path).trigger(**trigger)
-        with _state_defaults(rows.sparkSession):
+        with _starting, _state_defaults(rows.sparkSession):
             return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:

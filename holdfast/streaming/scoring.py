@@ -1,32 +1,18 @@
 """Scoring rows and requests as they arrive, and following the scores that were given."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.risk import bulk_risk_level, prediction_columns
-from holdfast.models.churn_model import ChurnModel, with_defaults
+from holdfast.functions.risk import bulk_risk_level
+from holdfast.models.churn_model import ChurnModel
+from holdfast.models.serving import PREDICTIONS, predictions
 from holdfast.operators.portfolio import latest_scores
 from holdfast.operators.requests import daily_counts, parse_requests, score_customers
 from holdfast.schemas import ACCOUNT, TABLES
 from holdfast.sources.merged_table import MergedTable, summing
-from holdfast.sources.storage import Folder
+from holdfast.storage import Folder
 from holdfast.streaming.job import StreamJob, first_arrivals
 
-PREDICTIONS = {
-    "row_id": "bigint",
-    "received_at": "timestamp_ntz",
-    "model_version": "bigint",
-    "churn_probability": "double",
-    "churn_prediction": "int",
-    "risk_level": "string",
-}
-
-
-def predictions(rows: DataFrame, model: ChurnModel) -> DataFrame:
-    """The published scores of partly filled feature rows, from a table or a stream."""
-    return model.score(with_defaults(rows)).select("row_id", "received_at", "model_version", *prediction_columns())
-
 
 class RowScoring(StreamJob):
     """Appends one prediction per `row_id` to a Parquet table, exactly once."""

@@ -21,7 +21,7 @@ from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, USAGE, USAGE_FEATURES
 from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 from holdfast.sources.merged_table import MergedTable, summing
-from holdfast.sources.storage import Folder, materialize
+from holdfast.storage import Folder, materialize
 from holdfast.streaming.job import StreamJob
 
 

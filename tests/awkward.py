@@ -17,7 +17,10 @@ DAYS = [
     *(date(2024, 1, 1), date(2024, 1, 2), date(2024, 3, 10), date(2024, 8, 15), date(2025, 1, 14), date(1969, 12, 31)),
 ]
 TIMES_OF_DAY = [timedelta(0), timedelta(hours=2, minutes=30), timedelta(hours=23, minutes=59, seconds=59)]
-NAMES = ["Acme", "", " padded ", 'say "hi", twice', "two\nlines", "cr\rlf\r\n", "back\\slash\\", "#1", "null", "😀" * 101]
+NAMES = [
+    *("Acme", "", " padded ", "#1", "null", "😀" * 101),
+    *('say "hi", twice', "two\nlines", "cr\rlf\r\n", "back\\slash\\"),
+]
 CHOICES = {
     "account_name": NAMES,
     "feedback_text": [*NAMES, 'long "quoted",\n' * 2000],
@@ -112,7 +115,8 @@ def _row(rng: random.Random, name: str, **given) -> dict:
 
 
 def _parent(rng: random.Random, prefix: str, count: int) -> str | None:
-    return rng.choices([f"{prefix}0", f"{prefix}{rng.randrange(8, count)}", f"{prefix.lower()}9", None], [10, 18, 1, 1])[0]
+    hot, ordinary, miscased = f"{prefix}0", f"{prefix}{rng.randrange(8, count)}", f"{prefix.lower()}9"
+    return rng.choices([hot, ordinary, miscased, None], [10, 18, 1, 1])[0]
 
 
 def _source_rows(rng: random.Random) -> dict[str, list[dict]]:
@@ -161,7 +165,7 @@ def _csv_records(rng: random.Random, sources: dict[str, list[dict]]) -> list[dic
 
 
 def _feature_row(rng: random.Random, nulls: float) -> dict:
-    row = {name: rng.choice(CHOICES["double" if kind == "double" else "bigint"]) for name, kind in FEATURE_TYPES.items()}
+    row = {name: rng.choice(CHOICES["bigint" if kind == "int" else kind]) for name, kind in FEATURE_TYPES.items()}
     row |= {"is_trial": rng.randrange(2), "plan_tier_encoded": rng.randrange(4), "referral_ads": 0}
     row |= {"error_rate": 0.1, "trial_ratio": rng.choice([0.01, 0.02]), "max_mrr": row["avg_mrr"]}
     row |= {"total_arr": 1e6 - 12 * row["avg_mrr"], "sub_velocity": row["avg_mrr"] * 2**-30}

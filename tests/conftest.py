@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.schemas import TABLES
 from holdfast.session import start_session
-from holdfast.sources.storage import Folder
+from holdfast.storage import Folder
 from tests.awkward import awkward_tables, registry
 from tests.tables import write_tables
 

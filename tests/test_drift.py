@@ -12,7 +12,7 @@ from holdfast.queries.drift import usage_duration_drift
 from holdfast.queries.inputs import baseline_rows, incoming_rows
 from holdfast.schemas import FEATURES
 from holdfast.settings import DriftSettings
-from holdfast.sources.storage import small_table
+from holdfast.storage import small_table
 from tests.brute_force import exact_ks_p_value, ks_distance, limiting_ks_p_value
 from tests.compare import assert_same_table, by_key
 from tests.tables import read_rows
@@ -64,8 +64,8 @@ def test_swapping_the_samples_changes_nothing(spark, tiny_dir):
 def test_the_verdict_rises_at_a_tenth_and_at_three_tenths_of_the_features(spark, tiny_dir):
     baseline = baseline_rows(spark, tiny_dir).withColumn("shifted", F.explode(F.lit([0, 6, 7, 20, 21])))
     shifts = [f"{name} + if({index} < shifted, 1e9, 0) AS {name}" for index, name in enumerate(FEATURES)]
-    verdicts = drift_verdict(feature_drift(baseline, baseline.selectExpr("shifted", *shifts), by=["shifted"]), ["shifted"])
-    assert by_key(verdicts, "shifted", "verdict", "drifted_features") == {
+    details = feature_drift(baseline, baseline.selectExpr("shifted", *shifts), by=["shifted"])
+    assert by_key(drift_verdict(details, ["shifted"]), "shifted", "verdict", "drifted_features") == {
         0: ("no_drift", []),
         6: ("no_drift", list(FEATURES[:6])),
         7: ("moderate_drift", list(FEATURES[:7])),
@@ -99,7 +99,8 @@ def test_tables_without_a_shared_feature_do_not_drift(spark):
 def test_the_p_value_is_exact_up_to_the_limit(spark, exact_limit, p_value):
     rows = [("x", n, "2024-08-01" if n <= 5 else "2024-12-01") for n in range(1, 10)]
     rows = small_table(spark, rows, {"name": "string", "value": "int", "day": "date"})
-    result = period_drift(rows, ["name"], "value", "day", settings=DriftSettings(exact_sample_limit=exact_limit)).first()
+    settings = DriftSettings(exact_sample_limit=exact_limit)
+    result = period_drift(rows, ["name"], "value", "day", settings=settings).first()
     assert result.p_value == round(p_value(5, 4, 1), 4)
 
 

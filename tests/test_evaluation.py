@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from holdfast.models.comparison import compare_versions
 from holdfast.operators.evaluation import RATES, best_threshold, confusion, reported, score_quality
 from holdfast.operators.runs import challenges, champion
-from holdfast.sources.storage import small_table
 from holdfast.sources.tables import read_table
+from holdfast.storage import small_table
 from tests.brute_force import best_f1_threshold, pairwise_auc, rates_at
 from tests.compare import assert_same_table, by_key
 from tests.tables import table

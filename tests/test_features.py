@@ -13,13 +13,14 @@ from holdfast.operators.features import (
     with_interactions,
 )
 from holdfast.plans.features import UsageTotals, rebuild_features, snapshot_features
+from holdfast.queries.sql import stated_sql
 from holdfast.schemas import ACCOUNT_FEATURES, FEATURE_TABLE, FEATURES
 from holdfast.settings import Horizon
 from holdfast.sources.merged_table import MergedTable
-from holdfast.sources.storage import small_table
-from holdfast.sources.tables import CustomerTables
-from tests.compare import assert_same_table, by_key
-from tests.tables import customer_tables, table
+from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.storage import small_table
+from tests.compare import assert_same_table, by_key, duckdb_over
+from tests.tables import customer_tables, table, write_tables
 
 RECENT, OLDER = date(2024, 12, 1), date(2024, 8, 1)
 OWNERS = [{"subscription_id": "S", "account_id": "A"}, {"subscription_id": "T", "account_id": "B"}]
@@ -41,7 +42,7 @@ def test_the_table_has_one_complete_row_per_account(spark, data_dir):
     features = feature_table(tables)
     assert len(FEATURES) == 68
     assert features.dtypes == list(FEATURE_TABLE.items())
-    assert sorted(features.dropna().select("account_id").collect()) == sorted(tables.accounts.select("account_id").collect())
+    assert_same_table(features.dropna().select("account_id"), tables.accounts.select("account_id"))
 
 
 def test_tenure_flags_include_their_limits(spark):
@@ -83,17 +84,39 @@ def test_the_latest_plan_is_the_last_known_one(spark):
     ]
     columns = ("account_id", "subscription_id", "start_date", "plan_tier")
     features = billing_features(table(spark, "subscriptions", [dict(zip(columns, row)) for row in rows]))
-    assert by_key(features, "account_id", "latest_plan_tier") == {"null tier": 1, "unlisted": None, "tied": 2, "undated": 0}
+    tiers = by_key(features, "account_id", "latest_plan_tier")
+    assert tiers == {"null tier": 1, "unlisted": None, "tied": 2, "undated": 0}
 
 
 def test_distinct_counts_span_an_accounts_subscriptions(spark):
     subscriptions = table(spark, "subscriptions", [{"subscription_id": name, "account_id": "A"} for name in "ST"])
-    usage = [use("a", 1), use("b", 2, subscription="T"), use("c", 3, OLDER, feature="Board"), use("d", 4, None, 60, None)]
+    usage = [
+        use("a", 1),
+        use("b", 2, subscription="T"),
+        use("c", 3, OLDER, feature="Board"),
+        use("d", 4, day=None, feature=None),
+    ]
     row = usage_features(table(spark, "feature_usage", usage), subscriptions).first()
     assert (row.total_usage_events, row.unique_features_used, row.avg_daily_usage_mins) == (4, 2, 2)
     assert (row.recent_usage_events, row.recent_features_used, row.recent_avg_daily_mins) == (2, 1, 2)
 
 
+def test_distinct_counts_are_exact_across_common_and_rare_features_and_days(spark, tmp_path):
+    """70 features are frequent enough to own a bit, and the days run far past both ends of the day bits."""
+    spark.range(300_000).selectExpr(
+        "string(id) AS usage_id",
+        "string(pmod(hash(id), if(id % 3 = 0, 1, 900))) AS subscription_id",
+        "date_add(DATE'2021-01-01', pmod(hash(id, 1), 2000)) AS usage_date",
+        "string(pmod(hash(id, 2), if(id % 20 = 0, 5000, 70))) AS feature_name",
+        "int(id % 900) AS usage_duration_secs",
+        "id AS load_seq",
+    ).unionByName(table(spark, "feature_usage"), True).write.parquet(str(tmp_path / "feature_usage.parquet"))
+    owners = [{"subscription_id": str(n), "account_id": str(n // 3)} for n in range(900)]
+    folder = write_tables(tmp_path, {"subscriptions": owners})
+    actual = usage_features(read_table(spark, folder, "feature_usage"), read_table(spark, folder, "subscriptions"))
+    assert_same_table(actual, duckdb_over(folder).sql(stated_sql("usage_features")).to_arrow_table())
+
+
 def test_a_first_delivery_without_an_account_is_not_replaced_by_a_later_one(spark):
     usage = table(spark, "feature_usage", [use("u", 1, subscription="unknown"), use("u", 2)])
     assert usage_features(usage, table(spark, "subscriptions", OWNERS)).isEmpty()

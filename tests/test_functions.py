@@ -16,7 +16,7 @@ from holdfast.functions.risk import band, bulk_risk_level, prediction_columns, r
 from holdfast.functions.significance import chi_squared_tail, exact_kolmogorov_tail, kolmogorov_tail
 from holdfast.functions.text import csv_fields, parsed
 from holdfast.settings import Horizon
-from holdfast.sources.storage import small_table
+from holdfast.storage import small_table
 from tests.brute_force import exact_ks_p_value
 
 
@@ -43,7 +43,8 @@ def test_zero_units_count_as_one_and_negative_units_stay(spark):
 
 def test_periods_start_on_their_first_day(spark):
     days = ["2025-06-01", "2024-10-02", "2024-10-01", "2024-07-04", "2024-07-03", None]
-    assert evaluate(spark, period("x", Horizon()), days, "date") == ["recent", "recent", "older", "older", "earlier", None]
+    periods = evaluate(spark, period("x", Horizon()), days, "date")
+    assert periods == ["recent", "recent", "older", "older", "earlier", None]
 
 
 def test_days_since_a_timestamp_round_down(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.ranking import keep_first, magnitude_bucket, rank_all, running_totals, top_rows
 from holdfast.operators.skew import hot_keys, lookup_join, salted_join
 from holdfast.operators.vocabulary import for_each_entry
-from holdfast.sources.storage import small_table
+from holdfast.storage import small_table
 from tests.compare import assert_same_table, final_plan
 
 
@@ -70,7 +70,8 @@ def test_only_the_hot_key_is_found(facts):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("first_parent", ["hot", "cold"])
 def test_salted_join_equals_a_plain_join(facts, how, first_parent):
-    parents = facts.sparkSession.range(800).selectExpr(f"if(id = 0, '{first_parent}', string(id)) AS key", "id AS parent")
+    ids = facts.sparkSession.range(800)
+    parents = ids.selectExpr(f"if(id = 0, '{first_parent}', string(id)) AS key", "id AS parent")
     assert_same_table(salted_join(facts, parents, "key", how), facts.join(parents, "key", how))
 
 

@@ -18,16 +18,18 @@ from holdfast.plans.ingestion import (
 )
 from holdfast.schemas import ACCOUNTS, CHURN_EVENTS, SOURCE_TABLES, SUBSCRIPTIONS, TABLES, USAGE
 from holdfast.sources.csv_export import read_csv, read_export, write_csv
-from holdfast.sources.storage import Folder, small_table
 from holdfast.sources.tables import loaded_table
+from holdfast.storage import Folder, small_table
 from tests.awkward import NAMES
 from tests.compare import assert_same_table, by_key
 from tests.tables import read_rows, table, write_tables
 
 FILES = {
     "accounts/1 first+%.csv": 'account_id,account_name,country,seats\nA,"Two\nlines, ""quoted""",NA,3.0\nB,b,US,many\n',
-    "accounts/2[second].csv": "﻿seats,account_id\r\n9,A\r\n5,C\r\n5,D,extra\r\n5\r\n5,\r\n",
-    "subscriptions.csv": "subscription_id,account_id,start_date,end_date\nS,A,2024-01-01,soon\nT,B,,\nU,,,\nV,A,soon,\n",
+    "accounts/2[second].csv": "\ufeffseats,account_id\r\n9,A\r\n5,C\r\n5,D,extra\r\n5\r\n5,\r\n",
+    "subscriptions.csv": (
+        "subscription_id,account_id,start_date,end_date\nS,A,2024-01-01,soon\nT,B,,\nU,,,\nV,A,soon,\n"
+    ),
     "feature_usage/part.csv": "usage_id,subscription_id\nu,T\nu,S\nv,S\nw,U\n",
 }
 
@@ -69,7 +71,8 @@ def test_every_record_is_loaded_or_set_aside_with_its_reason(export, store):
         "5": "not valid CSV for its header",
         "5,": "account_id is missing",
     }
-    assert by_key(set_aside(store, USAGE).read(SET_ASIDE), "csv_text", "outcome") == {"u,T": "orphaned", "u,S": "repeated"}
+    outcomes = by_key(set_aside(store, USAGE).read(SET_ASIDE), "csv_text", "outcome")
+    assert outcomes == {"u,T": "orphaned", "u,S": "repeated"}
 
 
 def test_a_new_export_replaces_every_table(export, store):
@@ -107,8 +110,11 @@ def test_a_folder_without_an_export_does_not_empty_the_store(export, store):
 
 def test_lost_rows_fail_the_count_check(export, store, monkeypatch):
     replace = Folder.replace
-    lossy = loaded_table(store, USAGE)
-    monkeypatch.setattr(Folder, "replace", lambda folder, rows: replace(folder, rows.limit(1) if folder == lossy else rows))
+
+    def lose_usage(folder, rows):
+        return replace(folder, rows.limit(1) if folder == loaded_table(store, USAGE) else rows)
+
+    monkeypatch.setattr(Folder, "replace", lose_usage)
     with pytest.raises(RowCountError, match="feature_usage"):
         require_counts_match(ingest_export(export(FILES), store))
 
@@ -127,7 +133,8 @@ def test_removed_repeats_are_counted(spark, store):
 
 
 def test_text_survives_an_export_unchanged(spark, store):
-    texts = [*NAMES, None, " ", '"', '""', ",", "\n", "\r", "a\r", "\\", '\\"', "\t", "﻿x", "a\x00b", "\x00", "NaN"]
+    texts = [*NAMES, None, " ", '"', '""', ",", "\n", "\r", "a\r", "\\", '\\"']
+    texts += ["\t", "\ufeffx", "a\x00b", "\x00", "NaN"]
     columns = {"first": "string", "position": "int", "last": "string"}
     rows = small_table(spark, [(text, position, text) for position, text in enumerate(texts)], columns)
     write_csv(rows.repartition(3), store)

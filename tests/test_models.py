@@ -11,30 +11,28 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import doubles
-from holdfast.models.churn_model import (
-    BOOSTED_TREES,
-    LOGISTIC_REGRESSION,
-    MODEL_TYPES,
-    RANDOM_FOREST,
-    NoModelError,
-    with_defaults,
-)
+from holdfast.models.churn_model import BOOSTED_TREES, LOGISTIC_REGRESSION, MODEL_TYPES, RANDOM_FOREST, NoModelError
 from holdfast.models.comparison import cross_validate
 from holdfast.models.fitting import SingleClassError, fit
+from holdfast.models.serving import with_defaults
 from holdfast.plans.training import fit_and_save, split_once, train_best
 from holdfast.queries import training
 from holdfast.queries.inputs import baseline_rows
 from holdfast.schemas import FEATURES
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import small_table
+from holdfast.storage import small_table
 from tests.brute_force import best_f1_threshold, pairwise_auc, rates_at
-from tests.compare import assert_same_table, by_key
+from tests.compare import by_key
 from tests.tables import read_rows, write_tables
 
 FEW_TREES = TrainingSettings(trees=5, max_depth=3)
 
 
+def scores(scored):
+    return by_key(scored, "account_id", "probability")
+
+
 def held_out(rows):
     return [(row.probability, row.churn_flag) for row in rows if row.split == "test"]
 
@@ -52,7 +50,9 @@ def logistic_minimum(rows):
     return dict(zip(FEATURES, beta[1:])), dict(zip([row["account_id"] for row in rows], p))
 
 
-@pytest.mark.parametrize("model_type, estimator", [(RANDOM_FOREST, RandomForestRegressor), (BOOSTED_TREES, GBTClassifier)])
+@pytest.mark.parametrize(
+    "model_type, estimator", [(RANDOM_FOREST, RandomForestRegressor), (BOOSTED_TREES, GBTClassifier)]
+)
 def test_saved_trees_score_as_mllib_does(spark, data_dir, store, monkeypatch, model_type, estimator):
     fitted, original = [], estimator.fit
     monkeypatch.setattr(estimator, "fit", lambda *arguments: fitted.append(original(*arguments)) or fitted[0])
@@ -62,7 +62,7 @@ def test_saved_trees_score_as_mllib_does(spark, data_dir, store, monkeypatch, mo
     theirs = fitted[0].transform(rows.withColumn("features", array_to_vector(doubles(FEATURES))))
     probability = F.col("prediction") if model_type == RANDOM_FOREST else vector_to_array(F.col("probability"))[1]
     ours = models.load("run").score(rows.select(*reversed(rows.columns)))
-    assert_same_table(ours.select("account_id", "probability"), theirs.select("account_id", probability.alias("probability")))
+    assert scores(ours) == pytest.approx(scores(theirs.withColumn("probability", probability)), abs=1e-12)
 
 
 def test_the_full_forest_ranks_held_out_accounts(spark, data_dir):
@@ -88,14 +88,14 @@ def test_neither_test_rows_nor_the_layout_influence_the_model(spark, awkward_dir
         fit_and_save(model_type, rows, ModelStore(store), settings=FEW_TREES).scored.where("split = 'train'")
         for rows in (split, spoiled.repartition(5))
     )
-    assert by_key(first, "account_id", "probability") == pytest.approx(by_key(second, "account_id", "probability"), abs=1e-6)
+    assert scores(first) == pytest.approx(scores(second), abs=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "tiny_dir"])
 def test_the_logistic_fit_reaches_the_minimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     _, expected = logistic_minimum(read_rows(folder, "baseline_features"))
-    assert by_key(training.train_logistic(spark, folder), "account_id", "probability") == pytest.approx(expected, abs=1e-6)
+    assert scores(training.train_logistic(spark, folder)) == pytest.approx(expected, abs=1e-6)
 
 
 def test_one_class_gives_no_model(spark, tiny_dir, tmp_path):
@@ -173,8 +173,9 @@ def test_a_training_run_leaves_its_reports_its_log_entry_and_a_serving_model(spa
     assert (report("cross_validation").count(), report("top_features").count()) == (2, 20)
     assert (served.version, logged.run_name, logged.registered) == (1, "v3_random_forest", True)
     assert (logged.params["trees"], logged.metrics) == ("5", result.run.metrics)
-    assert logged.metrics["threshold"] == best_f1_threshold(served.score(validation).select("probability", "churn_flag").collect())
-    assert by_key(served.score(rows), "account_id", "probability") == by_key(result.trained.scored, "account_id", "probability")
+    validated = served.score(validation).select("probability", "churn_flag").collect()
+    assert logged.metrics["threshold"] == best_f1_threshold(validated)
+    assert scores(served.score(rows)) == scores(result.trained.scored)
 
 
 def test_omitted_features_get_their_defaults(spark):

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what that SQL returns: on realistic, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,8 +17,24 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. On tables this small a query keeps one core busy, so several run at once."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_table(QUERIES[name](spark, folder), duckdb_over(folder).sql(stated_sql(name)).to_arrow_table())
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = duckdb_over(request.getfixturevalue(tables)).sql(stated_sql(name)).to_arrow_table()
+    assert_same_table(results[name, tables].result(), expected)

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
+from holdfast import storage
 from holdfast.queries import drift, evaluation, features, portfolio, scoring, training
-from holdfast.sources import storage
 from tests.compare import final_plan
 
 

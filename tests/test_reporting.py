@@ -11,8 +11,8 @@ from holdfast.operators.requests import parse_requests
 from holdfast.operators.scenarios import SCENARIO, best_matches
 from holdfast.plans.reporting import answer_requests, export_customers, score_requests, write_overview
 from holdfast.queries.inputs import newest_model
-from holdfast.sources.storage import Folder, small_table
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder, small_table
 from tests.compare import by_key
 from tests.tables import table
 
@@ -39,7 +39,7 @@ def test_the_export_is_filtered_headed_and_ordered_across_its_files(shuffling_sp
     tables, model = CustomerTables.delivered(shuffling_spark, data_dir), newest_model(shuffling_spark, data_dir)
     chosen = CustomerFilter(risk_levels=["low", "medium"], plans=["Pro"])
     export_customers(tables, model, Folder(shuffling_spark, str(tmp_path)), chosen)
-    files = sorted(tmp_path.glob("*.csv"))
+    files = sorted(tmp_path.rglob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
 
     assert len(files) > 1
@@ -57,7 +57,7 @@ def test_responses_and_rejections_are_written(spark, store, tiny_dir):
     lines = [line for file in Path(store.path).rglob("*.json") for line in file.read_text().splitlines()]
     pair, empty = sorted(map(json.loads, lines), key=lambda response: response["request_id"])
     assert empty == {"request_id": 1, "predictions": [], "total_customers": 0, "high_risk_count": 0}
-    assert [list(entry) for entry in pair["predictions"]] == [["churn_probability", "churn_prediction", "risk_level"]] * 2
+    assert list(map(list, pair["predictions"])) == [["churn_probability", "churn_prediction", "risk_level"]] * 2
     rejected = spark.read.parquet((store / "requests" / "rejected").path)
     assert by_key(rejected, "request_id", "rejection") == {2: "wrong shape for the endpoint"}
 
@@ -86,5 +86,6 @@ def test_each_fallback_is_taken_when_the_stricter_pools_are_empty(spark, stricte
     """The candidates fit ever looser pools and have ever higher scores, so only the strictest pool gives the first."""
     scenario = small_table(spark, CANDIDATES[:1], dict.fromkeys(SCENARIO, "string"))
     rows = [(*profile, str(n), n / 10) for n, profile in enumerate(CANDIDATES)][strictest:]
-    candidates = small_table(spark, rows, dict.fromkeys([*SCENARIO.values(), "account_id"], "string") | {"score": "double"})
+    columns = dict.fromkeys([*SCENARIO.values(), "account_id"], "string") | {"score": "double"}
+    candidates = small_table(spark, rows, columns)
     assert [row.account_id for row in best_matches(scenario, candidates, n=1).collect()] == [str(strictest)]

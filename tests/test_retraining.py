@@ -16,8 +16,8 @@ from holdfast.queries.sql import stated_sql
 from holdfast.schemas import FEATURES
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import Folder, small_table
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import Folder, small_table
 from tests.brute_force import pairwise_auc, rates_at
 from tests.compare import assert_same_table, by_key, duckdb_over
 from tests.tables import read_rows, table
@@ -95,7 +95,8 @@ def test_without_a_model_the_challenger_gets_all_features(store):
 def test_the_challengers_figures_agree_with_its_scores_and_decide_the_retraining(spark, data_dir):
     rows = training.train_challenger(spark, data_dir).collect()
     held_out, challenger = [(row.probability, row.churn_flag) for row in rows if row.split == "test"], rows[0]
-    assert {row[:2] for row in rows} == {(row["account_id"], bool(row["churn_flag"])) for row in read_rows(data_dir, "accounts")}
+    labels = [(row["account_id"], bool(row["churn_flag"])) for row in read_rows(data_dir, "accounts")]
+    assert sorted(row[:2] for row in rows) == sorted(labels)
     assert challenger.auc_roc == round(pairwise_auc(held_out), 4) > 0.6
     assert challenger.f1_score == round(float(rates_at(held_out, 0.5)["f1_score"]), 4)
 

@@ -46,8 +46,9 @@ def test_monthly_auc_of_every_run(spark, folder):
     outcomes = {row["account_id"]: row["churn_flag"] for row in read_rows(folder, "accounts")}
     groups = defaultdict(list)
     for row in {row["score_id"]: row for row in read_rows(folder, "score_log")}.values():
-        if row["score"] is not None and outcomes.get(row["account_id"]) is not None:
-            groups[row["run_id"], row["scored_at"].date().replace(day=1)].append((row["score"], outcomes[row["account_id"]]))
+        outcome = outcomes.get(row["account_id"])
+        if row["score"] is not None and outcome is not None:
+            groups[row["run_id"], row["scored_at"].date().replace(day=1)].append((row["score"], outcome))
     expected = {}
     for key, scored in groups.items():
         positives = sum(label for _, label in scored)
@@ -95,4 +96,5 @@ def test_breadth_of_an_account_with_very_many_features(spark):
         "string(id % 7) AS subscription_id", "string(id % 40000) AS feature_name", "DATE'2024-01-01' AS usage_date"
     )
     subscriptions = spark.range(7).selectExpr("string(id) AS subscription_id", "'A' AS account_id")
-    assert by_key(approximate_breadth(usage, subscriptions)) == {"A": (100_000, pytest.approx(40_000, rel=0.03), 1, 0, 0)}
+    breadth = by_key(approximate_breadth(usage, subscriptions))
+    assert breadth == {"A": (100_000, pytest.approx(40_000, rel=0.03), 1, 0, 0)}

@@ -14,8 +14,8 @@ from holdfast.queries.sql import stated_sql
 from holdfast.queries.streams import continuous_retraining
 from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import small_table
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
+from holdfast.storage import small_table
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
@@ -92,7 +92,8 @@ def test_later_months_are_scored_by_the_promoted_model_even_across_a_stop(spark,
     shifted = [{name: value + 1000 for name, value in row.items() if name != "account_id"} for row in steady]
 
     def month(number, rows):
-        return [row | {"row_id": 1000 * number + n, "received_at": datetime(2024, number, 1)} for n, row in enumerate(rows)]
+        received = {"received_at": datetime(2024, number, 1)}
+        return [row | received | {"row_id": row_id} for row_id, row in enumerate(rows, start=1000 * number)]
 
     read_tables = partial(CustomerTables.delivered, spark, data_dir)
     restart = partial(ContinuousRetraining, store, table(spark, "baseline_features", steady), read_tables, POLICY)
@@ -119,7 +120,7 @@ def test_later_months_are_scored_by_the_promoted_model_even_across_a_stop(spark,
 
 def test_the_feedback_loop_scores_each_row_once_and_reports_each_months_verdict(spark, awkward_dir):
     result = continuous_retraining(spark, awkward_dir)
-    expected = duckdb_over(awkward_dir).sql(f"SELECT month_start, verdict, new_rows FROM ({stated_sql('stream_drift')})")
+    expected = duckdb_over(awkward_dir).sql(stated_sql("stream_drift")).select("month_start, verdict, new_rows")
     assert sorted(result.groupBy("month_start", "verdict").count().collect()) == sorted(expected.fetchall())
     assert all(0 <= p <= 1 for p in by_key(result, "row_id", "churn_probability").values())
 

@@ -13,13 +13,14 @@ from holdfast.operators.selection import feature_status, variances
 from holdfast.operators.statistics import correlations
 from holdfast.queries.training import stratified_folds, stratified_split
 from holdfast.settings import TrainingSettings
-from holdfast.sources.storage import small_table
+from holdfast.storage import small_table
 from tests.compare import assert_same_table, by_key
 from tests.tables import read_rows
 
 
 def labelled(spark, retained, churned):
-    return spark.range(retained + churned).selectExpr("lpad(id, 6, '0') AS account_id", f"int(id < {churned}) AS churn_flag")
+    ids = spark.range(retained + churned)
+    return ids.selectExpr("lpad(id, 6, '0') AS account_id", f"int(id < {churned}) AS churn_flag")
 
 
 @pytest.mark.parametrize("retained, churned", [(0, 0), (2, 3), (7, 8), (3903, 1097)])
