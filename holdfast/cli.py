@@ -7,6 +7,7 @@ from dataclasses import fields
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from holdfast.operators.drift import MODERATE_DRIFT, VERDICT_COLUMNS, VERDICTS
 from holdfast.operators.portfolio import CustomerFilter
 from holdfast.operators.ranking import once_each
 from holdfast.plans.end_to_end import run_all_phases
-from holdfast.plans.features import FEATURE_VERSION, rebuild_features, snapshot_features, stored_features
+from holdfast.plans.features import FEATURE_VERSION, read_snapshot, rebuild_features, snapshot_features, stored_features
 from holdfast.plans.ingestion import RowCountError, ingest_export, refresh_store, require_counts_match
 from holdfast.plans.reporting import answer_requests, export_customers, score_portfolio, write_overview
 from holdfast.plans.retraining import RetrainingPolicy, check_drift, retrain_if_drifted
@@ -84,15 +85,15 @@ def export(store: Folder, args: Args) -> DataFrame:
 
 
 def drift(store: Folder, args: Args) -> DataFrame:
-    """Test the input folder's incoming rows against the feature table."""
-    report = check_drift(stored_features(store), _incoming(store, args), store, _settings(DriftSettings, args))
+    """Test the input folder's incoming rows against the feature table, or a snapshot of it."""
+    report = check_drift(_baseline(store, args), _incoming(store, args), store, _settings(DriftSettings, args))
     return report.select(*VERDICT_COLUMNS, "drifted_features")
 
 
 def retrain(store: Folder, args: Args) -> DataFrame:
     """Check for drift and, if there is enough, promote or reject a challenger."""
-    tables = CustomerTables.loaded(store)
-    run = retrain_if_drifted(stored_features(store), _incoming(store, args), tables, store, _policy(args), args.run_id)
+    samples = _baseline(store, args), _incoming(store, args)
+    run = retrain_if_drifted(*samples, CustomerTables.loaded(store), store, _policy(args), args.run_id)
     return _logged(store, run)
 
 
@@ -119,9 +120,9 @@ def stream(store: Folder, args: Args) -> DataFrame:
         case "usage-features":
             job = UsageFeatures(folder, tables().subscriptions, _settings(Horizon, args))
         case "drift":
-            job = MonthlyDrift(folder, materialize(stored_features(store)), _settings(DriftSettings, args))
+            job = MonthlyDrift(folder, materialize(_baseline(store, args)), _settings(DriftSettings, args))
         case _:
-            job = ContinuousRetraining(store, materialize(stored_features(store)), tables, _policy(args))
+            job = ContinuousRetraining(store, materialize(_baseline(store, args)), tables, _policy(args))
     limit = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else None
     job.start(stream_table(store.spark, args.input, job.reads, limit), args.every).awaitTermination()
     return job.result()
@@ -138,13 +139,14 @@ OPTIONS = {
     "--risk": {"nargs": "+", "choices": LEVELS, "help": "the risk levels to keep"},
     "--industry": {"nargs": "+", "help": "the industries to keep"},
     "--plan": {"nargs": "+", "help": "the plans to keep"},
+    "--baseline": {"help": "the snapshot to test against, in place of the current feature table"},
     "--minimum-verdict": {"choices": VERDICTS, "default": MODERATE_DRIFT, "help": "the least drift to retrain on"},
     "--beat-serving-model": {"action": "store_true", "help": "hold a challenger to the serving model's AUC"},
     "--run-id": {"help": "a name for the run; give it again to resume after a stop"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "the most input to take in one batch"},
 }
-_POLICY = ("--minimum-verdict", "--beat-serving-model", DriftSettings, Horizon, TrainingSettings)
+_POLICY = ("--baseline", "--minimum-verdict", "--beat-serving-model", DriftSettings, Horizon, TrainingSettings)
 COMMANDS = {
     ingest: ("--input",),
     refresh: ("--input",),
@@ -154,7 +156,7 @@ COMMANDS = {
     answer: ("--input",),
     overview: (Horizon,),
     export: ("--risk", "--industry", "--plan", Horizon),
-    drift: ("--input", DriftSettings),
+    drift: ("--input", "--baseline", DriftSettings),
     retrain: ("--input", "--run-id", *_POLICY),
     run_all: ("--input", "--run-id", Horizon, TrainingSettings),
     stream: ("job", "--input", "--every", "--batch-bytes", *_POLICY),
@@ -182,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         args.command(Folder(start_session(), args.store), args).show(truncate=120)
-    except (FileNotFoundError, NoModelError, RowCountError, SingleClassError) as error:
+    except (AnalysisException, FileNotFoundError, NoModelError, RowCountError, SingleClassError) as error:
         raise SystemExit(f"holdfast: {error}") from error
 
 
@@ -205,6 +207,10 @@ def _policy(args: Args) -> RetrainingPolicy:
     return RetrainingPolicy(args.minimum_verdict, args.beat_serving_model, *settings)
 
 
+def _baseline(store: Folder, args: Args) -> DataFrame:
+    return read_snapshot(store, args.baseline) if args.baseline else stored_features(store)
+
+
 def _incoming(store: Folder, args: Args) -> DataFrame:
     return once_each(read_table(store.spark, args.input, "incoming_features"), "row_id")
 

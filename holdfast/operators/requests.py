@@ -93,5 +93,7 @@ def _features(customer: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(text.rlike(_PLAIN_DECIMAL) | (F.schema_of_variant(value) == "DOUBLE"), text.cast("double"))
+    """Null, arrays and objects fail the cast by themselves, but it would accept `true` or `" 1e3"`."""
+    kind = F.schema_of_variant(value)
+    allowed = F.when(kind == "STRING", value.cast("string").rlike(_PLAIN_DECIMAL)).otherwise(kind != "BOOLEAN")
+    return F.when(allowed, value.try_cast("double"))

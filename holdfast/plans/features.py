@@ -29,9 +29,16 @@ def stored_features(store: Folder) -> DataFrame:
 
 def snapshot_features(store: Folder, version: str = FEATURE_VERSION) -> DataFrame:
     """Copy the feature table to CSV under a version name, leaving other versions alone, and read it back."""
-    snapshot = store / "snapshots" / f"churn_features_{version}"
-    write_csv(stored_features(store), snapshot)
-    return read_csv(snapshot, FEATURE_TABLE)
+    write_csv(stored_features(store), _snapshot_folder(store, version))
+    return read_snapshot(store, version)
+
+
+def read_snapshot(store: Folder, version: str) -> DataFrame:
+    return read_csv(_snapshot_folder(store, version), FEATURE_TABLE)
+
+
+def _snapshot_folder(store: Folder, version: str) -> Folder:
+    return store / "snapshots" / f"churn_features_{version}"
 
 
 class UsageTotals:
@@ -58,7 +65,7 @@ class UsageTotals:
         Its ids count as loaded only once its totals are stored, so it can be repeated after any stop.
         """
         number = self._totals.next_batch_id()
-        known = self._loaded_ids.read(before=number)
+        known = self._loaded_ids.read(before=number, matching=delivery.select("usage_id").distinct())
         new = materialize(
             first_deliveries(delivery)
             .join(known, "usage_id", "left_anti")

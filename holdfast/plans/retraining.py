@@ -53,12 +53,12 @@ def last_drift_report(store: Folder) -> DataFrame:
 
 
 def challenger_inputs(registry: DataFrame) -> tuple[list[str], list[str]]:
-    """The serving model's inputs that still exist, and those that were retired. Without a model, all features."""
-    named = registry.agg(F.max_by("features", "model_version")).first()[0] or FEATURES
+    """The serving model's inputs that still exist, or all features if there are none, and its retired inputs."""
+    named = registry.agg(F.max_by("features", "model_version")).first()[0] or []
     retired = [name for name in named if name not in FEATURES]
     if retired:
         log.warning("The serving model's inputs %s no longer exist and are left out", retired)
-    return [name for name in named if name in FEATURES], retired
+    return [name for name in named if name in FEATURES] or list(FEATURES), retired
 
 
 def fit_challenger(

@@ -18,8 +18,15 @@ SESSION_SETTINGS = {
 
 
 def start_session(name: str = "holdfast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Master, memory and parallelism are left to `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session for the jobs. On a cluster, memory and parallelism are left to `spark-submit` or `settings`."""
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark.sparkContext.master) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
 
 
 def shuffle_width(spark: SparkSession) -> int:

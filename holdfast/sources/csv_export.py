@@ -63,10 +63,11 @@ def read_csv(folder: Folder, columns: Columns) -> DataFrame:
 
 
 def _located(rows: DataFrame, text: Column) -> DataFrame:
-    """Text read from files, with the file and the `block` of it that it lay in, and a rising `position`."""
+    """Text read from files, with the `block` it lay in, named by file and offset, and a rising `position`."""
     return rows.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1).alias("position"),
         text.alias("csv_text"),
     )
@@ -81,34 +82,42 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """
     stage = scratch_folder(lines.sparkSession, "export")
     lines = (stage / "lines").replace(lines)
-    file, block = Window.partitionBy("file_name"), ["file_name", "block"]
-    blocks = (
-        lines.groupBy("source_table", *block)
-        .agg(
-            F.min("position").alias("first_position"),
-            F.min_by("csv_text", "position").alias("first_line"),
-            F.expr("""bool_or(regexp_count(csv_text, '"') % 2 = 1) AS open_quote"""),
-        )
-        .withColumn("header_line", F.ltrim(F.min_by("first_line", "block").over(file), F.lit(_BYTE_ORDER_MARK)))
-        .withColumn("open_quote", F.bool_or("open_quote").over(file))
-    )
-    blocks = rank_all(blocks, block, "block_number")
+    blocks = _describe_blocks(lines)
     record_id = (F.shiftleft("block_number", _POSITION_BITS) + F.col("position")).alias("record_id")
     columns = [record_id, "source_table", "file_name", "header_line", "csv_text"]
 
-    by_line = lines.join(blocks.where("NOT open_quote"), ["source_table", *block])
-    records = by_line.where("csv_text != '' AND (block > 0 OR position > first_position)").select(columns)
+    plain = blocks.where("NOT open_quote").select("block", "block_number", "header_line", "first_position")
+    is_record = "csv_text != '' AND (offset > 0 OR position > first_position)"
+    records = lookup_join(lines, plain, "block").where(is_record).select(columns)
 
+    multiline = blocks.where("open_quote AND offset = 0")
     files_by_header = defaultdict(list)
-    for header_line, uri in blocks.where("open_quote AND block = 0").select("header_line", "file_name").collect():
+    for header_line, uri in multiline.select("header_line", "file_name").collect():
         files_by_header[header_line].append(uri)
     if files_by_header:
         scans = [_multiline_records(lines.sparkSession, *files) for files in files_by_header.items()]
-        by_file = (stage / "multiline").replace(reduce(DataFrame.union, scans))
-        records = records.union(lookup_join(by_file, blocks.where("block = 0"), "file_name").select(columns))
+        reread = (stage / "multiline").replace(reduce(DataFrame.union, scans))
+        files = multiline.select("block", "block_number", "header_line", "source_table")
+        records = records.union(lookup_join(reread, files, "block").select(columns))
     return records
 
 
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's number and first position, its file's header line, and whether the file has an open quote."""
+    file = Window.partitionBy("file_name")
+    blocks = (
+        lines.groupBy("block", "source_table", "file_name", "offset")
+        .agg(
+            F.min("position").alias("first_position"),
+            F.min_by("csv_text", "position").alias("first_line"),
+            F.expr("""bool_or(regexp_count(csv_text, '"') % 2 = 1) AS open_quote"""),
+        )
+        .withColumn("header_line", F.ltrim(F.min_by("first_line", "offset").over(file), F.lit(_BYTE_ORDER_MARK)))
+        .withColumn("open_quote", F.bool_or("open_quote").over(file))
+    )
+    return rank_all(blocks, ["file_name", "offset"], "block_number")
+
+
 def _multiline_records(spark: SparkSession, header_line: str, uris: list[str]) -> DataFrame:
     """The records of files that share a header. One with the wrong number of fields keeps its raw text."""
     fields = [f"field_{position}" for position, _ in enumerate(next(csv.reader([header_line])) or [""])]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
 from holdfast.schemas import Columns, ddl
+from holdfast.session import is_local
 
 _FINISHED = "_FINISHED"
 _scratch_lock = threading.Lock()
@@ -100,7 +101,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _local_scratch(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="holdfast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -25,6 +25,8 @@ def run(spark, tmp_path_factory):
 def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
     with pytest.raises(SystemExit, match="No model is registered"):
         run("overview")
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("features")
     run("run-all", "--input", tiny_dir, *SMALL_FOREST)
     run("refresh", "--input", tiny_dir)
     run("features", "--version", "june", "--as-of", "2024-06-30")
@@ -33,7 +35,7 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
     run("overview")
     run("export", "--risk", "high", "medium")
     run("answer", "--input", tiny_dir)
-    run("drift", "--input", tiny_dir, "--significance", "0.01")
+    run("drift", "--input", tiny_dir, "--baseline", "june", "--significance", "0.01")
     run("stream", "scoring", "--input", tiny_dir, "--batch-bytes", "1000000")
     store = run("retrain", "--input", tiny_dir, "--minimum-verdict", "no_drift", "--run-id", "weekly", *SMALL_FOREST)
 

@@ -106,6 +106,24 @@ def test_one_class_gives_no_model(spark, tiny_dir, tmp_path):
         fit(RANDOM_FOREST, baseline_rows(spark, folder))
 
 
+@pytest.mark.parametrize("features", [[], ["seats", "churn_flag"]])
+def test_only_features_can_be_inputs(spark, tiny_dir, features):
+    with pytest.raises(ValueError, match="68 features"):
+        fit(RANDOM_FOREST, baseline_rows(spark, tiny_dir), features)
+
+
+@pytest.mark.parametrize("query", [training.train_forest, training.train_boosted_trees])
+def test_trees_find_a_signal_planted_among_awkward_columns(spark, awkward_dir, tmp_path, query):
+    planted = [
+        row | {"account_id": f"{row['account_id']}-{copy}", "ticket_count": 100 * row["churn_flag"]}
+        for row in read_rows(awkward_dir, "baseline_features")
+        for copy in range(2)
+    ]
+    rows = query(spark, write_tables(tmp_path, {"baseline_features": planted}), TrainingSettings(trees=10)).collect()
+    assert pairwise_auc(held_out(rows)) > 0.9
+    assert len({(row.account_id[:-2], row.probability) for row in rows}) == len(planted) / 2
+
+
 def test_top_features_are_ranked_by_importance(spark, data_dir):
     rows = training.top_features(spark, data_dir, TrainingSettings(trees=20)).orderBy("importance_rank").collect()
     weights, _ = logistic_minimum(read_rows(data_dir, "baseline_features"))
@@ -158,11 +176,12 @@ def test_a_training_run_reports_figures_that_agree_with_its_scores(spark, data_d
     assert all(summary[name] == round(float(rate), 4) for name, rate in rates_at(scored, summary.threshold).items())
 
 
-def test_a_training_run_leaves_its_reports_its_log_entry_and_a_serving_model(spark, tiny_dir, awkward_dir, store):
+@pytest.mark.parametrize("winner", [RANDOM_FOREST, BOOSTED_TREES])
+def test_a_training_run_leaves_reports_a_log_entry_and_a_serving_model(spark, tiny_dir, awkward_dir, store, winner):
     models, rows, validation = ModelStore(store), baseline_rows(spark, tiny_dir), baseline_rows(spark, awkward_dir)
     with pytest.raises(NoModelError):
         models.serving_model()
-    result = train_best(rows, models, replace(FEW_TREES, folds=2), [RANDOM_FOREST], validation)
+    result = train_best(rows, models, replace(FEW_TREES, folds=2), [winner], validation)
 
     def report(name):
         return spark.read.parquet((models.artifacts(result.run.run_id) / name).path)
@@ -171,7 +190,7 @@ def test_a_training_run_leaves_its_reports_its_log_entry_and_a_serving_model(spa
     status = by_key(report("feature_selection"), "feature", "status")
     assert served.features == tuple(name for name in FEATURES if status[name] == "kept")
     assert (report("cross_validation").count(), report("top_features").count()) == (2, 20)
-    assert (served.version, logged.run_name, logged.registered) == (1, "v3_random_forest", True)
+    assert (served.version, logged.run_name, logged.registered) == (1, f"v3_{winner}", True)
     assert (logged.params["trees"], logged.metrics) == ("5", result.run.metrics)
     validated = served.score(validation).select("probability", "churn_flag").collect()
     assert logged.metrics["threshold"] == best_f1_threshold(validated)

@@ -92,6 +92,18 @@ def test_without_a_model_the_challenger_gets_all_features(store):
     assert challenger_inputs(ModelStore(store).registry()) == (list(FEATURES), [])
 
 
+def test_so_it_does_when_every_input_was_retired(spark):
+    registry = ChurnModel(LOGISTIC_REGRESSION, ("gone",), version=1).as_registry_row(spark, "run")
+    assert challenger_inputs(registry) == (list(FEATURES), ["gone"])
+
+
+def test_a_challenger_scores_every_awkward_account_and_never_sees_the_label(spark, awkward_dir):
+    rows = training.train_challenger(spark, awkward_dir, POLICY.training).collect()
+    held_out = [(row.probability, row.churn_flag) for row in rows if row.split == "test"]
+    assert len({row.account_id for row in rows}) == len(rows) == len(read_rows(awkward_dir, "accounts"))
+    assert {(row.num_features, row.auc_roc) for row in rows} == {(4, round(pairwise_auc(held_out), 4))}
+
+
 def test_the_challengers_figures_agree_with_its_scores_and_decide_the_retraining(spark, data_dir):
     rows = training.train_challenger(spark, data_dir).collect()
     held_out, challenger = [(row.probability, row.churn_flag) for row in rows if row.split == "test"], rows[0]
