@@ -143,7 +143,8 @@ def _compare(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The sample sizes and both statistics of each group.
 
     `gap` is the distance times both sample sizes. As a whole number, it lets a distance that lies exactly
-    between two four-place values round to the even one.
+    between two four-place values round to the even one. In a table of two rows, both cells of a category are
+    equally far off their expected counts, so they share one squared difference.
     """
     is_value = F.isnotnull("value") & ~F.isnan("value")
     samples = counts.withColumns({"a": F.when(is_value, F.col("baseline")), "b": F.when(is_value, F.col("new"))})

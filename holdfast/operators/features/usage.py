@@ -8,7 +8,7 @@ from collections.abc import Collection
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import minutes, ratio, rounded, trend, zero_as_null
@@ -109,9 +109,13 @@ def usage_features(
     horizon: Horizon = Horizon(),
     features: Collection[str] = USAGE_FEATURES,
 ) -> DataFrame:
-    """The chosen usage features of every account that has usage. Recent ones are null without recent usage."""
+    """The chosen usage features of every account that has usage. Recent ones are null without recent usage.
+
+    If only recent features are chosen, only recent rows are joined, and only their accounts are listed.
+    """
+    scope = is_recent("usage_date", horizon) if all(name.startswith("recent_") for name in features) else F.lit(True)
     totals = _sums if _NEED_DISTINCT_COUNTS.isdisjoint(features) else _sums_and_distinct_counts
-    return features_from_totals(totals(usage, subscriptions, horizon), horizon, features)
+    return features_from_totals(totals(usage, subscriptions, horizon, scope), horizon, features)
 
 
 def features_from_totals(totals: DataFrame, horizon: Horizon, features: Collection[str] = USAGE_FEATURES) -> DataFrame:
@@ -139,10 +143,10 @@ def features_from_totals(totals: DataFrame, horizon: Horizon, features: Collecti
     return totals.select(ACCOUNT, *named(formulas, features))
 
 
-def _sums(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataFrame:
+def _sums(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon, scope: Column) -> DataFrame:
     """Summed by subscription first, even the busiest is one row in the join, which needs no shuffle of its own."""
     return (
-        with_periods(first_deliveries(usage), horizon)
+        with_periods(first_deliveries(usage).where(scope), horizon)
         .groupBy("subscription_id")
         .agg(F.expr("max(usage_date) AS last_day"), *[F.expr(f"sum({sql}) AS {name}") for name, sql in AMOUNTS.items()])
         .join(subscription_owners(subscriptions), "subscription_id")
@@ -151,7 +155,7 @@ def _sums(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataF
     )
 
 
-def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon) -> DataFrame:
+def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizon: Horizon, scope: Column) -> DataFrame:
     """Exact distinct counts at about the cost of sums, with no set held in memory.
 
     Sums and bits let an account's rows combine into one small row before the shuffle. A row with a rare
@@ -163,7 +167,7 @@ def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizo
     )
     common = constant(most_used[:_COMMON_FEATURES], "array<string>")
     copies = (
-        with_periods(rows, horizon)
+        with_periods(rows.where(scope), horizon)
         .withColumn("feature_rank", F.array_position(common, F.col("feature_name")))
         .withColumn("day_offset", horizon.window_days - days_since("usage_date", horizon))
         .withColumn("is_rare", F.expr(f"{_RARE_FEATURE} IS NOT NULL OR {_RARE_DAY} IS NOT NULL"))

@@ -65,32 +65,16 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
     row for every record that was not set aside.
     """
     spark, records = store.spark, read_export(export)
-    firsts = dict(zip(SOURCE_TABLES, side_by_side(spark, [partial(_first_records, records, t) for t in SOURCE_TABLES])))
-
-    def load(table: SourceTable) -> None:
-        if table.parent:
-            link = table.parent.key
-            parents = loaded_table(store, table.parent).read({link: "string"}).withColumn("has_parent", F.lit(True))
-            joined = salted_join(firsts[table], parents, link, "left")
-            firsts[table] = joined.withColumn("is_orphan", F.isnotnull(link) & F.isnull("has_parent"))
-        _write_table(firsts[table], table, store)
-
-    def account_for(table: SourceTable) -> tuple:
-        outcomes = (
-            _write_refused(records, firsts[table], table, store)
-            .select("outcome")
-            .union(records_of(records, table).select(F.lit("read")))
-            .union(loaded_table(store, table).read(table.columns).select(F.lit("stored")))
-        )
-        counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))
-        refused = [counts[outcome] for outcome in REFUSALS]
-        loaded = counts["read"] - sum(refused)
-        log.info("%s: loaded %d of %d records", table.name, loaded, counts["read"])
-        return table.name, counts["read"], *refused, loaded, counts["stored"] == loaded
+    parsed = side_by_side(spark, [partial(_first_records, records, table) for table in SOURCE_TABLES])
+    firsts = dict(zip(SOURCE_TABLES, parsed))
+
+    def load(table: SourceTable) -> tuple[DataFrame, SourceTable]:
+        checked = _mark_orphans(firsts[table], table.parent, store) if table.parent else firsts[table]
+        _write_table(checked, table, store)
+        return checked, table
 
-    _parents_first(spark, load)
-    report = side_by_side(spark, [partial(account_for, table) for table in SOURCE_TABLES])
-    return (store / "reports" / "ingest").replace(small_table(spark, report, INGEST_REPORT))
+    audits = [partial(_account_for, records, *loaded, store) for loaded in _parents_first(spark, load)]
+    return (store / "reports" / "ingest").replace(small_table(spark, side_by_side(spark, audits), INGEST_REPORT))
 
 
 def refresh_store(source_tables: Folder, store: Folder) -> DataFrame:
@@ -135,14 +119,20 @@ def _first_records(records: DataFrame, table: SourceTable) -> DataFrame:
     return materialize(first_sound_records(typed_records(records, table), table)).withColumn("is_orphan", F.lit(False))
 
 
+def _mark_orphans(firsts: DataFrame, parent: SourceTable, store: Folder) -> DataFrame:
+    loaded = loaded_table(store, parent).read({parent.key: "string"}).withColumn("has_parent", F.lit(True))
+    joined = salted_join(firsts, loaded, parent.key, "left")
+    return joined.withColumn("is_orphan", F.isnotnull(parent.key) & F.isnull("has_parent"))
+
+
 def _write_table(firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
     return loaded_table(store, table).replace(firsts.where("NOT is_orphan").select(*table.columns))
 
 
 def _write_refused(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
     """Only the records that were not loaded are read a second time, to find out why."""
-    judged = records_of(records, table).join(firsts.select("record_id", "is_orphan"), "record_id", "left")
-    refused = typed_records(judged.where("is_orphan IS NOT FALSE"), table).selectExpr(
+    matched = records_of(records, table).join(firsts.select("record_id", "is_orphan"), "record_id", "left")
+    refused = typed_records(matched.where("is_orphan IS NOT FALSE"), table).selectExpr(
         "record_id",
         "file_name",
         "csv_text",
@@ -152,6 +142,21 @@ def _write_refused(records: DataFrame, firsts: DataFrame, table: SourceTable, st
     return set_aside(store, table).replace(refused)
 
 
+def _account_for(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> tuple:
+    """Set a loaded table's refused records aside, and return its row of the ingest report."""
+    outcomes = (
+        _write_refused(records, firsts, table, store)
+        .select("outcome")
+        .union(records_of(records, table).select(F.lit("read")))
+        .union(loaded_table(store, table).read(table.columns).select(F.lit("stored")))
+    )
+    counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))
+    refused = [counts[outcome] for outcome in REFUSALS]
+    loaded = counts["read"] - sum(refused)
+    log.info("%s: loaded %d of %d records", table.name, loaded, counts["read"])
+    return table.name, counts["read"], *refused, loaded, counts["stored"] == loaded
+
+
 def _parents_first(spark: SparkSession, job: Callable[[SourceTable], object], table: SourceTable = ACCOUNTS) -> list:
     """Run a job for a table and then, side by side, for each line of its descendants."""
     own = job(table)

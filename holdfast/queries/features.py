@@ -120,8 +120,7 @@ def usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent period's usage of the accounts that were active in it."""
-    recent = [name for name in USAGE_FEATURES if name.startswith("recent_")]
-    return _usage(spark, data_dir, *recent).where(F.isnotnull("recent_usage_events"))
+    return _usage(spark, data_dir, *[name for name in USAGE_FEATURES if name.startswith("recent_")])
 
 
 def usage_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.ranking import rank_all
 from holdfast.operators.skew import lookup_join
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
-from holdfast.storage import Folder, scratch_folder
+from holdfast.storage import Folder, materialize, scratch_folder
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 DIALECT = {
@@ -104,18 +104,20 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """Each block's number and first position, its file's header line, and whether the file has an open quote."""
-    file = Window.partitionBy("file_name")
-    blocks = (
+    blocks = materialize(
         lines.groupBy("block", "source_table", "file_name", "offset")
         .agg(
             F.min("position").alias("first_position"),
-            F.min_by("csv_text", "position").alias("first_line"),
             F.expr("""bool_or(regexp_count(csv_text, '"') % 2 = 1) AS open_quote"""),
         )
-        .withColumn("header_line", F.ltrim(F.min_by("first_line", "offset").over(file), F.lit(_BYTE_ORDER_MARK)))
-        .withColumn("open_quote", F.bool_or("open_quote").over(file))
+        .withColumn("open_quote", F.bool_or("open_quote").over(Window.partitionBy("file_name")))
     )
-    return rank_all(blocks, ["file_name", "offset"], "block_number")
+    headers = (
+        lookup_join(lines.where("offset = 0"), blocks.where("offset = 0").select("block", "first_position"), "block")
+        .where("position = first_position")
+        .select("file_name", F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)).alias("header_line"))
+    )
+    return rank_all(blocks.join(headers, "file_name"), ["file_name", "offset"], "block_number")
 
 
 def _multiline_records(spark: SparkSession, header_line: str, uris: list[str]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.schemas import ACCOUNTS, SUBSCRIPTIONS, TABLES, TICKETS, USAGE, SourceTable, ddl
 from holdfast.storage import Folder
@@ -48,6 +50,8 @@ class CustomerTables:
             *[loaded_table(store, table).read(table.columns) for table in (ACCOUNTS, SUBSCRIPTIONS, USAGE, TICKETS)]
         )
 
-    def files(self) -> list[str]:
-        """The files behind the tables. Spark names each file it writes uniquely, so new data shows here."""
-        return [name for table in vars(self).values() for name in table.inputFiles()]
+    def fingerprint(self) -> int:
+        """A number that changes whenever a file behind the tables does. No file's content is read."""
+        paths = [unquote(uri) for table in vars(self).values() for uri in table.inputFiles()]
+        files = self.accounts.sparkSession.read.format("binaryFile").load(paths)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0

@@ -34,6 +34,7 @@ class Folder:
         return file_system.exists(path)
 
     def holds(self, uri: str) -> bool:
+        """Whether a fully qualified location lies inside this one."""
         file_system, path = self._resolve()
         return uri.startswith(file_system.makeQualified(path).toString().rstrip("/") + "/")
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ class MonthlyDrift(StreamJob):
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return first_arrivals(rows, "row_id").writeStream.foreachBatch(self.process)
 
-    def process(self, rows: DataFrame, batch_id: int) -> list:
+    def process(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Count the rows in, report anew on their months, and return those months in order."""
         values = feature_values(rows, FEATURES, [month_start("received_at").alias(MONTH)])
         arrived = materialize(values.groupBy(*self.KEY).agg(F.count("*").alias("new")))
@@ -95,20 +96,20 @@ class ContinuousRetraining(StreamJob):
         months = self.monitor.process(rows, batch_id)
         verdicts = dict(self.monitor.result().where(F.col(MONTH).isin(months)).select(MONTH, "verdict").collect())
         tables, models = self.read_tables(), ModelStore(self.store)
-        model, logged = models.serving_model(), set()
+        challenge_id = _run_id(f"challenger on {tables.fingerprint()}")
+        model, challenged = models.serving_model(), False
         for month in months:
-            verdict = verdicts[month]
+            step, verdict = self.folder / "predictions" / f"{batch_id:010d}-{month}", verdicts[month]
             # A replay keeps the months that were scored before the stop, under the model that served then.
-            step = self.folder / "predictions" / f"{batch_id:010d}-{month}"
             if not step.is_finished():
                 scored = predictions(rows.where(F.col(MONTH) == month), model)
                 step.replace(scored.withColumns({MONTH: F.lit(month), "verdict": F.lit(verdict)}))
                 step.mark_finished()
-            run_id = _digest(tables.files() if self.policy.calls_for_retraining(verdict) else [step.path])
-            if run_id not in logged:
-                logged.add(run_id)
-                if respond_to_drift(verdict, tables, self.store, self.policy, run_id).registered:
-                    model = models.serving_model()
+            if not self.policy.calls_for_retraining(verdict):
+                respond_to_drift(verdict, tables, self.store, self.policy, _run_id(f"check {batch_id} of {month}"))
+            elif not challenged:
+                respond_to_drift(verdict, tables, self.store, self.policy, challenge_id)
+                model, challenged = models.serving_model(), True
 
     def result(self) -> DataFrame:
         """Every row's prediction, the version that made it, and its month's verdict at the time."""
@@ -118,5 +119,6 @@ class ContinuousRetraining(StreamJob):
         return spark.read.schema(ddl(self.COLUMNS)).parquet(*paths) if paths else empty_table(spark, self.COLUMNS)
 
 
-def _digest(names: list[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:32]
+def _run_id(purpose: str) -> str:
+    """The same id for the same purpose, so that a run is logged once however often its step is replayed."""
+    return hashlib.sha256(purpose.encode()).hexdigest()[:32]

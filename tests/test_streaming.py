@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from holdfast.queries.inputs import baseline_rows, newest_model
 from holdfast.queries.sql import stated_sql
 from holdfast.queries.streams import continuous_retraining
+from holdfast.schemas import TABLES
 from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
@@ -20,7 +21,7 @@ from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
 from tests.compare import assert_same_table, by_key, duckdb_over
-from tests.tables import arrow_table, read_rows, table
+from tests.tables import arrow_table, read_rows, table, write_tables
 from tests.test_retraining import POLICY, with_champion
 
 JOBS = {
@@ -118,6 +119,14 @@ def test_later_months_are_scored_by_the_promoted_model_even_across_a_stop(spark,
     assert names == ["no_drift_skipped", "retrain_challenger", "v3_logistic_regression"]
 
 
+def test_rewriting_a_source_file_counts_as_new_training_data(spark, tmp_path):
+    folder = write_tables(tmp_path / "source tables", dict.fromkeys(TABLES, []))
+    before = CustomerTables.delivered(spark, folder).fingerprint()
+    assert CustomerTables.delivered(spark, folder).fingerprint() == before
+    write_tables(Path(folder), {"accounts": [{"account_id": "A"}]})
+    assert CustomerTables.delivered(spark, folder).fingerprint() != before
+
+
 def test_the_feedback_loop_scores_each_row_once_and_reports_each_months_verdict(spark, awkward_dir):
     result = continuous_retraining(spark, awkward_dir)
     expected = duckdb_over(awkward_dir).sql(stated_sql("stream_drift")).select("month_start, verdict, new_rows")
