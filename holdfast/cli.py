@@ -19,11 +19,19 @@ from holdfast.operators.drift import MODERATE_DRIFT, VERDICT_COLUMNS, VERDICTS
 from holdfast.operators.portfolio import CustomerFilter
 from holdfast.operators.ranking import once_each
 from holdfast.plans.end_to_end import run_all_phases
-from holdfast.plans.features import FEATURE_VERSION, read_snapshot, rebuild_features, snapshot_features, stored_features
+from holdfast.plans.features import (
+    FEATURE_VERSION,
+    UsageTotals,
+    read_snapshot,
+    rebuild_features,
+    snapshot_features,
+    stored_features,
+)
 from holdfast.plans.ingestion import RowCountError, ingest_export, refresh_store, require_counts_match
 from holdfast.plans.reporting import answer_requests, export_customers, score_portfolio, write_overview
 from holdfast.plans.retraining import RetrainingPolicy, check_drift, retrain_if_drifted
 from holdfast.plans.training import train_best
+from holdfast.queries.catalog import QUERIES
 from holdfast.session import start_session
 from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
@@ -53,6 +61,13 @@ def features(store: Folder, args: Args) -> DataFrame:
     return feature_checks(table).orderBy("passed", "column_name")
 
 
+def merge_usage(store: Folder, args: Args) -> DataFrame:
+    """Merge the input folder's usage delivery into the stored per-account totals."""
+    totals = UsageTotals(store)
+    totals.merge(read_table(store.spark, args.input, "feature_usage"), CustomerTables.loaded(store).subscriptions)
+    return totals.read().groupBy("merge_action").count()
+
+
 def train(store: Folder, args: Args) -> DataFrame:
     """Select features, compare the candidate models, and register the best."""
     result = train_best(stored_features(store), ModelStore(store), _settings(TrainingSettings, args), args.candidates)
@@ -103,6 +118,11 @@ def run_all(store: Folder, args: Args) -> DataFrame:
     return run_all_phases(Folder(store.spark, args.input), store, args.run_id or new_run_id(), horizon, training)
 
 
+def query(store: Folder, args: Args) -> DataFrame:
+    """Run a ready-made query on the input folder's tables, and store its result."""
+    return (store / "queries" / f"{args.name}.parquet").replace(QUERIES[args.name](store.spark, args.input))
+
+
 def stream(store: Folder, args: Args) -> DataFrame:
     """Run a streaming job on the files that arrive in the input folder."""
     folder, model = store / "streams" / args.job, ModelStore(store).serving_model
@@ -131,6 +151,7 @@ def stream(store: Folder, args: Args) -> DataFrame:
 STREAM_JOBS = ("scoring", "requests", "risk", "usage-ingest", "usage-features", "drift", "retraining")
 
 OPTIONS = {
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": STREAM_JOBS},
     "--input": {"required": True, "help": "the folder of input files"},
     "--version": {"default": FEATURE_VERSION, "help": "the snapshot's name"},
@@ -151,6 +172,7 @@ COMMANDS = {
     ingest: ("--input",),
     refresh: ("--input",),
     features: ("--version", Horizon),
+    merge_usage: ("--input",),
     train: ("--candidates", TrainingSettings),
     score: ("--threshold", Horizon),
     answer: ("--input",),
@@ -159,6 +181,7 @@ COMMANDS = {
     drift: ("--input", "--baseline", DriftSettings),
     retrain: ("--input", "--run-id", *_POLICY),
     run_all: ("--input", "--run-id", Horizon, TrainingSettings),
+    query: ("name", "--input"),
     stream: ("job", "--input", "--every", "--batch-bytes", *_POLICY),
 }
 

@@ -42,7 +42,8 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = ["avg_mrr", "usage_trend_ratio", "revenue_risk_score"]
     scored = features.feature_table(tables, columns=figures)
     riskiest = top_rows(scored, [-F.col("revenue_risk_score"), ACCOUNT], TOP_ACCOUNTS, "risk_rank")
-    return tables.accounts.join(F.broadcast(riskiest), ACCOUNT).select("risk_rank", ACCOUNT, "account_name", *figures)
+    named = tables.accounts.join(F.broadcast(riskiest), ACCOUNT).select("risk_rank", ACCOUNT, "account_name", *figures)
+    return named.orderBy("risk_rank").limit(TOP_ACCOUNTS)
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
         run("features")
     run("run-all", "--input", tiny_dir, *SMALL_FOREST)
     run("refresh", "--input", tiny_dir)
+    run("merge-usage", "--input", tiny_dir)
+    run("query", "risk_distribution", "--input", tiny_dir)
     run("features", "--version", "june", "--as-of", "2024-06-30")
     run("train", "--candidates", "random_forest", *SMALL_FOREST)
     run("score", "--threshold", "0.3")
@@ -39,12 +41,14 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
     run("stream", "scoring", "--input", tiny_dir, "--batch-bytes", "1000000")
     store = run("retrain", "--input", tiny_dir, "--minimum-verdict", "no_drift", "--run-id", "weekly", *SMALL_FOREST)
 
-    assert "v3_random_forest" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "v3_random_forest" in shown and "inserted" in shown
     written = [
         "risk_scores.parquet",
         "snapshots/churn_features_june",
         "predictions.parquet",
         "overview/headline",
+        "queries/risk_distribution.parquet",
         "exports/customer_risk",
         "requests/responses",
         "reports/drift",

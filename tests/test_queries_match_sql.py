@@ -1,21 +1,13 @@
 """Every query that SQL can state returns what that SQL returns: on realistic, awkward and empty tables."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from holdfast.queries import drift, evaluation, features, ingest, portfolio, scoring, streams, training
+from holdfast.queries.catalog import QUERIES
 from holdfast.queries.sql import has_sql, stated_sql
 from tests.compare import assert_same_table, duckdb_over
 
-QUERIES = {
-    name: query
-    for module in (ingest, features, training, scoring, evaluation, portfolio, drift, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_sql(name)
-}
-
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -34,7 +26,7 @@ def results(spark, request):
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_query_matches_its_sql(results, request, name, tables):
     expected = duckdb_over(request.getfixturevalue(tables)).sql(stated_sql(name)).to_arrow_table()
     assert_same_table(results[name, tables].result(), expected)
