@@ -33,6 +33,13 @@ def csv_fields(record: Column | str) -> Column:
     return F.when(is_plain, F.split(record, ",")).when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), unquoted)
 
 
+def bare_header(line: Column | str) -> Column:
+    """A header line with its quoting removed and commas only between names, so that it needs no splitting."""
+    line = as_column(line)
+    names = F.transform(csv_fields(line), lambda name: F.translate(name, ",", ";"))
+    return F.when(line.contains('"'), F.array_join(names, ",")).otherwise(line)
+
+
 def parsed(text: Column | str, kind: str) -> Column:
     """Text as a value of a Spark type, or null if it is not a real value in the accepted spelling."""
     text = as_column(text)

@@ -49,5 +49,5 @@ def billing_features(
 
 def _latest_known(column: str) -> Column:
     """The last non-null value by start date, undated rows last, and then by subscription id."""
-    position = F.struct(F.isnull("start_date"), "start_date", "subscription_id")
-    return F.max_by(column, F.when(F.isnotnull(column), position))
+    in_order = F.struct(F.isnull("start_date"), "start_date", "subscription_id", column)
+    return F.max(F.when(F.isnotnull(column), in_order))[column]

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import csv_fields, parsed
+from holdfast.functions.text import bare_header, csv_fields, parsed
 from holdfast.operators.ranking import keep_first
 from holdfast.operators.reshape import as_rows, computed_once
 from holdfast.schemas import LENIENT_COLUMNS, SOURCE_TABLES, SourceTable, text_limit
@@ -68,13 +68,12 @@ def _text(column: str) -> str:
 
 def _bind_by_header(records: DataFrame, table: SourceTable) -> DataFrame:
     """Each column's text, found by its header name; null if the field is empty or the header lacks it."""
-    texts = {
-        _text(name): F.expr(f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '')")
-        for name in table.columns
-    }
-    well_formed = F.expr("fields IS NOT NULL AND array_size(fields) <=> array_size(header)")
-    split = {"header": csv_fields("header_line"), "fields": csv_fields("csv_text")}
-    return computed_once(computed_once(records_of(records, table), split), {"_well_formed": well_formed, **texts})
+    split = {"header": bare_header("header_line"), "fields": csv_fields("csv_text")}
+    texts = {_text(name): F.expr(f"get(fields, find_in_set('{name}', header) - 1)") for name in table.columns}
+    header_size = "octet_length(header) - octet_length(replace(header, ',')) + 1"
+    well_formed = F.expr(f"(array_size(fields) = {header_size}) IS TRUE")
+    bound = computed_once(computed_once(records_of(records, table), split), {"_well_formed": well_formed, **texts})
+    return bound.withColumns({text: F.expr(f"nullif({text}, '')") for text in texts})
 
 
 def _first_fault(table: SourceTable) -> Column:

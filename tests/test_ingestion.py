@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pytest
 
+from holdfast.operators.records import typed_records
 from holdfast.plans.ingestion import (
     SET_ASIDE,
     RowCountError,
@@ -103,6 +104,12 @@ def test_a_large_file_is_read_in_blocks_that_keep_their_order(spark, export):
     assert len({row.record_id >> 33 for row in records}) > 5
 
 
+def test_header_names_may_be_quoted_and_must_match_exactly(spark):
+    record = {"source_table": "accounts", "header_line": '"notes, seats","account_id",Seats', "csv_text": "1,A,2"}
+    typed = typed_records(table(spark, "csv_records", [record]), ACCOUNTS)
+    assert typed.select("account_id", "seats", "reason").collect() == [("A", None, None)]
+
+
 def test_a_folder_without_an_export_does_not_empty_the_store(export, store):
     with pytest.raises(FileNotFoundError):
         ingest_export(export({"notes.txt": ""}), store)
