@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import feature_name, feature_values, with_every_feature
@@ -47,18 +47,19 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cell = Window.partitionBy("a", "b")
     # Measured from the lowest partition mean, a constant column's offsets are exactly 0.
     offsets = {f"off_{side}": F.col(f"mean_{side}") - F.min(f"mean_{side}").over(cell) for side in "ab"}
-    merged = [
-        F.expr(f"sum({x}{y} + rows * off_{x} * off_{y}) - sum(rows * off_{x}) * sum(rows * off_{y}) / sum(rows)")
-        for x, y in ("ab", "aa", "bb")
-    ]
+
+    def products(x: str, y: str) -> Column:
+        """The centred products over all rows: those within the partitions, and those between their means."""
+        between = f"sum(rows * off_{x} * off_{y}) - sum(rows * off_{x}) * sum(rows * off_{y}) / sum(rows)"
+        return F.sum(x + y) + F.expr(between)
+
+    correlation = F.try_divide(products("a", "b"), F.sqrt(products("a", "a")) * F.sqrt(products("b", "b")))
     return (
         moments.unionByName(cells, allowMissingColumns=True)
         .withColumns(offsets)
         .groupBy("a", "b")
-        .agg(F.try_divide(merged[0], F.sqrt(merged[1]) * F.sqrt(merged[2])).alias("correlation"))
-        .select(
-            feature_name(columns, "a").alias("feature_a"), feature_name(columns, "b").alias("feature_b"), "correlation"
-        )
+        .agg(correlation.alias("correlation"))
+        .select(*[feature_name(columns, side).alias(f"feature_{side}") for side in "ab"], "correlation")
     )
 
 

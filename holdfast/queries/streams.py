@@ -5,8 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.drift import VERDICT_COLUMNS
+from holdfast.operators.runs import with_outcome
+from holdfast.operators.skew import lookup_join
 from holdfast.queries.inputs import baseline_rows, newest_model, store_with_history
 from holdfast.schemas import ACCOUNT
+from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
 from holdfast.storage import scratch_folder
 from holdfast.streaming.drift import MONTH, ContinuousRetraining, MonthlyDrift
@@ -60,10 +63,12 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving row's prediction by the model serving in its month, with retraining whenever one drifts."""
+    """Each arriving row's prediction by the model serving in its month, that month's verdict, and its outcome."""
     read_tables = partial(CustomerTables.delivered, spark, data_dir)
     job = ContinuousRetraining(store_with_history(spark, data_dir), baseline_rows(spark, data_dir), read_tables)
-    return _caught_up(job, data_dir)
+    scored = _caught_up(job, data_dir)
+    outcomes = with_outcome(ModelStore(job.store).runs()).select("run_id", "outcome")
+    return lookup_join(scored, outcomes, "run_id").drop("run_id")
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -72,10 +73,13 @@ class ContinuousRetraining(StreamJob):
     A batch is taken a month at a time, oldest first, so catching up on a backlog goes as it would have gone
     live. Each step logs a run, except that source tables are trained on only once: on the same files, the
     same challenger would come out. `read_tables` is called anew for each batch, to see new files.
+
+    A challenger always has to beat the serving model here, because so many logged checks would soon push
+    the last training run out of sight and leave no champion.
     """
 
     reads = "incoming_features"
-    COLUMNS = {**PREDICTIONS, MONTH: "date", "verdict": "string"}
+    COLUMNS = {**PREDICTIONS, MONTH: "date", "verdict": "string", "run_id": "string"}
 
     def __init__(
         self,
@@ -85,7 +89,8 @@ class ContinuousRetraining(StreamJob):
         policy: RetrainingPolicy = RetrainingPolicy(),
     ):
         super().__init__(store / "streams" / "retraining")
-        self.store, self.read_tables, self.policy = store, read_tables, policy
+        self.store, self.read_tables = store, read_tables
+        self.policy = replace(policy, beat_serving_model=True)
         self.monitor = MonthlyDrift(self.folder / "drift", baseline, policy.drift)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -97,22 +102,23 @@ class ContinuousRetraining(StreamJob):
         verdicts = dict(self.monitor.result().where(F.col(MONTH).isin(months)).select(MONTH, "verdict").collect())
         tables, models = self.read_tables(), ModelStore(self.store)
         challenge_id = _run_id(f"challenger on {tables.fingerprint()}")
-        model, challenged = models.serving_model(), False
+        model, answered = models.serving_model(), set()
         for month in months:
             step, verdict = self.folder / "predictions" / f"{batch_id:010d}-{month}", verdicts[month]
+            drifted = self.policy.calls_for_retraining(verdict)
+            run_id = challenge_id if drifted else _run_id(f"check {batch_id} of {month}")
             # A replay keeps the months that were scored before the stop, under the model that served then.
             if not step.is_finished():
                 scored = predictions(rows.where(F.col(MONTH) == month), model)
-                step.replace(scored.withColumns({MONTH: F.lit(month), "verdict": F.lit(verdict)}))
+                step.replace(scored.select("*", *map(F.lit, (month, verdict, run_id))).toDF(*self.COLUMNS))
                 step.mark_finished()
-            if not self.policy.calls_for_retraining(verdict):
-                respond_to_drift(verdict, tables, self.store, self.policy, _run_id(f"check {batch_id} of {month}"))
-            elif not challenged:
-                respond_to_drift(verdict, tables, self.store, self.policy, challenge_id)
-                model, challenged = models.serving_model(), True
+            if run_id not in answered:
+                answered.add(run_id)
+                if respond_to_drift(verdict, tables, self.store, self.policy, run_id).registered:
+                    model = models.serving_model()
 
     def result(self) -> DataFrame:
-        """Every row's prediction, the version that made it, and its month's verdict at the time."""
+        """Every row's prediction, the version that made it, its month's verdict then, and the run that answered."""
         steps = self.folder / "predictions"
         paths = [(steps / name).path for name in steps.finished_children()]
         spark = self.folder.spark

@@ -58,7 +58,8 @@ class UsageFeatures(StreamJob):
 
     It stores the row that counts for each usage id, and tallies per account and day and per account and
     feature. If an earlier delivery of an id turns up, the stored row is taken back out of the tallies and
-    the earlier one is put in, which sets of days and features would not allow.
+    the earlier one is put in, which sets of days and features would not allow. The tallies hold for one
+    horizon, so each horizon has its own folder and starts from the beginning of the stream.
     """
 
     reads = "feature_usage"
@@ -71,7 +72,7 @@ class UsageFeatures(StreamJob):
     TALLY_KEY = {ACCOUNT: "string", "is_day": "boolean", "usage_date": "date", "feature_name": "string"}
 
     def __init__(self, folder: Folder, subscriptions: DataFrame, horizon: Horizon = Horizon()):
-        super().__init__(folder)
+        super().__init__(folder / f"{horizon.window_days}_days_to_{horizon.as_of}")
         self.subscriptions, self.horizon = subscriptions, horizon
         self._counted = MergedTable(folder / "counted", self.COUNTED, first_deliveries)
         self._tallies = MergedTable(

@@ -18,6 +18,7 @@ from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
 from holdfast.storage import small_table
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
+from holdfast.streaming.job import STATE_SETTINGS
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
 from tests.compare import assert_same_table, by_key, duckdb_over
@@ -79,6 +80,13 @@ def test_an_earlier_delivery_takes_the_row_away_from_the_wrong_account(spark, st
     assert by_key(second, "account_id", "total_usage_events") == {"B": 1}
 
 
+def test_seen_ids_are_kept_on_disk_without_changing_the_session(spark, store, awkward_dir, deliver):
+    row = {"row_id": 1, "received_at": datetime(2024, 1, 1)}
+    assert deliver(RowScoring(store, newest_model(spark, awkward_dir)), [row] * 30_000).count() == 1
+    assert any(Path(store.path, "progress", "state").rglob("*.changelog"))
+    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None, None]
+
+
 def test_refused_records_are_kept_once(store, deliver):
     record = {"record_id": 1, "source_table": "feature_usage", "header_line": "usage_id,usage_count", "csv_text": "u,x"}
     job = UsageIngest(store)
@@ -131,6 +139,7 @@ def test_the_feedback_loop_scores_each_row_once_and_reports_each_months_verdict(
     result = continuous_retraining(spark, awkward_dir)
     expected = duckdb_over(awkward_dir).sql(stated_sql("stream_drift")).select("month_start, verdict, new_rows")
     assert sorted(result.groupBy("month_start", "verdict").count().collect()) == sorted(expected.fetchall())
+    assert all((row.outcome == "skipped") == (row.verdict == "no_drift") for row in result.collect())
     assert all(0 <= p <= 1 for p in by_key(result, "row_id", "churn_probability").values())
 
 
