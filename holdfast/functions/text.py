@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import as_column
 
 # The quantifiers are possessive so that a field of any length matches without backtracking or recursion.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPENED}"|[^",\r\n]*+)'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SPELLINGS = {
@@ -33,6 +34,12 @@ def csv_fields(record: Column | str) -> Column:
     return F.when(is_plain, F.split(record, ",")).when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), unquoted)
 
 
+def ends_inside_quotes(line: Column | str) -> Column:
+    """Whether a line starts a record that goes on in the next one. A stray quote within a field does not."""
+    line = as_column(line)
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPENED}\z")
+
+
 def bare_header(line: Column | str) -> Column:
     """A header line with its quoting removed and commas only between names, so that it needs no splitting."""
     line = as_column(line)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.encoding import constant
 from holdfast.session import shuffle_width
 from holdfast.storage import materialize
 
@@ -105,4 +106,5 @@ def rank_all(rows: DataFrame, order: Keys, rank: str) -> DataFrame:
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
     for (part, first_id, _), first_rank in zip(parts, accumulate((size for *_, size in parts), initial=1)):
         shifts[part] = first_rank - first_id
-    return placed.withColumn(rank, F.col("_id") + F.lit(shifts)[F.col("_part")]).drop("_part", "_id")
+    shift = constant(shifts, "array<bigint>")[F.col("_part")]
+    return placed.withColumn(rank, F.col("_id") + shift).drop("_part", "_id")

@@ -1,5 +1,7 @@
 """Validating and scoring JSON scoring requests in bulk."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace `payload` by `customers`, each a map of the features it gives, or by a `rejection` reason.
 
     A single request holds one customer object, and a batch holds an array of them in `customers`. A
-    feature must be a number, or a plain decimal in quotes; other fields are ignored. One bad customer
+    feature must be a finite number, or a plain decimal in quotes; other fields are ignored. One bad customer
     rejects the whole request, and so does JSON that repeats a key.
     """
     # The parser stops after the first value. Wrapped in an array with its own digest last, a payload that
@@ -33,7 +35,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     parsed = computed_once(computed_once(requests, {"_json": wrapped}), {"_customers": F.transform(objects, _features)})
 
-    bad_feature = F.expr("get(flatten(transform(_customers, c -> map_keys(map_filter(c, (k, v) -> v IS NULL)))), 0)")
+    bad_feature = F.get(F.flatten(F.transform("_customers", _bad_features)), 0)
     rejection = (
         F.when(~endpoint.isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), "unknown endpoint")
         .when(F.isnull("payload"), "no payload")
@@ -92,6 +94,10 @@ def _features(customer: Column) -> Column:
     return F.transform_values(F.map_filter(customer, lambda name, _: name.isin(*FEATURES)), lambda _, v: _number(v))
 
 
+def _bad_features(features: Column) -> Column:
+    return F.map_keys(F.map_filter(features, lambda _, value: value.isNull() | (F.abs(value) == math.inf)))
+
+
 def _number(value: Column) -> Column:
     """Null, arrays and objects fail the cast by themselves, but it would accept `true` or `" 1e3"`."""
     kind = F.schema_of_variant(value)

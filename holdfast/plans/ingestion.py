@@ -132,14 +132,11 @@ def _write_table(firsts: DataFrame, table: SourceTable, store: Folder) -> DataFr
 def _write_refused(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
     """Only the records that were not loaded are read a second time, to find out why."""
     matched = records_of(records, table).join(firsts.select("record_id", "is_orphan"), "record_id", "left")
-    refused = typed_records(matched.where("is_orphan IS NOT FALSE"), table).selectExpr(
-        "record_id",
-        "file_name",
-        "csv_text",
-        "CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN is_orphan THEN 'orphaned' ELSE 'repeated' END AS outcome",
-        f"coalesce(reason, if(is_orphan, 'its parent was not loaded', '{table.key} was seen before')) AS reason",
-    )
-    return set_aside(store, table).replace(refused)
+    outcome = "CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN is_orphan THEN 'orphaned' ELSE 'repeated' END"
+    reason = f"coalesce(reason, if(is_orphan, 'its parent was not loaded', '{table.key} was seen before'))"
+    refused = typed_records(matched.where("is_orphan IS NOT FALSE"), table)
+    explained = refused.withColumns({"outcome": F.expr(outcome), "reason": F.expr(reason)})
+    return set_aside(store, table).replace(explained.select(*SET_ASIDE))
 
 
 def _account_for(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> tuple:

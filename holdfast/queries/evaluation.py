@@ -71,7 +71,7 @@ def serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = newest_model(spark, data_dir)
     listed = [(model.version, model.model_type, *entry) for entry in enumerate(model.features)]
     columns = {"model_version": "bigint", "model_type": "string", "input_index": "int", "feature": "string"}
-    omitted = 1 - F.try_divide("value_count", "row_count")
+    omitted = F.try_divide(F.col("row_count") - F.col("value_count"), "row_count")
     profile = column_profile(incoming_rows(spark, data_dir), [name for name in FEATURES if name in model.features])
     return (
         small_table(spark, listed, columns)

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import ends_inside_quotes
 from holdfast.operators.ranking import rank_all
 from holdfast.operators.skew import lookup_join
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
@@ -108,7 +109,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         lines.groupBy("block", "source_table", "file_name", "offset")
         .agg(
             F.min("position").alias("first_position"),
-            F.expr("""bool_or(regexp_count(csv_text, '"') % 2 = 1) AS open_quote"""),
+            F.bool_or(ends_inside_quotes("csv_text")).alias("open_quote"),
         )
         .withColumn("open_quote", F.bool_or("open_quote").over(Window.partitionBy("file_name")))
     )

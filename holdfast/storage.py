@@ -27,6 +27,8 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> "Folder":
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} does not name something inside {self.path}.")
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:

@@ -14,7 +14,7 @@ from holdfast.functions.arithmetic import per_unit, rounded, trend
 from holdfast.functions.periods import period, whole_days_since
 from holdfast.functions.risk import band, bulk_risk_level, prediction_columns, risk_level
 from holdfast.functions.significance import chi_squared_tail, exact_kolmogorov_tail, kolmogorov_tail
-from holdfast.functions.text import csv_fields, parsed
+from holdfast.functions.text import csv_fields, ends_inside_quotes, parsed
 from holdfast.settings import Horizon
 from holdfast.storage import small_table
 from tests.brute_force import exact_ks_p_value
@@ -102,6 +102,11 @@ def test_broken_quoting_is_not_a_record(spark):
     assert evaluate(spark, csv_fields("x"), ['a,"b', '"a"b,c', 'a"b,c', "a\nb"], "string") == [None] * 4
 
 
+def test_only_an_opened_field_continues_on_the_next_line(spark):
+    lines = {'a,"b': True, '"a","b""': True, '"': True, 'a,"b"': False, '5" disk,b': False, "a,b": False}
+    assert evaluate(spark, ends_inside_quotes("x"), lines, "string") == list(lines.values())
+
+
 def test_a_very_long_field_is_read_whole(spark):
     assert evaluate(spark, csv_fields("x"), ['1,"' + 'ab""' * 100_000 + '"'], "string") == [["1", 'ab"' * 100_000]]
 

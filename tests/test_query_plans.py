@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from holdfast import storage
 from holdfast.queries import drift, evaluation, features, portfolio, scoring, training
 from tests.compare import final_plan
 
@@ -52,13 +51,3 @@ def test_only_the_needed_columns_and_rows_are_read(shuffling_spark, tiny_dir):
 
 def test_repeats_are_dropped_before_the_shuffle(shuffling_spark, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(scoring.risk_bands(shuffling_spark, tiny_dir)))
-
-
-def test_scratch_space_lies_under_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in storage.scratch_folder(spark, "test").path
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage._local_scratch(master)

@@ -68,6 +68,15 @@ def test_only_strict_json_is_accepted(spark):
     assert rejections == [("not valid JSON",)] * len(payloads)
 
 
+def test_extreme_payloads_are_rejected_without_failing_the_job(spark):
+    payloads = ["[" * 100_000 + "]" * 100_000, '{"seats": -1e999999999}', '{"seats": "' + "9" * 5000 + '"}']
+    assert by_key(parse_requests(requests(spark, "/predict", *payloads)), "request_id", "rejection") == {
+        0: "not valid JSON",
+        1: "seats is not a number",
+        2: "seats is not a number",
+    }
+
+
 CANDIDATES = [
     ("Pro", "EdTech", "low", "low"),
     ("Pro", "other", "low", "low"),

@@ -1,7 +1,6 @@
 """The drift gate, promotion, and resuming whole runs."""
 
 from dataclasses import replace
-from datetime import datetime
 
 import pytest
 
@@ -10,19 +9,17 @@ from holdfast.plans import end_to_end
 from holdfast.plans.end_to_end import run_all_phases
 from holdfast.plans.features import stored_features
 from holdfast.plans.ingestion import RowCountError
-from holdfast.plans.retraining import RetrainingPolicy, challenger_inputs, respond_to_drift
+from holdfast.plans.retraining import challenger_inputs, respond_to_drift
 from holdfast.queries import training
 from holdfast.queries.sql import stated_sql
 from holdfast.schemas import FEATURES
-from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables
 from holdfast.storage import Folder, small_table
 from tests.brute_force import pairwise_auc, rates_at
 from tests.compare import assert_same_table, by_key, duckdb_over
-from tests.tables import read_rows, table
-
-POLICY = RetrainingPolicy(training=TrainingSettings(trees=10))
+from tests.stores import POLICY, with_champion
+from tests.tables import read_rows
 
 
 @pytest.fixture
@@ -30,16 +27,6 @@ def tables(spark, data_dir):
     return CustomerTables.delivered(spark, data_dir)
 
 
-def with_champion(store: Folder, auc: float, name: str = "v3_logistic_regression") -> ModelStore:
-    """A store that serves version 1, which gives everyone 0.5 and was logged with this AUC."""
-    models = ModelStore(store)
-    model = ChurnModel(LOGISTIC_REGRESSION, ("recent_usage_minutes", "retired", "plan_tier_encoded"), version=1)
-    run = {"run_id": "first", "run_name": name, "start_time": datetime(2024, 1, 1), "auc_roc": auc, "registered": True}
-    models.append_runs(table(store.spark, "model_runs", [run]))
-    models.append_versions(model.as_registry_row(store.spark, "first"))
-    return models
-
-
 def stop(*_):
     raise InterruptedError
 

@@ -13,17 +13,15 @@ from holdfast.queries.inputs import baseline_rows, newest_model
 from holdfast.queries.sql import stated_sql
 from holdfast.queries.streams import continuous_retraining
 from holdfast.schemas import TABLES
-from holdfast.sources.merged_table import MergedTable, summing
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
-from holdfast.storage import small_table
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.job import STATE_SETTINGS
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
 from tests.compare import assert_same_table, by_key, duckdb_over
+from tests.stores import POLICY, with_champion
 from tests.tables import arrow_table, read_rows, table, write_tables
-from tests.test_retraining import POLICY, with_champion
 
 JOBS = {
     "stream_scoring": lambda out, tables: RowScoring(out, newest_model(out.spark, tables)),
@@ -141,17 +139,3 @@ def test_the_feedback_loop_scores_each_row_once_and_reports_each_months_verdict(
     assert sorted(result.groupBy("month_start", "verdict").count().collect()) == sorted(expected.fetchall())
     assert all((row.outcome == "skipped") == (row.verdict == "no_drift") for row in result.collect())
     assert all(0 <= p <= 1 for p in by_key(result, "row_id", "churn_probability").values())
-
-
-def test_a_merged_table_folds_batches_and_ignores_unfinished_ones(spark, store):
-    columns = {"key": "string", "n": "bigint"}
-    totals = MergedTable(store, columns, summing("key"), fanout=2)
-    for batch_id in [0, 1, 2, 3, 3, 4, 5]:
-        totals.upsert(batch_id, small_table(spark, [("all", 10**batch_id), (str(batch_id), 1)], columns))
-    (store / "0000000006-0000000006").replace(small_table(spark, [("all", -1)], columns))
-
-    assert by_key(totals.read()) == {"all": 111_111} | dict.fromkeys("012345", 1)
-    assert by_key(totals.read(before=3, matching=small_table(spark, [("all",)], {"key": "string"}))) == {"all": 111}
-    assert totals.next_batch_id() == 6
-    superseded = [tuple(map(int, Path(path).name.split("-"))) for path in totals.superseded_folders()]
-    assert superseded == [(0, 0), (0, 1), (2, 2)]
