@@ -5,9 +5,9 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
-from holdfast.operators.reshape import as_rows
+from holdfast.functions.encoding import quoted
 from holdfast.operators.skew import salted_join
 from holdfast.operators.statistics import column_profile
 from holdfast.schemas import DELIVERY_ORDER, FEATURES, LABEL, SOURCE_TABLES, SourceTable, text_limit
@@ -52,26 +52,20 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_faults(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: nulls, negative numbers and over-long text. A count that cannot apply is null."""
-    not_applicable = F.lit(None).cast("bigint")
-    counts, lines = ["count(*) AS row_count"], []
-
-    def count(condition: str) -> Column:
-        counts.append(f"count_if({condition}) AS count_{len(counts)}")
-        return F.col(f"count_{len(counts) - 1}")
-
-    for field in rows.schema:
-        name, limit = field.name, text_limit(field.name)
-        is_number = isinstance(field.dataType, NumericType)
-        lines.append(
-            {
-                "column_name": F.lit(name),
-                "row_count": F.col("row_count"),
-                "null_count": count(f"`{name}` IS NULL"),
-                "negative_count": count(f"`{name}` < 0") if is_number else not_applicable,
-                "too_long_count": count(f"length(`{name}`) > {limit}") if limit else not_applicable,
-            }
+
+    def faults(field: StructField) -> Column:
+        column, limit, not_applicable = quoted(field.name), text_limit(field.name), "bigint(NULL)"
+        negative = f"count_if({column} < 0)" if isinstance(field.dataType, NumericType) else not_applicable
+        too_long = f"count_if(length({column}) > {limit})" if limit else not_applicable
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"count_if({column} IS NULL) AS null_count"),
+            F.expr(f"{negative} AS negative_count"),
+            F.expr(f"{too_long} AS too_long_count"),
         )
-    return rows.selectExpr(*counts).select(as_rows(lines))
+
+    return rows.agg(F.array(*map(faults, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
 def feature_checks(rows: DataFrame, churn_rate: tuple[float, float] = PLAUSIBLE_CHURN_RATE) -> DataFrame:

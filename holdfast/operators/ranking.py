@@ -1,5 +1,6 @@
 """First rows, ranks and running totals that never send a whole group to one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -46,7 +47,9 @@ def magnitude_bucket(rows: DataFrame, column: str) -> Column:
     They are equally wide on a logarithmic scale, four for each shuffle partition between any x and 2x.
     """
     value = F.col(column)
-    return F.floor(F.signum(value) * F.log2(1 + F.abs(value) * 1e9) * (4 * shuffle_width(rows.sparkSession)))
+    smallest = math.ulp(0.0)
+    doublings = F.log2(F.abs(value) + smallest) - math.log2(smallest)
+    return F.floor(F.signum(value) * doublings * (4 * shuffle_width(rows.sparkSession)))
 
 
 def running_totals(

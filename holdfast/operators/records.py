@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import bare_header, csv_fields, parsed
 from holdfast.operators.ranking import keep_first
-from holdfast.operators.reshape import as_rows, computed_once
+from holdfast.operators.reshape import computed_once
 from holdfast.schemas import LENIENT_COLUMNS, SOURCE_TABLES, SourceTable, text_limit
 
 
@@ -36,30 +36,22 @@ def first_sound_records(typed: DataFrame, table: SourceTable) -> DataFrame:
 def coercion_counts(records: DataFrame, tables: Sequence[SourceTable] = SOURCE_TABLES) -> DataFrame:
     """How many values of each non-text column are empty, readable and unreadable, among well-formed records."""
 
-    def counts(table: SourceTable) -> DataFrame:
-        kinds = {name: kind for name, kind in table.columns.items() if kind != "string"}
-        totals = (
-            _bind_by_header(records, table)
-            .where("_well_formed")
-            .agg(
-                F.count("*").alias("records"),
-                *[F.count(_text(name)).alias(f"filled_{name}") for name in kinds],
-                *[F.count(parsed(_text(name), kind)).alias(f"read_{name}") for name, kind in kinds.items()],
-            )
+    def column_counts(name: str, kind: str) -> Column:
+        filled, readable = F.count(_text(name)), F.count(parsed(_text(name), kind))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count("*") - filled).alias("empty_count"),
+            readable.alias("readable_count"),
+            (filled - readable).alias("unreadable_count"),
+            F.lit(name in LENIENT_COLUMNS).alias("lenient"),
         )
-        lines = (
-            {
-                "column_name": F.lit(name),
-                "empty_count": F.expr(f"records - filled_{name}"),
-                "readable_count": F.col(f"read_{name}"),
-                "unreadable_count": F.expr(f"filled_{name} - read_{name}"),
-                "lenient": F.lit(name in LENIENT_COLUMNS),
-            }
-            for name in kinds
-        )
-        return totals.select(F.lit(table.name).alias("source_table"), as_rows(lines))
 
-    return reduce(DataFrame.union, map(counts, tables))
+    def table_counts(table: SourceTable) -> DataFrame:
+        columns = F.array(*[column_counts(name, kind) for name, kind in table.columns.items() if kind != "string"])
+        counted = _bind_by_header(records, table).where("_well_formed").agg(columns.alias("columns"))
+        return counted.select(F.lit(table.name).alias("source_table"), F.inline("columns"))
+
+    return reduce(DataFrame.union, map(table_counts, tables))
 
 
 def _text(column: str) -> str:

@@ -44,7 +44,7 @@ def test_magnitude_buckets_keep_the_order_of_all_doubles(spark):
     rows = small_table(wide, zip(values), {"x": "double"})
     buckets = rows.select(magnitude_bucket(rows, "x")).collect()
     assert buckets == sorted(buckets)
-    assert buckets[7] < buckets[8]
+    assert buckets[5] < buckets[6] < buckets[7] < buckets[8] < buckets[9] < buckets[10]
 
 
 def test_rank_all_spreads_a_long_tie_and_leaves_no_gaps(facts):
