@@ -1,6 +1,7 @@
 """Fitting, saving and comparing models. Tests of the surrounding logic fit a few small trees."""
 
 from dataclasses import replace
+from functools import partial
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -19,6 +20,7 @@ from holdfast.plans.training import fit_and_save, split_once, train_best
 from holdfast.queries import training
 from holdfast.queries.inputs import baseline_rows
 from holdfast.schemas import FEATURES
+from holdfast.session import side_by_side
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore
 from holdfast.storage import small_table
@@ -98,6 +100,13 @@ def test_the_logistic_fit_reaches_the_minimum(spark, request, tables):
     assert scores(training.train_logistic(spark, folder)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_logistic_fits_run_side_by_side_on_fewer_rows_than_features(spark, tiny_dir, tmp_path):
+    few = read_rows(tiny_dir, "baseline_features")[:24]
+    train = partial(training.train_logistic, spark, write_tables(tmp_path, {"baseline_features": few}))
+    for scored in side_by_side(spark, [train] * 2):
+        assert scores(scored) == pytest.approx(logistic_minimum(few)[1], abs=1e-6)
+
+
 def test_one_class_gives_no_model(spark, tiny_dir, tmp_path):
     retained = [row for row in read_rows(tiny_dir, "baseline_features") if not row["churn_flag"]]
     folder = write_tables(tmp_path, {"baseline_features": retained})
