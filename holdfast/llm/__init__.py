@@ -4,7 +4,7 @@ Operators take a table of documents with at least `doc_id` (bigint) and `text`.
 
 - a null text is an empty text, and texts of any length are processed whole;
 - a document is identified by its id and its text together, so rows that repeat both are one document and get one
-  verdict, rows that share only an id are different documents, and a null id sorts before all others;
+  verdict, rows that share only an id are different documents, and a null id sorts after all others;
 - a table without rows gives a result without rows;
 - other columns are never read, whatever their names, and the filters hand them on unchanged.
 """

@@ -16,10 +16,10 @@ _ESCAPE = re.compile(
     r"%(?P<url>[0-9A-Fa-f]{2})"
     r"|\\u(?P<u>[0-9A-Fa-f]{4})|\\x(?P<x>[0-9A-Fa-f]{2})|&#[xX](?P<entity>[0-9A-Fa-f]{1,4});"
     r"|&#(?P<decimal>[0-9]{1,5});"
-    r"|(?P<wide>[！-～])|(?P<wide_bytes>\xef[\xbc\xbd][\x80-\xbf])"
-    r"|[​-‍⁠﻿]|\xe2\x80[\x8b-\x8d]"
+    r"|(?P<wide>[\uff01-\uff5e])|(?P<wide_bytes>\xef[\xbc\xbd][\x80-\xbf])"
+    r"|[\u200b-\u200d\u2060\ufeff]|\xe2\x80[\x8b-\x8d]"
 )
-_ESCAPE_START = re.compile(r"[%\\&\xbc\xbd\x80​-‍⁠﻿！-～]")
+_ESCAPE_START = re.compile(r"[%\\&\xbc\xbd\x80\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 # Either base64 alphabet. Lines of 64 or more characters may continue on the next line, as in mail and PEM files.
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{64})\r?\n[\w+/-]+)*+={0,2}", re.ASCII)
 _TO_STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")

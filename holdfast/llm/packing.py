@@ -7,27 +7,32 @@ Pieces are range-sorted once, longest first, and are known by their rank from th
 3. sweeps down both orders, so that each piece claims its successor: the smallest unclaimed gap that holds it;
 4. lets every gap take the pieces that its rank entitles it to, and shrink by their length.
 
-Pieces or gaps of one size are interchangeable, so the sweep needs only a count per size from each partition, never
-more than `capacity` numbers. Pieces and sequences stay on the executors, and any number of them may share a size.
+Pieces or gaps of one size are interchangeable, so each range partition hands the sweep only its count per size: in
+all, one number for each size and partition boundary. Pieces and sequences stay on the executors, and any number of
+them may share a size.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.encoding import constant
 from holdfast.llm.batches import binary_runs, edges, places_within, text_slices
+from holdfast.llm.expressions import named
 from holdfast.llm.tables import whole_text
 from holdfast.llm.tokens import TextEncoder
-from holdfast.operators.ranking import rank_all
-from holdfast.storage import empty_table, small_table
+from holdfast.storage import empty_table, materialize
 
 _SEQUENCE = {"sequence_id": "bigint", "gap": "bigint", "ranks": "array<bigint>"}
+_DEALS = "array<array<struct<first_rank: bigint, dealt: bigint, each: bigint, first_sequence: bigint>>>"
 _CLAIMS = "array<struct<slot: bigint, count: bigint, rank: bigint, length: bigint>>"
+_OFFERS = f"array<struct<first_rank: bigint, slots: bigint, claims: {_CLAIMS}>>"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -64,13 +69,13 @@ def pack(pieces: DataFrame, capacity: int, ties: Sequence[str] = ("doc_id", "pie
     Other lengths are refused. Equal lengths are placed in the order of the columns `ties`, so the result does not
     depend on the cluster. All other columns are carried along, apart from any that have the two new names.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint"))
-    ranked = rank_all(rows, [F.desc("length"), *[F.col("row")[name] for name in ties]], "rank")
-    lengths = dict(ranked.groupBy("length").count().limit(capacity + 1).collect())
-    if not all(length is not None and 1 <= length <= capacity for length in lengths):
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length.alias("length"))
+    # Stored first, because a range sort reads its input twice.
+    ranked, counts = _range_sort(materialize(rows), "length", [F.col("row")[name] for name in ties])
+    if 0 in counts:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
-    sequences = _best_fit(ranked.select("rank", "length"), _Waiting(lengths), capacity)
+    sequences = _best_fit(ranked.select("rank", "length"), _Waiting(counts), capacity)
     places = sequences.select("sequence_id", F.explode("ranks").alias("rank"))
     so_far = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.sum("length").over(so_far) - F.col("length")
@@ -104,92 +109,120 @@ class _Waiting:
         return self._next_rank[length] - count
 
 
+def _range_sort(rows: DataFrame, size: str, ties: list[Column | str]) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their `rank` from 0, largest first, and how many have each size."""
+    ordered = rows.orderBy(F.desc(size), *ties)
+    placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    counts, shifts, before = Counter(), {}, 0
+    runs = placed.groupBy("part", size).agg(F.min("id").alias("id"), F.count("*")).collect()
+    for part, own_size, first_id, count in sorted(runs, key=lambda run: run["id"]):
+        shifts.setdefault(part, before - first_id)
+        counts[own_size] += count
+        before += count
+    rank = F.col("id") + _looked_up(shifts, "array<bigint>", "part")
+    return placed.select(*rows.columns, rank.alias("rank")), counts
+
+
+def _looked_up(table: dict[int, object], kind: str, key: str) -> Column:
+    return F.get(constant([table.get(at) for at in range(max(table, default=0) + 1)], kind), F.col(key).cast("int"))
+
+
 def _first_ranks(counts: dict[int, int]) -> dict[int, int]:
     """The rank at which each size starts when the largest come first."""
     sizes = sorted(counts, reverse=True)
-    return dict(zip(sizes, (edges(np.array([counts[size] for size in sizes])) + 1).tolist()))
+    return dict(zip(sizes, accumulate((counts[size] for size in sizes), initial=0)))
 
 
 def _best_fit(pieces: DataFrame, waiting: _Waiting, capacity: int) -> DataFrame:
     """Every sequence with the ranks of its pieces."""
     unfilled, finished, widest_gap = empty_table(pieces.sparkSession, _SEQUENCE), [], 0
     while waiting.counts:
-        unfilled = unfilled.unionByName(_open_sequences(pieces, waiting, widest_gap, capacity))
+        if deals := _deal_longest(waiting, widest_gap, capacity):
+            unfilled = unfilled.unionByName(_open_sequences(pieces, deals, capacity))
         if not waiting.counts:
             break
-        gaps = rank_all(unfilled, [F.desc("gap"), "sequence_id"], "gap_rank")
-        usable = F.col("gap") >= min(waiting.counts)
-        finished.append(gaps.where(~usable).drop("gap_rank"))
-        offers = _sweep(dict(gaps.where(usable).groupBy("gap").count().collect()), waiting)
-        unfilled = _fill_gaps(gaps.where(usable), offers)
-        widest_gap = unfilled.agg(F.max("gap")).first()[0] or 0
+        gaps, counts = _range_sort(unfilled, "gap", ["sequence_id"])
+        shortest = min(waiting.counts)
+        finished.append(gaps.where(F.col("gap") < shortest).drop("rank"))
+        offers, widest_gap = _sweep({gap: count for gap, count in counts.items() if gap >= shortest}, waiting)
+        unfilled = _fill_gaps(gaps.where(F.col("gap") >= shortest), offers)
     return reduce(DataFrame.unionByName, finished, unfilled)
 
 
-def _open_sequences(pieces: DataFrame, waiting: _Waiting, widest_gap: int, capacity: int) -> DataFrame:
-    """New sequences for the pieces that fit no gap, down to half the longest; shorter ones wait for the new gaps.
+def _deal_longest(waiting: _Waiting, widest_gap: int, capacity: int) -> dict[int, list[dict]]:
+    """Deal the pieces that fit no gap to new sequences, down to half the longest; the rest wait for the new gaps.
 
-    Pieces of which a sequence holds the same number are dealt out together, in rank order.
+    A sequence takes the next pieces in rank order, as many as would fit if all were as long as its first. Per length,
+    a deal says from which rank on it holds, and how many pieces were dealt since `first_sequence`, `each` at a time.
     """
     shortest = max(widest_gap, max(waiting.counts) // 2) + 1
-    deals, dealt, first_sequence = [], Counter(), {}
-    for length, count in [(length, count) for length, count in waiting.counts.items() if length >= shortest]:
-        each, rank = capacity // length, waiting.take(length, count)
-        deals.append((length, rank, dealt[each], each, first_sequence.setdefault(each, rank)))
-        dealt[each] += count
-    if not deals:
-        return empty_table(pieces.sparkSession, _SEQUENCE)
-    columns = dict.fromkeys(["length", "first_rank", "dealt", "each", "first_sequence"], "bigint")
+    deals, each, dealt, first_sequence = defaultdict(list), 1, 0, 0
+    for length in [length for length in waiting.counts if length >= shortest]:
+        while length in waiting.counts:
+            vacant = -dealt % each
+            count = min(waiting.counts[length], vacant or waiting.counts[length])
+            rank = waiting.take(length, count)
+            if not vacant:
+                each, dealt, first_sequence = capacity // length, 0, rank
+            deals[length].append({"first_rank": rank, "dealt": dealt, "each": each, "first_sequence": first_sequence})
+            dealt += count
+    return deals
+
+
+def _open_sequences(pieces: DataFrame, deals: dict[int, list[dict]], capacity: int) -> DataFrame:
+    begun = F.filter(_looked_up(deals, _DEALS, "length"), lambda deal: deal["first_rank"] <= F.col("rank"))
     return (
-        pieces.join(F.broadcast(small_table(pieces.sparkSession, deals, columns)), "length")
-        .where("rank >= first_rank")
+        pieces.select("*", F.inline(F.slice(begun, -1, 1)))
         .groupBy(F.expr("first_sequence + (dealt + rank - first_rank) div each").alias("sequence_id"))
         .agg((capacity - F.sum("length")).alias("gap"), F.collect_list("rank").alias("ranks"))
     )
 
 
-def _sweep(gaps: dict[int, int], waiting: _Waiting) -> list[tuple]:
-    """Match waiting pieces, longest first, to their successors among the gaps, and say per size who gets which slot.
+def _sweep(gaps: dict[int, int], waiting: _Waiting) -> tuple[dict[int, dict], int]:
+    """Match waiting pieces, longest first, to their successors among the gaps.
 
-    A gap has one slot for each time that it holds the longest piece, and at least one. Pieces that outnumber the
-    slots of their successor move on to the next larger size, higher ranks last.
+    A gap has one slot for each time that it holds the longest piece, and at least one. Where pieces outnumber the
+    slots of their successor, the higher ranks move on to the next larger size. Returns which pieces claim which
+    slots of each size, and the widest gap that will be left.
     """
     longest = max(waiting.counts)
     slots = {gap: max(1, gap // longest) for gap in gaps}
-    claims, claimed, successors = defaultdict(list), Counter(), []
+    claims, claimed, successors, widest_left = defaultdict(list), Counter(), [], {gap: gap for gap in gaps}
     for size in sorted({*gaps, *waiting.counts}, reverse=True):
         if size in gaps:
             successors.append(size)
         while successors and size in waiting.counts:
             gap = successors[-1]
-            count = min(waiting.counts[size], gaps[gap] * slots[gap] - claimed[gap])
+            free = gaps[gap] * slots[gap] - claimed[gap]
+            count = min(waiting.counts[size], free)
             rank = waiting.take(size, count)
             claims[gap].append({"slot": claimed[gap], "count": count, "rank": rank, "length": size})
             claimed[gap] += count
-            if claimed[gap] == gaps[gap] * slots[gap]:
+            # The last gap of a size gets the shortest pieces, and so stays the widest.
+            widest_left[gap] -= size * min(count, max(0, slots[gap] - (free - count)))
+            if count == free:
                 successors.pop()
-    return [(gap, first_rank, slots[gap], claims[gap]) for gap, first_rank in _first_ranks(gaps).items()]
+    ranks = _first_ranks(gaps)
+    offers = {gap: {"first_rank": ranks[gap], "slots": slots[gap], "claims": claims[gap]} for gap in gaps}
+    return offers, max(widest_left.values(), default=0)
 
 
-def _fill_gaps(gaps: DataFrame, offers: list[tuple]) -> DataFrame:
+def _fill_gaps(gaps: DataFrame, offers: dict[int, dict]) -> DataFrame:
     """Give each gap the pieces that claimed its slots."""
-    columns = {"gap": "bigint", "first_gap_rank": "bigint", "slots": "bigint", "claims": _CLAIMS}
-    own_slot = (F.col("gap_rank") - F.col("first_gap_rank")) * F.col("slots")
+    own_slot = (F.col("rank") - F.col("first_rank")) * F.col("slots")
 
     def share(claim: Column) -> Column:
         start = F.greatest(own_slot - claim["slot"], F.lit(0))
         stop = F.least(own_slot + F.col("slots") - claim["slot"], claim["count"])
-        first, last = claim["rank"] + start, claim["rank"] + stop - 1
-        return F.struct(first.alias("first"), last.alias("last"), ((stop - start) * claim["length"]).alias("tokens"))
+        tokens = (stop - start) * claim["length"]
+        return named(first=claim["rank"] + start, last=claim["rank"] + stop - 1, tokens=tokens)
 
-    shares = F.filter(F.transform("claims", share), lambda taken: taken["tokens"] > 0)
-    new_ranks = F.flatten(F.transform("shares", lambda taken: F.sequence(taken["first"], taken["last"])))
     return (
-        gaps.join(F.broadcast(small_table(gaps.sparkSession, offers, columns)), "gap")
-        .withColumn("shares", shares)
-        .select(
+        gaps.select("*", F.inline(F.array(_looked_up(offers, _OFFERS, "gap"))))
+        .withColumn("shares", F.filter(F.transform("claims", share), lambda taken: taken["tokens"] > 0))
+        .selectExpr(
             "sequence_id",
-            F.aggregate("shares", "gap", lambda gap, taken: gap - taken["tokens"]).alias("gap"),
-            F.concat("ranks", new_ranks).alias("ranks"),
+            "aggregate(shares, gap, (rest, taken) -> rest - taken.tokens) AS gap",
+            "concat(ranks, flatten(transform(shares, taken -> sequence(taken.first, taken.last)))) AS ranks",
         )
     )

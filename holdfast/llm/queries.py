@@ -3,12 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import host_rules, packing, secret_scan, token_files
+from holdfast.llm import (
+    decontamination,
+    host_rules,
+    jaccard_join,
+    line_dedup,
+    packing,
+    pii,
+    quality_classifier,
+    secret_scan,
+    token_files,
+    toxicity,
+)
+from holdfast.llm.ordinal import OrdinalModel
+from holdfast.llm.parity import Likeness
+from holdfast.llm.pii_examples import made_up_examples
 from holdfast.llm.tables import read_corpus_table
 from holdfast.llm.tokens import tokenizer_file
 from holdfast.storage import scratch_folder
 
 SEQUENCE_TOKENS = 4096
+JUNK, READABLE_BUT_TOXIC, CLEAN = range(3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds a benchmark item, how many, and the closest one."""
+    return decontamination.contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +70,42 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the runs of three lines or fifty words that occurred before, and line counts."""
+    return line_dedup.deduplicate_lines(_documents(spark, data_dir))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its expected grade from 0 (junk) to 2 (clean), how likely it is no junk, and whether it is kept."""
+    docs = _documents(spark, data_dir)
+    return quality_classifier.grade_documents(docs, grader_for(docs, data_dir), min_grade=READABLE_BUT_TOXIC)
+
+
+def grader_for(docs: DataFrame, data_dir: str) -> OrdinalModel:
+    """A model of the three grades that the labels `quality` and `toxic` give together."""
+    readable = F.when(F.col("toxic") > 0, READABLE_BUT_TOXIC).otherwise(CLEAN)
+    grade = F.when(F.col("quality") > 0, readable).when(F.isnotnull("quality"), JUNK)
+    ratings = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return quality_classifier.fit_grader(docs, ratings)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a toxicity score and class with its evidence. The labels of a fifth of the ids are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(_documents(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the valid addresses and numbers, and all spans that are to be redacted."""
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_span_model(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return found.select("doc_id", *_span_summary(certain, F.col("spans"), ["email", "ip", "card", "phone"]))
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as coded token ids, and report each one's place, length and checksum from the files."""
     folder = scratch_folder(spark, "token-shards")
@@ -57,6 +113,12 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of four-word shingles, and the lowest id among all it reaches by links of 85%."""
+    groups = jaccard_join.duplicate_groups(_documents(spark, data_dir), Likeness(shingle_words=4, min_percent=85))
+    return groups.select("doc.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "group_size")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -24,8 +24,9 @@ def whole_text() -> Column:
 
 
 def identity() -> Column:
-    """What tells documents apart and orders them: the id, then a hash of the text."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("hash")).alias("doc")
+    """What tells documents apart and orders them: the id with nulls last, then a hash of the text."""
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64(whole_text())
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("hash")).alias("doc")
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -61,13 +62,6 @@ def beside_documents(docs: DataFrame, findings: Lookup) -> DataFrame:
     return findings.onto(docs.select(F.struct("*").alias("row"), identity()), "doc", "left")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most `max_examples` rows of doc_id, text and `label`, drawn by a hash of the id.
 

@@ -45,7 +45,7 @@ _FRAMING = {
 def write_token_files(docs: DataFrame, target: Folder, tokenizer_path: str, end_id: int) -> None:
     """Write the ids of every row, each followed by `end_id`, to a folder that does not exist yet.
 
-    A null or empty text is `end_id` alone. Null ids come first, rows that share an id are ordered by a hash of their
+    A null or empty text is `end_id` alone. Null ids come last, rows that share an id are ordered by a hash of their
     text, and a repeated row is written as often as it occurs.
     """
     encoder = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
@@ -70,7 +70,8 @@ def write_token_files(docs: DataFrame, target: Folder, tokenizer_path: str, end_
             )
             written += len(ids)
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text()).orderBy("doc_id", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     sharded = ordered.withColumn("shard", F.spark_partition_id().cast("bigint"))
     sharded.mapInArrow(segments, ddl(SEGMENT)).write.options(**_FRAMING).parquet(target.path)
 
