@@ -87,20 +87,17 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
     """Alpha and beta from `documents` and `failures` per host, by the beta-binomial method of moments.
 
-    The prior weighs as much as 2 documents at least. If hosts differ no more than chance explains, it weighs as much
-    as all documents together.
+    Every host counts once, so that the largest does not set the prior for all. The prior weighs as much as 2
+    documents at least, and as much as all of them if hosts differ no more than chance explains.
     """
-    n, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
-    sums = counts.agg(F.count("*"), F.sum(n), F.sum(failures), F.sum(n * n), F.sum(failures * failures / n)).first()
-    hosts, total, failed, squared_sizes, squared_rates = sums
-    if not hosts:
+    rate = F.col("failures") / F.col("documents")
+    total, mean, variance, chance = counts.agg(
+        F.sum("documents"), F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))
+    ).first()
+    if not total:
         return 1.0, 1.0
-    mean = failed / total
-    variance = mean * (1 - mean)
-    excess = squared_rates - total * mean**2 - variance * (hosts - 1)
-    most_excess = variance * (total - squared_sizes / total - (hosts - 1))
-    weight = most_excess / excess - 1 if min(excess, most_excess) > 1e-9 else total
-    weight = max(2.0, min(round(weight, 6), total))
+    excess, most_excess = variance - mean * (1 - mean) * chance, mean * (1 - mean) * (1 - chance)
+    weight = max(2.0, min(most_excess / excess - 1 if excess > 1e-12 else total, total))
     return mean * weight, (1 - mean) * weight
 
 
