@@ -80,5 +80,14 @@ def find_secrets(text: str) -> list[Secret]:
             else:
                 allowance -= len(inner.text)
                 worklist.append(inner)
-    secrets = [Secret(*span, encodings) for span, encodings in found.items()]
-    return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
+    return _outermost([Secret(*span, encodings) for span, encodings in found.items()])
+
+
+def _outermost(secrets: list[Secret]) -> list[Secret]:
+    """In order, and without the encoded ones that lie within another of their kind."""
+    kept, reach = [], dict.fromkeys(KINDS, 0)
+    for secret in sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), -secret.end)):
+        if not secret.encodings or secret.end > reach[secret.kind]:
+            kept.append(secret)
+            reach[secret.kind] = max(reach[secret.kind], secret.end)
+    return kept
