@@ -52,12 +52,16 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97) == 1
 
 
+def _spelt(pattern: str) -> Callable[[Column], Column]:
+    return lambda value: value.rlike(pattern)
+
+
 class Generator(NamedTuple):
     """A pattern for one kind. Matches of a `strict` one that are valid count whatever the classifier says."""
 
     kind: str
     pattern: str
-    is_valid: Callable[[Column], Column] = lambda _: F.lit(False)
+    is_valid: Callable[[Column], Column]
     strict: bool = False
     needs: str = "[0-9]"
 
@@ -70,13 +74,22 @@ GENERATORS = [
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card, True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), True),
-    Generator("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}++(?:{_DOT}{_LABEL}++)++", needs=r"dot[ )\]]"),
-    Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    Generator(
+        "email",
+        rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}++(?:{_DOT}{_LABEL}++)++",
+        _spelt(r"[\[(]at"),
+        needs=r"dot[ )\]]",
+    ),
+    Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _spelt(r"\w::|(?::\w+){7}")),
     Generator("card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])", _is_card),
-    Generator("phone", r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"),
+    Generator(
+        "phone",
+        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+        _spelt(r"\A(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
+    ),
     Generator("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _is_iban),
-    Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    Generator("birth_date", r"(?<![0-9])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{1,4}(?![0-9])"),
+    Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", _spelt("-..-")),
+    Generator("birth_date", r"(?<![0-9])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{1,4}(?![0-9])", lambda _: F.lit(False)),
 ]
 
 

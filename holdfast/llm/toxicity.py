@@ -25,6 +25,7 @@ from holdfast.operators.ranking import keep_first, top_per_group
 from holdfast.storage import materialize
 
 OTHER_WORDS = 0
+_OTHER_WORDS_IDF = 0.5
 _REASONS_PER_EXAMPLE = 3
 _NEAREST_DISTANCE = 0.05
 
@@ -149,10 +150,10 @@ def _bag(words: Column, vocabulary: list[str]) -> Column:
 
 
 def _inverse_frequencies(bags: DataFrame, vocabulary: list[str]) -> list[float]:
-    """The smoothed idf of each term over all documents. The term for other words counts as being in every one."""
+    """The smoothed idf of each term over all documents. The term for other words weighs less than any of them."""
     present = F.explode(F.array_append(F.array_distinct("terms"), "")).alias("word")
     holders = Counter(dict(bags.select(present).groupBy("word").count().collect()))
-    return [1 + math.log((1 + holders[""]) / (1 + holders[word])) for word in ["", *vocabulary]]
+    return [_OTHER_WORDS_IDF, *[1 + math.log((1 + holders[""]) / (1 + holders[word])) for word in vocabulary]]
 
 
 def _telling_words(examples: DataFrame, settings: NeighbourSettings) -> list[str]:
