@@ -26,7 +26,7 @@ from holdfast.functions.encoding import constant
 from holdfast.llm.batches import binary_runs, edges, places_within, text_slices
 from holdfast.llm.expressions import named
 from holdfast.llm.tables import whole_text
-from holdfast.llm.tokens import TextEncoder
+from holdfast.llm.tokens import TEXT_BYTES_PER_CALL, TextEncoder
 from holdfast.storage import empty_table, materialize
 
 _SEQUENCE = {"sequence_id": "bigint", "gap": "bigint", "ranks": "array<bigint>"}
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     encoder = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, TEXT_BYTES_PER_CALL):
             ids, totals = encoder.encode(batch["text"])
             n_pieces = -(-totals // capacity)
             owners, numbers = np.repeat(np.arange(len(batch)), n_pieces), places_within(n_pieces)

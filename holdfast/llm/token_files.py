@@ -17,7 +17,7 @@ from holdfast.functions.encoding import constant
 from holdfast.llm import simple8b
 from holdfast.llm.batches import binary_runs, edges, text_slices
 from holdfast.llm.tables import whole_text
-from holdfast.llm.tokens import ID_TYPE, TextEncoder
+from holdfast.llm.tokens import ID_TYPE, TEXT_BYTES_PER_CALL, TextEncoder
 from holdfast.schemas import ddl
 from holdfast.storage import Folder
 
@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, target: Folder, tokenizer_path: str, end_
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, TEXT_BYTES_PER_CALL):
             ids, lengths = encoder.encode(batch["text"])
             coded = simple8b.encode(ids)
             yield pa.record_batch(

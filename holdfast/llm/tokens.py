@@ -1,7 +1,6 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
 import os
-from array import array
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from holdfast.llm.batches import edges
+from holdfast.llm.batches import binary_runs, edges
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_LENGTH = 40
-_WORDS_PER_CALL = 10_000
-_PROBE = " It's 12 345  New York,\n\n é ü \t of the (x) 'll . 日本 語 "
+TEXT_BYTES_PER_CALL = 4 << 20
+MAX_CACHE_BYTES = 64 << 20
+_WORDS_PER_CALL = 500
+_PROBE = " It's 12 345  New York,\n\n é ü \t of the (x) 'll . U.S.A., e.g... ok?! 日本 語 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,8 +46,8 @@ class TextEncoder:
 class WordCachingTokenizer:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
-    That is exact if no token reaches from a word into the space after it. A tokenizer that fails a probe of this is
-    given whole texts.
+    That is exact if no token reaches from a word into the space, comma or full stop after it. A tokenizer that fails
+    a probe of this is given whole texts. A full cache keeps its older half, which has the common words.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +55,7 @@ class WordCachingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
         self.by_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self.by_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
@@ -69,32 +68,43 @@ class WordCachingTokenizer:
         is_cut = np.zeros(bounds[-1] + 1, bool)
         is_cut[bounds] = True
         if self.by_words:
-            is_cut[_spaces_after_words(np.frombuffer(data, np.uint8, bounds[-1]))] = True
+            is_cut[_word_ends(np.frombuffer(data, np.uint8, bounds[-1]))] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
         distinct = pc.dictionary_encode(words)
-        encoded = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices)
+        encoded = self._ids_of(distinct.dictionary).take(distinct.indices)
         id_bounds = edges(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
         ids = np.frombuffer(encoded.buffers()[2] or b"", np.uint32, id_bounds[-1])
         return ids, id_bounds[np.searchsorted(cuts, bounds[1:])]
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            self._known.clear()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(words[places].tolist(), add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= MAX_CACHED_LENGTH:
-                    self._known[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
-
-
-def _spaces_after_words(utf8: np.ndarray) -> np.ndarray:
-    """Places of the spaces that surely follow no white space. Beyond ASCII, that starts with byte C2 or E1 to E3."""
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        asked_as = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = [self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *calls])
+        return self._ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return binary_runs(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+
+def _word_ends(utf8: np.ndarray) -> np.ndarray:
+    """Places of the commas and full stops after an ASCII letter, and of the spaces that surely follow no white space.
+
+    Beyond ASCII, white space starts with the byte C2 or E1 to E3.
+    """
     spaces = np.flatnonzero(utf8[3:] == ord(" ")) + 3
     last = utf8[spaces - 1]
-    return spaces[((last > 0x20) & (last < 0x7F)) | (utf8[spaces - 2] > 0xC2) | (utf8[spaces - 3] > 0xE3)]
+    spaces = spaces[((last > 0x20) & (last < 0x7F)) | (utf8[spaces - 2] > 0xC2) | (utf8[spaces - 3] > 0xE3)]
+    marks = np.flatnonzero((utf8[1:] == ord(",")) | (utf8[1:] == ord("."))) + 1
+    lowered = utf8[marks - 1] | 0x20
+    return np.concatenate([spaces, marks[(lowered >= ord("a")) & (lowered <= ord("z"))]])

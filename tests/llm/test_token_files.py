@@ -16,7 +16,7 @@ from holdfast.llm.tokens import WordCachingTokenizer, tokenizer_file
 from tests.llm.corpora import bag, documents, odd_rows, prose, stored_rows, with_clashes
 
 VOCABULARY = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t  　\x85\x1caZ9é日😀Σİ.́", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  　\x85\x1caZ9é日😀Σİ.́", "  ", ",", "'s", "'ll", " the", "<|endoftext|>"]
 
 id_runs = st.tuples(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.integers(1, 400))
 
@@ -45,7 +45,8 @@ def test_an_escaped_id_does_not_widen_its_neighbours():
 
 
 @pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
-def test_cached_words_give_the_ids_of_whole_texts(name):
+def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.tokens.MAX_CACHE_BYTES", 3_000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     caching = WordCachingTokenizer(tokenizer.to_str())
     assert caching.by_words
