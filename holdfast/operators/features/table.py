@@ -14,7 +14,7 @@ from holdfast.operators.features.usage import usage_features
 from holdfast.schemas import ACCOUNT, BILLING_FEATURES, FEATURE_TABLE, SUPPORT_FEATURES, USAGE_FEATURES
 from holdfast.settings import Horizon
 from holdfast.sources.tables import CustomerTables
-from holdfast.storage import materialize
+from holdfast.storage import staged
 
 INTERACTION_INPUTS = {
     "frustration_score": {"total_usage_minutes", "ticket_count"},
@@ -56,7 +56,7 @@ def with_interactions(features: DataFrame, names: Collection[str] = tuple(INTERA
     names = [name for name in names if INTERACTION_INPUTS[name].issubset(features.columns)]
     if not names:
         return features
-    features = materialize(features)
+    features = staged(features, "features")
 
     def relative(column: str) -> Column:
         return ratio(column, features.select(F.max(column)).scalar() + 1)

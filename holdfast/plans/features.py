@@ -19,12 +19,18 @@ FEATURE_VERSION = "v2"
 
 
 def rebuild_features(tables: CustomerTables, store: Folder, horizon: Horizon = Horizon()) -> DataFrame:
-    """Replace the store's feature table, and return it."""
-    return (store / "churn_features.parquet").replace(feature_table(tables, horizon))
+    """Publish a new edition of the store's feature table, and return it. A stop leaves the last one in place."""
+    return feature_editions(store).publish(feature_table(tables, horizon))
 
 
-def stored_features(store: Folder) -> DataFrame:
-    return (store / "churn_features.parquet").read(FEATURE_TABLE)
+def stored_features(store: Folder, edition: str | None = None) -> DataFrame:
+    """The newest complete edition of the feature table, or the one named."""
+    editions = feature_editions(store)
+    return (editions / (edition or editions.newest_edition())).read(FEATURE_TABLE)
+
+
+def feature_editions(store: Folder) -> Folder:
+    return store / "churn_features"
 
 
 def snapshot_features(store: Folder, version: str = FEATURE_VERSION) -> DataFrame:

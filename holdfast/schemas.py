@@ -138,6 +138,8 @@ SOURCE_TABLES = (ACCOUNTS, SUBSCRIPTIONS, USAGE, TICKETS, CHURN_EVENTS)
 
 INDUSTRY_FLAGS = {f"industry_{value.lower()}": value for value in INDUSTRIES}
 REFERRAL_FLAGS = {f"referral_{value}": value for value in REFERRAL_SOURCES}
+# The account columns whose values become flags, and how the names of those flags start.
+CATEGORIES = {"industry": "industry_", "referral_source": "referral_"}
 
 ACCOUNT_FEATURES = {
     "seats": "int",
@@ -230,6 +232,15 @@ TABLES: Mapping[str, Columns] = {
     "feature_usage": {**USAGE.columns, DELIVERY_ORDER: "bigint"},
     "support_tickets": TICKETS.columns,
     "churn_events": CHURN_EVENTS.columns,
+    "account_history": {
+        "change_id": "bigint",
+        "account_id": "string",
+        "valid_from": "date",
+        "plan_tier": "string",
+        "seats": "int",
+        "is_trial": "boolean",
+        "churn_flag": "boolean",
+    },
     "csv_records": {
         "record_id": "bigint",
         "source_table": "string",

@@ -52,6 +52,19 @@ class Folder:
         rows.write.mode("overwrite").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` as the next numbered edition of the table here. Until that is complete, the last one serves."""
+        edition = self / f"{int(max(self.finished_children(), default=0)) + 1:010d}"
+        table = edition.replace(rows)
+        edition.mark_finished()
+        return table
+
+    def newest_edition(self) -> str:
+        """The name of the folder that holds what was published last."""
+        if not (editions := self.finished_children()):
+            raise FileNotFoundError(f"The table {self.path} does not exist yet.")
+        return editions[-1]
+
     def mark_finished(self) -> None:
         """Record that everything here is complete. Unlike `_SUCCESS`, this does not depend on the committer."""
         file_system, marker = (self / _FINISHED)._resolve()
@@ -91,6 +104,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` as a Parquet table, for readers that each need only some of its columns."""
+    return scratch_folder(rows.sparkSession, purpose).replace(rows)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)

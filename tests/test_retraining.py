@@ -50,7 +50,7 @@ def test_too_little_drift_only_logs_a_skipped_run(store, tables, verdict, minimu
     respond_to_drift(verdict, tables, store, replace(POLICY, minimum_verdict=minimum))
     logged = ModelStore(store).runs().select("run_name", "drift_verdict", "auc_roc", "registered")
     assert logged.collect() == [("no_drift_skipped", verdict, None, False)]
-    assert not (store / "churn_features.parquet").exists()
+    assert not (store / "churn_features").exists()
 
 
 def test_a_promoted_challenger_can_be_made_the_bar(store, tables):
