@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import or_zero, ratio, rounded
 from holdfast.functions.periods import is_older, is_recent
 from holdfast.functions.significance import chi_squared_tail, exact_kolmogorov_tail, kolmogorov_tail
-from holdfast.operators.ranking import magnitude_bucket, running_totals
+from holdfast.operators.ranking import running_totals, with_ordered_buckets
 from holdfast.operators.reshape import feature_name, feature_values, with_every_feature
 from holdfast.schemas import CATEGORICAL_FEATURES, FEATURES
 from holdfast.settings import DriftSettings, Horizon
@@ -26,6 +26,9 @@ SAMPLE_SIZES = ("baseline_count", "new_count")
 TEST_RESULT = ("statistic", "p_value", "drift_detected")
 VERDICT_COLUMNS = ("total_features_tested", "features_with_drift", "drift_ratio", "verdict")
 
+# From this scaled distance on, the exact and the limiting p-value are both below 1e-13.
+_NEGLIGIBLE_Z = 4.0
+
 
 def feature_drift(
     baseline: DataFrame,
@@ -147,8 +150,9 @@ def _compare(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     equally far off their expected counts, so they share one squared difference.
     """
     is_value = F.isnotnull("value") & ~F.isnan("value")
-    samples = counts.withColumns({"a": F.when(is_value, F.col("baseline")), "b": F.when(is_value, F.col("new"))})
-    steps = running_totals(samples, by, magnitude_bucket(samples, "value"), ["value"], ["a", "b"]).selectExpr(
+    sides = {"a": F.when(is_value, F.col("baseline")), "b": F.when(is_value, F.col("new"))}
+    samples = with_ordered_buckets(counts, [*by, "value"]).withColumns(sides)
+    steps = running_totals(samples, by, F.col("bucket"), ["value"], ["a", "b"]).selectExpr(
         "*",
         "abs(running_a * double(total_b) - running_b * double(total_a)) AS gap",
         "try_divide(abs(a * double(total_b) - b * double(total_a)), total_a + total_b) AS off_expected",
@@ -182,7 +186,7 @@ def _with_ks_p_value(summaries: DataFrame, settings: DriftSettings) -> DataFrame
     if not settings.exact_sample_limit:
         return summaries.withColumn("p", limiting)
     n, m = map(F.col, SAMPLE_SIZES)
-    is_small = (F.greatest(n, m) <= settings.exact_sample_limit) & (F.col("gap") > 0)
+    is_small = (F.greatest(n, m) <= settings.exact_sample_limit) & (F.col("gap") > 0) & (F.col("z") < _NEGLIGIBLE_Z)
     exact = exact_kolmogorov_tail(n, m, F.when(is_small, F.col("gap").cast("bigint")))
     # The summaries are few but costly, and adaptive execution would pack them into a single task.
     spread = summaries.repartition(summaries.sparkSession.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero, ratio, rounded
 from holdfast.functions.risk import CHURN_THRESHOLD
-from holdfast.operators.ranking import magnitude_bucket, running_totals
+from holdfast.operators.ranking import running_totals, with_ordered_buckets
 from holdfast.schemas import LABEL
 
 CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
@@ -21,7 +21,7 @@ RATES = ("precision_score", "recall_score", "f1_score")
 def threshold_curve(scored: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """Confusion counts and unrounded rates at every distinct score, taken as the `threshold`."""
     counts = _class_counts(scored, by, F.col(score))
-    from_the_top = -magnitude_bucket(counts, "threshold"), [F.desc("threshold")]
+    from_the_top = -F.col("bucket"), [F.desc("threshold")]
     curve = running_totals(counts, by, *from_the_top, ["positives", "negatives"]).select(
         *by,
         "threshold",
@@ -76,8 +76,7 @@ def score_quality(
         return negatives * or_zero(F.sum(positives).over(above))
 
     totals = (
-        counts.withColumn("bucket", magnitude_bucket(counts, "threshold"))
-        .withColumn("won", pairs_won([*by, "bucket"], "threshold") + positives * negatives / 2)
+        counts.withColumn("won", pairs_won([*by, "bucket"], "threshold") + positives * negatives / 2)
         .groupBy(*by, "bucket")
         .agg(F.sum("won").alias("won"), *sums)
         .withColumn("won", pairs_won(by, "bucket") + F.col("won"))
@@ -106,7 +105,8 @@ def _count_predicted(predicted: Column) -> list[Column]:
 
 
 def _class_counts(scored: DataFrame, by: Sequence[str], score: Column, *more: Column) -> DataFrame:
-    return scored.groupBy(*by, score.alias("threshold")).agg(*_count_classes(), *more)
+    counts = scored.groupBy(*by, score.alias("threshold")).agg(*_count_classes(), *more)
+    return with_ordered_buckets(counts, [*by, "threshold"])
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ counts. The features are formulas over those totals, shared by the batch job and
 """
 
 from collections.abc import Collection
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,8 @@ from holdfast.functions.encoding import constant
 from holdfast.functions.periods import days_since, is_older, is_recent
 from holdfast.operators.ranking import keep_first
 from holdfast.operators.reshape import named
-from holdfast.operators.skew import hot_keys, salted_join
+from holdfast.operators.skew import frequent_values, hot_keys, salted_join
 from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, USAGE_FEATURES
-from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 
 USAGE_TREND_CAP = 5.0
@@ -90,12 +88,17 @@ def subscription_owners(subscriptions: DataFrame) -> DataFrame:
 
 
 def usage_with_accounts(
-    usage: DataFrame, subscriptions: DataFrame, columns: Collection[str], how: str = "inner"
+    usage: DataFrame, subscriptions: DataFrame, columns: Collection[str], how: str = "inner", shares: dict | None = None
 ) -> DataFrame:
-    """`columns` of each first delivery, with its subscription and account; by default only rows that have one."""
-    rows = first_deliveries(usage).select("subscription_id", *columns)
-    hot = hot_keys(usage, "subscription_id")
-    return salted_join(rows, subscription_owners(subscriptions), "subscription_id", how, hot)
+    """`columns` of each first delivery, with its subscription and account; by default only rows that have one.
+
+    `shares` are the subscriptions' `frequent_values`, for a caller that has probed them already.
+    """
+    # The id stays until the join, because it is what deals events with equal measures to different lanes.
+    rows = first_deliveries(usage).select(*dict.fromkeys(["subscription_id", "usage_id", *columns]))
+    hot = hot_keys(usage, "subscription_id", shares)
+    joined = salted_join(rows, subscription_owners(subscriptions), "subscription_id", how, hot)
+    return joined.select("subscription_id", *columns, ACCOUNT)
 
 
 def with_periods(rows: DataFrame, horizon: Horizon) -> DataFrame:
@@ -161,11 +164,9 @@ def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizo
     Sums and bits let an account's rows combine into one small row before the shuffle. A row with a rare
     feature or day is also copied into a group for that value, and those groups are counted on top.
     """
-    rows, most_used = side_by_side(
-        usage.sparkSession,
-        [partial(usage_with_accounts, usage, subscriptions, MEASURED), partial(hot_keys, usage, "feature_name")],
-    )
-    common = constant(most_used[:_COMMON_FEATURES], "array<string>")
+    busiest, most_used = frequent_values(usage, ["subscription_id", "feature_name"])
+    rows = usage_with_accounts(usage, subscriptions, MEASURED, shares=busiest)
+    common = constant(list(most_used)[:_COMMON_FEATURES], "array<string>")
     copies = (
         with_periods(rows.where(scope), horizon)
         .withColumn("feature_rank", F.array_position(common, F.col("feature_name")))

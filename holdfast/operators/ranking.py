@@ -1,6 +1,5 @@
 """First rows, ranks and running totals that never send a whole group to one task."""
 
-import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -8,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
-from holdfast.session import shuffle_width
 from holdfast.storage import materialize
 
 Keys = Sequence[Column | str]
 
+# `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
+POSITION_BITS = 33
+_BUCKETS_PER_DOUBLING = 8
+
 
 def top_per_group(rows: DataFrame, by: Keys, order: Keys, n: int, rank: str) -> DataFrame:
     """The first n rows of each group, numbered from 1 in the column `rank`.
@@ -41,15 +43,14 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     return keep_first(rows, [key], [key])
 
 
-def magnitude_bucket(rows: DataFrame, column: str) -> Column:
-    """Order-preserving buckets for distinct numbers of any scale, found without a pass over the data.
+def with_ordered_buckets(rows: DataFrame, order: Keys) -> DataFrame:
+    """The rows, stored, with a `bucket` that never falls along `order` and is small however the values lie.
 
-    They are equally wide on a logarithmic scale, four for each shuffle partition between any x and 2x.
+    The rows are range-partitioned, and each partition is cut by position into buckets of at most a twelfth of it.
     """
-    value = F.col(column)
-    smallest = math.ulp(0.0)
-    doublings = F.log2(F.abs(value) + smallest) - math.log2(smallest)
-    return F.floor(F.signum(value) * doublings * (4 * shuffle_width(rows.sparkSession)))
+    position = F.monotonically_increasing_id().bitwiseAND(2**POSITION_BITS - 1)
+    doublings = F.spark_partition_id() * POSITION_BITS + F.log2(position + 1)
+    return materialize(rows.orderBy(*order).withColumn("bucket", F.floor(doublings * _BUCKETS_PER_DOUBLING)))
 
 
 def running_totals(
@@ -59,8 +60,9 @@ def running_totals(
     order: Keys,
     amounts: Sequence[str],
     combine: Callable[[str], Column] = F.sum,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add `running_<amount>`, up to and including each row, and the group's `total_<amount>`.
+    """Add `running_<amount>`, up to each row (by default including it), and the group's `total_<amount>`.
 
     `bucket` must never fall along `order`. Each bucket is totalled, the totals of the earlier buckets are
     put in front of its rows as a carry, and the window runs inside the bucket. The buckets decide only
@@ -84,7 +86,7 @@ def running_totals(
     so_far = (
         Window.partitionBy(*by, "_bucket")
         .orderBy(F.desc("_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     running = {f"running_{amount}": combine(amount).over(so_far) for amount in amounts}
     totals = {f"total_{amount}": F.first(f"total_{amount}").over(so_far) for amount in amounts}

@@ -1,8 +1,12 @@
-"""Joining facts to their parents when a few parents own much of the table."""
+"""Joining facts to their parents when a few parents own much of the table, or when few facts are wanted."""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.ranking import top_per_group
 from holdfast.session import shuffle_width
 from holdfast.storage import materialize
 
@@ -10,24 +14,39 @@ MAX_HOT_KEYS = 1000
 PROBE_SHARE = 0.01
 MIN_SIGHTINGS = 20
 MAX_BROADCAST_ROWS = 100_000
+FILTER_WORDS = 1 << 21
 
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys that own the most rows, estimated from a sample of the key column.
+def frequent_values(facts: DataFrame, columns: Sequence[str]) -> list[dict]:
+    """For each of some columns of one type: its most frequent values, in order, with their shares of all rows.
 
-    The answer steers only how a join is spread out, never which rows it returns.
+    They are estimated in one pass from a sample, and steer only how work is spread out, never what it returns.
     """
-    sightings = facts.select(key).where(F.col(key).isNotNull()).sample(PROBE_SHARE, seed=0).groupBy(key).count()
-    frequent = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return [row[key] for row in frequent.collect()]
+    everything = F.lit(None)
+    values = facts.select(*columns).sample(PROBE_SHARE, seed=0).select(F.posexplode(F.array(everything, *columns)))
+    sightings = values.where("pos = 0 OR col IS NOT NULL").groupBy("pos", "col").count()
+    frequent = sightings.where(F.col("count") >= MIN_SIGHTINGS)
+    counts = defaultdict(dict)
+    ranked = top_per_group(frequent, ["pos"], [F.desc("count"), "col"], MAX_HOT_KEYS, "rank")
+    for position, value, count, _ in sorted(ranked.collect(), key=lambda row: row["rank"]):
+        counts[position][value] = count
+    return [{value: n / counts[0][None] for value, n in counts[at + 1].items()} for at in range(len(columns))]
+
+
+def hot_keys(facts: DataFrame, key: str, shares: Mapping | None = None) -> list:
+    """The keys that would fill half a shuffle partition or more, from `frequent_values` unless `shares` has them."""
+    [shares] = frequent_values(facts, [key]) if shares is None else [shares]
+    lanes = shuffle_width(facts.sparkSession)
+    return [value for value, share in shares.items() if 2 * lanes * share >= 1]
 
 
 def salted_join(facts: DataFrame, parents: DataFrame, key: str, how: str, hot: list | None = None) -> DataFrame:
     """An inner or left join (outer, semi or anti) that deals the facts of hot keys over all shuffle partitions.
 
     A hot key's parent row is copied to every lane; all other keys use lane 0 only. Null keys match nothing
-    and are dealt out too. A row's lane is a hash of its content, so a retried task deals the same way.
-    `hot` may come from a cheaper table with the same keys; by default `facts` is probed.
+    and are dealt out too. A row's lane is a hash of its content, so a retried task deals the same way, and
+    `facts` must still have a column that tells its rows apart. `hot` may come from a cheaper table with the
+    same keys; by default `facts` is probed.
     """
     lanes = shuffle_width(facts.sparkSession)
     is_hot = F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
@@ -43,3 +62,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, max_rows: int = M
     if lookup.count() <= max_rows:
         return facts.join(F.broadcast(lookup), key)
     return salted_join(facts, lookup, key, "inner")
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow table, stored for several joins on a unique key, which broadcast it if a count allows that."""
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of `keys`, and a few others, without shuffling `rows`.
+
+    The keys are broadcast as a Bloom filter of at most `FILTER_WORDS` words, however many they are.
+    """
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    word = F.col("_hash").bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"(1L << int((_hash >> {shift}) & 63))" for shift in (40, 46, 52)))
+    bloom = keys.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.select("*", hashed).join(F.broadcast(bloom), passes, "left_semi").drop("_hash")

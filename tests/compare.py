@@ -40,6 +40,10 @@ def by_key(rows: DataFrame, *columns: str) -> dict:
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
+    return plan_of(rows)
+
+
+def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().split("\n+- == Initial Plan ==")[0]

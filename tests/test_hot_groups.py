@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.ranking import keep_first, magnitude_bucket, rank_all, running_totals, top_rows
-from holdfast.operators.skew import hot_keys, lookup_join, salted_join
+from holdfast.operators.features import usage_with_accounts
+from holdfast.operators.ranking import keep_first, rank_all, running_totals, top_rows, with_ordered_buckets
+from holdfast.operators.skew import hot_keys, lookup_join, probably_among, salted_join
 from holdfast.operators.vocabulary import for_each_entry
 from holdfast.storage import small_table
 from tests.compare import assert_same_table, final_plan
@@ -32,19 +33,45 @@ def test_running_totals_equal_one_window_per_group(facts):
     expected = facts.select(
         "id", F.sum("amount").over(group.orderBy("value")).alias("running"), F.sum("amount").over(group).alias("total")
     )
-    actual = running_totals(facts, ["key"], magnitude_bucket(facts, "value"), ["value"], ["amount"])
+    bucketed = with_ordered_buckets(facts, ["key", "value"])
+    actual = running_totals(bucketed, ["key"], F.col("bucket"), ["value"], ["amount"])
     assert_same_table(actual.selectExpr("id", "running_amount AS running", "total_amount AS total"), expected)
     assert largest_partition_share(actual.where("running_amount IS NOT NULL")) < 0.2
 
 
-def test_magnitude_buckets_keep_the_order_of_all_doubles(spark):
-    values = [-1.7e308, -1e9, -1, -5e-324, 0, 5e-324, 1e-12, 0.5, 0.502, 1e299, 1.7e308]
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", "200")
-    rows = small_table(wide, zip(values), {"x": "double"})
-    buckets = rows.select(magnitude_bucket(rows, "x")).collect()
-    assert buckets == sorted(buckets)
-    assert buckets[5] < buckets[6] < buckets[7] < buckets[8] < buckets[9] < buckets[10]
+@pytest.fixture
+def wide_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("value", ["0.9995D + id / 6e8", "1e9 + id / 3", "sin(id) * pow(10, id % 600 - 300)"])
+def test_buckets_keep_the_order_and_spread_values_however_close(wide_spark, value):
+    bucketed = with_ordered_buckets(wide_spark.range(300_000).selectExpr(f"{value} AS x"), ["x"])
+    assert largest_partition_share(bucketed.repartition("bucket")) < 0.1
+    ranges = sorted(bucketed.groupBy("bucket").agg(F.min("x"), F.max("x")).collect())
+    assert all(lower[2] <= higher[1] for lower, higher in zip(ranges, ranges[1:]))
+
+
+def test_events_with_equal_measures_do_not_share_a_task(wide_spark):
+    usage = wide_spark.range(300_000).selectExpr(
+        "string(id) AS usage_id", "id AS load_seq", "string(if(id % 3 = 0, 0, id % 5000)) AS subscription_id", "1 AS n"
+    )
+    owners = wide_spark.range(5000).selectExpr("string(id) AS subscription_id", "string(id) AS account_id")
+    assert largest_partition_share(usage_with_accounts(usage, owners, ["n"])) < 0.1
+
+
+def test_common_keys_that_fit_a_partition_are_not_salted(shuffling_spark):
+    assert hot_keys(shuffling_spark.range(500_000).selectExpr("id % 100 AS key"), "key") == []
+
+
+def test_rows_are_screened_against_keys_without_a_shuffle(facts):
+    screened = probably_among(facts, facts.sparkSession.range(0, 60_000, 100))
+    assert set(range(0, 30_000, 100)) <= {row.id for row in screened.collect()} and screened.count() < 330
+    assert "hashpartitioning(id" not in final_plan(screened)
 
 
 def test_rank_all_spreads_a_long_tie_and_leaves_no_gaps(facts):

@@ -5,36 +5,55 @@ import re
 import pytest
 
 from holdfast.queries import drift, evaluation, features, portfolio, scoring, training
-from tests.compare import final_plan
+from tests.compare import final_plan, plan_of
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every collect and checkpoint, so that probes and stored steps count as well as the result."""
+    frame, seen = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows):
+            result = action(rows)
+            seen.append(plan_of(rows))
+            return result
+
+        return run
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return seen
 
 
 @pytest.mark.parametrize(
     "query, scans, shuffles",
     [
         (features.account_features, 1, 0),
-        (features.one_hot_encode, 1, 0),
+        (features.one_hot_encode, 2, 1),
         (features.subscription_features, 1, 1),
         (features.support_features, 1, 1),
-        (features.usage_to_account, 2, 3),
-        (features.usage_features, 2, 5),
+        (features.usage_to_account, 3, 5),
+        (features.usage_features, 3, 7),
         (features.approx_usage_breadth, 2, 4),
-        (training.class_weights, 1, 0),
+        (training.class_weights, 2, 1),
         (training.feature_correlations, 1, 1),
         (scoring.align_features, 1, 0),
         (scoring.score_logistic_version, 1, 1),
-        (evaluation.roc_auc, 2, 6),
-        (evaluation.compare_registered_models, 2, 4),
+        (evaluation.roc_auc, 2, 7),
+        (evaluation.compare_registered_models, 3, 5),
         (portfolio.account_profiles, 1, 0),
         (portfolio.risk_by_industry, 2, 3),
-        (drift.ks_drift, 2, 6),
-        (drift.usage_duration_drift, 1, 7),
+        (drift.ks_drift, 2, 8),
+        (drift.usage_duration_drift, 1, 8),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_each_table_is_scanned_once_and_shuffled_no_more_than_needed(shuffling_spark, tiny_dir, query, scans, shuffles):
-    plan = final_plan(query(shuffling_spark, tiny_dir))
+def test_tables_are_scanned_and_shuffled_no_more_than_needed(shuffling_spark, tiny_dir, plans, query, scans, shuffles):
+    query(shuffling_spark, tiny_dir).collect()
+    plan = "".join(plans)
     assert (plan.count("FileScan"), plan.count("- Exchange ")) == (scans, shuffles)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plans[-1])
 
 
 def test_only_the_needed_columns_and_rows_are_read(shuffling_spark, tiny_dir):
