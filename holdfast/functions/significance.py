@@ -1,6 +1,7 @@
 """P-values of the drift tests. They are applied to one summary row per feature, never to the samples."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +63,17 @@ def _exact_tails(n: pa.Array, m: pa.Array, gap: pa.Array) -> pa.Array:
 def _share_reaching(n: int, m: int, gap: int) -> float:
     """The share of interleavings of n and m items in which |i * m - j * n| reaches `gap` at some prefix.
 
-    Items are drawn one at a time without replacement. `mass` is the chance of having drawn `low`,
-    `low + 1`, ... items of the first kind without having reached the gap; whatever reaches it is set aside.
+    `paths[j]` counts the ways to i items of the rarer kind and j of the other that never reach the gap. One running
+    sum takes it from i to i + 1. Counts are scaled down by powers of two, which is exact, to stay within a double.
     """
-    size = n + m
-    mass, low, reached = np.ones(1), 0, 0.0
-    for drawn in range(size):
-        to_first = mass * np.arange(n - low, n - low - len(mass), -1) / (size - drawn)
-        mass = np.append(mass - to_first, 0.0)
-        mass[1:] += to_first
-        centre = (drawn + 1) * n
-        start = max((centre - gap) // size + 1, drawn + 1 - m, low) - low
-        stop = min(-((-centre - gap) // size), n + 1, low + len(mass)) - low
-        if start >= stop:
-            return 1.0
-        reached += sum(mass[:start]) + sum(mass[stop:])
-        mass, low = mass[start:stop], low + start
-    return min(float(reached), 1.0)
+    n, m = sorted((n, m))
+    paths, halvings = np.zeros(m + 1), 0
+    paths[0] = 1
+    for i in range(n + 1):
+        band = paths[max((i * m - gap) // n + 1, 0) : -((-i * m - gap) // n)]
+        np.add.accumulate(band, out=band)
+        if i % 8 == 0 and len(band):
+            _, exponent = math.frexp(band[len(band) // 2])
+            band *= 2.0**-exponent
+            halvings += exponent
+    return max(float(1 - Fraction(paths[m]) * Fraction(2) ** halvings / math.comb(n + m, n)), 0.0)

@@ -9,7 +9,7 @@ class Horizon:
     """The day that features describe, and the length of the two periods that trends compare.
 
     Nothing is cut off at `as_of`: later activity counts as recent. To describe a past day as it was
-    known then, filter the source tables first.
+    known then, cut the source tables with `holdfast.operators.history.tables_as_of` first.
     """
 
     as_of: date = date(2024, 12, 31)
@@ -33,7 +33,11 @@ class DriftSettings:
     """
 
     significance: float = 0.05
-    exact_sample_limit: int = 0
+    exact_sample_limit: int = 10_000
+
+    def __post_init__(self):
+        if self.exact_sample_limit > 20_000:
+            raise ValueError("Exact p-values can be had for samples of at most 20,000 values.")
 
 
 @dataclass(frozen=True)

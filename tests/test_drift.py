@@ -26,7 +26,7 @@ def compared(spark, feature, baseline, new, **options):
 @pytest.mark.parametrize(
     "feature, baseline, new, expected",
     [
-        ("seats", [1, 2, 3, 4, 5], [6, 7, 8, 9, 10, None, "NaN"], (1.0, 0.0135, True)),
+        ("seats", [1, 2, 3, 4, 5], [6, 7, 8, 9, 10, None, "NaN"], (1.0, 0.0079, True)),
         ("is_trial", [0] * 30 + [1] * 10, [0] * 20 + [1] * 20, (4.32, 0.0377, True)),
         ("is_trial", [0, 1, 1], [0, 1], (0, 1, False)),
         ("plan_tier_encoded", [0] * 10 + [1] * 20 + [2] * 30, [0] * 30 + [1] * 20 + [2] * 10, (20, 0, True)),
@@ -51,9 +51,10 @@ def test_the_significance_level_and_the_categorical_list_are_parameters(spark):
     assert compared(spark, "seats", *samples, categorical=["seats"], settings=strict) == [(4.32, 0.0377, False)]
 
 
-def test_features_can_have_exact_p_values_too(spark):
-    exact = DriftSettings(exact_sample_limit=5)
-    assert compared(spark, "seats", range(5), range(5, 10), settings=exact) == [(1.0, 0.0079, True)]
+@pytest.mark.parametrize("limit, p_value", [(5, 0.0079), (4, 0.0135)])
+def test_p_values_are_exact_up_to_the_sample_limit(spark, limit, p_value):
+    settings = DriftSettings(exact_sample_limit=limit)
+    assert compared(spark, "seats", range(5), range(5, 10), settings=settings) == [(1.0, p_value, True)]
 
 
 def test_swapping_the_samples_changes_nothing(spark, tiny_dir):

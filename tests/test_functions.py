@@ -142,3 +142,13 @@ def test_exact_kolmogorov_tail_counts_the_interleavings(spark):
     rows = small_table(spark, cases, dict.fromkeys(["n", "m", "gap"], "bigint"))
     actual = rows.select(exact_kolmogorov_tail(rows.n, rows.m, rows.gap)).toArrow()[0].to_pylist()
     assert actual == pytest.approx([exact_ks_p_value(n, m, Fraction(gap, n * m)) for n, m, gap in cases], abs=1e-12)
+
+
+def test_exact_kolmogorov_tail_of_the_largest_equal_samples_is_the_reflection_formula(spark):
+    n, steps = 10_000, [1, 100, 192, 400, 560]
+    rows = small_table(spark, [(n, n * step) for step in steps], {"n": "bigint", "gap": "bigint"})
+    actual = rows.select(exact_kolmogorov_tail(rows.n, rows.n, rows.gap)).toArrow()[0].to_pylist()
+    reflections = [
+        sum((-1) ** (k - 1) * math.comb(2 * n, n - k * step) for k in range(1, 15)) for step in steps[1:]
+    ]
+    assert actual == pytest.approx([1, *[2 * paths / math.comb(2 * n, n) for paths in reflections]], abs=1e-9)
