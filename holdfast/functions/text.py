@@ -31,7 +31,17 @@ def csv_fields(record: Column | str) -> Column:
         lambda field: F.when(field.startswith('"'), _unquote(field)).otherwise(field),
     )
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    return F.when(is_plain, F.split(record, ",")).when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), unquoted)
+    return F.when(is_plain, F.split(record, ",")).when(is_valid_record(record), unquoted)
+
+
+def is_valid_record(record: Column | str) -> Column:
+    return as_column(record).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def without_line_end(line: Column | str) -> Column:
+    """Text up to a line feed, without the carriage return that may precede it."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def ends_inside_quotes(line: Column | str) -> Column:

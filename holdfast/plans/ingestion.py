@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import first_deliveries
-from holdfast.operators.records import first_sound_records, records_of, typed_records
-from holdfast.operators.skew import salted_join
+from holdfast.operators.records import first_sound_records, typed_records
+from holdfast.operators.skew import broadcast_if_small, hot_keys, salted_join
 from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, USAGE, SourceTable
 from holdfast.session import side_by_side
 from holdfast.sources.csv_export import read_export
 from holdfast.sources.tables import loaded_table, read_table
-from holdfast.storage import Folder, materialize, small_table
+from holdfast.storage import Folder, small_table, staged
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +53,9 @@ def load_records(records: DataFrame, table: SourceTable, store: Folder) -> DataF
 
     All its other records are set aside with a reason.
     """
-    firsts = _first_records(records, table)
-    writes = [partial(_write_table, firsts, table, store), partial(_write_refused, records, firsts, table, store)]
+    typed = _parse(records, table)
+    losers = _losers(typed, table, store, check_parents=False)
+    writes = [partial(write, typed, losers, table, store) for write in (_write_table, _write_refused)]
     return side_by_side(store.spark, writes)[0]
 
 
@@ -65,15 +66,14 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
     row for every record that was not set aside.
     """
     spark, records = store.spark, read_export(export)
-    parsed = side_by_side(spark, [partial(_first_records, records, table) for table in SOURCE_TABLES])
-    firsts = dict(zip(SOURCE_TABLES, parsed))
+    typed = dict(zip(SOURCE_TABLES, side_by_side(spark, [partial(_parse, records, table) for table in SOURCE_TABLES])))
 
-    def load(table: SourceTable) -> tuple[DataFrame, SourceTable]:
-        checked = _mark_orphans(firsts[table], table.parent, store) if table.parent else firsts[table]
-        _write_table(checked, table, store)
-        return checked, table
+    def load(table: SourceTable) -> Callable[[], tuple]:
+        losers = _losers(typed[table], table, store, check_parents=table.parent is not None)
+        _write_table(typed[table], losers, table, store)
+        return partial(_account_for, typed[table], losers, table, store)
 
-    audits = [partial(_account_for, records, *loaded, store) for loaded in _parents_first(spark, load)]
+    audits = _parents_first(spark, load)
     return (store / "reports" / "ingest").replace(small_table(spark, side_by_side(spark, audits), INGEST_REPORT))
 
 
@@ -115,36 +115,42 @@ def remove_repeats(usage: DataFrame, store: Folder) -> tuple[DataFrame, int]:
     return kept, removed
 
 
-def _first_records(records: DataFrame, table: SourceTable) -> DataFrame:
-    return materialize(first_sound_records(typed_records(records, table), table)).withColumn("is_orphan", F.lit(False))
+def _parse(records: DataFrame, table: SourceTable) -> DataFrame:
+    """The one pass over a table's records. All later steps read just the columns that they need from its result."""
+    return staged(typed_records(records, table), f"typed-{table.name}")
 
 
-def _mark_orphans(firsts: DataFrame, parent: SourceTable, store: Folder) -> DataFrame:
-    loaded = loaded_table(store, parent).read({parent.key: "string"}).withColumn("has_parent", F.lit(True))
-    joined = salted_join(firsts, loaded, parent.key, "left")
-    return joined.withColumn("is_orphan", F.isnotnull(parent.key) & F.isnull("has_parent"))
+def _losers(typed: DataFrame, table: SourceTable, store: Folder, check_parents: bool) -> DataFrame:
+    """The `record_id` and `outcome` of the sound records that are not loaded. Only keys are shuffled to find them."""
+    winners = first_sound_records(typed, table).withColumn("outcome", F.lit("loaded"))
+    if check_parents:
+        link = table.parent.key
+        parents = loaded_table(store, table.parent).read({link: "string"}).withColumn("has_parent", F.lit(True))
+        winners = salted_join(winners.select("record_id", link), parents, link, "left", hot_keys(typed, link))
+        winners = winners.withColumn("outcome", F.expr(f"if(has_parent OR {link} IS NULL, 'loaded', 'orphaned')"))
+    sound = typed.where(F.isnull("reason")).select("record_id")
+    outcomes = sound.join(winners.select("record_id", "outcome"), "record_id", "left").fillna("repeated")
+    return broadcast_if_small(outcomes.where("outcome != 'loaded'"))
 
 
-def _write_table(firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
-    return loaded_table(store, table).replace(firsts.where("NOT is_orphan").select(*table.columns))
+def _write_table(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+    loaded = typed.where(F.isnull("reason")).join(losers, "record_id", "left_anti")
+    return loaded_table(store, table).replace(loaded.select(*table.columns))
 
 
-def _write_refused(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
-    """Only the records that were not loaded are read a second time, to find out why."""
-    matched = records_of(records, table).join(firsts.select("record_id", "is_orphan"), "record_id", "left")
-    outcome = "CASE WHEN reason IS NOT NULL THEN 'malformed' WHEN is_orphan THEN 'orphaned' ELSE 'repeated' END"
-    reason = f"coalesce(reason, if(is_orphan, 'its parent was not loaded', '{table.key} was seen before'))"
-    refused = typed_records(matched.where("is_orphan IS NOT FALSE"), table)
-    explained = refused.withColumns({"outcome": F.expr(outcome), "reason": F.expr(reason)})
-    return set_aside(store, table).replace(explained.select(*SET_ASIDE))
+def _write_refused(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+    malformed = typed.where(F.isnotnull("reason")).withColumn("outcome", F.lit("malformed"))
+    reason = F.expr(f"if(outcome = 'orphaned', 'its parent was not loaded', '{table.key} was seen before')")
+    sound = typed.join(losers, "record_id").withColumn("reason", reason)
+    return set_aside(store, table).replace(malformed.select(*SET_ASIDE).union(sound.select(*SET_ASIDE)))
 
 
-def _account_for(records: DataFrame, firsts: DataFrame, table: SourceTable, store: Folder) -> tuple:
+def _account_for(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> tuple:
     """Set a loaded table's refused records aside, and return its row of the ingest report."""
     outcomes = (
-        _write_refused(records, firsts, table, store)
+        _write_refused(typed, losers, table, store)
         .select("outcome")
-        .union(records_of(records, table).select(F.lit("read")))
+        .union(typed.select(F.lit("read")))
         .union(loaded_table(store, table).read(table.columns).select(F.lit("stored")))
     )
     counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))

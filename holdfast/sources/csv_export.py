@@ -1,20 +1,17 @@
 """CSV in and out: exports as records to be checked, and tables as files that read back unchanged."""
 
-import csv
-import re
 import uuid
-from collections import defaultdict
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import ends_inside_quotes
-from holdfast.operators.ranking import rank_all
-from holdfast.operators.skew import lookup_join
+from holdfast.functions.encoding import flag
+from holdfast.functions.text import ends_inside_quotes, is_valid_record, without_line_end
+from holdfast.operators.ranking import POSITION_BITS, rank_all, running_totals
+from holdfast.operators.skew import broadcast_if_small, lookup_join
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
-from holdfast.storage import Folder, materialize, scratch_folder
+from holdfast.storage import Folder, materialize, staged
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 DIALECT = {
@@ -25,27 +22,20 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
-_POSITION_BITS = 33
-
 _BYTE_ORDER_MARK = "\ufeff"
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def read_export(export: Folder) -> DataFrame:
     """The records of an export: the table `csv_records.parquet` if there is one, and otherwise CSV files.
 
     The files of a table are `<table>.csv` or those in the folder `<table>`. Each starts with a header line,
-    and the column order may differ from file to file.
+    and the column order may differ from file to file. Lines end with a line feed, and files of any size and content
+    are read in parallel blocks. A record keeps its raw text, so it is judged as it stands in the file.
     """
     if (export / "csv_records.parquet").exists():
         return (export / "csv_records.parquet").read(TABLES["csv_records"])
     places = [(table, export / name) for table in SOURCE_TABLES for name in (table.name, f"{table.name}.csv")]
-    lines = [
-        _located(export.spark.read.text(place.path), F.col("value")).withColumn("source_table", F.lit(table.name))
-        for table, place in places
-        if place.exists()
-    ]
+    lines = [_lines(place).withColumn("source_table", F.lit(table.name)) for table, place in places if place.exists()]
     if not lines:
         raise FileNotFoundError(f"{export.path} holds neither CSV files of a source table nor csv_records.parquet.")
     return _records_of_lines(reduce(DataFrame.union, lines))
@@ -63,70 +53,111 @@ def read_csv(folder: Folder, columns: Columns) -> DataFrame:
     return folder.spark.read.schema(ddl(columns)).options(**options).csv(folder.path)
 
 
-def _located(rows: DataFrame, text: Column) -> DataFrame:
-    """Text read from files, with the `block` it lay in, named by file and offset, and a rising `position`."""
-    return rows.select(
+def _lines(place: Folder) -> DataFrame:
+    """Each line's `text`, the `block` it lay in, named by file and offset, and its consecutive `position` there."""
+    return place.spark.read.text(place.path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1).alias("position"),
-        text.alias("csv_text"),
+        F.monotonically_increasing_id().bitwiseAND(2**POSITION_BITS - 1).alias("position"),
+        F.col("value").alias("text"),
     )
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Number the records by file name and position, and put their file's header line beside them.
+    """Join lines into records, number those by file name and position, and put their file's header beside them.
 
-    In most files every line is a record, and they are read in parallel however large. Only a file in which
-    some line leaves a quote open is read again from its start. Both readings are stored, because positions
-    could come out differently in another scan.
+    The lines are stored, because positions could come out differently in another scan. A header that is not valid
+    CSV also counts as a record, so that it is refused in the open with whatever it swallowed.
     """
-    stage = scratch_folder(lines.sparkSession, "export")
-    lines = (stage / "lines").replace(lines)
+    lines = staged(lines, "export-lines")
     blocks = _describe_blocks(lines)
-    record_id = (F.shiftleft("block_number", _POSITION_BITS) + F.col("position")).alias("record_id")
-    columns = [record_id, "source_table", "file_name", "header_line", "csv_text"]
-
-    plain = blocks.where("NOT open_quote").select("block", "block_number", "header_line", "first_position")
-    is_record = "csv_text != '' AND (offset > 0 OR position > first_position)"
-    records = lookup_join(lines, plain, "block").where(is_record).select(columns)
-
-    multiline = blocks.where("open_quote AND offset = 0")
-    files_by_header = defaultdict(list)
-    for header_line, uri in multiline.select("header_line", "file_name").collect():
-        files_by_header[header_line].append(uri)
-    if files_by_header:
-        scans = [_multiline_records(lines.sparkSession, *files) for files in files_by_header.items()]
-        reread = (stage / "multiline").replace(reduce(DataFrame.union, scans))
-        files = multiline.select("block", "block_number", "header_line", "source_table")
-        records = records.union(lookup_join(reread, files, "block").select(columns))
-    return records
+    numbered = lookup_join(lines, blocks, "block").withColumn("line", F.col("position") + F.col("line_shift"))
+    record_id = (F.shiftleft("block_number", POSITION_BITS) + F.col("position")).alias("record_id")
+    body = numbered.where((F.col("line") > 0) | ~is_valid_record("header_line")).select("*", record_id)
+    of_file = ["source_table", "file_name", "header_line"]
+    records = body.select("record_id", *of_file, "text")
+
+    if not blocks.where("open_quote").isEmpty():
+        parts = broadcast_if_small(_multiline_parts(body.where("open_quote")))
+        in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
+        joined = (
+            body.join(parts, ["file", "line"])
+            .groupBy("file", "first_line", *of_file)
+            .agg(F.min("record_id").alias("record_id"), F.array_join(in_order["text"], "\n").alias("text"))
+        )
+        whole = body.where("open_quote").join(parts, ["file", "line"], "left_anti")
+        records = reduce(
+            DataFrame.union, [rows.select(*records.columns) for rows in (body.where("NOT open_quote"), whole, joined)]
+        )
+    return records.select("record_id", *of_file, without_line_end("text").alias("csv_text")).where("csv_text != ''")
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Each block's number and first position, its file's header line, and whether the file has an open quote."""
-    blocks = materialize(
-        lines.groupBy("block", "source_table", "file_name", "offset")
-        .agg(
+    """Per block: its number and what turns its positions into line numbers.
+
+    Beside those are its file's number and header line, and whether any line of the file has an `open_quote`.
+    """
+    file = Window.partitionBy("file_name")
+    blocks = rank_all(
+        lines.groupBy("block", "file_name", "offset").agg(
             F.min("position").alias("first_position"),
-            F.bool_or(ends_inside_quotes("csv_text")).alias("open_quote"),
-        )
-        .withColumn("open_quote", F.bool_or("open_quote").over(Window.partitionBy("file_name")))
+            F.count("*").alias("size"),
+            F.bool_or(ends_inside_quotes("text")).alias("open_quote"),
+        ),
+        ["file_name", "offset"],
+        "block_number",
     )
     headers = (
         lookup_join(lines.where("offset = 0"), blocks.where("offset = 0").select("block", "first_position"), "block")
         .where("position = first_position")
-        .select("file_name", F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)).alias("header_line"))
+        .select("file_name", F.ltrim(without_line_end("text"), F.lit(_BYTE_ORDER_MARK)).alias("header_line"))
     )
-    return rank_all(blocks.join(headers, "file_name"), ["file_name", "offset"], "block_number")
+    lines_before = F.sum("size").over(file.orderBy("offset")) - F.col("size")
+    return materialize(
+        blocks.join(headers, "file_name").select(
+            "block",
+            "block_number",
+            (lines_before - F.col("first_position")).alias("line_shift"),
+            F.min("block_number").over(file).alias("file"),
+            "header_line",
+            F.bool_or("open_quote").over(file).alias("open_quote"),
+        )
+    )
+
+
+def _multiline_parts(lines: DataFrame) -> DataFrame:
+    """Each `file` and `line` that is part of a longer record, with that record's `first_line`.
 
+    Outside quotes, a line may open a field. Inside, it continues the record, closes it, or does not fit it and is
+    read afresh. Only closed records count, so a quote that never closes spoils its own line and no other.
 
-def _multiline_records(spark: SparkSession, header_line: str, uris: list[str]) -> DataFrame:
-    """The records of files that share a header. One with the wrong number of fields keeps its raw text."""
-    fields = [f"field_{position}" for position, _ in enumerate(next(csv.reader([header_line])) or [""])]
-    rows = (
-        spark.read.schema(ddl(dict.fromkeys([*fields, "unsplit"], "string")))
-        .options(**DIALECT, columnNameOfCorruptRecord="unsplit")
-        .csv([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris])
+    Whatever the state before it, a line therefore keeps it, flips it or settles it. The state at any line follows
+    from the last one that settled it and the flips since, which are running totals that all blocks compute at once.
+    """
+
+    def before(marks: DataFrame, name: str, value, combine) -> DataFrame:
+        marks = materialize(marks.withColumn(name, value))
+        return running_totals(marks, ["file"], F.col("block_number"), ["line"], [name], combine, inclusive=False)
+
+    resumed = F.concat(F.lit('"'), "text")
+    marks = lines.where(F.col("text").contains('"')).select(
+        "file",
+        "block_number",
+        "line",
+        ends_inside_quotes("text").alias("opens"),
+        ends_inside_quotes(resumed).alias("continues"),
+        is_valid_record(without_line_end(resumed)).alias("closes"),
+    )
+    opens, continues, closes = map(F.col, ("opens", "continues", "closes"))
+    flips = F.coalesce("running_flip", F.lit(0))
+    settles = opens == (continues | (opens & ~closes))
+    settled = F.when(settles, F.struct("line", (flag(opens) + flips).alias("state")))
+    inside = (F.coalesce("running_settled.state", F.lit(0)) + flips) % 2 == 1
+
+    marks = before(marks, "flip", flag(opens & closes), F.sum)
+    marks = before(marks, "settled", settled, F.max)
+    marks = before(marks, "start", F.when(opens & ~(inside & (continues | closes)), F.col("line")), F.max)
+    return marks.where(inside & closes).selectExpr(
+        "file", "running_start AS first_line", "explode(sequence(running_start, line)) AS line"
     )
-    return _located(rows, F.coalesce("unsplit", F.to_csv(F.struct(*fields), DIALECT)))

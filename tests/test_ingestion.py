@@ -1,11 +1,14 @@
 """Loading real CSV files. Their broken records are made up for the tests."""
 
 import gzip
+import random
+import re
 from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.operators.records import typed_records
 from holdfast.plans.ingestion import (
@@ -104,6 +107,53 @@ def test_a_large_file_is_read_in_blocks_that_keep_their_order(spark, export):
     assert len({row.record_id >> 33 for row in records}) > 5
 
 
+def test_a_quote_that_never_closes_spoils_only_its_own_record(export, store):
+    good = [f"E{number},fine" for number in range(1000)]
+    lines = ["churn_event_id,feedback_text", 'E,"cut off', *good, 'M,"two\nlines"', 'Z,"cut off too']
+    report = ingest_export(export({"churn_events.csv": "\n".join(lines)}), store)
+    assert by_key(report)["churn_events"] == (1003, 2, 0, 0, 1001, True)
+    refused = by_key(set_aside(store, CHURN_EVENTS).read(SET_ASIDE), "csv_text", "outcome")
+    assert refused == {'E,"cut off': "malformed", 'Z,"cut off too': "malformed"}
+
+
+def test_a_multi_line_record_keeps_its_line_ends_and_excuses_no_other(export, store):
+    files = {
+        "churn_events.csv": 'churn_event_id,feedback_text\r\nA,ab"c\r\nB,"x"y\r\nC,"x\r\ny\n\nz\r"\r\nD,"\r\n"\r\n',
+        "accounts.csv": "account_id\rA\rB\r",
+    }
+    report = by_key(ingest_export(export(files), store))
+    assert (report["churn_events"], report["accounts"]) == ((4, 2, 0, 0, 2, True), (1, 1, 0, 0, 0, True))
+    assert by_key(stored(store, CHURN_EVENTS), "churn_event_id", "feedback_text") == {"C": "x\r\ny\n\nz\r", "D": "\r\n"}
+
+
+def records_one_by_one(lines):
+    field = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*+)'
+    start = 0
+    while start < len(lines):
+        stop = start + 1
+        while stop < len(lines) and re.fullmatch(rf'(?:{field},)*+"(?:[^"]|"")*+', "\n".join(lines[start:stop])):
+            stop += 1
+        if re.fullmatch(rf"{field}(?:,{field})*+\r?", "\n".join(lines[start:stop])):
+            yield "\n".join(lines[start:stop])
+        else:
+            stop = max(start + 1, stop - 1)
+            yield from lines[start:stop]
+        start = stop
+
+
+def test_multi_line_records_are_found_across_blocks_by_several_tasks(shuffling_spark, export):
+    draw = random.Random(1)
+    pieces = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "some text", '\nid,"' + "long field\n" * 900 + '"\n']
+    body = "".join(draw.choices(pieces, [300] * 9 + [1], k=20_000))
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    records = read_export(Folder(session, export({"churn_events.csv": f"a,b\n{body}"}).path))
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    wanted = [text.removesuffix("\r") for text in records_one_by_one(body.split("\n"))]
+    assert [row.csv_text for row in sorted(found)] == list(filter(None, wanted))
+    assert len({row.task for row in found}) > 5 and sum("\n" in row.csv_text for row in found) > 50
+
+
 def test_header_names_may_be_quoted_and_must_match_exactly(spark):
     record = {"source_table": "accounts", "header_line": '"notes, seats","account_id",Seats', "csv_text": "1,A,2"}
     typed = typed_records(table(spark, "csv_records", [record]), ACCOUNTS)
