@@ -1,7 +1,10 @@
 """Validating and scoring JSON scoring requests in bulk."""
 
+import json
 import math
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 
 _OBJECT = "map<string, variant>"
-_PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
+_PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -23,23 +26,31 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     A single request holds one customer object, and a batch holds an array of them in `customers`. A
     feature must be a finite number, or a plain decimal in quotes; other fields are ignored. One bad customer
-    rejects the whole request, and so does JSON that repeats a key.
+    rejects the whole request. If an object repeats a key, the last value counts.
+
+    Spark's parser also refuses valid JSON that repeats a key or has huge values. The payloads that it refuses, and
+    no others, are therefore read again in Python.
     """
     # The parser stops after the first value. Wrapped in an array with its own digest last, a payload that
     # has anything after that value fails to parse or displaces the digest.
     digest = F.md5("payload")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), digest, F.lit('"]')))
+    is_parsed = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(digest)
+    reread = F.arrow_udf(_read_again, "json string, fault string")(F.when(~is_parsed, F.col("payload")))
+    read = computed_once(computed_once(requests, {"_json": wrapped}), {"_reread": reread})
+    read = read.withColumn("_json", F.coalesce(F.parse_json("_reread.json"), "_json"))
+
     endpoint = F.col("endpoint")
     objects = F.when(endpoint == SINGLE_ENDPOINT, F.array(F.try_variant_get("_json", "$[0]", _OBJECT))).when(
         endpoint == BATCH_ENDPOINT, F.try_variant_get("_json", "$[0].customers", f"array<{_OBJECT}>")
     )
-    parsed = computed_once(computed_once(requests, {"_json": wrapped}), {"_customers": F.transform(objects, _features)})
+    parsed = computed_once(read, {"_customers": F.transform(objects, _features)})
 
     bad_feature = F.get(F.flatten(F.transform("_customers", _bad_features)), 0)
     rejection = (
         F.when(~endpoint.isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), "unknown endpoint")
         .when(F.isnull("payload"), "no payload")
-        .when(~F.try_variant_get("_json", "$[1]", "string").eqNullSafe(digest), "not valid JSON")
+        .when(F.isnotnull("_reread.fault"), F.col("_reread.fault"))
         .when(F.isnull("_customers") | F.exists("_customers", F.isnull), "wrong shape for the endpoint")
         .otherwise(F.concat(bad_feature, F.lit(" is not a number")))
     )
@@ -89,6 +100,37 @@ def daily_counts(scored: DataFrame) -> DataFrame:
     )
 
 
+def _read_again(payloads: pa.Array) -> pa.Array:
+    """Each payload as a JSON array of one value that has only its features and customers, or what is wrong with it."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def number(value) -> float | None:
+        value = float(value) if isinstance(value, str) and re.fullmatch(_PLAIN_DECIMAL, value) else value
+        return value if isinstance(value, float) and math.isfinite(value) else None
+
+    def features(customer) -> dict | None:
+        if isinstance(customer, dict):
+            return {name: number(value) for name, value in customer.items() if name in FEATURES}
+        return None
+
+    def read(payload: str) -> dict:
+        try:
+            body = json.loads(payload, parse_int=float, parse_constant=refuse)
+        except ValueError:
+            return {"fault": "not valid JSON"}
+        except RecursionError:
+            return {"fault": "nested too deeply to read"}
+        request = features(body)
+        if request is not None and isinstance(body.get("customers"), list):
+            request["customers"] = [features(customer) for customer in body["customers"]]
+        return {"json": json.dumps([request])}
+
+    results = [{} if payload is None else read(payload) for payload in payloads.to_pylist()]
+    return pa.array(results, pa.struct({"json": pa.string(), "fault": pa.string()}))
+
+
 def _features(customer: Column) -> Column:
     """A customer's known features as doubles, with null for a value that is not a number."""
     return F.transform_values(F.map_filter(customer, lambda name, _: name.isin(*FEATURES)), lambda _, v: _number(v))
@@ -101,5 +143,6 @@ def _bad_features(features: Column) -> Column:
 def _number(value: Column) -> Column:
     """Null, arrays and objects fail the cast by themselves, but it would accept `true` or `" 1e3"`."""
     kind = F.schema_of_variant(value)
-    allowed = F.when(kind == "STRING", value.cast("string").rlike(_PLAIN_DECIMAL)).otherwise(kind != "BOOLEAN")
+    is_decimal = value.cast("string").rlike(rf"\A{_PLAIN_DECIMAL}\z")
+    allowed = F.when(kind == "STRING", is_decimal).otherwise(kind != "BOOLEAN")
     return F.when(allowed, value.try_cast("double"))
