@@ -1,5 +1,7 @@
 """Scoring the customer base and scoring requests, and writing the results out."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,13 +13,18 @@ from holdfast.operators.features import feature_table
 from holdfast.operators.portfolio import CustomerFilter, headline_figures, level_counts, ranked_levels, score_histogram
 from holdfast.operators.ranking import once_each
 from holdfast.operators.requests import parse_requests, responses, score_customers
-from holdfast.schemas import ACCOUNT, FEATURES, LABEL
+from holdfast.operators.scenarios import SCENARIO, best_matches, with_bands
+from holdfast.operators.skew import broadcast_if_small
+from holdfast.plans.features import stored_features
+from holdfast.schemas import ACCOUNT, ACCOUNTS, FEATURES, LABEL
 from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 from holdfast.sources.csv_export import read_csv, write_csv
-from holdfast.sources.tables import CustomerTables
+from holdfast.sources.model_store import ModelStore
+from holdfast.sources.tables import CustomerTables, loaded_table
 from holdfast.storage import Folder, materialize
 
+PROFILE = ("account_name", "industry", "plan_tier", "seats", "country")
 KEY_FEATURES = ("tenure_days", "avg_mrr", "ticket_count", "total_usage_minutes")
 
 # The exported columns and their headings.
@@ -36,28 +43,81 @@ EXPORT_HEADINGS = {
 }
 
 
-def score_portfolio(
-    tables: CustomerTables, model: ChurnModel, horizon: Horizon = Horizon(), keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Every account with its `model_version`, unrounded `score` and the features in `keep`.
+@dataclass(frozen=True)
+class Portfolio:
+    """The accounts, and a way to get any of their features and their label."""
 
-    Only the features that the model or the caller needs are built.
-    """
-    features = feature_table(tables, horizon, [name for name in FEATURES if name in model.features or name in keep])
+    accounts: DataFrame
+    features: Callable[[list[str]], DataFrame]
+
+    @classmethod
+    def built(cls, tables: CustomerTables, horizon: Horizon = Horizon()) -> "Portfolio":
+        """Features are built from the source tables when they are asked for, and only those."""
+        return cls(tables.accounts, partial(feature_table, tables, horizon))
+
+    @classmethod
+    def stored(cls, store: Folder) -> "Portfolio":
+        """Features are read from the store's feature table, and no activity is scanned."""
+        return cls(loaded_table(store, ACCOUNTS).read(ACCOUNTS.columns), lambda _: stored_features(store))
+
+    def only(self, ids: DataFrame) -> "Portfolio":
+        """The accounts with these distinct ids. Their features stay as they are in the whole portfolio."""
+        return Portfolio(
+            self.accounts.join(ids, ACCOUNT, "left_semi"),
+            lambda names: self.features(names).join(ids, ACCOUNT, "left_semi"),
+        )
+
+
+def score_portfolio(portfolio: Portfolio, model: ChurnModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every account with its `model_version`, unrounded `score` and the feature table's columns in `keep`."""
+    features = portfolio.features([name for name in FEATURES if name in model.features and name not in keep] + [*keep])
+    if model.vocabularies:
+        features = features.join(portfolio.accounts.select(ACCOUNT, *model.vocabularies), ACCOUNT, "left")
     return model.score(features).select(ACCOUNT, "model_version", F.col("probability").alias("score"), *keep)
 
 
-def scored_customers(
-    tables: CustomerTables, model: ChurnModel, horizon: Horizon = Horizon(), keep: tuple[str, ...] = KEY_FEATURES
-) -> DataFrame:
+def scored_customers(portfolio: Portfolio, model: ChurnModel, keep: tuple[str, ...] = KEY_FEATURES) -> DataFrame:
     """`score_portfolio` with each account's name, industry, plan and outcome."""
-    details = tables.accounts.select(ACCOUNT, "account_name", "industry", "plan_tier", LABEL)
-    return details.join(score_portfolio(tables, model, horizon, keep), ACCOUNT)
+    details = portfolio.accounts.select(ACCOUNT, "account_name", "industry", "plan_tier", LABEL)
+    return details.join(score_portfolio(portfolio, model, keep), ACCOUNT)
+
+
+def look_up_accounts(store: Folder, ids: DataFrame) -> DataFrame:
+    """Each distinct `account_id` in `ids` with its profile, key features and the serving model's prediction.
+
+    Only the stored feature table and accounts are read, and only those accounts are scored. An id that the
+    feature table lacks is not `found`, and has nulls for the rest.
+    """
+    ids = broadcast_if_small(ids.select(ACCOUNT).dropna().distinct())
+    portfolio = Portfolio.stored(store).only(ids)
+    scored = score_portfolio(portfolio, ModelStore(store).serving_model(), keep=(LABEL, *KEY_FEATURES))
+    cards = scored.join(portfolio.accounts.select(ACCOUNT, *PROFILE), ACCOUNT, "left").select(
+        ACCOUNT,
+        F.lit(True).alias("found"),
+        *PROFILE,
+        LABEL,
+        *KEY_FEATURES,
+        "model_version",
+        *prediction_columns("score"),
+    )
+    return cards.unionByName(
+        ids.join(portfolio.features([]), ACCOUNT, "left_anti").withColumn("found", F.lit(False)),
+        allowMissingColumns=True,
+    )
+
+
+def compare_matches(portfolio: Portfolio, model: ChurnModel, profiles: DataFrame) -> DataFrame:
+    """The three riskiest matches of each profile, given in the columns of `SCENARIO`, with their figures."""
+    figures = (*KEY_FEATURES, "avg_satisfaction", "escalation_rate")
+    shown = [ACCOUNT, "account_name", "plan_tier", "industry", "churn_probability", "risk_level", *figures, LABEL]
+    customers = scored_customers(portfolio, model, keep=figures)
+    published = customers.select("*", *prediction_columns("score")).withColumn("score", F.col("churn_probability"))
+    return best_matches(profiles, with_bands(published.select(*shown, "score"))).select(*SCENARIO, "match_rank", *shown)
 
 
-def write_overview(tables: CustomerTables, model: ChurnModel, store: Folder, horizon: Horizon = Horizon()) -> DataFrame:
+def write_overview(portfolio: Portfolio, model: ChurnModel, store: Folder) -> DataFrame:
     """Score all accounts once, write the four overview tables from those scores, and return the headline row."""
-    scored = materialize(scored_customers(tables, model, horizon, keep=()).select("industry", LABEL, "score"))
+    scored = materialize(scored_customers(portfolio, model, keep=()).select("industry", LABEL, "score"))
     views = {
         "headline": headline_figures(scored),
         "risk_distribution": ranked_levels(scored),
@@ -69,14 +129,10 @@ def write_overview(tables: CustomerTables, model: ChurnModel, store: Folder, hor
 
 
 def export_customers(
-    tables: CustomerTables,
-    model: ChurnModel,
-    store: Folder,
-    chosen: CustomerFilter = CustomerFilter(),
-    horizon: Horizon = Horizon(),
+    portfolio: Portfolio, model: ChurnModel, store: Folder, chosen: CustomerFilter = CustomerFilter()
 ) -> DataFrame:
     """Write the chosen customers as CSV, riskiest first across the files in name order, and read them back."""
-    customers = scored_customers(tables, model, horizon).select("*", *prediction_columns("score", bulk=True))
+    customers = scored_customers(portfolio, model).select("*", *prediction_columns("score", bulk=True))
     # Stored first, because both the filter and the sort's sampling pass would score every account again.
     listed = chosen.apply(materialize(customers.select(*EXPORT_HEADINGS)))
     target = store / "exports" / "customer_risk"

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.churn_model import ChurnModel
 from holdfast.operators.ranking import once_each
+from holdfast.plans.reporting import Portfolio
 from holdfast.session import side_by_side
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import CustomerTables, read_table
 from holdfast.storage import Folder, scratch_folder
 
 
@@ -19,6 +20,10 @@ def incoming_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_each(read_table(spark, data_dir, "incoming_features"), "row_id")
 
 
+def current_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
+    return Portfolio.built(CustomerTables.delivered(spark, data_dir))
+
+
 def newest_model(spark: SparkSession, data_dir: str) -> ChurnModel:
     return ChurnModel.newest(read_table(spark, data_dir, "model_registry"))
 

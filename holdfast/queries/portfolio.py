@@ -7,10 +7,12 @@ from holdfast.functions.risk import prediction_columns
 from holdfast.operators import portfolio, scenarios
 from holdfast.operators.features import feature_table
 from holdfast.operators.portfolio import CustomerFilter
-from holdfast.plans.reporting import KEY_FEATURES, export_customers, score_portfolio, scored_customers, write_overview
-from holdfast.queries.inputs import baseline_rows, newest_model
-from holdfast.schemas import ACCOUNT, INDUSTRIES, LABEL, PLAN_TIERS
-from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.plans import reporting
+from holdfast.plans.features import rebuild_features
+from holdfast.plans.reporting import KEY_FEATURES
+from holdfast.queries.inputs import baseline_rows, current_portfolio, newest_model, store_with_history
+from holdfast.schemas import ACCOUNT, ACCOUNTS, INDUSTRIES, LABEL, PLAN_TIERS
+from holdfast.sources.tables import CustomerTables, loaded_table, read_table
 from holdfast.storage import scratch_folder
 
 OUTREACH = CustomerFilter(risk_levels=("high", "medium"), industries=INDUSTRIES, plans=PLAN_TIERS)
@@ -18,26 +20,34 @@ OUTREACH = CustomerFilter(risk_levels=("high", "medium"), industries=INDUSTRIES,
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all accounts with the serving model, write the overview tables, and return the headline figures."""
-    tables = CustomerTables.delivered(spark, data_dir)
-    return write_overview(tables, newest_model(spark, data_dir), scratch_folder(spark, "store"))
+    customers = current_portfolio(spark, data_dir)
+    return reporting.write_overview(customers, newest_model(spark, data_dir), scratch_folder(spark, "store"))
 
 
 def export_customer_risk(spark: SparkSession, data_dir: str, chosen: CustomerFilter = CustomerFilter()) -> DataFrame:
     """The customer list with fresh predictions and four key features, as read back from its CSV export."""
-    tables = CustomerTables.delivered(spark, data_dir)
-    return export_customers(tables, newest_model(spark, data_dir), scratch_folder(spark, "store"), chosen)
+    customers = current_portfolio(spark, data_dir)
+    return reporting.export_customers(customers, newest_model(spark, data_dir), scratch_folder(spark, "store"), chosen)
 
 
 def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to show on looking up one customer: a unique label, profile, key features, prediction and outcome."""
-    tables = CustomerTables.delivered(spark, data_dir)
-    scored = score_portfolio(tables, newest_model(spark, data_dir), keep=KEY_FEATURES)
+    customers = current_portfolio(spark, data_dir)
+    scored = reporting.score_portfolio(customers, newest_model(spark, data_dir), keep=KEY_FEATURES)
     label = F.concat_ws(" ", "account_name", F.format_string("(%s)", ACCOUNT)).alias("customer_label")
-    return tables.accounts.join(scored, ACCOUNT).select(
+    return customers.accounts.join(scored, ACCOUNT).select(
         ACCOUNT, label, "plan_tier", "industry", "country", "seats", *KEY_FEATURES, *prediction_columns("score"), LABEL
     )
 
 
+def lookup_stored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table once, and from it look up and score the customers who have an open ticket."""
+    store, tables = store_with_history(spark, data_dir), CustomerTables.delivered(spark, data_dir)
+    loaded_table(store, ACCOUNTS).replace(tables.accounts)
+    rebuild_features(tables, store)
+    return reporting.look_up_accounts(store, tables.tickets.where(F.isnull("closed_at")))
+
+
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts are at each risk level by their latest logged score."""
     return portfolio.ranked_levels(_scored_accounts(spark, data_dir))
@@ -87,14 +97,9 @@ def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile's three riskiest matches under the serving model, with their figures side by side."""
-    tables = CustomerTables.delivered(spark, data_dir)
-    figures = (*KEY_FEATURES, "avg_satisfaction", "escalation_rate")
-    shown = [ACCOUNT, "account_name", "plan_tier", "industry", "churn_probability", "risk_level", *figures, LABEL]
-    customers = scored_customers(tables, newest_model(spark, data_dir), keep=figures)
-    published = customers.select("*", *prediction_columns("score")).withColumn("score", F.col("churn_probability"))
-    candidates = scenarios.with_bands(published.select(*shown, "score"))
-    matches = scenarios.best_matches(scenarios.all_scenarios(tables.accounts), candidates)
-    return matches.select(*scenarios.SCENARIO, "match_rank", *shown)
+    customers = current_portfolio(spark, data_dir)
+    profiles = scenarios.all_scenarios(customers.accounts)
+    return reporting.compare_matches(customers, newest_model(spark, data_dir), profiles)
 
 
 def _scored_accounts(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:

@@ -9,15 +9,15 @@ from holdfast.models.serving import PREDICTIONS, predictions, with_defaults
 from holdfast.operators.ranking import once_each
 from holdfast.operators.requests import BATCH_ENDPOINT, parse_requests
 from holdfast.plans.reporting import answer_requests, score_portfolio, score_requests
-from holdfast.queries.inputs import baseline_rows, incoming_rows, newest_model
+from holdfast.queries.inputs import baseline_rows, current_portfolio, incoming_rows, newest_model
 from holdfast.schemas import ACCOUNT
-from holdfast.sources.tables import CustomerTables, read_table
+from holdfast.sources.tables import read_table
 from holdfast.storage import empty_table, scratch_folder
 
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's churn probability, class and risk level under the serving model."""
-    scored = score_portfolio(CustomerTables.delivered(spark, data_dir), newest_model(spark, data_dir))
+    scored = score_portfolio(current_portfolio(spark, data_dir), newest_model(spark, data_dir))
     return scored.select(ACCOUNT, "model_version", *prediction_columns("score", bulk=True))
 
 

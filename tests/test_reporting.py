@@ -2,18 +2,30 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.operators.portfolio import CustomerFilter
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.scenarios import SCENARIO, best_matches
-from holdfast.plans.reporting import answer_requests, export_customers, score_requests, write_overview
-from holdfast.queries.inputs import newest_model
+from holdfast.plans.features import rebuild_features, stored_features
+from holdfast.plans.ingestion import refresh_store
+from holdfast.plans.reporting import (
+    Portfolio,
+    answer_requests,
+    export_customers,
+    look_up_accounts,
+    score_portfolio,
+    score_requests,
+    write_overview,
+)
+from holdfast.queries.inputs import current_portfolio, newest_model, store_with_history
 from holdfast.sources.tables import CustomerTables
 from holdfast.storage import Folder, small_table
-from tests.compare import by_key
+from tests.compare import assert_same_table, by_key, final_plan
 from tests.tables import table
 
 
@@ -23,22 +35,22 @@ def requests(spark, endpoint, *payloads):
 
 
 def test_the_overview_tables_describe_the_same_scores(spark, store, tiny_dir):
-    tables = CustomerTables.delivered(spark, tiny_dir)
-    headline = write_overview(tables, newest_model(spark, tiny_dir), store).first()
+    customers = current_portfolio(spark, tiny_dir)
+    headline = write_overview(customers, newest_model(spark, tiny_dir), store).first()
     levels, histogram, industries = (
         spark.read.parquet((store / "overview" / name).path).collect()
         for name in ("risk_distribution", "probability_histogram", "risk_by_industry")
     )
     counts = {row.risk_level: row.account_count for row in levels}
     assert (sum(counts.values()), counts["high"], counts["medium"]) == headline[:3]
-    assert (len(histogram), sum(row.account_count for row in histogram)) == (20, tables.accounts.count())
-    assert sum(row.account_count for row in industries) == tables.accounts.dropna(subset="industry").count()
+    assert (len(histogram), sum(row.account_count for row in histogram)) == (20, customers.accounts.count())
+    assert sum(row.account_count for row in industries) == customers.accounts.dropna(subset="industry").count()
 
 
 def test_the_export_is_filtered_headed_and_ordered_across_its_files(shuffling_spark, tmp_path, data_dir):
-    tables, model = CustomerTables.delivered(shuffling_spark, data_dir), newest_model(shuffling_spark, data_dir)
+    customers, model = current_portfolio(shuffling_spark, data_dir), newest_model(shuffling_spark, data_dir)
     chosen = CustomerFilter(risk_levels=["low", "medium"], plans=["Pro"])
-    export_customers(tables, model, Folder(shuffling_spark, str(tmp_path)), chosen)
+    export_customers(customers, model, Folder(shuffling_spark, str(tmp_path)), chosen)
     files = sorted(tmp_path.rglob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines(keepends=True))]
 
@@ -68,10 +80,52 @@ def test_only_strict_json_is_accepted(spark):
     assert rejections == [("not valid JSON",)] * len(payloads)
 
 
+def test_nothing_in_an_ignored_field_rejects_a_request(spark):
+    ignored = ['"note":"a","note":"b"', '"meta":{"k":1,"k":2}', '"n":' + "7" * 1500, '"s":"' + "x" * 21_000_000 + '"']
+    customers = [f'{{"seats":1,{fields}}}' for fields in ignored] + ['{"seats":null,"seats":"1"}']
+    batch = requests(spark, "/predict/batch", f'{{"customers":[{customers[0]}]}}')
+    parsed = parse_requests(requests(spark, "/predict", *customers).union(batch))
+    assert parsed.select("rejection", "customers").collect() == [(None, [{"seats": 1}])] * 6
+
+
+def test_a_repeated_key_excuses_no_other_fault(spark):
+    payloads = ['{"k":1,"k":2,"seats":true}', '{"k":1,"k":NaN}', '[{"k":1,"k":2}]', '{"k":1,"k":2} x']
+    assert by_key(parse_requests(requests(spark, "/predict", *payloads)), "request_id", "rejection") == {
+        0: "seats is not a number",
+        1: "not valid JSON",
+        2: "wrong shape for the endpoint",
+        3: "not valid JSON",
+    }
+
+
+def test_stored_features_give_the_same_scores_without_scanning_any_activity(spark, tiny_dir):
+    store, model = store_with_history(spark, tiny_dir), newest_model(spark, tiny_dir)
+    refresh_store(Folder(spark, tiny_dir), store)
+    known = rebuild_features(CustomerTables.loaded(store), store).first().account_id
+    scored = score_portfolio(Portfolio.stored(store), model)
+    assert_same_table(scored, score_portfolio(current_portfolio(spark, tiny_dir), model))
+
+    cards = look_up_accounts(store, small_table(spark, zip([known, known, "nobody", None]), {"account_id": "string"}))
+    found = by_key(cards, "account_id", "found", "model_version")
+    assert found == {known: (True, model.version), "nobody": (False, None)}
+    assert not re.search("usage_id|subscription_id|submitted_at", final_plan(scored) + final_plan(cards))
+
+
+def test_a_stop_during_a_rebuild_leaves_the_old_feature_table(spark, store, tiny_dir, monkeypatch):
+    tables = CustomerTables.delivered(spark, tiny_dir)
+    before = rebuild_features(tables, store)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        failing = before.withColumn("seats", F.raise_error("stopped").cast("int"))
+        patched.setattr("holdfast.plans.features.feature_table", lambda *_: failing)
+        rebuild_features(tables, store)
+    assert_same_table(stored_features(store), before)
+    assert_same_table(rebuild_features(tables, store), before)
+
+
 def test_extreme_payloads_are_rejected_without_failing_the_job(spark):
     payloads = ["[" * 100_000 + "]" * 100_000, '{"seats": -1e999999999}', '{"seats": "' + "9" * 5000 + '"}']
     assert by_key(parse_requests(requests(spark, "/predict", *payloads)), "request_id", "rejection") == {
-        0: "not valid JSON",
+        0: "nested too deeply to read",
         1: "seats is not a number",
         2: "seats is not a number",
     }
