@@ -1,6 +1,6 @@
 """A fitted model as plain data: a row of the registry, which can score any table of features."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.schemas import FEATURES
+from holdfast.schemas import CATEGORIES, FEATURES
 
 MODEL_TYPES = BOOSTED_TREES, RANDOM_FOREST, LOGISTIC_REGRESSION = (
     "boosted_trees",
@@ -38,6 +38,8 @@ class ChurnModel:
 
     A tree starts at node 1 and goes from node n to 2n if the value is at most the threshold, else to
     2n + 1. A forest averages the probabilities of the leaves reached, and boosted trees multiply their odds.
+
+    An input is a feature, or a learned flag such as `industry=Retail`, which is 1 for exactly that value.
     """
 
     model_type: str
@@ -82,9 +84,15 @@ class ChurnModel:
         }
         return spark.createDataFrame(pa.table(row))
 
+    @property
+    def vocabularies(self) -> dict[str, list[str]]:
+        """The account columns that the model has learned flags for, each with its values."""
+        flags = [name.split("=", 1) for name in self.features if is_learned_flag(name)]
+        return {column: [value for own, value in flags if own == column] for column in dict(flags)}
+
     def inputs(self, columns: Collection[str]) -> Column:
         """The model's inputs as an array in its own order, from a table with these columns."""
-        return F.expr(f"CAST(array({', '.join(_value(name, columns) for name in self.features)}) AS array<double>)")
+        return input_values(self.features, columns)
 
     def probability(self, columns: Collection[str]) -> Column:
         """The churn probability of a row with these columns."""
@@ -103,8 +111,19 @@ class ChurnModel:
         )
 
 
+def is_learned_flag(name: str) -> bool:
+    return name.startswith(tuple(f"{column}=" for column in CATEGORIES))
+
+
+def input_values(inputs: Sequence[str], columns: Collection[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(_value(name, columns) for name in inputs)}) AS array<double>)")
+
+
 def _value(feature: str, columns: Collection[str]) -> str:
     """An input as SQL. One that is retired, absent or null is 0, and no other column can pose as a feature."""
+    column, _, category = feature.partition("=")
+    if is_learned_flag(feature) and column in columns:
+        return f"double({column} <=> string(X'{category.encode().hex()}'))"
     return f"coalesce(double({feature}), 0D)" if feature in FEATURES and feature in columns else "0D"
 
 

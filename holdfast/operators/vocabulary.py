@@ -1,6 +1,6 @@
 """Working with the distinct values of a column, however many there turn out to be."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from holdfast.operators.ranking import rank_all
 from holdfast.operators.skew import salted_join
 
 PAGE_SIZE = 2000
+MAX_MODEL_FLAGS = 5000
 
 
 def for_each_entry(rows: DataFrame, entries: DataFrame, index: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -47,3 +48,11 @@ def learned_flags(rows: DataFrame, key: str, prefixes: Mapping[str, str]) -> Dat
         "flag_index",
         flag(values[column] == F.col("_value")).alias("flag"),
     )
+
+
+def distinct_values(rows: DataFrame, columns: Sequence[str], limit: int = MAX_MODEL_FLAGS) -> list[tuple[str, str]]:
+    """Each column with each of its values, in the order of `learned_flags`. More than a model can take are refused."""
+    seen = rows.select(F.posexplode(F.array(*columns))).dropna().distinct().limit(limit + 1).collect()
+    if len(seen) > limit:
+        raise ValueError(f"{' and '.join(columns)} have more than {limit} values. Group them before training.")
+    return [(columns[position], value) for position, value in sorted(seen)]

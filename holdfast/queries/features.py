@@ -12,6 +12,7 @@ from holdfast.plans.features import UsageTotals, rebuild_features, snapshot_feat
 from holdfast.schemas import (
     ACCOUNT,
     BILLING_FEATURES,
+    CATEGORIES,
     DELIVERY_ORDER,
     INTERACTION_FEATURES,
     SUPPORT_FEATURES,
@@ -53,8 +54,7 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 0/1 flag per account for every industry and referral source that occurs in the data."""
-    prefixes = {"industry": "industry_", "referral_source": "referral_"}
-    return learned_flags(read_table(spark, data_dir, "accounts"), ACCOUNT, prefixes)
+    return learned_flags(read_table(spark, data_dir, "accounts"), ACCOUNT, CATEGORIES)
 
 
 def subscription_features(spark: SparkSession, data_dir: str) -> DataFrame:

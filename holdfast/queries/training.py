@@ -22,9 +22,9 @@ from holdfast.operators.sketches import approximate_quantiles
 from holdfast.operators.statistics import correlations
 from holdfast.plans.end_to_end import run_all_phases
 from holdfast.plans.retraining import challenger_inputs, fit_challenger, retrain_if_drifted
-from holdfast.plans.training import fit_and_save, split_once, train_best
+from holdfast.plans.training import fit_and_save, split_once, train_best, train_with_categories
 from holdfast.queries.inputs import baseline_rows, incoming_rows, store_with_history
-from holdfast.schemas import ACCOUNT, FEATURES, LABEL
+from holdfast.schemas import ACCOUNT, CATEGORIES, FEATURES, LABEL
 from holdfast.session import side_by_side
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore, new_run_id
@@ -102,6 +102,24 @@ def train_logistic(spark: SparkSession, data_dir: str, settings: TrainingSetting
     return models.load(run_id).score(rows).select(ACCOUNT, LABEL, "probability")
 
 
+def train_with_learned_categories(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Fit a forest that knows every industry and referral source. Returns each account's active flags and score."""
+    tables = CustomerTables.delivered(spark, data_dir)
+    trained = train_with_categories(tables, ModelStore(scratch_folder(spark, "store")), settings=settings)
+    flags = [F.concat(F.lit(prefix), column) for column, prefix in CATEGORIES.items()]
+    return trained.scored.join(tables.accounts.select(ACCOUNT, *CATEGORIES), ACCOUNT).select(
+        ACCOUNT,
+        LABEL,
+        "split",
+        F.lit(len(trained.fit.model.features)).alias("num_features"),
+        F.array_compact(F.array(*flags)).alias("active_flags"),
+        "probability",
+        churn_prediction("probability").alias("churn_prediction"),
+    )
+
+
 def compare_models(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Cross-validate boosted trees, a forest and a logistic regression, and mark the best."""
     return cross_validate(baseline_rows(spark, data_dir), settings=settings)

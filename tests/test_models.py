@@ -1,7 +1,9 @@
 """Fitting, saving and comparing models. Tests of the surrounding logic fit a few small trees."""
 
+from collections import Counter
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -16,17 +18,18 @@ from holdfast.models.churn_model import BOOSTED_TREES, LOGISTIC_REGRESSION, MODE
 from holdfast.models.comparison import cross_validate
 from holdfast.models.fitting import SingleClassError, fit
 from holdfast.models.serving import with_defaults
-from holdfast.plans.training import fit_and_save, split_once, train_best
+from holdfast.plans.reporting import Portfolio, score_portfolio
+from holdfast.plans.training import fit_and_save, split_once, train_best, train_with_categories
 from holdfast.queries import training
 from holdfast.queries.inputs import baseline_rows
-from holdfast.schemas import FEATURES
+from holdfast.schemas import CATEGORIES, FEATURES
 from holdfast.session import side_by_side
 from holdfast.settings import TrainingSettings
 from holdfast.sources.model_store import ModelStore
 from holdfast.storage import small_table
 from tests.brute_force import best_f1_threshold, pairwise_auc, rates_at
 from tests.compare import by_key
-from tests.tables import read_rows, write_tables
+from tests.tables import customer_tables, read_rows, write_tables
 
 FEW_TREES = TrainingSettings(trees=5, max_depth=3)
 
@@ -74,6 +77,65 @@ def test_the_full_forest_ranks_held_out_accounts(spark, data_dir):
     assert all(0 <= row.probability <= 1 and row.churn_prediction == (row.probability >= 0.5) for row in rows)
 
 
+def test_every_leaf_of_the_full_forest_holds_five_training_rows(spark, data_dir):
+    model = fit(RANDOM_FOREST, baseline_rows(spark, data_dir)).model
+    nodes = {(node["tree"], node["node"]): node for node in model.nodes.to_pylist()}
+    reached = Counter()
+    for row, tree in product(read_rows(data_dir, "baseline_features"), range(300)):
+        at = 1
+        while (node := nodes[tree, at])["feature"]:
+            at = 2 * at + (row[node["feature"]] > node["threshold"])
+        reached[tree, at] += 1
+    assert max(tree for tree, _ in nodes) == 299 and max(at for _, at in nodes).bit_length() - 1 == 5
+    assert min(reached[place] for place, node in nodes.items() if not node["feature"]) >= 5
+
+
+def test_the_production_settings_reach_the_boosted_estimator(spark, tiny_dir, monkeypatch):
+    def report(estimator, _):
+        raise InterruptedError({param.name: value for param, value in estimator.extractParamMap().items()})
+
+    monkeypatch.setattr(GBTClassifier, "fit", report)
+    with pytest.raises(InterruptedError) as stop:
+        training.train_boosted_trees(spark, tiny_dir)
+    wanted = {"maxIter": 300, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+    assert (wanted | {"seed": 42, "weightCol": "weight"}).items() <= stop.value.args[0].items()
+
+
+def test_the_size_of_the_cluster_does_not_influence_the_model(spark, data_root, monkeypatch):
+    def forest_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        return scores(training.train_forest(session, str(data_root / "sf0.1"), FEW_TREES))
+
+    assert forest_on(2) == pytest.approx(forest_on(4), abs=1e-12)
+
+
+def test_every_category_in_the_data_becomes_an_input(spark, data_dir):
+    rows = training.train_with_learned_categories(spark, data_dir).collect()
+    flags = {
+        row["account_id"]: [prefix + row[column] for column, prefix in CATEGORIES.items() if row[column] is not None]
+        for row in read_rows(data_dir, "accounts")
+    }
+    assert {row.account_id: row.active_flags for row in rows} == flags
+    assert {row.num_features for row in rows} == {58 + len(set().union(*flags.values()))}
+    assert pairwise_auc(held_out(rows)) > 0.6
+
+
+def test_saved_vocabularies_score_other_accounts_and_compare_exactly(spark, store):
+    def accounts(industries):
+        rows = [{"account_id": str(n), "industry": own, "churn_flag": own == "o'Ñ"} for n, own in enumerate(industries)]
+        return customer_tables(spark, accounts=rows)
+
+    models = ModelStore(store)
+    trained = train_with_categories(accounts(["o'Ñ", "o'ñ", "o'Ñ ", "", None] * 30), models)
+    model = models.load(trained.run_id)
+    assert model.vocabularies == {"industry": ["", "o'Ñ", "o'Ñ ", "o'ñ"]}
+    others = Portfolio.built(accounts(["o'Ñ", "o'ñ", "unseen", None]))
+    scored = by_key(score_portfolio(others, model), "account_id", "score")
+    assert scored["0"] > 0.5 > scored["1"] and scored["2"] == scored["3"]
+
+
 def test_boosted_trees_rank_held_out_accounts(spark, data_dir):
     rows = training.train_boosted_trees(spark, data_dir, TrainingSettings(trees=20)).collect()
     assert pairwise_auc(held_out(rows)) > 0.6
