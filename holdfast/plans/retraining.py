@@ -1,5 +1,6 @@
 """The feedback loop: check for drift, and replace the serving model only by a challenger that beats it."""
 
+import hashlib
 import logging
 from dataclasses import asdict, dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.models.churn_model import RANDOM_FOREST
 from holdfast.operators.drift import MODERATE_DRIFT, VERDICTS, drift_verdict, feature_drift
 from holdfast.operators.runs import RETRAINING_RUN_NAMES, champion
-from holdfast.plans.features import rebuild_features
+from holdfast.plans.features import feature_editions, rebuild_features
 from holdfast.plans.training import Trained, fit_and_save, split_once
 from holdfast.schemas import FEATURES
 from holdfast.settings import DriftSettings, Horizon, TrainingSettings
@@ -74,17 +75,20 @@ def respond_to_drift(
     store: Folder,
     policy: RetrainingPolicy = RetrainingPolicy(),
     run_id: str | None = None,
+    data_version: object = None,
 ) -> Run:
     """Skip, or rebuild the features and promote or reject a challenger. Exactly one run is logged.
 
-    Given the id of a run that is already logged, this only completes its registration.
+    Given the id of a run that is already logged, this only completes its registration. `data_version` is anything
+    that changes with the tables. If an earlier challenger had the same one, and the same inputs and settings, it is
+    not fitted again: it faces today's champion, and the run names it in the parameter `reused_fit`.
     """
     models = ModelStore(store)
     run = models.find_run(run_id) if run_id else None
     if run is None:
         run_id = run_id or new_run_id()
         if policy.calls_for_retraining(verdict):
-            run = _challenge(run_id, verdict, tables, store, policy)
+            run = _challenge(run_id, verdict, tables, store, policy, data_version)
         else:
             run = Run(run_id, RETRAINING_RUN_NAMES["skipped"], drift_verdict=verdict, params={"skipped": True})
     models.record(run)
@@ -105,11 +109,27 @@ def retrain_if_drifted(
     return respond_to_drift(verdict, tables, store, policy, run_id)
 
 
-def _challenge(run_id: str, verdict: str, tables: CustomerTables, store: Folder, policy: RetrainingPolicy) -> Run:
+def digest_of(*parts: object) -> str:
+    """The same id for the same parts, in the form of a run id."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+
+
+def _challenge(
+    run_id: str, verdict: str, tables: CustomerTables, store: Folder, policy: RetrainingPolicy, data_version: object
+) -> Run:
     models = ModelStore(store)
     inputs, retired = challenger_inputs(models.registry())
-    features = rebuild_features(tables, store, policy.horizon)
-    metrics = fit_challenger(features, inputs, models, policy.training, run_id).metrics()
+    recipe = digest_of(run_id if data_version is None else data_version, inputs, policy.horizon, policy.training)
+    earlier = models.runs().where((F.col("params.recipe") == recipe) & F.isnull("params.reused_fit")).first()
+    if earlier:
+        models.save(run_id, models.load(earlier.run_id))
+        metrics = earlier.metrics
+        origin = {"feature_edition": earlier.params["feature_edition"], "reused_fit": earlier.run_id}
+    else:
+        features = rebuild_features(tables, store, policy.horizon)
+        metrics = fit_challenger(features, inputs, models, policy.training, run_id).metrics()
+        origin = {"feature_edition": feature_editions(store).newest_edition()}
+    described = {"num_features": len(inputs), "retired_features": ",".join(retired), "recipe": recipe}
     auc, bar = metrics["auc_roc"], _auc_to_beat(models, policy)
     promoted = auc is not None and auc > bar
     return Run(
@@ -118,7 +138,7 @@ def _challenge(run_id: str, verdict: str, tables: CustomerTables, store: Folder,
         RANDOM_FOREST,
         verdict,
         registered=promoted,
-        params=asdict(policy.training) | {"num_features": len(inputs), "retired_features": ",".join(retired)},
+        params=asdict(policy.training) | described | origin,
         metrics=metrics | {"champion_auc": bar, "improvement": None if auc is None else round(auc - bar, 4)},
     )
 

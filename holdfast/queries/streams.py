@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators.drift import VERDICT_COLUMNS
 from holdfast.operators.runs import with_outcome
@@ -63,12 +64,15 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving row's prediction by the model serving in its month, that month's verdict, and its outcome."""
+    """Each arriving row's prediction by the model serving in its month, that month's verdict, and its outcome.
+
+    `fit_reused` says that the challenger had been fitted for an earlier month, on the same source files.
+    """
     read_tables = partial(CustomerTables.delivered, spark, data_dir)
     job = ContinuousRetraining(store_with_history(spark, data_dir), baseline_rows(spark, data_dir), read_tables)
     scored = _caught_up(job, data_dir)
-    outcomes = with_outcome(ModelStore(job.store).runs()).select("run_id", "outcome")
-    return lookup_join(scored, outcomes, "run_id").drop("run_id")
+    reused = F.isnotnull("params.reused_fit").alias("fit_reused")
+    return lookup_join(scored, with_outcome(ModelStore(job.store).runs()).select("run_id", "outcome", reused), "run_id")
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:

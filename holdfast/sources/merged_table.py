@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import probably_among
 from holdfast.schemas import Columns, ddl
 from holdfast.storage import Folder, empty_table
 
@@ -46,11 +47,14 @@ class MergedTable:
         part.mark_finished()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or as it was `before` a batch; only rows that agree with a row of `matching`, if given."""
+        """The table, or as it was `before` a batch; only rows that agree with a row of `matching`, if given.
+
+        Stored rows are held against `matching` as they are scanned, so the history as a whole is never shuffled.
+        """
         parts = self._parts(before)
         rows = self._rows(parts)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = probably_among(rows, matching).join(matching, matching.columns, "left_semi")
         return (self.merge(rows) if len(parts) > 1 else rows).select(*self.columns)
 
     def next_batch_id(self) -> int:

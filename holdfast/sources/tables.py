@@ -1,6 +1,5 @@
 """The input tables: a folder holding `<table>.parquet`, each a single file or a folder of files."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,18 +9,18 @@ from pyspark.sql import functions as F
 from holdfast.schemas import ACCOUNTS, SUBSCRIPTIONS, TABLES, TICKETS, USAGE, SourceTable, ddl
 from holdfast.storage import Folder
 
+BATCH_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (Folder(spark, data_dir) / f"{name}.parquet").read(TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The table's files as they arrive. `options` go to the file source, such as `maxBytesPerTrigger`."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table's files as they arrive. A backlog is taken in batches of about `batch_bytes`, and none is skipped."""
     # As a pattern, the path may name a single file, which the file source otherwise refuses.
     pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).options(**(options or {})).parquet(pattern)
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def loaded_table(store: Folder, table: SourceTable) -> Folder:

@@ -1,6 +1,5 @@
 """Watching arriving rows for drift month by month, and retraining when it appears."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
@@ -14,7 +13,8 @@ from holdfast.functions.periods import month_start
 from holdfast.models.serving import PREDICTIONS, predictions
 from holdfast.operators.drift import drift_from_counts, drift_verdict
 from holdfast.operators.reshape import feature_values
-from holdfast.plans.retraining import RetrainingPolicy, respond_to_drift
+from holdfast.plans.features import stored_features
+from holdfast.plans.retraining import RetrainingPolicy, digest_of, respond_to_drift
 from holdfast.schemas import FEATURES, ddl
 from holdfast.settings import DriftSettings
 from holdfast.sources.drift_report import read_reports, write_reports
@@ -35,33 +35,51 @@ class MonthlyDrift(StreamJob):
 
     reads = "incoming_features"
     KEY = {MONTH: "date", "feature_index": "int", "value": "double"}
+    BASELINE = {"feature_index": "int", "value": "double", "baseline": "bigint"}
 
     def __init__(self, folder: Folder, baseline: DataFrame, settings: DriftSettings = DriftSettings()):
         super().__init__(folder)
         self.baseline, self.settings = baseline, settings
         self._counts = MergedTable(folder / "value_counts", {**self.KEY, "new": "bigint"}, summing(*self.KEY))
-
-    @cached_property
-    def _baseline_counts(self) -> DataFrame:
-        values = feature_values(self.baseline, FEATURES)
-        return materialize(values.groupBy("feature_index", "value").agg(F.count("*").alias("baseline")))
+        self._baselines = folder / "baselines"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return first_arrivals(rows, "row_id").writeStream.foreachBatch(self.process)
 
-    def process(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Count the rows in, report anew on their months, and return those months in order."""
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        if months := self.count_in(rows, batch_id):
+            self.report_on(months)
+
+    def count_in(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add the rows to the stored counts, and return their months in order."""
         values = feature_values(rows, FEATURES, [month_start("received_at").alias(MONTH)])
         arrived = materialize(values.groupBy(*self.KEY).agg(F.count("*").alias("new")))
         self._counts.upsert(batch_id, arrived)
-        months = sorted(row[MONTH] for row in arrived.select(MONTH).distinct().collect())
-        if months:
-            baseline = self._baseline_counts.withColumn(MONTH, F.explode(F.lit(months)))
-            new = self._counts.read().where(F.col(MONTH).isin(months))
-            both = baseline.unionByName(new, allowMissingColumns=True).fillna(0, ["baseline", "new"])
-            details = drift_from_counts(summing(*self.KEY)(both), FEATURES, [MONTH], self.settings)
-            write_reports(drift_verdict(details, [MONTH]), self.folder / "reports", [MONTH])
-        return months
+        return sorted(row[MONTH] for row in arrived.select(MONTH).distinct().collect())
+
+    def report_on(self, months: list[date]) -> None:
+        """Test all rows so far of these months against the baseline that holds now, and replace their reports."""
+        moved = self._baselines.finished_children()
+        baseline = (self._baselines / moved[-1]).read(self.BASELINE) if moved else self._first_baseline
+        new = self._counts.read().where(F.col(MONTH).isin(months))
+        both = baseline.withColumn(MONTH, F.explode(F.lit(months))).unionByName(new, allowMissingColumns=True)
+        counts = summing(*self.KEY)(both.fillna(0, ["baseline", "new"]))
+        details = drift_from_counts(counts, FEATURES, [MONTH], self.settings)
+        write_reports(drift_verdict(details, [MONTH]), self.folder / "reports", [MONTH])
+
+    def move_baseline(self, step: str, baseline: DataFrame) -> None:
+        """Test against these rows from now on, also after a restart. Steps sort by time, and each counts once."""
+        if not (self._baselines / step).is_finished():
+            (self._baselines / step).replace(self._value_counts(baseline))
+            (self._baselines / step).mark_finished()
+
+    @cached_property
+    def _first_baseline(self) -> DataFrame:
+        return materialize(self._value_counts(self.baseline))
+
+    @staticmethod
+    def _value_counts(baseline: DataFrame) -> DataFrame:
+        return feature_values(baseline, FEATURES).groupBy("feature_index", "value").agg(F.count("*").alias("baseline"))
 
     def result(self) -> DataFrame:
         return read_reports(self.folder / "reports", {MONTH: "date"})
@@ -71,8 +89,9 @@ class ContinuousRetraining(StreamJob):
     """Scores arriving rows, tests them for drift, and retrains, so that later rows meet the promoted model.
 
     A batch is taken a month at a time, oldest first, so catching up on a backlog goes as it would have gone
-    live. Each step logs a run, except that source tables are trained on only once: on the same files, the
-    same challenger would come out. `read_tables` is called anew for each batch, to see new files.
+    live. Each such step logs one run with its own verdict and decision. After a promotion, the rows that the new
+    model was trained on are the baseline. `read_tables` is called anew for each batch, to see new files; while
+    they are unchanged, the challenger that was fitted on them is reused.
 
     A challenger always has to beat the serving model here, because so many logged checks would soon push
     the last training run out of sight and leave no champion.
@@ -98,24 +117,22 @@ class ContinuousRetraining(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         rows = materialize(rows).withColumn(MONTH, month_start("received_at"))
-        months = self.monitor.process(rows, batch_id)
-        verdicts = dict(self.monitor.result().where(F.col(MONTH).isin(months)).select(MONTH, "verdict").collect())
         tables, models = self.read_tables(), ModelStore(self.store)
-        challenge_id = _run_id(f"challenger on {tables.fingerprint()}")
-        model, answered = models.serving_model(), set()
-        for month in months:
-            step, verdict = self.folder / "predictions" / f"{batch_id:010d}-{month}", verdicts[month]
-            drifted = self.policy.calls_for_retraining(verdict)
-            run_id = challenge_id if drifted else _run_id(f"check {batch_id} of {month}")
-            # A replay keeps the months that were scored before the stop, under the model that served then.
-            if not step.is_finished():
-                scored = predictions(rows.where(F.col(MONTH) == month), model)
-                step.replace(scored.select("*", *map(F.lit, (month, verdict, run_id))).toDF(*self.COLUMNS))
-                step.mark_finished()
-            if run_id not in answered:
-                answered.add(run_id)
-                if respond_to_drift(verdict, tables, self.store, self.policy, run_id).registered:
-                    model = models.serving_model()
+        files = tables.fingerprint()
+        for month in self.monitor.count_in(rows, batch_id):
+            step = f"{batch_id:010d}-{month}"
+            output, run_id = self.folder / "predictions" / step, digest_of("check", step)
+            # A replay keeps the months that were scored before the stop, with the model and verdict of that time.
+            if not output.is_finished():
+                self.monitor.report_on([month])
+                verdict = self.monitor.result().where(F.col(MONTH) == month).first().verdict
+                scored = predictions(rows.where(F.col(MONTH) == month), models.serving_model())
+                output.replace(scored.select("*", *map(F.lit, (month, verdict, run_id))).toDF(*self.COLUMNS))
+                output.mark_finished()
+            verdict = output.read(self.COLUMNS).first().verdict
+            run = respond_to_drift(verdict, tables, self.store, self.policy, run_id, data_version=files)
+            if run.registered:
+                self.monitor.move_baseline(step, stored_features(self.store, run.params["feature_edition"]))
 
     def result(self) -> DataFrame:
         """Every row's prediction, the version that made it, its month's verdict then, and the run that answered."""
@@ -123,8 +140,3 @@ class ContinuousRetraining(StreamJob):
         paths = [(steps / name).path for name in steps.finished_children()]
         spark = self.folder.spark
         return spark.read.schema(ddl(self.COLUMNS)).parquet(*paths) if paths else empty_table(spark, self.COLUMNS)
-
-
-def _run_id(purpose: str) -> str:
-    """The same id for the same purpose, so that a run is logged once however often its step is replayed."""
-    return hashlib.sha256(purpose.encode()).hexdigest()[:32]

@@ -9,6 +9,7 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.storage import Folder
@@ -27,14 +28,15 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """A stream with each key once. No row is ever too late, so there is no watermark and every key is kept.
 
     Streaming deduplication does nothing before its shuffle. Dropping the copies within each Arrow batch
-    first keeps a row that was sent millions of times from flooding one task.
+    first keeps a row that was sent millions of times from flooding one task. Only the key goes to Python for that.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+    return rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
 class StreamJob(ABC):

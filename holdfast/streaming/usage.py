@@ -74,12 +74,12 @@ class UsageFeatures(StreamJob):
     def __init__(self, folder: Folder, subscriptions: DataFrame, horizon: Horizon = Horizon()):
         super().__init__(folder / f"{horizon.window_days}_days_to_{horizon.as_of}")
         self.subscriptions, self.horizon = subscriptions, horizon
-        self._counted = MergedTable(folder / "counted", self.COUNTED, first_deliveries)
+        self._counted = MergedTable(self.folder / "counted", self.COUNTED, first_deliveries)
         self._tallies = MergedTable(
-            folder / "tallies", self.TALLY_KEY | dict.fromkeys(AMOUNTS, "bigint"), summing(*self.TALLY_KEY)
+            self.folder / "tallies", self.TALLY_KEY | dict.fromkeys(AMOUNTS, "bigint"), summing(*self.TALLY_KEY)
         )
         self._features = MergedTable(
-            folder / "features",
+            self.folder / "features",
             {ACCOUNT: "string", **USAGE_FEATURES, "batch_id": "bigint"},
             partial(keep_first, by=[ACCOUNT], order=[F.desc("batch_id")]),
         )

@@ -9,10 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.operators.features import usage_features
+from holdfast.plans.features import stored_features
 from holdfast.queries.inputs import baseline_rows, newest_model
 from holdfast.queries.sql import stated_sql
 from holdfast.queries.streams import continuous_retraining
 from holdfast.schemas import TABLES
+from holdfast.settings import Horizon
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables, read_table, stream_table
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
@@ -78,6 +81,27 @@ def test_an_earlier_delivery_takes_the_row_away_from_the_wrong_account(spark, st
     assert by_key(second, "account_id", "total_usage_events") == {"B": 1}
 
 
+def test_each_horizon_keeps_its_own_state(spark, store, deliver):
+    owners = table(spark, "subscriptions", [{"subscription_id": "s", "account_id": "A"}])
+    rows = [
+        {"usage_id": str(n), "load_seq": n, "subscription_id": "s", "usage_date": date(2024, 12, 1)} for n in range(3)
+    ]
+    first, later, sent = Horizon(), Horizon(date(2025, 6, 30)), []
+    for horizon, new in [(first, rows[:1]), (first, rows[1:2]), (later, None), (first, rows[2:])]:
+        sent += new or []
+        in_one_batch = usage_features(table(spark, "feature_usage", sent), owners, horizon)
+        assert_same_table(deliver(UsageFeatures(store, owners, horizon), new), in_one_batch)
+
+
+def test_a_backlog_is_taken_in_batches(spark, store, awkward_dir, tmp_path):
+    for number in range(3):
+        row = {"row_id": number, "received_at": datetime(2024, 1, 1)}
+        pq.write_to_dataset(arrow_table("incoming_features", [row]), tmp_path / "incoming_features.parquet")
+    job = RowScoring(store, newest_model(spark, awkward_dir))
+    assert job.catch_up(stream_table(spark, str(tmp_path), job.reads, batch_bytes=1)).count() == 3
+    assert len(list(Path(store.path, "progress", "commits").glob("[0-9]"))) == 3
+
+
 def test_seen_ids_are_kept_on_disk_without_changing_the_session(spark, store, awkward_dir, deliver):
     row = {"row_id": 1, "received_at": datetime(2024, 1, 1)}
     assert deliver(RowScoring(store, newest_model(spark, awkward_dir)), [row] * 30_000).count() == 1
@@ -113,16 +137,25 @@ def test_later_months_are_scored_by_the_promoted_model_even_across_a_stop(spark,
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(ModelStore, "append_versions", stop_after_promoting)
         deliver(restart(), month(7, steady) + month(8, shifted) + month(9, shifted))
-    result = deliver(restart(), month(10, shifted) + month(7, steady))
+    trained_on = stored_features(store).toArrow().to_pylist()
+    deliver(restart(), month(10, trained_on) + month(7, steady))
+    forget_commit(restart(), 1)
+    result = deliver(restart())
 
     assert by_key(result.groupBy("month_start", "verdict", "model_version").count()) == {
         date(2024, 7, 1): ("no_drift", 1, 200),
         date(2024, 8, 1): ("significant_drift", 1, 200),
         date(2024, 9, 1): ("significant_drift", 2, 200),
-        date(2024, 10, 1): ("significant_drift", 2, 200),
+        date(2024, 10, 1): ("no_drift", 2, len(trained_on)),
     }
-    names = sorted(row.run_name for row in models.runs().collect())
-    assert names == ["no_drift_skipped", "retrain_challenger", "v3_logistic_regression"]
+    logged = result.select("month_start", "run_id").distinct().join(models.runs(), "run_id").orderBy("month_start")
+    assert [(run.run_name, run.drift_verdict, "reused_fit" in run.params) for run in logged.collect()] == [
+        ("no_drift_skipped", "no_drift", False),
+        ("retrain_challenger", "significant_drift", False),
+        ("retrain_rejected", "significant_drift", True),
+        ("no_drift_skipped", "no_drift", False),
+    ]
+    assert models.runs().count() == 5
 
 
 def test_rewriting_a_source_file_counts_as_new_training_data(spark, tmp_path):
