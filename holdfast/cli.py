@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import CHURN_THRESHOLD, LEVELS, prediction_columns
-from holdfast.models.churn_model import MODEL_TYPES, NoModelError
+from holdfast.models.churn_model import MODEL_TYPES, ChurnModel, NoModelError
 from holdfast.models.fitting import SingleClassError
 from holdfast.operators.audit import feature_checks
 from holdfast.operators.drift import MODERATE_DRIFT, VERDICT_COLUMNS, VERDICTS
 from holdfast.operators.portfolio import CustomerFilter
 from holdfast.operators.ranking import once_each
+from holdfast.operators.scenarios import SCENARIO
+from holdfast.plans import history, reporting
 from holdfast.plans.end_to_end import run_all_phases
 from holdfast.plans.features import (
     FEATURE_VERSION,
@@ -28,15 +30,16 @@ from holdfast.plans.features import (
     stored_features,
 )
 from holdfast.plans.ingestion import RowCountError, ingest_export, refresh_store, require_counts_match
-from holdfast.plans.reporting import answer_requests, export_customers, score_portfolio, write_overview
+from holdfast.plans.reporting import Portfolio
 from holdfast.plans.retraining import RetrainingPolicy, check_drift, retrain_if_drifted
 from holdfast.plans.training import train_best
 from holdfast.queries.catalog import QUERIES
+from holdfast.schemas import ACCOUNT
 from holdfast.session import start_session
 from holdfast.settings import DriftSettings, Horizon, TrainingSettings
 from holdfast.sources.model_store import ModelStore, Run, new_run_id
-from holdfast.sources.tables import CustomerTables, read_table, stream_table
-from holdfast.storage import Folder, materialize
+from holdfast.sources.tables import BATCH_BYTES, CustomerTables, read_table, stream_table
+from holdfast.storage import Folder, small_table
 from holdfast.streaming.drift import ContinuousRetraining, MonthlyDrift
 from holdfast.streaming.scoring import CurrentRisk, RequestCounts, RowScoring
 from holdfast.streaming.usage import UsageFeatures, UsageIngest
@@ -76,7 +79,7 @@ def train(store: Folder, args: Args) -> DataFrame:
 
 def score(store: Folder, args: Args) -> DataFrame:
     """Score every account with the serving model."""
-    scored = score_portfolio(CustomerTables.loaded(store), ModelStore(store).serving_model(), _settings(Horizon, args))
+    scored = reporting.score_portfolio(*_portfolio_and_model(store, args))
     published = scored.select("*", *prediction_columns("score", bulk=True, threshold=args.threshold)).drop("score")
     return (store / "predictions.parquet").replace(published)
 
@@ -84,19 +87,42 @@ def score(store: Folder, args: Args) -> DataFrame:
 def answer(store: Folder, args: Args) -> DataFrame:
     """Answer the scoring requests in the input folder as JSON."""
     requests = read_table(store.spark, args.input, "score_requests")
-    return answer_requests(requests, ModelStore(store).serving_model(), store).groupBy("rejection").count()
+    return reporting.answer_requests(requests, ModelStore(store).serving_model(), store).groupBy("rejection").count()
 
 
 def overview(store: Folder, args: Args) -> DataFrame:
     """Write the headline figures, risk distribution, histogram and risk by industry."""
-    model = ModelStore(store).serving_model()
-    return write_overview(CustomerTables.loaded(store), model, store, _settings(Horizon, args))
+    return reporting.write_overview(*_portfolio_and_model(store, args), store)
 
 
 def export(store: Folder, args: Args) -> DataFrame:
     """Export the chosen customers and their risk as CSV."""
-    model, chosen = ModelStore(store).serving_model(), CustomerFilter(args.risk, args.industry, args.plan)
-    return export_customers(CustomerTables.loaded(store), model, store, chosen, _settings(Horizon, args))
+    chosen = CustomerFilter(args.risk, args.industry, args.plan)
+    return reporting.export_customers(*_portfolio_and_model(store, args), store, chosen)
+
+
+def lookup(store: Folder, args: Args) -> DataFrame:
+    """Show some accounts and their risk, from the stored feature table."""
+    return reporting.look_up_accounts(store, small_table(store.spark, zip(args.ids), {ACCOUNT: "string"}))
+
+
+def scenario(store: Folder, args: Args) -> DataFrame:
+    """Show the three riskiest accounts that fit a plan, industry, usage band and ticket band."""
+    profile = small_table(store.spark, [args.profile], dict.fromkeys(SCENARIO, "string"))
+    return reporting.compare_matches(*_portfolio_and_model(store, args), profile).orderBy("match_rank")
+
+
+def backfill(store: Folder, args: Args) -> DataFrame:
+    """Store the feature table as it stood on past days, by the input folder's account history."""
+    versions = read_table(store.spark, args.input, "account_history")
+    snapshots = history.backfill_features(CustomerTables.loaded(store), versions, store, args.days)
+    return snapshots.groupBy(history.SNAPSHOT_DATE).count().orderBy(history.SNAPSHOT_DATE)
+
+
+def backtest(store: Folder, args: Args) -> DataFrame:
+    """Measure how well the model that served on each backfilled day foresaw churn."""
+    versions = read_table(store.spark, args.input, "account_history")
+    return (store / "reports" / "backtest").replace(history.backtest(store, versions, args.days, args.prediction_days))
 
 
 def drift(store: Folder, args: Args) -> DataFrame:
@@ -127,7 +153,6 @@ def stream(store: Folder, args: Args) -> DataFrame:
     """Run a streaming job on the files that arrive in the input folder."""
     folder, model = store / "streams" / args.job, ModelStore(store).serving_model
     tables = partial(CustomerTables.loaded, store)
-    # The drift jobs get their own copy of the baseline, because retraining replaces the feature table.
     match args.job:
         case "scoring":
             job = RowScoring(folder, model())
@@ -140,11 +165,10 @@ def stream(store: Folder, args: Args) -> DataFrame:
         case "usage-features":
             job = UsageFeatures(folder, tables().subscriptions, _settings(Horizon, args))
         case "drift":
-            job = MonthlyDrift(folder, materialize(_baseline(store, args)), _settings(DriftSettings, args))
+            job = MonthlyDrift(folder, _baseline(store, args), _settings(DriftSettings, args))
         case _:
-            job = ContinuousRetraining(store, materialize(_baseline(store, args)), tables, _policy(args))
-    limit = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else None
-    job.start(stream_table(store.spark, args.input, job.reads, limit), args.every).awaitTermination()
+            job = ContinuousRetraining(store, _baseline(store, args), tables, _policy(args))
+    job.start(stream_table(store.spark, args.input, job.reads, args.batch_bytes), args.every).awaitTermination()
     return job.result()
 
 
@@ -153,6 +177,11 @@ STREAM_JOBS = ("scoring", "requests", "risk", "usage-ingest", "usage-features",
 OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": STREAM_JOBS},
+    "ids": {"nargs": "+", "help": "the account ids"},
+    "profile": {"nargs": 4, "help": "the plan, the industry, and the usage and ticket bands: low, medium or high"},
+    "days": {"nargs": "+", "type": date.fromisoformat, "help": "dates such as 2024-07-31"},
+    "--prediction-days": {"type": int, "default": history.PREDICTION_DAYS, "help": "how far ahead churn counts"},
+    "--rebuild": {"action": "store_true", "help": "build features afresh, as another --as-of also does"},
     "--input": {"required": True, "help": "the folder of input files"},
     "--version": {"default": FEATURE_VERSION, "help": "the snapshot's name"},
     "--candidates": {"nargs": "+", "choices": MODEL_TYPES, "default": MODEL_TYPES, "help": "the models to compare"},
@@ -165,7 +194,7 @@ OPTIONS = {
     "--beat-serving-model": {"action": "store_true", "help": "hold a challenger to the serving model's AUC"},
     "--run-id": {"help": "a name for the run; give it again to resume after a stop"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
-    "--batch-bytes": {"type": int, "help": "the most input to take in one batch"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input to take in one batch"},
 }
 _POLICY = ("--baseline", "--minimum-verdict", "--beat-serving-model", DriftSettings, Horizon, TrainingSettings)
 COMMANDS = {
@@ -174,10 +203,14 @@ COMMANDS = {
     features: ("--version", Horizon),
     merge_usage: ("--input",),
     train: ("--candidates", TrainingSettings),
-    score: ("--threshold", Horizon),
+    score: ("--threshold", "--rebuild", Horizon),
     answer: ("--input",),
-    overview: (Horizon,),
-    export: ("--risk", "--industry", "--plan", Horizon),
+    overview: ("--rebuild", Horizon),
+    export: ("--risk", "--industry", "--plan", "--rebuild", Horizon),
+    lookup: ("ids",),
+    scenario: ("profile", "--rebuild", Horizon),
+    backfill: ("days", "--input"),
+    backtest: ("days", "--input", "--prediction-days"),
     drift: ("--input", "--baseline", DriftSettings),
     retrain: ("--input", "--run-id", *_POLICY),
     run_all: ("--input", "--run-id", Horizon, TrainingSettings),
@@ -225,6 +258,13 @@ def _settings(settings: type, args: Args):
     return settings(**{setting.name: getattr(args, setting.name) for setting in fields(settings)})
 
 
+def _portfolio_and_model(store: Folder, args: Args) -> tuple[Portfolio, ChurnModel]:
+    model, horizon = ModelStore(store).serving_model(), _settings(Horizon, args)
+    if args.rebuild or horizon != Horizon():
+        return Portfolio.built(CustomerTables.loaded(store), horizon), model
+    return Portfolio.stored(store), model
+
+
 def _policy(args: Args) -> RetrainingPolicy:
     settings = [_settings(kind, args) for kind in (DriftSettings, Horizon, TrainingSettings)]
     return RetrainingPolicy(args.minimum_verdict, args.beat_serving_model, *settings)

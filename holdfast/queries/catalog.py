@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.queries import drift, evaluation, features, ingest, portfolio, scoring, streams, training
+from holdfast.queries import drift, evaluation, features, history, ingest, portfolio, scoring, streams, training
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (ingest, features, training, scoring, evaluation, portfolio, drift, streams)
+    for module in (ingest, features, history, training, scoring, evaluation, portfolio, drift, streams)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -85,6 +85,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     tables["score_log"] = scores + scores[:40]
     tables["model_registry"] = registry(rng)
+    tables["account_history"] = [
+        _row(rng, "account_history", change_id=change_id, account_id=_parent(rng, "A", 70))
+        for change_id in rng.sample(range(1000), 300)
+    ]
     return tables
 
 
