@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Words, encode_pieces, split_words, text_slices
-from holdfast.llm.tables import Lookup, staged, whole_text
-from holdfast.storage import materialize
+from holdfast.llm.tables import Lookup, whole_text
+from holdfast.storage import materialize, staged
 
 SYMBOLS = "[#*$%&|<>]"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]

@@ -23,9 +23,9 @@ from holdfast.llm.batches import text_slices
 from holdfast.llm.components import connected_components, to_roots
 from holdfast.llm.expressions import below
 from holdfast.llm.parity import Likeness, band_keys, merge_linked, shingle_sets
-from holdfast.llm.tables import Lookup, beside_documents, identity, staged, whole_text
+from holdfast.llm.tables import Lookup, beside_documents, identity, whole_text
 from holdfast.operators.ranking import once_each
-from holdfast.storage import materialize
+from holdfast.storage import materialize, staged
 
 TILE_MEMBERS = 1000
 # A text counts as one more member of a tile for each so many shingles.
@@ -147,7 +147,8 @@ def _verify_cohorts(members: DataFrame, texts: DataFrame, likeness: Likeness, ti
         tiles_for(F.when(F.col("outside"), F.col("load"))).alias("outer_tiles"),
         tiles_for(F.when(~F.col("outside"), F.col("load"))).alias("main_tiles"),
     )
-    tile = F.when(F.col("outside"), tile_among("outer_tiles")).otherwise(F.col("outer_tiles") + tile_among("main_tiles"))
+    main_tile = F.col("outer_tiles") + tile_among("main_tiles")
+    tile = F.when(F.col("outside"), tile_among("outer_tiles")).otherwise(main_tile)
     met = F.explode(below(F.expr("outer_tiles + if(outside, main_tiles, 0)")))
     meetings = Lookup(counts).onto_skewed(split, "cohort").withColumn("tile", tile).withColumn("met", met)
     seats = meetings.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.expressions import let, named
-from holdfast.llm.tables import identity, whole_text
+from holdfast.llm.tables import identity
 
 KINDS = ["email", "ip", "card", "phone", "iban", "national_id", "birth_date"]
 CONTEXT_CHARS = 32

@@ -30,7 +30,8 @@ def leaks_by_hand(rows, items):
             words = words_of(text)
             for start in range(len(words) - size + 1):
                 window = shingles_of(words[start : start + size])
-                shared, either = (sum(weights.get(s, 1) * n for s, n in part.items()) for part in (item & window, item | window))
+                shared = sum(weights[shingle] * n for shingle, n in (item & window).items())
+                either = sum(weights.get(shingle, 1) * n for shingle, n in (item | window).items())
                 if shared / either >= 0.8:
                     leaks[doc_id, item_id] = max(shared / either, leaks.get((doc_id, item_id), 0))
     return leaks
@@ -66,7 +67,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
 
 def test_just_the_documents_that_quote_an_item_are_flagged(spark, data_dir):
     items = [f" {' '.join(words_of(text))} " for (text,) in stored_rows(data_dir, "benchmark", "text")]
-    texts = {doc_id: f" {' '.join(words_of(text))} " for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text")}
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
+    texts = {doc_id: f" {' '.join(words_of(text))} " for doc_id, text in rows}
     wanted = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert bag(benchmark_leaks(spark, data_dir).select("doc_id", "contaminated")) == bag(wanted.items())
 

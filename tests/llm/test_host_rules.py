@@ -42,8 +42,8 @@ def test_a_large_bad_host_loses_its_good_documents_and_a_small_one_does_not(clus
 
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     draw = random.Random(2)
-    sizes = [draw.randint(1, 60) for _ in range(4000)]
-    counts = [(size, sum(draw.random() < rate for _ in range(size))) for size in sizes for rate in [draw.betavariate(2, 8)]]
+    hosts = [(draw.randint(1, 60), draw.betavariate(2, 8)) for _ in range(4000)]
+    counts = [(size, sum(draw.random() < rate for _ in range(size))) for size, rate in hosts]
     prior = beta_prior(small_table(spark, counts, {"documents": "bigint", "failures": "bigint"}))
     assert prior == pytest.approx((2, 8), rel=0.12)
 

@@ -28,7 +28,12 @@ def certain_by_hand(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(cluster_like, model, data_dir):

@@ -31,7 +31,8 @@ def test_the_index_returns_what_a_full_scan_does(k):
 def test_held_out_documents_are_classified_and_their_scores_are_calibrated(spark, data_root):
     folder = str(data_root / "sf0.1")
     # Junk that was made from a toxic text keeps its label, but often none of its toxic words.
-    labels = {row[0]: row[1] for row in stored_rows(folder, "labels", "doc_id", "toxic", "quality") if row[1:] != (1, 0)}
+    rated = stored_rows(folder, "labels", "doc_id", "toxic", "quality")
+    labels = {doc_id: toxic for doc_id, toxic, quality in rated if quality or not toxic}
     rows = [row for row in toxicity_scores(spark, folder).where("held_out").collect() if row.doc_id in labels]
     assert np.mean([row.predicted for row in rows if labels[row.doc_id]]) > 0.95
     assert np.mean([row.predicted for row in rows if not labels[row.doc_id]]) < 0.01
