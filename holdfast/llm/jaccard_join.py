@@ -11,7 +11,7 @@
 No link is missed, as long as different shingles have different 64-bit hashes within a pair of texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import text_slices
 from holdfast.llm.components import connected_components, to_roots
 from holdfast.llm.expressions import below
-from holdfast.llm.parity import Likeness, band_keys, merge_linked, shingle_sets
+from holdfast.llm.parity import Likeness, all_links, band_keys, shingle_sets, spanning_links
 from holdfast.llm.tables import Lookup, beside_documents, identity, whole_text
 from holdfast.operators.ranking import once_each
 from holdfast.storage import materialize, staged
@@ -38,17 +38,8 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile_memb
     A null text, or one without words, has no shingles and links with nothing. `tile_members` bounds what one task
     compares at a time, and has no effect on the result.
     """
-    sketches = staged(_sketch(docs, likeness).withColumn("node", F.monotonically_increasing_id()), "sketches")
-    sets = Lookup(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.min("doc").alias("first"), F.count("*").alias("copies"))
-    )
-    members = materialize(_cohorts(sets.onto(sketches, "node", "left_semi")))
-    wanted = Lookup(sketches.join(members.select("node").distinct(), "node").select("doc", "node"))
-    texts = once_each(wanted.onto(docs.select(identity(), whole_text()), "doc").select("node", "text"), "node")
-    roots = _verify_cohorts(members, materialize(texts), likeness, tile_members)
-
+    sketches, sets, members, texts = _candidates(docs, likeness)
+    roots = _connect_cohorts(members, texts, likeness, tile_members)
     rooted = to_roots(sets.rows, "node", roots)
     groups = rooted.groupBy("node").agg(F.min("first").alias("leader"), F.sum("copies").alias("group_size"))
     led = Lookup(groups.where("group_size > 1")).onto_skewed(rooted, "node").select("digest", "leader", "group_size")
@@ -68,6 +59,41 @@ def one_per_group(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
     return kept.select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, likeness: Likeness = Likeness(), tile_members: int = TILE_MEMBERS
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different shingle sets, and which documents have which set.
+
+    A set is represented by its lowest id. The links are (doc_id, other_id) of representatives, lower first, and the
+    membership is (doc_id, representative_id) for each row that has words. Among n near copies there are about n * n / 2
+    links, so prefer `duplicate_groups` where the groups are all that is needed.
+    """
+    sketches, sets, members, texts = _candidates(docs, likeness)
+    everyone = members.withColumns({"group": F.col("node"), "outside": F.lit(True)})
+    links = materialize(_verify_tiles(_tile_meetings(everyone, tile_members), texts, likeness, all_links).distinct())
+    for end, name in (("node", "one"), ("root", "other")):
+        links = sets.onto_skewed(links, end, node=end).select(*links.columns, F.col("first").alias(name))
+    membership = sets.onto_skewed(sketches.select("doc", "digest"), "digest")
+    return (
+        links.selectExpr("least(one, other).doc_id AS doc_id", "greatest(one, other).doc_id AS other_id"),
+        membership.selectExpr("doc.doc_id", "first.doc_id AS representative_id"),
+    )
+
+
+def _candidates(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, Lookup, DataFrame, DataFrame]:
+    """Each row's sketch, the node of each distinct set, the members of all cohorts, and their texts."""
+    sketches = staged(_sketch(docs, likeness).withColumn("node", F.monotonically_increasing_id()), "sketches")
+    sets = Lookup(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("node").alias("node"), F.min("doc").alias("first"), F.count("*").alias("copies"))
+    )
+    members = materialize(_cohorts(sets.onto(sketches, "node", "left_semi")))
+    wanted = Lookup(sketches.join(members.select("node").distinct(), "node").select("doc", "node"))
+    texts = once_each(wanted.onto(docs.select(identity(), whole_text()), "doc").select("node", "text"), "node")
+    return sketches, sets, members, materialize(texts)
+
+
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row: doc, n_shingles, a 128-bit digest of the set, and its slack and keys in each of its bands."""
 
@@ -119,53 +145,59 @@ def _cohorts(sketches: DataFrame) -> DataFrame:
     return shared.where("place >= sure").select("cohort", "node", "load").distinct()
 
 
-def _verify_cohorts(members: DataFrame, texts: DataFrame, likeness: Likeness, tile_members: int) -> Lookup:
+def _connect_cohorts(members: DataFrame, texts: DataFrame, likeness: Likeness, tile_members: int) -> Lookup:
     """The connected components of all links within cohorts."""
-
-    def tiles_for(load: Column) -> Column:
-        return F.ceil(F.coalesce(F.sum(load), F.lit(0)) / tile_members).cast("int")
-
-    def tile_among(tiles: str) -> Column:
-        return F.pmod(F.hash("cohort", "node"), F.col(tiles))
-
-    sizes = members.groupBy("cohort").agg(
-        tiles_for(F.col("load")).alias("tiles"), F.min("node").alias("anchor"), F.count("*").alias("n_members")
-    )
+    tiles = _tile_count(F.col("load"), tile_members).alias("tiles")
+    sizes = members.groupBy("cohort").agg(tiles, F.min("node").alias("anchor"), F.count("*").alias("n_members"))
     cohorts = Lookup(sizes.where("n_members > 1"))
-    members = cohorts.onto_skewed(members, "cohort")
-    own = F.when(F.col("node") == F.col("anchor"), below(F.col("tiles"))).otherwise(F.array(tile_among("tiles")))
-    seats = members.select("cohort", "node", F.explode(own).alias("task"), F.col("node").alias("group"))
-    roots = connected_components(_verify_tiles(seats.withColumn("left", F.lit(True)), texts, likeness))
+    members = cohorts.onto_skewed(members, "cohort").withColumn("group", F.col("node"))
+    own = F.when(F.col("node") == F.col("anchor"), below(F.col("tiles"))).otherwise(F.array(_tile_among("tiles")))
+    seats = members.select("cohort", "node", F.explode(own).alias("task"), "group", F.lit(True).alias("left"))
+    roots = connected_components(_verify_tiles(seats, texts, likeness, spanning_links))
     if cohorts.rows.where("tiles > 1").isEmpty():
         return roots
 
-    split = materialize(to_roots(members.where("tiles > 1").withColumn("group", F.col("node")), "group", roots))
+    split = materialize(to_roots(members.where("tiles > 1"), "group", roots))
     loads = split.groupBy("cohort", "group").agg(F.sum("load").alias("load"))
     main = Lookup(loads.groupBy("cohort").agg(F.max(F.struct("load", "group"))["group"].alias("main")))
     split = main.onto_skewed(split, "cohort").withColumn("outside", F.col("group") != F.col("main"))
-    counts = split.groupBy("cohort").agg(
-        tiles_for(F.when(F.col("outside"), F.col("load"))).alias("outer_tiles"),
-        tiles_for(F.when(~F.col("outside"), F.col("load"))).alias("main_tiles"),
+    across = _verify_tiles(_tile_meetings(split, tile_members), texts, likeness, spanning_links)
+    return connected_components(across.union(roots.rows))
+
+
+def _tile_meetings(members: DataFrame, tile_members: int) -> DataFrame:
+    """Seats for tasks in which each tile of members that are `outside` meets itself and every other of its cohort."""
+    outside, load = F.col("outside"), F.col("load")
+    counts = members.groupBy("cohort").agg(
+        _tile_count(F.when(outside, load), tile_members).alias("outer_tiles"),
+        _tile_count(F.when(~outside, load), tile_members).alias("main_tiles"),
     )
-    main_tile = F.col("outer_tiles") + tile_among("main_tiles")
-    tile = F.when(F.col("outside"), tile_among("outer_tiles")).otherwise(main_tile)
-    met = F.explode(below(F.expr("outer_tiles + if(outside, main_tiles, 0)")))
-    meetings = Lookup(counts).onto_skewed(split, "cohort").withColumn("tile", tile).withColumn("met", met)
-    seats = meetings.selectExpr(
-        "cohort", "node", "sort_array(array(tile, met)) AS task", "group", "tile <= met AS left"
+    tile = F.when(outside, _tile_among("outer_tiles")).otherwise(F.col("outer_tiles") + _tile_among("main_tiles"))
+    return (
+        Lookup(counts)
+        .onto_skewed(members, "cohort")
+        .withColumn("tile", tile)
+        .withColumn("met", F.explode(below(F.expr("outer_tiles + if(outside, main_tiles, 0)"))))
+        .selectExpr("cohort", "node", "sort_array(array(tile, met)) AS task", "group", "tile <= met AS left")
     )
-    return connected_components(_verify_tiles(seats, texts, likeness).union(roots.rows))
 
 
-def _verify_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the groups of the nodes that share a cohort and a task."""
+def _tile_count(load: Column, tile_members: int) -> Column:
+    return F.ceil(F.coalesce(F.sum(load), F.lit(0)) / tile_members).cast("int")
+
+
+def _tile_among(tiles: str) -> Column:
+    return F.pmod(F.hash("cohort", "node"), F.col(tiles))
+
+
+def _verify_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness, find_links: Callable) -> DataFrame:
+    """Links (node, root) between the groups of the nodes that share a cohort and a task."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("left", "descending"), ("group", "ascending")])
-        before = tile["group"].to_numpy()
         sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
-        after = merge_linked(before, sets, np.count_nonzero(tile["left"].to_numpy()), likeness)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
+        links = find_links(tile["group"].to_numpy(), sets, np.count_nonzero(tile["left"].to_numpy()), likeness)
+        return pa.table({"node": links[:, 1], "root": links[:, 0]})
 
     tasks = seats.join(texts, "node").groupBy("cohort", "task")
     return tasks.applyInArrow(verify, "node bigint, root bigint")

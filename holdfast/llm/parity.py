@@ -68,13 +68,15 @@ def band_keys(shingles: np.ndarray, likeness: Likeness) -> Iterator[tuple[int, n
         yield slack, (cells[fullest] ^ scramble((fullest << 6 | band).astype(np.uint64))).view(np.int64)
 
 
-def merge_linked(groups: np.ndarray, sets: Sequence[np.ndarray], n_left: int, likeness: Likeness) -> np.ndarray:
-    """Give linked sets the lowest of their group numbers.
+def linked_pairs(
+    groups: np.ndarray, sets: Sequence[np.ndarray], n_left: int, likeness: Likeness
+) -> Iterator[tuple[int, int]]:
+    """The places of linked sets whose `groups` differ at the time.
 
-    The first `n_left` sets are held against the rest, or against each other if there is no rest. Pairs within one group
-    are skipped, and sketches of one-bit cells rule out most others before their sets are intersected.
+    The first `n_left` sets are held against the rest, or against each other if there is no rest. Sketches of one-bit
+    cells rule out most pairs before their sets are intersected.
     """
-    groups, sizes = groups.copy(), np.array([len(shingles) for shingles in sets])
+    sizes = np.array([len(shingles) for shingles in sets])
     n_bits = 64 * (1 + _BITS_PER_DIFFERENCE * likeness.most_differences(int(sizes.max())) // 64)
     sketches = np.stack([bit_sketch(shingles, n_bits) for shingles in sets])
     for one in range(n_left):
@@ -83,9 +85,21 @@ def merge_linked(groups: np.ndarray, sets: Sequence[np.ndarray], n_left: int, li
         distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         for other in others[likeness.allows(distances, sizes[others] + sizes[one])]:
             if groups[other] != groups[one] and _are_linked(sets[one], sets[other], likeness):
-                low, high = sorted((groups[one], groups[other]))
-                groups[groups == high] = low
-    return groups
+                yield one, other
+
+
+def all_links(groups: np.ndarray, sets: Sequence[np.ndarray], n_left: int, likeness: Likeness) -> np.ndarray:
+    """The lower and higher group number of each of the `linked_pairs`."""
+    return np.sort(groups[np.fromiter(linked_pairs(groups, sets, n_left, likeness), (np.intp, 2))])
+
+
+def spanning_links(groups: np.ndarray, sets: Sequence[np.ndarray], n_left: int, likeness: Likeness) -> np.ndarray:
+    """Just enough pairs of group numbers to connect what `all_links` does. Connected sets are never compared."""
+    merged = groups.copy()
+    for one, other in linked_pairs(merged, sets, n_left, likeness):
+        low, high = sorted((merged[one], merged[other]))
+        merged[merged == high] = low
+    return np.stack([merged, groups], axis=1)[merged != groups]
 
 
 def bit_sketch(shingles: np.ndarray, n_bits: int) -> np.ndarray:

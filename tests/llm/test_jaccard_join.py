@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.jaccard_join import duplicate_groups, one_per_group
+from holdfast.llm.jaccard_join import duplicate_groups, one_per_group, similar_pairs
 from holdfast.llm.parity import Likeness, band_keys, bit_sketch
 from holdfast.storage import small_table
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_clashes
@@ -34,14 +34,18 @@ def lowest_reachable(nodes, links):
     return lowest
 
 
-def grouped_by_hand(rows, likeness):
-    sets = {doc_id: shingles_by_hand(text, likeness.shingle_words) for doc_id, text in rows}
-    links = [
+def links_by_hand(sets, likeness):
+    return [
         (one, other)
-        for (one, a), (other, b) in combinations(sets.items(), 2)
+        for (one, a), (other, b) in combinations(sorted(sets.items()), 2)
         if a and b and 100 * len(a & b) >= likeness.min_percent * len(a | b)
     ]
-    return [(doc_id, len(sets[doc_id]), lowest) for doc_id, lowest in lowest_reachable(sets, links).items()]
+
+
+def grouped_by_hand(rows, likeness):
+    sets = {doc_id: shingles_by_hand(text, likeness.shingle_words) for doc_id, text in rows}
+    leaders = lowest_reachable(sets, links_by_hand(sets, likeness))
+    return [(doc_id, len(sets[doc_id]), leader) for doc_id, leader in leaders.items()]
 
 
 def hard_corpus():
@@ -68,6 +72,14 @@ def test_groups_are_those_of_all_pairs(request, session, likeness, tile_members)
     assert bag(found) == bag(grouped_by_hand(hard_corpus(), likeness))
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    pairs, membership = similar_pairs(documents(spark, hard_corpus()), tile_members=20)
+    sets = {doc_id: frozenset(shingles_by_hand(text, 5)) for doc_id, text in hard_corpus()}
+    representative = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    assert bag(pairs) == bag(links_by_hand({doc_id: sets[doc_id] for doc_id in representative.values()}, Likeness()))
+    assert bag(membership) == bag((doc_id, representative[shingles]) for doc_id, shingles in sets.items() if shingles)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([30, 80, 85, 100]), st.integers(0, 2**32))
 def test_sets_at_the_threshold_share_the_promised_keys(common, split, percent, seed):
