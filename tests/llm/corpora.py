@@ -5,14 +5,11 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.tables import TABLES
-
 Rows = Sequence[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
@@ -67,10 +64,3 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
-
-
-def duckdb_over_corpus(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-    return connection
