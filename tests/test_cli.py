@@ -34,7 +34,11 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
     run("features", "--version", "june", "--as-of", "2024-06-30")
     run("train", "--candidates", "random_forest", *SMALL_FOREST)
     run("score", "--threshold", "0.3")
-    run("overview")
+    run("overview", "--rebuild")
+    run("lookup", "nobody")
+    run("scenario", "Pro", "FinTech", "low", "high")
+    run("backfill", "2999-01-31", "--input", tiny_dir)
+    run("backtest", "2999-01-31", "--input", tiny_dir)
     run("export", "--risk", "high", "medium")
     run("answer", "--input", tiny_dir)
     run("drift", "--input", tiny_dir, "--baseline", "june", "--significance", "0.01")
@@ -42,7 +46,7 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
     store = run("retrain", "--input", tiny_dir, "--minimum-verdict", "no_drift", "--run-id", "weekly", *SMALL_FOREST)
 
     shown = capsys.readouterr().out
-    assert "v3_random_forest" in shown and "inserted" in shown
+    assert all(word in shown for word in ("v3_random_forest", "inserted", "nobody", "match_rank", "churned_count"))
     written = [
         "risk_scores.parquet",
         "snapshots/churn_features_june",
@@ -52,6 +56,7 @@ def test_a_store_goes_from_empty_to_scored_and_retrained(run, tiny_dir, capsys):
         "exports/customer_risk",
         "requests/responses",
         "reports/drift",
+        "reports/backtest",
         "streams/scoring/predictions",
         "models/weekly/model",
     ]
