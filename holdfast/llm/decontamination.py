@@ -2,7 +2,7 @@
 
 1. Every window of a document that is as long as some item gets a SimHash fingerprint of its words. Windows in which
    too few shingles occur anywhere in the benchmark could never pass step 3, so a Bloom filter spares them the work.
-2. Fingerprints are cut into four blocks. Two within the Hamming radius differ in some block by a quarter of it at
+2. Fingerprints are cut into five blocks. Two within the Hamming radius differ in some block by a fifth of it at
    most, so an index of each item block's close variants finds all of them by an equi-join.
 3. A candidate is a leak if the weighted Jaccard similarity of its shingles and the item's reaches the threshold.
 """
@@ -21,7 +21,7 @@ from holdfast.llm.tables import Lookup, beside_documents, identity, whole_text
 from holdfast.operators.ranking import keep_first
 from holdfast.storage import materialize
 
-BLOCKS, BLOCK_BITS = 4, 16
+BLOCKS, BLOCK_BITS = 5, 13
 MAX_FILTER_WORDS = 1 << 19
 FULL_WEIGHT = 1_000_000
 
@@ -34,19 +34,19 @@ _STRETCH = ["doc", "offset"]
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """`radius` is in bits. Replacing one word in forty moves a fingerprint by about 4, and a copy by none."""
+    """`radius` is in bits. A copy is 0 away, and one with a tenth of its words replaced about 9."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 14
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Per document and item in it: doc, item_id, and the similarity and first_word (from 0) of the best window.
 
     `benchmark` has item_id and text. Texts are compared by their `plain_words`. An item with fewer words than a
-    shingle, or a null one, matches nothing, and neither does a document that is shorter than the item. A shingle
-    weighs less the more items have it, so a template that items share is weak evidence.
+    shingle, or a null one, matches nothing. A window may overhang the end of its document, where it has no shingle of
+    the item. A shingle weighs less the more items have it, so a template that items share is weak evidence.
     """
     texts = benchmark.select(F.col("item_id").cast("bigint"), plain_words(whole_text()).alias("words"))
     items = materialize(
@@ -118,7 +118,13 @@ def _weighted_shingles(items: DataFrame, n_items: int, settings: LeakSettings) -
     rarity = F.log1p(n_items / F.count("*")) / math.log1p(max(n_items, 1))
     weights = counts.groupBy("shingle").agg(F.round(FULL_WEIGHT * rarity).cast("bigint").alias("weight"))
     item_weight = F.sum(F.col("weight") * F.col("count")).over(Window.partitionBy("item"))
-    return counts.join(weights, "shingle").withColumn("item_weight", item_weight).withColumnRenamed("count", "in_item")
+    return counts.join(weights, "shingle").select(
+        _term(), "item_id", "shingle", "weight", F.col("count").alias("in_item"), item_weight.alias("item_weight")
+    )
+
+
+def _term() -> Column:
+    return F.xxhash64("item", "shingle").alias("term")
 
 
 def _probed_bits(shingle: Column) -> list[Column]:
@@ -167,7 +173,8 @@ def _stretches(docs: DataFrame, bloom: list[int], lengths: list[int], settings:
         )
         return let(known, lambda flags: cut(words, flags))
 
-    found = docs.select(identity(), F.inline(let(plain_words(whole_text()), screen)))
+    overhang = constant([f" {at}" for at in range(int(step * (1 - settings.min_similarity)))], "array<string>")
+    found = docs.select(identity(), F.inline(let(F.concat(plain_words(whole_text()), overhang), screen)))
     return keep_first(found, _STRETCH, ["offset"])
 
 
@@ -239,7 +246,7 @@ def _similarities(candidates: DataFrame, terms: Lookup, settings: LeakSettings)
     words = F.slice("words", F.col("start") + 1, F.col("n_words"))
     shingle = F.explode(let(words, lambda window: _shingles(window, settings.shingle_words))).alias("shingle")
     shared = (
-        terms.onto(candidates.select(*pair, shingle), ["item", "shingle"])
+        terms.onto_skewed(candidates.select(*pair, shingle).select(*pair, _term()), "term")
         .groupBy(*pair, "item_id", "item_weight", "shingle", "weight", "in_item")
         .agg(F.count("*").alias("in_window"))
     )

@@ -76,7 +76,8 @@ def test_just_the_documents_that_quote_an_item_are_flagged(spark, data_dir):
 def test_odd_rows_stay_unless_they_leak(spark):
     item, long_item = prose(1, 30), prose(2, 400)
     items = [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "ka lo")]
-    leaky = [(None, item), (7, item), (7, item), (8, f"{prose(3, 20_000)} {long_item}")]
+    leaky = [(None, item), (6, item.rsplit(" ", 2)[0]), (7, item), (7, item)]
+    leaky += [(8, f"{prose(3, 20_000)} {long_item}")]
     docs = with_clashes(documents(spark, odd_rows() + leaky))
     kept = without_leaks(docs, with_clashes(documents(spark, items, "item_id")))
     assert kept.dtypes == docs.dtypes and bag(kept) == bag(with_clashes(documents(spark, odd_rows())))
