@@ -17,10 +17,12 @@ def connected_components(links: DataFrame) -> Lookup:
     links = materialize(links)
     while True:
         roots = Lookup(links.groupBy("node").agg(F.min("root").alias("root")))
-        while not roots.onto_skewed(roots.rows.select(F.col("root").alias("node")), "node", "left_semi").isEmpty():
+        while _has_chains(roots):
             roots = Lookup(to_roots(roots.rows, "root", roots))
-        ends = to_roots(to_roots(links, "node", roots), "root", roots).where("node != root")
-        crossing = materialize(ends.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
+        # The links keep their own ends until both joins are done, as those are what a hub's rows are salted by.
+        ends = to_roots(to_roots(links.selectExpr("*", "node AS a", "root AS b"), "a", roots), "b", roots)
+        crossing = ends.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        crossing = materialize(crossing.distinct())
         if crossing.isEmpty():
             return roots
         links = crossing.union(roots.rows)
@@ -30,3 +32,8 @@ def to_roots(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
     """Replace the nodes in a column by their roots."""
     found = roots.onto_skewed(rows, column, "left", node=column, root="_root")
     return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+
+
+def _has_chains(roots: Lookup) -> bool:
+    targets = roots.rows.select(F.col("root").alias("node")).distinct()
+    return not roots.onto(targets, "node", "left_semi").isEmpty()
