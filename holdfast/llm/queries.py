@@ -78,15 +78,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its expected grade from 0 (junk) to 2 (clean), how likely it is no junk, and whether it is kept."""
     docs = _documents(spark, data_dir)
-    return quality_classifier.grade_documents(docs, grader_for(docs, data_dir), min_grade=READABLE_BUT_TOXIC)
+    return quality_classifier.grade_documents(docs, quality_grader(spark, data_dir), min_grade=READABLE_BUT_TOXIC)
 
 
-def grader_for(docs: DataFrame, data_dir: str) -> OrdinalModel:
+def quality_grader(spark: SparkSession, data_dir: str) -> OrdinalModel:
     """A model of the three grades that the labels `quality` and `toxic` give together."""
     readable = F.when(F.col("toxic") > 0, READABLE_BUT_TOXIC).otherwise(CLEAN)
     grade = F.when(F.col("quality") > 0, readable).when(F.isnotnull("quality"), JUNK)
-    ratings = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return quality_classifier.fit_grader(docs, ratings)
+    ratings = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return quality_classifier.fit_grader(_documents(spark, data_dir), ratings)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

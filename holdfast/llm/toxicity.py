@@ -63,11 +63,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
     model = NeighbourVote(vocabulary, _inverse_frequencies(bags, vocabulary), labelled, settings)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = lru_cache(maxsize=50_000)(model.judge)
+        classify = lru_cache(maxsize=50_000)(model.classify)
         evidence = pa.struct({"example_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()})
         for batch in batches:
             rows = zip(batch["terms"].to_pylist(), batch["n_words"].to_pylist())
-            verdicts = [judge(model.vector(terms, n_words)) for terms, n_words in rows]
+            verdicts = [classify(model.vector(terms, n_words)) for terms, n_words in rows]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -111,7 +111,7 @@ class NeighbourVote:
         norm = math.hypot(*weights.values())
         return tuple((term, weight / norm) for term, weight in weights.items())
 
-    def judge(self, vector: tuple) -> Verdict:
+    def classify(self, vector: tuple) -> Verdict:
         entries, cosines = self._index.search(dict(vector), self._settings.neighbours)
         vote = self._vote(cosines, self._toxic[entries], self._sizes[entries])
         calibrated = len(self._calibration.grades) == 2
