@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages of `holdfast.llm`.
 
-Each stage takes a session, the documents that the stage before kept, and the folder that holds `labels` and
-`benchmark`. All but the last return the columns they were given. Nulls, repeated rows, extra columns and empty tables
-are treated as `holdfast.llm` describes.
+Each stage takes a session, the documents that the stage before kept, and the folder of input tables. All but the
+last return the columns they were given. Nulls, repeated rows, extra columns and empty tables are treated as
+`holdfast.llm` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,14 @@ from holdfast.llm.decontamination import without_leaks
 from holdfast.llm.jaccard_join import one_per_group
 from holdfast.llm.line_dedup import without_repeated_runs
 from holdfast.llm.quality_classifier import keep_good
-from holdfast.llm.queries import READABLE_BUT_TOXIC, grader_for, packing_plan
+from holdfast.llm.queries import READABLE_BUT_TOXIC, packing_plan, quality_grader
 from holdfast.llm.tables import read_corpus_table
 from holdfast.storage import staged
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier takes for readable text. Without labels, all stay."""
-    return keep_good(docs, grader_for(docs, sf_dir), min_grade=READABLE_BUT_TOXIC)
+    """Keep what is readable to a classifier of the folder's labelled documents. Without labels, all stay."""
+    return keep_good(docs, quality_grader(spark, sf_dir), min_grade=READABLE_BUT_TOXIC)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
