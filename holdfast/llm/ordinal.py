@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 _HISTORY = 10
+_CELLS_PER_STEP = 1 << 19
 
 
 class SparseRows(NamedTuple):
@@ -17,7 +18,14 @@ class SparseRows(NamedTuple):
     n_rows: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        product = np.zeros(self.n_rows)
+        for start in range(0, len(self.values), _CELLS_PER_STEP):
+            some = slice(start, start + _CELLS_PER_STEP)
+            product += np.bincount(self.rows[some], self.values[some] * weights[self.columns[some]], self.n_rows)
+        return product
+
+    def transposed(self, n_columns: int) -> "SparseRows":
+        return SparseRows(self.columns, self.rows, self.values, n_columns)
 
 
 class OrdinalModel(NamedTuple):
@@ -40,8 +48,6 @@ def fit_ordinal(
     weights, n_cuts = np.zeros(n_columns), len(levels) - 1
     if n_cuts < 1:
         return OrdinalModel(weights, np.zeros(0), levels)
-    occurs = np.bincount(features.columns, minlength=n_columns) > 0
-    used = features._replace(columns=(np.cumsum(occurs) - 1)[features.columns])
     everyone = np.arange(len(ranks))
 
     def thresholds(free: np.ndarray) -> np.ndarray:
@@ -50,21 +56,20 @@ def fit_ordinal(
 
     def loss(free: np.ndarray) -> tuple[float, np.ndarray]:
         own = free[n_cuts:]
-        tails = _tails(used.times(own), thresholds(free))
+        tails = _tails(features.times(own), thresholds(free))
         reach, exceed = tails[everyone, ranks], tails[everyone, ranks + 1]
         likelihood = np.maximum(reach - exceed, 1e-300)
         by_cut = np.bincount(ranks, reach * (1 - reach) / likelihood, n_cuts + 1)[1:]
         by_cut -= np.bincount(ranks, exceed * (1 - exceed) / likelihood, n_cuts + 1)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * [1, *np.exp(free[1:n_cuts])]
-        by_weight = np.bincount(used.columns, used.values * (reach + exceed - 1)[used.rows], len(own))
+        by_weight = features.transposed(n_columns).times(reach + exceed - 1)
         value = penalty * np.sum(own * own) / 2 - np.log(likelihood).sum()
         return value, np.concatenate([by_step, by_weight + penalty * own])
 
     shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     cuts = np.log(shares / (1 - shares))
-    best = _minimize(loss, np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(occurs.sum())]), max_iterations)
-    weights[occurs] = best[n_cuts:]
-    return OrdinalModel(weights, thresholds(best), levels)
+    best = _minimize(loss, np.concatenate([cuts[:1], np.log(np.diff(cuts)), weights]), max_iterations)
+    return OrdinalModel(best[n_cuts:], thresholds(best), levels)
 
 
 def _tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import edges, hash_strings, scramble, split_words, text_slices
 from holdfast.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from holdfast.llm.tables import labelled_sample, whole_text
+from holdfast.storage import materialize
 
 HASH_BITS = 18
 MAX_EXAMPLES = 10_000
@@ -35,10 +36,10 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAM
             )
 
     sample = labelled_sample(docs, ratings, "grade", max_examples)
-    table = sample.mapInArrow(vectors, "doc_id bigint, label int, columns array<int>, values array<float>").toArrow()
-    table = table.sort_by("doc_id").combine_chunks()
+    examples = sample.mapInArrow(vectors, "doc_id bigint, label int, columns array<int>, values array<float>")
+    table = materialize(examples).orderBy("doc_id").toArrow().combine_chunks()
     features = SparseRows(
-        np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy()),
+        np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["columns"]).to_numpy()),
         pc.list_flatten(table["columns"]).to_numpy(),
         pc.list_flatten(table["values"]).to_numpy(),
         len(table),
