@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
-from holdfast.llm.expressions import below, let, named, plain_words, section
+from holdfast.llm.expressions import below, let, named, plain_words, section, spread
 from holdfast.llm.tables import Lookup, beside_documents, identity, whole_text
 from holdfast.operators.ranking import keep_first
 from holdfast.storage import materialize
@@ -174,7 +174,7 @@ def _stretches(docs: DataFrame, bloom: list[int], lengths: list[int], settings:
         return let(known, lambda flags: cut(words, flags))
 
     overhang = constant([f" {at}" for at in range(int(step * (1 - settings.min_similarity)))], "array<string>")
-    found = docs.select(identity(), F.inline(let(F.concat(plain_words(whole_text()), overhang), screen)))
+    found = spread(docs, let(F.concat(plain_words(whole_text()), overhang), screen), doc=identity())
     return keep_first(found, _STRETCH, ["offset"])
 
 

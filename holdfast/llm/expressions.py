@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,11 @@ def plain_words(text: Column) -> Column:
 
 def named(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def spread(rows: DataFrame, structs: Column, **shared: Column) -> DataFrame:
+    """A row for each of an array of structs, beside the `shared` values of its input row.
+
+    Those are computed first. Next to a generator, Spark would copy their inputs, such as a whole text, into every row.
+    """
+    return rows.select(F.inline(F.array(named(**shared, structs=structs)))).select(*shared, F.inline("structs"))

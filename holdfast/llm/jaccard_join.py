@@ -119,7 +119,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _cohorts(sketches: DataFrame) -> DataFrame:
     """Rows of cohort, node and its load in a tile, such that every linked pair is together in some cohort."""
     bands = sketches.select("node", "n_shingles", "slack", F.posexplode("keys").alias("band", "own_keys"))
-    bands = bands.withColumn("slack", F.col("slack")[F.col("band")])
+    bands = bands.withColumn("sure", F.size("own_keys") - F.col("slack")[F.col("band")])
     unshared = (
         bands.select("node", "band", F.explode("own_keys").alias("key"))
         .groupBy("key")
@@ -135,7 +135,7 @@ def _cohorts(sketches: DataFrame) -> DataFrame:
         "node",
         "band",
         (1 + F.col("n_shingles") / SHINGLES_PER_MEMBER).cast("int").alias("load"),
-        (F.size("own_keys") - F.col("slack")).alias("sure"),
+        "sure",
         F.explode("own_keys").alias("key"),
     )
     buckets = postings.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("cohort"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.expressions import below, let, named, section
+from holdfast.llm.expressions import below, let, named, section, spread
 from holdfast.llm.tables import Lookup, beside_documents, identity, whole_text
 from holdfast.storage import materialize
 
@@ -55,7 +55,7 @@ def without_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> Da
 def repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     """Per document that has any: doc, the numbers (from 0) of the `removed` lines, and whether it is `emptied`."""
     profiles = materialize(docs.select(identity(), _hashed_lines(whole_text()).alias("lines")))
-    anchors = profiles.select("doc", F.size("lines").alias("n_lines"), F.inline(_winnow(F.col("lines"), least)))
+    anchors = spread(profiles, _winnow(F.col("lines"), least), doc=F.col("doc"), n_lines=F.size("lines"))
     shared = Lookup(anchors.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     runs = materialize(
         shared.onto_skewed(anchors, "fingerprint")

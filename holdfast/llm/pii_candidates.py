@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.expressions import let, named
+from holdfast.llm.expressions import let, named, spread
 from holdfast.llm.tables import identity
 
 KINDS = ["email", "ip", "card", "phone", "iban", "national_id", "birth_date"]
@@ -126,11 +126,9 @@ def propose_spans(docs: DataFrame) -> DataFrame:
         F.when(text.rlike(needs), joined([matches(*own) for own in enumerate(GENERATORS) if own[1].needs == needs]))
         for needs in dict.fromkeys(generator.needs for generator in GENERATORS)
     ]
-    # The identity travels inside the array, or it would be computed again from the whole text for every match.
-    found = docs.select(F.inline(F.array(named(doc=identity(), matches=joined(by_need)))))
     so_far = Window.partitionBy("doc", "generator").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        found.select("doc", F.inline("matches"))
+        spread(docs, joined(by_need), doc=identity())
         .distinct()
         .withColumn("end", F.sum(F.col("skipped") + F.length("value")).over(so_far))
         .withColumn("valid", _by_generator(lambda generator: generator.is_valid(F.col("value"))))

@@ -31,7 +31,7 @@ def test_winnowing_deletes_what_an_exhaustive_search_does(cluster_like, least):
 
 
 def test_odd_rows_stay_while_copies_shrink_or_go(spark):
-    passage, many_lines = prose(1, 50), "\n".join(f"line {at}" for at in range(20_000))
+    passage, many_lines = prose(1, 50), "\n".join(f"line {at}" for at in range(60_000))
     stay = [*odd_rows(), (1, passage), (4, many_lines)]
     docs = with_clashes(documents(spark, [*stay, (2, f"own\n{passage}"), (3, f"\n{passage}"), (None, many_lines)]))
     kept = without_repeated_runs(docs)
