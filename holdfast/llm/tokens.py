@@ -13,7 +13,7 @@ from holdfast.llm.batches import binary_runs, edges
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_CALL = 4 << 20
-MAX_CACHE_BYTES = 64 << 20
+MAX_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 500
 _PROBE = " It's 12 345  New York,\n\n é ü \t of the (x) 'll . U.S.A., e.g... ok?! 日本 語 "
 
@@ -40,6 +40,8 @@ class TextEncoder:
         if "encoder" not in shared:
             shared["encoder"] = WordCachingTokenizer(shared["definition"])
         ids, ends = shared["encoder"].encode(texts)
+        # The cache is copied as it grows, and Arrow would hold on to the memory of all earlier copies.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, ends, self._end_id).astype(ID_TYPE, copy=False), np.diff(ends, prepend=0) + 1
 
 
