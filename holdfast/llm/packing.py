@@ -1,21 +1,22 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-Pieces are range-sorted once, longest first, and are known by their rank from then on. Each superstep
+Waiting pieces and the gaps of open sequences stand in one line. Each superstep
 
-1. opens sequences for the longest waiting pieces, if no gap can take them;
-2. range-sorts the gaps, which ranks the gaps of each size;
-3. sweeps down both orders, so that each piece claims its successor: the smallest unclaimed gap that holds it;
-4. lets every gap take the pieces that its rank entitles it to, and shrink by their length.
+1. range-sorts the line, largest first and gaps before pieces of their size, which gives every entry a rank;
+2. sweeps down it, so that each piece claims its successor: the smallest unclaimed gap that holds it. Of pieces that
+   want the same gap, the lowest rank gets it and the others move on to the next;
+3. opens sequences for the longest pieces, if no gap can take them;
+4. shrinks every gap by the pieces that claimed it, and sets aside the sequences that no waiting piece fits.
 
-Pieces or gaps of one size are interchangeable, so each range partition hands the sweep only its count per size: in
-all, one number for each size and partition boundary. Pieces and sequences stay on the executors, and any number of
-them may share a size.
+Pieces meet their gaps on the executors. The driver only adds up how many entries each range partition has of each
+size, as in any distributed running total, so any number of pieces or gaps may share a size.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
 from holdfast.llm.batches import binary_runs, edges, places_within, text_slices
-from holdfast.llm.expressions import named
 from holdfast.llm.tables import whole_text
 from holdfast.llm.tokens import TEXT_BYTES_PER_CALL, TextEncoder
-from holdfast.storage import empty_table, materialize
+from holdfast.storage import materialize
 
-_SEQUENCE = {"sequence_id": "bigint", "gap": "bigint", "ranks": "array<bigint>"}
-_DEALS = "array<array<struct<first_rank: bigint, dealt: bigint, each: bigint, first_sequence: bigint>>>"
-_CLAIMS = "array<struct<slot: bigint, count: bigint, rank: bigint, length: bigint>>"
-_OFFERS = f"array<struct<first_rank: bigint, slots: bigint, claims: {_CLAIMS}>>"
+
+class _Run(NamedTuple):
+    """The pieces, or the gaps, of one size. They stand together in the line."""
+
+    size: int
+    is_gap: bool
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -69,16 +71,18 @@ def pack(pieces: DataFrame, capacity: int, ties: Sequence[str] = ("doc_id", "pie
     Other lengths are refused. Equal lengths are placed in the order of the columns `ties`, so the result does not
     depend on the cluster. All other columns are carried along, apart from any that have the two new names.
     """
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length.alias("length"))
+    size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
+    rows = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"), size.alias("size"), F.lit(False).alias("is_gap")
+    )
     # Stored first, because a range sort reads its input twice.
-    ranked, counts = _range_sort(materialize(rows), "length", [F.col("row")[name] for name in ties])
-    if 0 in counts:
+    ranked, counts = line_up(materialize(rows), [F.col("row")[name] for name in ties])
+    if _Run(0, False) in counts:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
-    sequences = _best_fit(ranked.select("rank", "length"), _Waiting(counts), capacity)
-    places = sequences.select("sequence_id", F.explode("ranks").alias("rank"))
+    line = ranked.selectExpr("rank AS id", "size", "is_gap", "array(rank) AS members", "rank")
+    places = _best_fit(line, counts, capacity).selectExpr("id AS sequence_id", "explode(members) AS rank")
     so_far = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("length").over(so_far) - F.col("length")
+    offset = F.sum("size").over(so_far) - F.col("size")
     return ranked.join(places, "rank").select("row.*", "sequence_id", offset.alias("offset"))
 
 
@@ -93,136 +97,103 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-class _Waiting:
-    """The pieces without a place. Those of one length leave in rank order, so two numbers describe them."""
-
-    def __init__(self, counts: dict[int, int]):
-        self.counts = dict(sorted(counts.items(), reverse=True))
-        self._next_rank = _first_ranks(self.counts)
-
-    def take(self, length: int, count: int) -> int:
-        """Remove that many pieces, and return the rank of the first."""
-        self._next_rank[length] += count
-        self.counts[length] -= count
-        if not self.counts[length]:
-            del self.counts[length]
-        return self._next_rank[length] - count
-
-
-def _range_sort(rows: DataFrame, size: str, ties: list[Column | str]) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with their `rank` from 0, largest first, and how many have each size."""
-    ordered = rows.orderBy(F.desc(size), *ties)
-    placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+def line_up(entries: DataFrame, ties: Sequence[Column | str]) -> tuple[DataFrame, dict[_Run, int]]:
+    """Range-sort rows of `size` and `is_gap`: each with its `rank` from 0, and the count of each run in that order."""
+    ordered = entries.orderBy(F.desc("size"), F.desc("is_gap"), *ties)
+    placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}))
     counts, shifts, before = Counter(), {}, 0
-    runs = placed.groupBy("part", size).agg(F.min("id").alias("id"), F.count("*")).collect()
-    for part, own_size, first_id, count in sorted(runs, key=lambda run: run["id"]):
-        shifts.setdefault(part, before - first_id)
-        counts[own_size] += count
+    runs = placed.groupBy("part", "size", "is_gap").agg(F.min("at").alias("at"), F.count("*")).collect()
+    for part, size, is_gap, first, count in sorted(runs, key=lambda run: run["at"]):
+        shifts.setdefault(part, before - first)
+        counts[_Run(size, is_gap)] += count
         before += count
-    rank = F.col("id") + _looked_up(shifts, "array<bigint>", "part")
-    return placed.select(*rows.columns, rank.alias("rank")), counts
-
+    rank = F.col("at") + _looked_up(shifts, "bigint", F.col("part"))
+    return placed.select(*entries.columns, rank.alias("rank")), counts
 
-def _looked_up(table: dict[int, object], kind: str, key: str) -> Column:
-    return F.get(constant([table.get(at) for at in range(max(table, default=0) + 1)], kind), F.col(key).cast("int"))
 
+def sweep(line: DataFrame, counts: dict[_Run, int]) -> DataFrame:
+    """The entries of `line_up`, each piece with the rank of its `successor` among the gaps, or null if none is left.
 
-def _first_ranks(counts: dict[int, int]) -> dict[int, int]:
-    """The rank at which each size starts when the largest come first."""
-    sizes = sorted(counts, reverse=True)
-    return dict(zip(sizes, accumulate((counts[size] for size in sizes), initial=0)))
+    A gap has one slot for each time that it holds the longest piece, and at least one. Going down the line, slots
+    pile up on a stack and each piece takes the top one. The stack's height is a running total, so every entry knows
+    its `level` without seeing the others, and a piece's slot is the entry just before it on that level. A level has
+    at most one entry of each run, which bounds the windows. Slots below the `floor`, which the stack never comes
+    down to again, are not spelled out.
+    """
+    longest = max(run.size for run in counts if not run.is_gap)
+    steps = [max(1, run.size // longest) if run.is_gap else -1 for run in counts]
+    first_ranks = list(accumulate(counts.values(), initial=0))
+    heights = list(accumulate((step * count for step, count in zip(steps, counts.values())), initial=0))
+    floors = list(accumulate(reversed(heights), min))[::-1]
+    totals = {
+        run: {"first_rank": first_ranks[at], "height": heights[at], "step": steps[at], "floor": floors[at + 1]}
+        for at, run in enumerate(counts)
+    }
+    own = _of_run(totals, "struct<first_rank: bigint, height: bigint, step: bigint, floor: bigint>")
+    previous = F.lag("rank").over(Window.partitionBy("level").orderBy("rank"))
+    return (
+        line.select(F.struct("*").alias("entry"), "rank", F.inline(F.array(own)))
+        .withColumn("height", F.expr("height + (rank - first_rank) * step"))
+        .withColumn("top", F.expr("greatest(height, height + step)"))
+        .withColumn("level", F.expr("explode(sequence(least(top, greatest(height, floor) + 1), top))"))
+        .selectExpr("if(level = top, entry, NULL) AS entry", "level", "rank")
+        .withColumn("successor", F.when(~F.col("entry.is_gap"), previous))
+        .where(F.isnotnull("entry"))
+        .select("entry.*", "successor")
+    )
 
 
-def _best_fit(pieces: DataFrame, waiting: _Waiting, capacity: int) -> DataFrame:
-    """Every sequence with the ranks of its pieces."""
-    unfilled, finished, widest_gap = empty_table(pieces.sparkSession, _SEQUENCE), [], 0
-    while waiting.counts:
-        if deals := _deal_longest(waiting, widest_gap, capacity):
-            unfilled = unfilled.unionByName(_open_sequences(pieces, deals, capacity))
-        if not waiting.counts:
-            break
-        gaps, counts = _range_sort(unfilled, "gap", ["sequence_id"])
-        shortest = min(waiting.counts)
-        finished.append(gaps.where(F.col("gap") < shortest).drop("rank"))
-        offers, widest_gap = _sweep({gap: count for gap, count in counts.items() if gap >= shortest}, waiting)
-        unfilled = _fill_gaps(gaps.where(F.col("gap") >= shortest), offers)
-    return reduce(DataFrame.unionByName, finished, unfilled)
+def _best_fit(line: DataFrame, counts: dict[_Run, int], capacity: int) -> DataFrame:
+    """Run supersteps until no piece waits. Returns each sequence's `id`, and the ids of its pieces as `members`."""
+    finished = []
+    while lengths := [run.size for run in counts if not run.is_gap]:
+        in_play = F.col("size") >= min(lengths)
+        finished.append(line.where(~in_play))
+        claims = sweep(line.where(in_play), counts).withColumn("opener", _opener(counts, capacity))
+        line, counts = line_up(_settle(claims, capacity), ["id"])
+    return reduce(DataFrame.unionByName, finished, line)
 
 
-def _deal_longest(waiting: _Waiting, widest_gap: int, capacity: int) -> dict[int, list[dict]]:
-    """Deal the pieces that fit no gap to new sequences, down to half the longest; the rest wait for the new gaps.
+def _opener(counts: dict[_Run, int], capacity: int) -> Column:
+    """For the pieces that go to a new sequence, the rank of its first piece.
 
-    A sequence takes the next pieces in rank order, as many as would fit if all were as long as its first. Per length,
-    a deal says from which rank on it holds, and how many pieces were dealt since `first_sequence`, `each` at a time.
+    They are those that fit no gap, down to half the longest; the rest wait for the new gaps. A sequence takes the
+    next pieces in rank order, as many as would fit if all were as long as its first.
     """
-    shortest = max(widest_gap, max(waiting.counts) // 2) + 1
-    deals, each, dealt, first_sequence = defaultdict(list), 1, 0, 0
-    for length in [length for length in waiting.counts if length >= shortest]:
-        while length in waiting.counts:
-            vacant = -dealt % each
-            count = min(waiting.counts[length], vacant or waiting.counts[length])
-            rank = waiting.take(length, count)
-            if not vacant:
-                each, dealt, first_sequence = capacity // length, 0, rank
-            deals[length].append({"first_rank": rank, "dealt": dealt, "each": each, "first_sequence": first_sequence})
-            dealt += count
-    return deals
-
-
-def _open_sequences(pieces: DataFrame, deals: dict[int, list[dict]], capacity: int) -> DataFrame:
-    begun = F.filter(_looked_up(deals, _DEALS, "length"), lambda deal: deal["first_rank"] <= F.col("rank"))
-    return (
-        pieces.select("*", F.inline(F.slice(begun, -1, 1)))
-        .groupBy(F.expr("first_sequence + (dealt + rank - first_rank) div each").alias("sequence_id"))
-        .agg((capacity - F.sum("length")).alias("gap"), F.collect_list("rank").alias("ranks"))
+    too_short = max(run.size if run.is_gap else run.size // 2 for run in counts)
+    openers, last, following, end = {}, 0, 0, 0
+    for run in (run for run in counts if run.size > too_short):
+        openers[run] = {"last": last, "following": following}
+        end += counts[run]
+        if following < end:
+            each = capacity // run.size
+            last = end - 1 - (end - 1 - following) % each
+            following = last + each
+    own, rank = _of_run(openers, "struct<last: bigint, following: bigint>"), F.col("rank")
+    behind = (rank - own["following"]) % F.floor(capacity / F.col("size"))
+    return F.when(rank < own["following"], own["last"]).otherwise(rank - behind)
+
+
+def _settle(claims: DataFrame, capacity: int) -> DataFrame:
+    """The next line: pieces merge into the sequence that they claimed or opened, and the others stay as they are."""
+    is_gap, size = F.col("is_gap"), F.col("size")
+    room = F.max(F.when(is_gap, size).when(F.isnotnull("opener"), capacity))
+    tokens = F.sum(F.when(is_gap, 0).otherwise(size))
+    merged = claims.groupBy(F.coalesce("successor", "opener", "rank").alias("host")).agg(
+        F.min("id").alias("id"),
+        F.coalesce(room - tokens, tokens).alias("size"),
+        room.isNotNull().alias("is_gap"),
+        F.flatten(F.collect_list("members")).alias("members"),
     )
+    return merged.drop("host")
 
 
-def _sweep(gaps: dict[int, int], waiting: _Waiting) -> tuple[dict[int, dict], int]:
-    """Match waiting pieces, longest first, to their successors among the gaps.
+def _of_run(table: dict[_Run, dict], kind: str) -> Column:
+    """What a table holds for each entry's run, or null."""
+    numbered = {2 * run.size + run.is_gap: value for run, value in table.items()}
+    return _looked_up(numbered, kind, 2 * F.col("size") + F.col("is_gap").cast("int"))
 
-    A gap has one slot for each time that it holds the longest piece, and at least one. Where pieces outnumber the
-    slots of their successor, the higher ranks move on to the next larger size. Returns which pieces claim which
-    slots of each size, and the widest gap that will be left.
-    """
-    longest = max(waiting.counts)
-    slots = {gap: max(1, gap // longest) for gap in gaps}
-    claims, claimed, successors, widest_left = defaultdict(list), Counter(), [], {gap: gap for gap in gaps}
-    for size in sorted({*gaps, *waiting.counts}, reverse=True):
-        if size in gaps:
-            successors.append(size)
-        while successors and size in waiting.counts:
-            gap = successors[-1]
-            free = gaps[gap] * slots[gap] - claimed[gap]
-            count = min(waiting.counts[size], free)
-            rank = waiting.take(size, count)
-            claims[gap].append({"slot": claimed[gap], "count": count, "rank": rank, "length": size})
-            claimed[gap] += count
-            # The last gap of a size gets the shortest pieces, and so stays the widest.
-            widest_left[gap] -= size * min(count, max(0, slots[gap] - (free - count)))
-            if count == free:
-                successors.pop()
-    ranks = _first_ranks(gaps)
-    offers = {gap: {"first_rank": ranks[gap], "slots": slots[gap], "claims": claims[gap]} for gap in gaps}
-    return offers, max(widest_left.values(), default=0)
-
-
-def _fill_gaps(gaps: DataFrame, offers: dict[int, dict]) -> DataFrame:
-    """Give each gap the pieces that claimed its slots."""
-    own_slot = (F.col("rank") - F.col("first_rank")) * F.col("slots")
-
-    def share(claim: Column) -> Column:
-        start = F.greatest(own_slot - claim["slot"], F.lit(0))
-        stop = F.least(own_slot + F.col("slots") - claim["slot"], claim["count"])
-        tokens = (stop - start) * claim["length"]
-        return named(first=claim["rank"] + start, last=claim["rank"] + stop - 1, tokens=tokens)
 
-    return (
-        gaps.select("*", F.inline(F.array(_looked_up(offers, _OFFERS, "gap"))))
-        .withColumn("shares", F.filter(F.transform("claims", share), lambda taken: taken["tokens"] > 0))
-        .selectExpr(
-            "sequence_id",
-            "aggregate(shares, gap, (rest, taken) -> rest - taken.tokens) AS gap",
-            "concat(ranks, flatten(transform(shares, taken -> sequence(taken.first, taken.last)))) AS ranks",
-        )
-    )
+def _looked_up(table: dict[int, object], kind: str, key: Column) -> Column:
+    values = constant([table.get(at) for at in range(max(table, default=0) + 1)], f"array<{kind}>")
+    return F.get(values, key.cast("int"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from holdfast.llm.packing import assemble_sequences, pack, token_pieces
+from holdfast.llm.packing import assemble_sequences, line_up, pack, sweep, token_pieces
 from holdfast.llm.queries import SEQUENCE_TOKENS, packed_sequences, packing_plan
 from holdfast.llm.tokens import tokenizer_file
 from holdfast.storage import small_table
@@ -77,6 +77,20 @@ def test_a_piece_takes_the_tightest_gap_on_any_cluster(spark, cluster_like):
     assert bag(packed) == bag(again) and packed.first()["rank"] == "rank"
 
 
+@pytest.mark.parametrize("gap_share", [0.1, 0.4, 0.8])
+def test_the_sweep_over_partitions_gives_each_piece_the_gap_that_one_stack_would(cluster_like, gap_share):
+    draw = random.Random(gap_share)
+    kinds = [draw.random() < gap_share for _ in range(600)]
+    rows = [(at, draw.randint(1, 64 if is_gap else 20), is_gap) for at, is_gap in enumerate(kinds)]
+    longest = max(size for _, size, is_gap in rows if not is_gap)
+    stack, wanted = [], []
+    for rank, (at, size, is_gap) in enumerate(sorted(rows, key=lambda row: (-row[1], not row[2], row[0]))):
+        stack += [rank] * max(1, size // longest) * is_gap
+        wanted.append((at, rank, stack.pop() if stack and not is_gap else None))
+    entries = small_table(cluster_like, rows, {"id": "bigint", "size": "bigint", "is_gap": "boolean"})
+    assert bag(sweep(*line_up(entries.repartition(3), ["id"])).select("id", "rank", "successor")) == bag(wanted)
+
+
 def test_odd_rows_come_back_whole_from_the_assembled_sequences(spark):
     pieces = token_pieces(with_clashes(documents(spark, odd_rows())), tokenizer_file(VOCABULARY), 1, 512)
     packed = pack(pieces, 512)
