@@ -4,12 +4,14 @@ import binascii
 import bz2
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 # Percent escapes; \u, \x and HTML number escapes; full-width forms, also as UTF-8 bytes; invisible characters.
 _ESCAPE = re.compile(
@@ -23,14 +25,19 @@ _ESCAPE_START = re.compile(r"[%\\&\xbc\xbd\x80\u200b-\u200d\u2060\ufeff\uff01-\u
 # Either base64 alphabet. Lines of 64 or more characters may continue on the next line, as in mail and PEM files.
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{64})\r?\n[\w+/-]+)*+={0,2}", re.ASCII)
 _TO_STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
+_WINDOW_BYTES = 128 << 20
 # The first bytes of each compressed format, and its reader.
-_COMPRESSED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+_COMPRESSED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04")
 _FORMATS = {
     "\x1f": ("gzip", lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
     "\x78": ("zlib", zlib.decompressobj),
     "B": ("bzip2", bz2.BZ2Decompressor),
-    "\xfd": ("xz", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
+    "\xfd": ("xz", lambda: lzma.LZMADecompressor(memlimit=_WINDOW_BYTES)),
+    "\x28": ("zstd", lambda: _ZstdFrame()),
+    "P": ("zip", lambda: _ZipMember()),
 }
+# A zip member's header, with the lengths of the name and the extra field that follow it.
+_ZIP_HEADER = "<26xHH"
 _FEED_BYTES = 256
 _READABLE = re.compile(r"[\x20-\x7e]{12}")
 
@@ -52,6 +59,46 @@ class Layer(NamedTuple):
         return int(self.starts[start]), int(self.ends[end - 1])
 
 
+class _Reader:
+    """Gives a format the interface of the standard library's decompressors."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    @property
+    def eof(self) -> bool:
+        return self._stream.eof
+
+    @property
+    def unused_data(self) -> bytes:
+        return self._stream.unused_data
+
+
+class _ZstdFrame(_Reader):
+    """The library takes no output limit, but one feed cannot unpack to more than about 8 MB."""
+
+    def __init__(self):
+        super().__init__(zstandard.ZstdDecompressor(max_window_size=_WINDOW_BYTES).decompressobj())
+
+    def decompress(self, feed: bytes, max_length: int) -> bytes:
+        return self._stream.decompress(feed)[:max_length]
+
+
+class _ZipMember(_Reader):
+    """One deflated file of an archive. Stored files need no reader, as they are in plain sight."""
+
+    def __init__(self):
+        super().__init__(zlib.decompressobj(-zlib.MAX_WBITS))
+        self._header_left = None
+
+    def decompress(self, feed: bytes, max_length: int) -> bytes:
+        if self._header_left is None:
+            self._header_left = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, feed))
+        content = feed[self._header_left :]
+        self._header_left -= len(feed) - len(content)
+        return self._stream.decompress(content, max_length)
+
+
 def inner_layers(layer: Layer, max_chars: int) -> Iterator[Layer]:
     """Everything that one more decoding step reveals. A decompressed layer stops just beyond `max_chars`."""
     if _ESCAPE_START.search(layer.text):
@@ -112,7 +159,7 @@ def _decompressed(layer: Layer, max_chars: int) -> Iterator[Layer]:
             feed = layer.text[end : end + _FEED_BYTES].encode("latin-1", "replace")
             try:
                 content += reader.decompress(feed, max_chars + 1 - len(content))
-            except (zlib.error, lzma.LZMAError, OSError):
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, struct.error, OSError):
                 break
             end += len(feed) - len(reader.unused_data)
         if content:
