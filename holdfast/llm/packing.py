@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
 from holdfast.llm.batches import binary_runs, edges, places_within, text_slices
+from holdfast.llm.expressions import let
 from holdfast.llm.tables import whole_text
 from holdfast.llm.tokens import TEXT_BYTES_PER_CALL, TextEncoder
 from holdfast.storage import materialize
@@ -155,23 +156,40 @@ def _best_fit(line: DataFrame, counts: dict[_Run, int], capacity: int) -> DataFr
 
 
 def _opener(counts: dict[_Run, int], capacity: int) -> Column:
-    """For the pieces that go to a new sequence, the rank of its first piece.
+    """For the pieces that go to a new sequence unless they claim a gap, the rank of its first piece.
 
-    They are those that fit no gap, down to half the longest; the rest wait for the new gaps. A sequence takes the
-    next pieces in rank order, as many as would fit if all were as long as its first.
+    They are those that fit no gap, down to half the longest; the rest wait for the new gaps. All go at once if that
+    opens no more sequences than their tokens need beyond the room in the gaps, as no further step could do better.
     """
-    too_short = max(run.size if run.is_gap else run.size // 2 for run in counts)
-    openers, last, following, end = {}, 0, 0, 0
-    for run in (run for run in counts if run.size > too_short):
+    shortest = min(run.size for run in counts if not run.is_gap)
+    surplus = sum(run.size * (-n if run.is_gap else n) for run, n in counts.items() if run.size >= shortest)
+    openers, n_opened = _deal(counts, capacity)
+    if n_opened > -(-surplus // capacity):
+        too_short = max(run.size if run.is_gap else run.size // 2 for run in counts)
+        openers, _ = _deal({run: n for run, n in counts.items() if run.size > too_short}, capacity)
+
+    def first_piece(own: Column) -> Column:
+        behind = (F.col("rank") - own["following"]) % F.expr(f"{capacity} div size")
+        return F.when(F.col("rank") < own["following"], own["last"]).otherwise(F.col("rank") - behind)
+
+    return let(_of_run(openers, "struct<last: bigint, following: bigint>"), first_piece)
+
+
+def _deal(counts: dict[_Run, int], capacity: int) -> tuple[dict[_Run, dict], int]:
+    """Per run of pieces, the ranks that open the `last` sequence before it and the `following`; and how many open.
+
+    A sequence takes the next pieces in rank order, as many as would fit if all were as long as its first.
+    """
+    openers, n_opened, last, following, end = {}, 0, 0, 0, 0
+    for run, count in counts.items():
+        end += count
+        if run.is_gap:
+            following += count
+            continue
         openers[run] = {"last": last, "following": following}
-        end += counts[run]
-        if following < end:
-            each = capacity // run.size
-            last = end - 1 - (end - 1 - following) % each
-            following = last + each
-    own, rank = _of_run(openers, "struct<last: bigint, following: bigint>"), F.col("rank")
-    behind = (rank - own["following"]) % F.floor(capacity / F.col("size"))
-    return F.when(rank < own["following"], own["last"]).otherwise(rank - behind)
+        if firsts := range(following, end, capacity // run.size):
+            n_opened, last, following = n_opened + len(firsts), firsts[-1], firsts[-1] + firsts.step
+    return openers, n_opened
 
 
 def _settle(claims: DataFrame, capacity: int) -> DataFrame:
