@@ -1,38 +1,43 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-Pieces are range-sorted once, longest first, and are known by their rank from then on. Each superstep
-
-1. opens sequences for the longest waiting pieces, if no gap can take them;
-2. range-sorts the gaps, which ranks the gaps of each size;
-3. sweeps down both orders, so that each piece claims its successor: the smallest unclaimed gap that holds it;
-4. lets every gap take the pieces that its rank entitles it to, and shrink by their length.
-
-Pieces or gaps of one size are interchangeable, so each range partition hands the sweep only its count per size: in
-all, one number for each size and partition boundary. Pieces and sequences stay on the executors, and any number of
-them may share a size.
+Pieces are ranked once, longest first, and a sequence is known by the rank of its first piece. Each superstep admits
+the next class of lengths, down to half of the last, and then
+
+1. range-sorts the waiting pieces and the gaps together, largest first;
+2. sweeps down that order in all partitions at once, with a running total that a gap raises and a piece lowers. Free
+   tokens thus pile up as on a stack, and a piece stands at the same `level` as its successor: the smallest gap that
+   holds it and is not used up by longer pieces;
+3. brings each band of levels to one task, where conflicts go by rank: the first piece gets the gap, the next the
+   tightest one that is then left in the band, and one that finds none waits for the next superstep;
+4. stores the shrunken gaps, with those of the sequences opened by pieces that met an empty stack.
+
+Only one sum per partition is collected. The items of one size cross a band only once, so a band's rows are
+bounded by its width and the capacity, however many pieces share a length.
 """
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import constant
 from holdfast.llm.batches import binary_runs, edges, places_within, text_slices
-from holdfast.llm.expressions import named
 from holdfast.llm.tables import whole_text
 from holdfast.llm.tokens import TEXT_BYTES_PER_CALL, TextEncoder
-from holdfast.storage import empty_table, materialize
+from holdfast.operators.ranking import rank_all
+from holdfast.schemas import ddl
+from holdfast.storage import empty_table, materialize, staged
 
-_SEQUENCE = {"sequence_id": "bigint", "gap": "bigint", "ranks": "array<bigint>"}
-_DEALS = "array<array<struct<first_rank: bigint, dealt: bigint, each: bigint, first_sequence: bigint>>>"
-_CLAIMS = "array<struct<slot: bigint, count: bigint, rank: bigint, length: bigint>>"
-_OFFERS = f"array<struct<first_rank: bigint, slots: bigint, claims: {_CLAIMS}>>"
+BAND_SEQUENCES = 128
+# After so many halvings of the capacity, all shorter pieces are admitted together.
+_LENGTH_CLASSES = 7
+# An item is a waiting piece, or the gap of the sequence that has its rank.
+_ITEM = {"size": "bigint", "is_piece": "boolean", "rank": "bigint"}
+_PLACE = {"rank": "bigint", "sequence_id": "bigint", "offset": "bigint"}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -63,23 +68,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, ties: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, ties: Sequence[str] = ("doc_id", "piece"), band_sequences: int = BAND_SEQUENCES
+) -> DataFrame:
     """Add `sequence_id` and `offset` (gapless from 0) to rows whose `length` is 1 to `capacity`.
 
-    Other lengths are refused. Equal lengths are placed in the order of the columns `ties`, so the result does not
-    depend on the cluster. All other columns are carried along, apart from any that have the two new names.
+    Other lengths, and null ones, are refused. Equal lengths are placed in the order of the columns `ties`, so the
+    result does not depend on the cluster. All other columns are carried along, apart from any that have the two new
+    names. A band is as wide as `band_sequences` empty sequences; wider ones settle more conflicts per superstep.
     """
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length.alias("length"))
+    size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), size.alias("size"))
     # Stored first, because a range sort reads its input twice.
-    ranked, counts = _range_sort(materialize(rows), "length", [F.col("row")[name] for name in ties])
-    if 0 in counts:
-        raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
-    sequences = _best_fit(ranked.select("rank", "length"), _Waiting(counts), capacity)
-    places = sequences.select("sequence_id", F.explode("ranks").alias("rank"))
-    so_far = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("length").over(so_far) - F.col("length")
-    return ranked.join(places, "rank").select("row.*", "sequence_id", offset.alias("offset"))
+    ranked = rank_all(materialize(rows), [F.desc("size"), *[F.col("row")[name] for name in ties]], "rank")
+    items = staged(ranked.select("size", F.lit(True).alias("is_piece"), "rank"), "pieces")
+    places = _best_fit(items, capacity, band_sequences * capacity)
+    return ranked.join(places.hint("merge"), "rank").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -93,136 +97,87 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-class _Waiting:
-    """The pieces without a place. Those of one length leave in rank order, so two numbers describe them."""
-
-    def __init__(self, counts: dict[int, int]):
-        self.counts = dict(sorted(counts.items(), reverse=True))
-        self._next_rank = _first_ranks(self.counts)
-
-    def take(self, length: int, count: int) -> int:
-        """Remove that many pieces, and return the rank of the first."""
-        self._next_rank[length] += count
-        self.counts[length] -= count
-        if not self.counts[length]:
-            del self.counts[length]
-        return self._next_rank[length] - count
-
-
-def _range_sort(rows: DataFrame, size: str, ties: list[Column | str]) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with their `rank` from 0, largest first, and how many have each size."""
-    ordered = rows.orderBy(F.desc(size), *ties)
-    placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-    counts, shifts, before = Counter(), {}, 0
-    runs = placed.groupBy("part", size).agg(F.min("id").alias("id"), F.count("*")).collect()
-    for part, own_size, first_id, count in sorted(runs, key=lambda run: run["id"]):
-        shifts.setdefault(part, before - first_id)
-        counts[own_size] += count
-        before += count
-    rank = F.col("id") + _looked_up(shifts, "array<bigint>", "part")
-    return placed.select(*rows.columns, rank.alias("rank")), counts
-
-
-def _looked_up(table: dict[int, object], kind: str, key: str) -> Column:
-    return F.get(constant([table.get(at) for at in range(max(table, default=0) + 1)], kind), F.col(key).cast("int"))
-
-
-def _first_ranks(counts: dict[int, int]) -> dict[int, int]:
-    """The rank at which each size starts when the largest come first."""
-    sizes = sorted(counts, reverse=True)
-    return dict(zip(sizes, accumulate((counts[size] for size in sizes), initial=0)))
-
-
-def _best_fit(pieces: DataFrame, waiting: _Waiting, capacity: int) -> DataFrame:
-    """Every sequence with the ranks of its pieces."""
-    unfilled, finished, widest_gap = empty_table(pieces.sparkSession, _SEQUENCE), [], 0
-    while waiting.counts:
-        if deals := _deal_longest(waiting, widest_gap, capacity):
-            unfilled = unfilled.unionByName(_open_sequences(pieces, deals, capacity))
-        if not waiting.counts:
-            break
-        gaps, counts = _range_sort(unfilled, "gap", ["sequence_id"])
-        shortest = min(waiting.counts)
-        finished.append(gaps.where(F.col("gap") < shortest).drop("rank"))
-        offers, widest_gap = _sweep({gap: count for gap, count in counts.items() if gap >= shortest}, waiting)
-        unfilled = _fill_gaps(gaps.where(F.col("gap") >= shortest), offers)
-    return reduce(DataFrame.unionByName, finished, unfilled)
-
-
-def _deal_longest(waiting: _Waiting, widest_gap: int, capacity: int) -> dict[int, list[dict]]:
-    """Deal the pieces that fit no gap to new sequences, down to half the longest; the rest wait for the new gaps.
-
-    A sequence takes the next pieces in rank order, as many as would fit if all were as long as its first. Per length,
-    a deal says from which rank on it holds, and how many pieces were dealt since `first_sequence`, `each` at a time.
-    """
-    shortest = max(widest_gap, max(waiting.counts) // 2) + 1
-    deals, each, dealt, first_sequence = defaultdict(list), 1, 0, 0
-    for length in [length for length in waiting.counts if length >= shortest]:
-        while length in waiting.counts:
-            vacant = -dealt % each
-            count = min(waiting.counts[length], vacant or waiting.counts[length])
-            rank = waiting.take(length, count)
-            if not vacant:
-                each, dealt, first_sequence = capacity // length, 0, rank
-            deals[length].append({"first_rank": rank, "dealt": dealt, "each": each, "first_sequence": first_sequence})
-            dealt += count
-    return deals
-
-
-def _open_sequences(pieces: DataFrame, deals: dict[int, list[dict]], capacity: int) -> DataFrame:
-    begun = F.filter(_looked_up(deals, _DEALS, "length"), lambda deal: deal["first_rank"] <= F.col("rank"))
-    return (
-        pieces.select("*", F.inline(F.slice(begun, -1, 1)))
-        .groupBy(F.expr("first_sequence + (dealt + rank - first_rank) div each").alias("sequence_id"))
-        .agg((capacity - F.sum("length")).alias("gap"), F.collect_list("rank").alias("ranks"))
-    )
-
-
-def _sweep(gaps: dict[int, int], waiting: _Waiting) -> tuple[dict[int, dict], int]:
-    """Match waiting pieces, longest first, to their successors among the gaps.
-
-    A gap has one slot for each time that it holds the longest piece, and at least one. Where pieces outnumber the
-    slots of their successor, the higher ranks move on to the next larger size. Returns which pieces claim which
-    slots of each size, and the widest gap that will be left.
-    """
-    longest = max(waiting.counts)
-    slots = {gap: max(1, gap // longest) for gap in gaps}
-    claims, claimed, successors, widest_left = defaultdict(list), Counter(), [], {gap: gap for gap in gaps}
-    for size in sorted({*gaps, *waiting.counts}, reverse=True):
-        if size in gaps:
-            successors.append(size)
-        while successors and size in waiting.counts:
-            gap = successors[-1]
-            free = gaps[gap] * slots[gap] - claimed[gap]
-            count = min(waiting.counts[size], free)
-            rank = waiting.take(size, count)
-            claims[gap].append({"slot": claimed[gap], "count": count, "rank": rank, "length": size})
-            claimed[gap] += count
-            # The last gap of a size gets the shortest pieces, and so stays the widest.
-            widest_left[gap] -= size * min(count, max(0, slots[gap] - (free - count)))
-            if count == free:
-                successors.pop()
-    ranks = _first_ranks(gaps)
-    offers = {gap: {"first_rank": ranks[gap], "slots": slots[gap], "claims": claims[gap]} for gap in gaps}
-    return offers, max(widest_left.values(), default=0)
-
-
-def _fill_gaps(gaps: DataFrame, offers: dict[int, dict]) -> DataFrame:
-    """Give each gap the pieces that claimed its slots."""
-    own_slot = (F.col("rank") - F.col("first_rank")) * F.col("slots")
-
-    def share(claim: Column) -> Column:
-        start = F.greatest(own_slot - claim["slot"], F.lit(0))
-        stop = F.least(own_slot + F.col("slots") - claim["slot"], claim["count"])
-        tokens = (stop - start) * claim["length"]
-        return named(first=claim["rank"] + start, last=claim["rank"] + stop - 1, tokens=tokens)
-
-    return (
-        gaps.select("*", F.inline(F.array(_looked_up(offers, _OFFERS, "gap"))))
-        .withColumn("shares", F.filter(F.transform("claims", share), lambda taken: taken["tokens"] > 0))
-        .selectExpr(
-            "sequence_id",
-            "aggregate(shares, gap, (rest, taken) -> rest - taken.tokens) AS gap",
-            "concat(ranks, flatten(transform(shares, taken -> sequence(taken.first, taken.last)))) AS ranks",
-        )
-    )
+def with_levels(items: DataFrame) -> DataFrame:
+    """Add to each item the `level` of its top token: the gaps' sizes up to it, less those of the pieces before it."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            rises = batch["rise"].to_numpy()
+            yield batch.append_column("level", pa.array(total + np.cumsum(rises) - np.minimum(rises, 0)))
+            total += rises.sum()
+
+    ordered = items.orderBy(F.desc("size"), "is_piece", "rank").selectExpr(*_ITEM, "if(is_piece, -size, size) AS rise")
+    swept = ordered.mapInArrow(sweep, f"{ddl(_ITEM)}, rise bigint, level bigint")
+    swept = staged(swept.withColumn("part", F.spark_partition_id()), "sweep")
+    totals = dict(swept.groupBy("part").sum("rise").collect())
+    carries = list(accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0))
+    return swept.select(*_ITEM, (F.col("level") + constant(carries, "array<bigint>")[F.col("part")]).alias("level"))
+
+
+def _best_fit(items: DataFrame, capacity: int, band_tokens: int) -> DataFrame:
+    """The place of every rank. Each superstep places the longest waiting piece, so the loop ends."""
+    places = empty_table(items.sparkSession, _PLACE)
+    classes = ((capacity >> halvings) + 1 for halvings in range(1, _LENGTH_CLASSES + 1))
+    while True:
+        shortest, longest = items.where("is_piece").agg(F.min("size"), F.max("size")).first()
+        if longest is None:
+            return places
+        if shortest == 0:
+            raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
+        admitted = F.col("size") >= max(shortest, next((least for least in classes if least <= longest), 1))
+        bands = with_levels(items.where(admitted)).withColumn("band", F.floor((F.col("level") - 1) / band_tokens))
+        settled = bands.groupBy("band").applyInArrow(lambda band: _settle(band, capacity), ddl(_ITEM | _PLACE))
+        settled = staged(settled, "superstep")
+        places = places.union(settled.where(F.isnotnull("offset")).select(*_PLACE))
+        items = items.where(~admitted).union(settled.where(F.isnull("offset")).select(*_ITEM))
+
+
+class _Gaps:
+    """The sequences of one band that have room, by how much."""
+
+    def __init__(self):
+        self._sizes, self._sequences = [], {}
+
+    def __iter__(self) -> Iterator[tuple[int, int]]:
+        return ((size, sequence) for size in self._sizes for sequence in self._sequences[size])
+
+    def add(self, size: int, sequence: int) -> None:
+        if size in self._sequences:
+            self._sequences[size].append(sequence)
+        elif size:
+            insort(self._sizes, size)
+            self._sequences[size] = [sequence]
+
+    def take_successor(self, length: int) -> tuple[int, int] | None:
+        """Remove the smallest gap that holds `length` tokens, and return its size and sequence."""
+        at = bisect_left(self._sizes, length)
+        if at == len(self._sizes):
+            return None
+        size = self._sizes[at]
+        sequence = self._sequences[size].pop()
+        if not self._sequences[size]:
+            del self._sequences[size], self._sizes[at]
+        return size, sequence
+
+
+def _settle(band: pa.Table, capacity: int) -> pa.Table:
+    """A band's pieces, with a place unless they must wait, and the gaps that they leave."""
+    band = band.sort_by([("size", "descending"), ("is_piece", "ascending"), ("rank", "ascending")])
+    gaps, rows, bottom = _Gaps(), [], 0
+    for size, is_piece, rank, level in zip(*(band[name].to_numpy().tolist() for name in (*_ITEM, "level"))):
+        if not is_piece:
+            gaps.add(size, rank)
+            continue
+        # A piece that takes the total to a new low has used up every gap before it.
+        new_sequence = (capacity, rank) if level - size < bottom else None
+        bottom = min(bottom, level - size)
+        if won := gaps.take_successor(size) or new_sequence:
+            room, sequence = won
+            gaps.add(room - size, sequence)
+            rows.append((size, True, rank, sequence, capacity - room))
+        else:
+            rows.append((size, True, rank, None, None))
+    rows += [(size, False, sequence, None, None) for size, sequence in gaps]
+    fields = {name: pa.bool_() if kind == "boolean" else pa.int64() for name, kind in (_ITEM | _PLACE).items()}
+    return pa.table(dict(zip(fields, zip(*rows))), pa.schema(fields))

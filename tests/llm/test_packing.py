@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from holdfast.llm.packing import assemble_sequences, pack, token_pieces
+from holdfast.llm.packing import assemble_sequences, pack, token_pieces, with_levels
 from holdfast.llm.queries import SEQUENCE_TOKENS, packed_sequences, packing_plan
 from holdfast.llm.tokens import tokenizer_file
 from holdfast.storage import small_table
@@ -77,6 +77,25 @@ def test_a_piece_takes_the_tightest_gap_on_any_cluster(spark, cluster_like):
     assert bag(packed) == bag(again) and packed.first()["rank"] == "rank"
 
 
+def test_levels_run_on_across_partitions(cluster_like):
+    draw = random.Random(5)
+    items = [(draw.choice([9, draw.randint(1, 30)]), draw.random() < 0.5, rank) for rank in range(600)]
+    expected, total = {}, 0
+    for size, is_piece, rank in sorted(items, key=lambda item: (-item[0], *item[1:])):
+        after = total - size if is_piece else total + size
+        expected[rank], total = max(total, after), after
+    table = small_table(cluster_like, items, {"size": "bigint", "is_piece": "boolean", "rank": "bigint"})
+    assert {row.rank: row.level for row in with_levels(table).collect()} == expected
+
+
+def test_pieces_that_lose_in_narrow_bands_are_placed_later_and_alike_on_any_cluster(spark, cluster_like):
+    lengths = [33] * 60 + [17] * 90 + [random.Random(at).randint(9, 16) for at in range(60)]
+    packed, again = (pack(pieces_of(session, lengths), 64, band_sequences=2) for session in (spark, cluster_like))
+    assert sorted((row.doc_id, row.length) for row in packed.collect()) == list(enumerate(lengths))
+    assert count_sound_sequences(packed.collect(), 64) <= 1.1 * sequential_best_fit(lengths, 64)
+    assert bag(packed) == bag(again)
+
+
 def test_odd_rows_come_back_whole_from_the_assembled_sequences(spark):
     pieces = token_pieces(with_clashes(documents(spark, odd_rows())), tokenizer_file(VOCABULARY), 1, 512)
     packed = pack(pieces, 512)
