@@ -1,47 +1,93 @@
 """Exact top-k search by dot product in a block-max inverted index (Ding and Suel, 2011)."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
+from holdfast.llm.batches import edges
+from holdfast.llm.ordinal import SparseRows
+
 Vector = Mapping[int, float]
+Matches = tuple[np.ndarray, np.ndarray]
+
+# Both affect only speed and memory.
+_COMMON_SHARE = 0.06
+_QUERIES_PER_STEP = 128
 
 
 class BlockMaxIndex:
-    """Sparse non-negative vectors, as posting lists that are cut into blocks of entries with a maximum each.
+    """Sparse non-negative vectors as posting lists. The long lists are cut into blocks of entries with a maximum each.
 
+    The short lists of rare terms are always read whole. `SparseRows` must hold their cells in the order of the rows.
     Blocks prune best when similar vectors are given next to each other.
     """
 
-    def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 256):
-        lists = defaultdict(dict)
-        for entry, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                lists[term, entry // block_size][entry % block_size] = weight
-        self._block_size = block_size
-        self._postings = {key: (np.array(list(found)), np.array(list(found.values()))) for key, found in lists.items()}
-        self._maxima = np.zeros((n_terms, -(-len(vectors) // block_size)))
-        for key, (_, weights) in self._postings.items():
-            self._maxima[key] = weights.max()
-
-    def search(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k entries with the highest positive products, and those products at 12 places. Earlier entries win ties.
-
-        Blocks are opened in the order of their upper bounds, until none can reach the k-th best product.
+    def __init__(self, vectors: Sequence[Vector] | SparseRows, n_terms: int, block_size: int = 256):
+        entries, terms, weights, n_entries = vectors if isinstance(vectors, SparseRows) else _sparse(vectors)
+        order, lengths = np.argsort(terms, kind="stable"), np.bincount(terms, minlength=n_terms)
+        self._starts, self._entries, self._weights = edges(lengths), entries[order], weights[order]
+        common = np.flatnonzero(lengths > _COMMON_SHARE * n_entries)
+        self._slots = np.full(n_terms, -1, np.int32)
+        self._slots[common] = np.arange(len(common))
+        self._blocks = np.zeros((-(-n_entries // block_size), len(common), block_size))
+        for slot, term in enumerate(common):
+            own = slice(self._starts[term], self._starts[term + 1])
+            self._blocks[self._entries[own] // block_size, slot, self._entries[own] % block_size] = self._weights[own]
+        self._maxima = self._blocks.max(axis=2).T
+
+    def search(self, query: Vector, k: int) -> Matches:
+        """The k entries with the highest positive products, and the products at 12 places. Earlier entries win ties."""
+        return next(self.search_all(_sparse([query]), k))
+
+    def search_all(self, queries: SparseRows, k: int, least: float = 0.0) -> Iterator[Matches]:
+        """`search` for each query, among the products that reach `least`.
+
+        A block is opened only for the queries whose upper bound there reaches a product that k entries are sure of.
         """
-        bounds = np.array(list(query.values())) @ self._maxima[list(query)]
-        entries, products = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or (len(products) == k and bounds[block] < products[-1] - 1e-9):
-                break
-            sums = np.zeros(self._block_size)
-            for term, weight in query.items():
-                if posting := self._postings.get((term, block)):
-                    sums[posting[0]] += weight * posting[1]
-            places = np.flatnonzero(sums)
-            entries = np.concatenate([entries, block * self._block_size + places])
-            products = np.concatenate([products, sums[places].round(12)])
-            best = np.lexsort((entries, -products))[:k]
-            entries, products = entries[best], products[best]
-        return entries, products
+        n_blocks, n_common, block_size = self._blocks.shape
+        bounds = edges(np.bincount(queries.rows, minlength=queries.n_rows))
+        room = np.empty((min(_QUERIES_PER_STEP, queries.n_rows), n_blocks, block_size))
+        for first in range(0, queries.n_rows, _QUERIES_PER_STEP):
+            size = min(_QUERIES_PER_STEP, queries.n_rows - first)
+            sums, common = room[:size], np.zeros((size, n_common))
+            for at in range(size):
+                own = slice(bounds[first + at], bounds[first + at + 1])
+                terms, weights = queries.columns[own], queries.values[own]
+                slots = self._slots[terms]
+                rare = slots < 0
+                common[at, slots[~rare]] = weights[~rare]
+                sums[at] = self._products(terms[rare], weights[rare])
+            peaks = sums.max(axis=2)
+            hopeful = peaks + common @ self._maxima >= _sure_product(peaks, k, least)[:, None]
+            for block in range(n_blocks):
+                opened = slice(None) if hopeful[:, block].all() else hopeful[:, block]
+                sums[opened, block] += common[opened] @ self._blocks[block]
+            for own, floor in zip(sums.reshape(size, -1), _sure_product(sums.max(axis=2), k, least)):
+                entries = np.flatnonzero(own > floor)
+                products = own[entries].round(12)
+                best = np.argsort(-products, kind="stable")[:k]
+                yield entries[best], products[best]
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every entry's product over these terms, by block."""
+        n_blocks, _, block_size = self._blocks.shape
+        stops = self._starts[terms + 1]
+        lengths = stops - self._starts[terms]
+        places = np.repeat(stops - np.cumsum(lengths), lengths)
+        places += np.arange(len(places))
+        parts = np.repeat(weights, lengths)
+        parts *= self._weights.take(places)
+        return np.bincount(self._entries.take(places), parts, n_blocks * block_size).reshape(n_blocks, block_size)
+
+
+def _sure_product(peaks: np.ndarray, k: int, least: float) -> np.ndarray:
+    """Per query, just under what a result must reach: `least`, and the k-th highest of the blocks' best products."""
+    kth = np.partition(peaks, -k, axis=1)[:, -k] if k <= peaks.shape[1] else np.zeros(len(peaks))
+    return np.maximum(np.maximum(kth, least) - 1e-9, 0)
+
+
+def _sparse(vectors: Sequence[Vector]) -> SparseRows:
+    rows = np.array([row for row, vector in enumerate(vectors) for _ in vector], np.int32)
+    terms = np.array([term for vector in vectors for term in vector], np.int32)
+    weights = np.array([weight for vector in vectors for weight in vector.values()], np.float64)
+    return SparseRows(rows, terms, weights, len(vectors))

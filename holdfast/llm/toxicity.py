@@ -1,181 +1,332 @@
 """Scoring toxicity by the labelled examples that are nearest in TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words the nearest examples would be those on the same subject. The
-vocabulary is therefore learnt from the examples: it holds the words that set toxic ones apart, and all other words
-count as one more term. Inverse document frequencies come from the whole corpus.
+Every word is a term of its own, with its inverse document frequency in the whole corpus. Abuse is a few words in a
+long text, so at equal weights the nearest examples would be those on the same subject. Only the telling words, which
+set toxic examples apart, therefore have their full weight, and all others are scaled down.
+
+A word that no example has adds to a text's length but to no product. Such words stay on the executors, where a join
+gives them their idf after the search, so the index does not grow with the corpus.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.block_max import BlockMaxIndex
-from holdfast.llm.expressions import let, named, plain_words
+from holdfast.llm.batches import edges
+from holdfast.llm.block_max import BlockMaxIndex, Matches
+from holdfast.llm.expressions import plain_words
 from holdfast.llm.ordinal import SparseRows, fit_ordinal
-from holdfast.llm.tables import labelled_sample, whole_text
-from holdfast.operators.ranking import keep_first, top_per_group
-from holdfast.storage import materialize
+from holdfast.llm.tables import Lookup, labelled_sample, whole_text
+from holdfast.operators.skew import salted_join
+from holdfast.storage import materialize, staged
 
-OTHER_WORDS = 0
-_OTHER_WORDS_IDF = 0.5
-_REASONS_PER_EXAMPLE = 3
+_OTHER_WORDS_WEIGHT = 0.2
 _NEAREST_DISTANCE = 0.05
+_NEAR_COPY_COSINE = 0.7
+_ROWS_PER_STEP = 2_000
+_EXAMPLES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """`max_examples` and `max_terms` bound the index. A word needs a chi-squared of `min_association` to be a term."""
+    """`max_examples` bounds the index. A word needs a chi-squared of `min_association` to have its full weight."""
 
     neighbours: int = 15
     evidence: int = 3
     max_examples: int = 20_000
-    max_terms: int = 5_000
     min_association: float = 12.0
 
 
-class Verdict(NamedTuple):
-    score: float
-    evidence: list[dict]
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> DataFrame:
-    """Per row: doc_id, a calibrated score from 0 to 1, the `terms` found, and the nearest examples as evidence.
+    """Per row: doc_id, a calibrated score from 0 to 1, the telling `terms` found, and the nearest examples as evidence.
 
     `labels` has doc_id and toxic (0 or 1); all of it may be learnt from, so leave out what is held out. A score depends
-    on the text alone. A null or empty text is scored as one without any term, and without labels every score is 0.
+    on the text alone. A text that shares no word with any example, such as a null or empty one, has no evidence and
+    takes the examples' toxic share as its vote. Without labels every score is 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", settings.max_examples)
-    examples = sample.select("doc_id", (F.col("label") > 0).alias("toxic"), plain_words(F.col("text")).alias("words"))
-    examples = materialize(keep_first(examples, [F.xxhash64("words"), "toxic"], ["doc_id"]))
-    vocabulary = _telling_words(examples, settings)
-
-    bags = docs.select(F.col("doc_id").cast("bigint"), F.inline(F.array(_bag(plain_words(whole_text()), vocabulary))))
-    bags = materialize(bags)
-    labelled = examples.select("doc_id", "toxic", F.inline(F.array(_bag(F.col("words"), vocabulary)))).collect()
-    model = NeighbourVote(vocabulary, _inverse_frequencies(bags, vocabulary), labelled, settings)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classify = lru_cache(maxsize=50_000)(model.classify)
-        evidence = pa.struct({"example_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()})
-        for batch in batches:
-            rows = zip(batch["terms"].to_pylist(), batch["n_words"].to_pylist())
-            verdicts = [classify(model.vector(terms, n_words)) for terms, n_words in rows]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "score": pa.array([verdict.score for verdict in verdicts], pa.float64()),
-                    "terms": batch["terms"],
-                    "evidence": pa.array([verdict.evidence for verdict in verdicts], pa.list_(evidence)),
-                }
-            )
-
-    scored = bags.mapInArrow(
-        score,
+    texts = docs.select(F.col("doc_id").cast("bigint"), plain_words(whole_text()).alias("words"))
+    frequencies = DocumentFrequencies(texts)
+    index, vote = _learn(_distinct_examples(docs, labels, settings), frequencies, settings)
+
+    matches = _matches(texts, index, settings.neighbours).withColumn("row", F.monotonically_increasing_id())
+    return _with_cosines(staged(matches, "matches"), frequencies).mapInArrow(
+        lambda batches: map(vote.classify, batches),
         "doc_id bigint, score double, terms array<string>,"
         "evidence array<struct<example_id: bigint, similarity: double, toxic_share: double>>",
     )
-    return scored.withColumn("terms", F.array_distinct("terms"))
+
+
+class DocumentFrequencies:
+    """How many documents have each word. Most words are in just one, which need not be stored."""
+
+    def __init__(self, texts: DataFrame):
+        words = texts.select(F.explode(F.array_distinct("words")).alias("word"))
+        self._repeated = staged(words.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1"), "words")
+        self._n_texts = texts.count()
+
+    def with_idf(self, rows: DataFrame, skewed: bool = False) -> DataFrame:
+        """The rows with the smoothed `idf` of their `word`. They are `skewed` if many may have the same word."""
+        counts = self._repeated
+        joined = salted_join(rows, counts, "word", "left") if skewed else rows.join(counts, "word", "left")
+        idf = 1 + F.log((1 + self._n_texts) / (1 + F.coalesce("holders", F.lit(1))))
+        return joined.select(*rows.columns, idf.alias("idf"))
+
+
+class Recipe:
+    """Unpickles as `build(*parts)`. A broadcast of it holds just the compressed parts, and each worker builds once."""
+
+    def __init__(self, build: Callable, *parts):
+        sink = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(sink, "zstd") as stream:
+            pickle.dump((build, parts), stream, protocol=5)
+        self._packed = sink.getvalue().to_pybytes()
+
+    def __reduce__(self):
+        return Recipe._follow, (self._packed,)
+
+    @staticmethod
+    def _follow(packed: bytes):
+        build, parts = pickle.load(pa.CompressedInputStream(pa.BufferReader(packed), "zstd"))
+        return build(*parts)
+
+
+class ExampleIndex:
+    """The examples' unit vectors over all their words: (1 + log count) times the word's weight."""
+
+    def __init__(self, vocabulary: pa.Array, weights: np.ndarray, telling: np.ndarray, bags: SparseRows):
+        self._vocabulary, self._weights, self._telling = vocabulary, weights, telling
+        self._index = BlockMaxIndex(self._unit_vectors(bags), len(vocabulary))
+
+    def match(self, batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Per text: its telling terms, its cosines and squared length over the examples' words, and its other words."""
+        words, owners = _flattened(batch["words"])
+        terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
+        known = terms >= 0
+        bags = _bags(owners[known], terms[known], len(batch))
+        entries, cosines = zip(*self._index.search_all(self._unit_vectors(bags), k))
+        telling = np.flatnonzero(known)[self._telling[terms[known]]]
+        others = pc.dictionary_encode(words.filter(~known))
+        rest = _bags(owners[~known], others.indices.to_numpy(), len(batch))
+        unknown = pa.StructArray.from_arrays([others.dictionary.take(rest.columns), rest.values], ["word", "count"])
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "terms": _lists(words.take(telling), owners[telling], len(batch)),
+                "entries": pa.array(entries, pa.list_(pa.int64())),
+                "cosines": pa.array(cosines, pa.list_(pa.float64())),
+                "known_square": _squares(self._vectors(bags)),
+                "unknown": _lists(unknown, rest.rows, len(batch)),
+            }
+        )
+
+    def _vectors(self, bags: SparseRows) -> SparseRows:
+        return bags._replace(values=(1 + np.log(bags.values)) * self._weights[bags.columns])
+
+    def _unit_vectors(self, bags: SparseRows) -> SparseRows:
+        vectors = self._vectors(bags)
+        np.divide(vectors.values, np.sqrt(_squares(vectors))[vectors.rows], out=vectors.values)
+        return vectors
 
 
 class NeighbourVote:
-    """The examples' index, and the calibration of their votes. Examples with one vector share one entry."""
-
-    def __init__(self, vocabulary: list[str], idf: list[float], examples: list[Row], settings: NeighbourSettings):
-        self._terms = {word: term for term, word in enumerate(vocabulary, start=OTHER_WORDS + 1)}
-        self._idf, self._settings = idf, settings
-        alike = defaultdict(list)
-        for example in examples:
-            alike[self.vector(example.terms, example.n_words)].append(example)
-        vectors = sorted(alike, key=lambda vector: ([term for term, _ in vector], vector))
-        self._index = BlockMaxIndex([dict(vector) for vector in vectors], len(idf))
-        self._ids = [min(example.doc_id for example in alike[vector]) for vector in vectors]
-        self._sizes = np.array([len(alike[vector]) for vector in vectors], np.int64)
-        self._toxic = np.array([sum(example.toxic for example in alike[vector]) for vector in vectors], np.int64)
-        self._prevalence = float(self._toxic.sum() / max(1, self._sizes.sum()))
-        self._calibration = self._calibrate(vectors)
-
-    def vector(self, terms: list[str], n_words: int) -> tuple[tuple[int, float], ...]:
-        """The unit vector of (1 + log count) times idf."""
-        counts = Counter(self._terms[word] for word in terms)
-        if n_words > len(terms) or not terms:
-            counts[OTHER_WORDS] = max(1, n_words - len(terms))
-        weights = {term: (1 + math.log(count)) * self._idf[term] for term, count in sorted(counts.items())}
-        norm = math.hypot(*weights.values())
-        return tuple((term, weight / norm) for term, weight in weights.items())
-
-    def classify(self, vector: tuple) -> Verdict:
-        entries, cosines = self._index.search(dict(vector), self._settings.neighbours)
-        vote = self._vote(cosines, self._toxic[entries], self._sizes[entries])
-        calibrated = len(self._calibration.grades) == 2
-        evidence = [
-            {"example_id": self._ids[at], "similarity": cosine, "toxic_share": self._toxic[at] / self._sizes[at]}
-            for at, cosine in zip(entries[: self._settings.evidence], cosines)
-        ]
-        return Verdict(float(self._calibration.tails(_column([vote]))[0, 1]) if calibrated else vote, evidence)
-
-    def _vote(self, cosines: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> float:
+    """The examples' labels, and the calibration of their votes from the `matches` of one example per group."""
+
+    def __init__(
+        self, ids: np.ndarray, toxic: np.ndarray, groups: np.ndarray, matches: pa.Table, settings: NeighbourSettings
+    ):
+        self._ids, self._toxic, self._settings = ids, toxic.astype(np.float64), settings
+        _, leaders = np.unique(groups, return_index=True)
+        self._prevalence = float(toxic[leaders].sum() / max(1, len(leaders)))
+        self._calibration = self._calibrate(leaders, matches.take(leaders))
+
+    def classify(self, matches: pa.RecordBatch) -> pa.RecordBatch:
+        scores, evidence = [], []
+        for entries, cosines in _neighbours(matches):
+            scores.append(self._vote(entries, cosines))
+            shown = entries[: self._settings.evidence]
+            evidence.append(list(zip(self._ids[shown], cosines, self._toxic[shown])))
+        if len(self._calibration.grades) == 2:
+            scores = self._calibration.tails(_column(scores))[:, 1]
+        example = pa.struct({"example_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()})
+        return pa.record_batch(
+            {
+                "doc_id": matches["doc_id"],
+                "score": pa.array(scores, pa.float64()),
+                "terms": matches["terms"],
+                "evidence": pa.array(evidence, pa.list_(example)),
+            }
+        )
+
+    def _vote(self, entries: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the nearest examples, each weighted by the inverse of its distance."""
-        seats = np.clip(self._settings.neighbours - (np.cumsum(sizes) - sizes), 0, sizes)
-        weights = seats / (_NEAREST_DISTANCE + 1 - cosines)
-        return float(weights @ (toxic / np.maximum(sizes, 1)) / weights.sum()) if weights.any() else self._prevalence
-
-    def _calibrate(self, vectors: list[tuple]):
-        """Platt scaling: a logistic fit of each example's label to the vote of the other examples."""
-        votes, labels = [], []
-        for entry, vector in enumerate(vectors):
-            near, cosines = self._index.search(dict(vector), self._settings.neighbours + 1)
-            own = near == entry
-            for label, count in enumerate([self._sizes[entry] - self._toxic[entry], self._toxic[entry]]):
-                if count:
-                    votes += [self._vote(cosines, self._toxic[near] - own * label, self._sizes[near] - own)] * count
-                    labels += [label] * count
-        return fit_ordinal(_column(votes), np.array(labels), n_columns=1, penalty=0.05)
+        weights = 1 / (_NEAREST_DISTANCE + 1 - cosines)
+        return float((weights * self._toxic[entries]).sum() / weights.sum()) if len(entries) else self._prevalence
+
+    def _calibrate(self, entries: np.ndarray, matches: pa.Table):
+        """Platt scaling: a logistic fit of these examples' labels to the votes of the other examples."""
+        votes = []
+        for entry, (near, cosines) in zip(entries, _neighbours(matches)):
+            others = np.flatnonzero(near != entry)[: self._settings.neighbours]
+            votes.append(self._vote(near[others], cosines[others]))
+        return fit_ordinal(_column(votes), self._toxic[entries], n_columns=1, penalty=0.05)
+
+
+def _distinct_examples(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) -> DataFrame:
+    """Rows of doc_id, toxic and words. Of examples with the same words and label, the lowest id stays."""
+    sample = staged(labelled_sample(docs, labels, "toxic", settings.max_examples), "examples").select(
+        F.col("doc_id").cast("bigint"), (F.col("label") > 0).alias("toxic"), plain_words(F.col("text")).alias("words")
+    )
+    firsts = sample.groupBy(F.xxhash64("words"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return sample.join(F.broadcast(materialize(firsts)), "doc_id", "left_semi")
+
+
+def _learn(
+    examples: DataFrame, frequencies: DocumentFrequencies, settings: NeighbourSettings
+) -> tuple[Broadcast, NeighbourVote]:
+    """The broadcast `ExampleIndex`, and the vote among its entries."""
+    spark = examples.sparkSession
+    known = frequencies.with_idf(examples.select(F.explode("words").alias("word")).distinct()).toArrow().sort_by("word")
+    vocabulary = known["word"].combine_chunks()
+    ids, toxic, bags = _example_bags(examples, vocabulary)
+    # Near copies with different labels make two groups.
+    groups = 2 * _near_copy_groups(spark, bags, len(vocabulary)) + toxic
+    weights, telling = _term_weights(bags, toxic, groups, known["idf"].to_numpy(), settings)
+    index = spark.sparkContext.broadcast(Recipe(ExampleIndex, vocabulary, weights, telling, bags))
+    own = _matches(examples, index, settings.neighbours + 1).select("doc_id", "entries", "cosines").toArrow()
+    return index, NeighbourVote(ids, toxic, groups, own.sort_by("doc_id"), settings)
+
+
+def _neighbours(matches: pa.Table | pa.RecordBatch) -> Iterator[Matches]:
+    return zip(*[matches[name].to_numpy(zero_copy_only=False) for name in ("entries", "cosines")])
 
 
 def _column(values: list[float]) -> SparseRows:
     return SparseRows(np.arange(len(values)), np.zeros(len(values), np.int64), np.array(values), len(values))
 
 
-def _bag(words: Column, vocabulary: list[str]) -> Column:
-    """Every occurrence of a vocabulary word, and the number of all words."""
-    return let(words, lambda all_: named(terms=F.filter(all_, lambda w: w.isin(vocabulary)), n_words=F.size(all_)))
+def _squares(vectors: SparseRows) -> np.ndarray:
+    totals = np.zeros(vectors.n_rows)
+    np.add.at(totals, vectors.rows, vectors.values**2)
+    return totals
+
+
+def _flattened(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """All values, and the number of the list that holds each."""
+    return lists.flatten(), np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+
+
+def _lists(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(edges(np.bincount(owners, minlength=n_lists)), pa.int32()), values)
 
 
-def _inverse_frequencies(bags: DataFrame, vocabulary: list[str]) -> list[float]:
-    """The smoothed idf of each term over all documents. The term for other words weighs less than any of them."""
-    present = F.explode(F.array_append(F.array_distinct("terms"), "")).alias("word")
-    holders = Counter(dict(bags.select(present).groupBy("word").count().collect()))
-    return [_OTHER_WORDS_IDF, *[1 + math.log((1 + holders[""]) / (1 + holders[word])) for word in vocabulary]]
+def _bags(owners: np.ndarray, terms: np.ndarray, n_texts: int) -> SparseRows:
+    """How often each text has each of its terms."""
+    cells, counts = np.unique(owners.astype(np.int64) << 32 | terms, return_counts=True)
+    return SparseRows((cells >> 32).astype(np.int32), cells.astype(np.int32), counts.astype(np.int32), n_texts)
 
 
-def _telling_words(examples: DataFrame, settings: NeighbourSettings) -> list[str]:
-    """The words that go with the toxic label, and are among the strongest such words of some toxic example.
+def _example_bags(examples: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, SparseRows]:
+    """The examples' ids in order, their labels and their term counts."""
 
-    The second condition drops the harmless words of a toxic text that has many near copies.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _steps(batches):
+            words, owners = _flattened(batch["words"])
+            bags = _bags(owners, pc.index_in(words, vocabulary).to_numpy(), len(batch))
+            terms, counts = (_lists(values, bags.rows, len(batch)) for values in (bags.columns, bags.values))
+            yield batch.select(["doc_id", "toxic"]).append_column("terms", terms).append_column("counts", counts)
+
+    schema = "doc_id bigint, toxic boolean, terms array<int>, counts array<int>"
+    table = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
+    owners = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["terms"]).to_numpy())
+    terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), SparseRows(owners, terms, counts, len(table))
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
+
+
+def _matches(texts: DataFrame, index: Broadcast, k: int) -> DataFrame:
+    return texts.mapInArrow(
+        lambda batches: (index.value.match(batch, k) for batch in _steps(batches)),
+        "doc_id bigint, terms array<string>, entries array<bigint>, cosines array<double>, known_square double,"
+        "unknown array<struct<word: string, count: int>>",
+    ).withColumn("terms", F.array_distinct("terms"))
+
+
+def _with_cosines(matches: DataFrame, frequencies: DocumentFrequencies) -> DataFrame:
+    """The matches with their cosines over all words. Those that no example has shrink them without reordering them."""
+    unknown = frequencies.with_idf(matches.select("row", F.inline("unknown")), skewed=True)
+    weight = (1 + F.log("count")) * F.col("idf") * _OTHER_WORDS_WEIGHT
+    # Decimals add up to the same sum in any order.
+    square = F.sum((weight * weight).cast("decimal(18, 12)")).cast("double").alias("unknown_square")
+    whole = Lookup(unknown.groupBy("row").agg(square)).onto(matches, "row", "left")
+    shrink = F.expr("coalesce(sqrt(known_square / (known_square + unknown_square)), 1)")
+    return whole.select("doc_id", "terms", "entries", F.transform("cosines", lambda c: c * shrink).alias("cosines"))
+
+
+def _term_weights(
+    bags: SparseRows, toxic: np.ndarray, groups: np.ndarray, idf: np.ndarray, settings: NeighbourSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's weight, and whether it is telling: whether it goes with the toxic label.
+
+    A group counts once. Many copies of a toxic text would else make its harmless words telling, and wear down the idf
+    of its abusive ones.
     """
-    classes = Counter(dict(examples.groupBy("toxic").count().collect()))
-    if len(classes) < 2:
-        return []
-    total, share = classes.total(), classes[True] / classes.total()
-    occurrences = examples.select("doc_id", "toxic", F.explode(F.array_distinct("words")).alias("word"))
-    holders, toxic = F.count("*"), F.count_if("toxic")
-    excess = F.greatest(toxic - holders * share, F.lit(0.0))
-    chi_squared = F.try_divide(excess * excess, holders * (1 - holders / total) * share * (1 - share))
-    associated = (
-        occurrences.groupBy("word")
-        .agg(chi_squared.alias("association"), (toxic / holders).alias("precision"))
-        .where((F.col("association") >= settings.min_association) & (F.col("precision") >= min(0.5, 4 * share)))
-        .orderBy(F.desc("association"), "word")
-        .limit(settings.max_terms)
+    if toxic.all() or not toxic.any():
+        return _OTHER_WORDS_WEIGHT * idf, np.zeros(len(idf), bool)
+    parts, total = 1 / np.bincount(groups)[groups], len(np.unique(groups))
+    share = parts[toxic].sum() / total
+    present = bags._replace(values=bags.values > 0).transposed(len(idf))
+    holders, toxic_holders = present.times(parts), present.times(parts * toxic)
+    excess = toxic_holders - holders * share
+    variance = holders * (1 - holders / total) * share * (1 - share)
+    associated = (excess > 1e-6) & (excess * excess >= settings.min_association * variance)
+    telling = associated & (toxic_holders >= min(0.5, 4 * share) * holders)
+    copies = present.times(np.ones(len(groups))) / holders
+    return np.where(telling, idf + np.log(copies), _OTHER_WORDS_WEIGHT * idf), telling
+
+
+def _near_copy_groups(spark: SparkSession, bags: SparseRows, n_terms: int) -> np.ndarray:
+    """Per example, the first one that it reaches by links between nearly equal sets of words."""
+    n_examples, shared = bags.n_rows, spark.sparkContext.broadcast(Recipe(_indexed_word_sets, bags, n_terms))
+
+    def links(first: int) -> pa.RecordBatch:
+        """Enough links to connect the groups of some examples: one per member, however many pairs there are."""
+        sets, index = shared.value
+        size = min(_EXAMPLES_PER_TASK, n_examples - first)
+        own = slice(*np.searchsorted(sets.rows, np.array([first, first + size], np.int32)))
+        some = SparseRows(sets.rows[own] - first, sets.columns[own], sets.values[own], size)
+        groups = _connect(n_examples, (near for near, _ in index.search_all(some, n_examples, _NEAR_COPY_COSINE)))
+        members = np.flatnonzero(groups != np.arange(n_examples))
+        return pa.record_batch({"member": members, "group": groups[members]})
+
+    found = spark.range(0, n_examples, _EXAMPLES_PER_TASK, 1 + n_examples // _EXAMPLES_PER_TASK).mapInArrow(
+        lambda batches: (links(first) for batch in batches for first in batch["id"].to_pylist()),
+        "member bigint, group bigint",
     )
-    reasons = occurrences.where("toxic").join(F.broadcast(associated), "word")
-    strongest = top_per_group(reasons, ["doc_id"], [F.desc("association"), "word"], _REASONS_PER_EXAMPLE, "rank")
-    return sorted(row.word for row in strongest.select("word").distinct().collect())
+    connected = _connect(n_examples, map(list, found.collect()))
+    shared.destroy()
+    return connected
+
+
+def _indexed_word_sets(bags: SparseRows, n_terms: int) -> tuple[SparseRows, BlockMaxIndex]:
+    """Unit vectors in which all words of a text weigh the same, and their index."""
+    sizes = np.bincount(bags.rows, minlength=bags.n_rows)
+    sets = bags._replace(values=(1 / np.sqrt(np.maximum(sizes, 1)))[bags.rows])
+    return sets, BlockMaxIndex(sets, n_terms)
+
+
+def _connect(n_examples: int, links: Iterable[Sequence[int]]) -> np.ndarray:
+    groups = np.arange(n_examples)
+    for members in links:
+        if len(linked := np.unique(groups[members])) > 1:
+            groups[np.isin(groups, linked, kind="sort")] = linked[0]
+    return groups

@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ from holdfast.llm.block_max import BlockMaxIndex
 from holdfast.llm.queries import toxicity_scores
 from holdfast.llm.toxicity import score_toxicity
 from holdfast.storage import small_table
-from tests.llm.corpora import bag, documents, odd_rows, prose, stored_rows, with_clashes
+from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_rows, with_clashes
 
 LABEL = {"doc_id": "bigint", "toxic": "int"}
 
@@ -62,6 +64,64 @@ def test_evidence_names_the_nearest_examples_among_odd_rows(spark):
     assert found.terms == ["grobnak"] and [example.example_id % 6 for example in found.evidence] == [0, 0, 0]
 
 
+def labelled_prose():
+    # "Grobnak" and "snivlet" are insults made up for the test.
+    insults = ["grobnak", "snivlet", "", "", "", ""]
+    texts = {at: f"{prose(at, 40)} {insults[at % 6]}" for at in range(120)}
+    return texts, {at: int(at % 6 < 2) for at in texts}
+
+
+def scored_by_id(spark, texts, labels):
+    scored = score_toxicity(documents(spark, list(texts.items())), small_table(spark, labels.items(), LABEL))
+    return {row.doc_id: row for row in scored.collect()}
+
+
+def test_similarities_are_cosines_over_all_words_also_those_that_no_example_has(cluster_like):
+    texts, labels = labelled_prose()
+    texts |= {at: f"{prose(at, 50)} {'unheard ' * (at % 3)} only{at}" for at in range(200, 230)} | {300: "", 301: "zzz"}
+    holders = Counter(word for text in texts.values() for word in set(text.split()))
+
+    def weight(word, count):
+        idf = 1 + math.log((1 + len(texts)) / (1 + holders[word]))
+        return (1 + math.log(count)) * idf * (1 if word in ("grobnak", "snivlet") else 0.2)
+
+    def cosine(one, other):
+        product = sum(one[word] * other[word] for word in one.keys() & other.keys())
+        return product and product / math.hypot(*one.values()) / math.hypot(*other.values())
+
+    vectors = {at: {word: weight(word, n) for word, n in Counter(text.split()).items()} for at, text in texts.items()}
+    scored = scored_by_id(cluster_like, texts, labels)
+    for doc_id, vector in vectors.items():
+        cosines = {at: cosine(vector, vectors[at]) for at in labels}
+        nearest = [at for at in sorted(cosines, key=cosines.get, reverse=True)[:3] if cosines[at]]
+        found = {example.example_id: example.similarity for example in scored[doc_id].evidence}
+        assert list(found) == nearest and found == pytest.approx({at: cosines[at] for at in nearest}, abs=1e-9)
+
+
+def test_a_copy_of_a_toxic_example_without_telling_words_is_toxic(spark):
+    texts, labels = labelled_prose()
+    scored = scored_by_id(spark, texts | dict.fromkeys([200, 201], prose(200, 60)), labels | {200: 1})
+    assert scored[201].terms == [] and scored[201].score >= 0.5
+    assert tuple(scored[201].evidence[0]) == pytest.approx((200, 1, 1))
+
+
+def test_many_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_telling(spark):
+    texts, labels = labelled_prose()
+    harmless = " ".join(f"garden{at}" for at in range(12))
+    copies = {at: f"{edited(prose(200, 60), at, 4)} {harmless} grobnak" for at in range(1000, 2200)}
+    others = {300: f"{prose(300, 40)} {harmless}", 301: f"{prose(301, 40)} snivlet", 302: f"{prose(302, 40)} grobnak"}
+    scored = scored_by_id(spark, texts | copies | others, labels | dict.fromkeys(copies, 1))
+    assert {term for row in scored.values() for term in row.terms} == {"grobnak", "snivlet"}
+    assert {at for at, row in scored.items() if row.score >= 0.5} == {301, 302, *copies, *filter(labels.get, labels)}
+
+
+def test_a_text_can_have_any_number_of_telling_words(spark):
+    # Insults made up for the test.
+    insults = ["blurgh", "drossel", "grobnak", "snivlet", "zonkface"]
+    texts = {at: f"{prose(at, 40)} {' '.join(insults) * (at % 3 == 0)}" for at in range(60)}
+    assert scored_by_id(spark, texts, {at: int(at % 3 == 0) for at in texts})[0].terms == insults
+
+
 def test_without_labels_nothing_is_toxic_and_without_documents_nothing_is_scored(spark):
     unlabelled = score_toxicity(documents(spark, odd_rows()), small_table(spark, [], LABEL))
     assert [row.score for row in unlabelled.collect()] == [0] * len(odd_rows())
