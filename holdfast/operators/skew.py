@@ -15,6 +15,7 @@ PROBE_SHARE = 0.01
 MIN_SIGHTINGS = 20
 MAX_BROADCAST_ROWS = 100_000
 FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
 
 
 def frequent_values(facts: DataFrame, columns: Sequence[str]) -> list[dict]:
@@ -75,9 +76,46 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The keys are broadcast as a Bloom filter of at most `FILTER_WORDS` words, however many they are.
     """
+    return _screened(rows, keys, FILTER_WORDS, "left_semi")
+
+
+class SparseLookup:
+    """A narrow table with a unique key, stored for joins to tables of which it matches only a small share.
+
+    It is broadcast if a count allows that. Otherwise only the rows that pass a Bloom filter of its keys are shuffled.
+    """
+
+    def __init__(self, lookup: DataFrame, key: str):
+        self._lookup, self._key = materialize(lookup), key
+        count = self._lookup.count()
+        self._is_small = count <= MAX_BROADCAST_ROWS
+        self._words = min(FILTER_WORDS, 1 << (count // _KEYS_PER_WORD).bit_length())
+
+    def matched(self, facts: DataFrame, unique: bool = False) -> DataFrame:
+        """An inner join. Hot keys are salted, unless the key is known to be `unique` in the facts too."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._lookup), self._key)
+        likely = self._screen(facts, "left_semi")
+        if not unique and (hot := hot_keys(facts, self._key)):
+            return salted_join(likely, self._lookup, self._key, "inner", hot)
+        return likely.join(self._lookup, self._key)
+
+    def unmatched(self, facts: DataFrame) -> DataFrame:
+        """An anti join."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._lookup), self._key, "left_anti")
+        mistaken = self._screen(facts, "left_semi").join(self._lookup, self._key, "left_anti")
+        return self._screen(facts, "left_anti").select(*mistaken.columns).union(mistaken)
+
+    def _screen(self, facts: DataFrame, how: str) -> DataFrame:
+        return _screened(facts, self._lookup.select(self._key), self._words, how)
+
+
+def _screened(rows: DataFrame, keys: DataFrame, words: int, how: str) -> DataFrame:
+    """A semi or anti join to a Bloom filter of the keys, whose number of words is a power of two."""
     hashed = F.xxhash64(*keys.columns).alias("_hash")
-    word = F.col("_hash").bitwiseAND(FILTER_WORDS - 1)
+    word = F.col("_hash").bitwiseAND(words - 1)
     bits = F.expr(" | ".join(f"(1L << int((_hash >> {shift}) & 63))" for shift in (40, 46, 52)))
     bloom = keys.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.select("*", hashed).join(F.broadcast(bloom), passes, "left_semi").drop("_hash")
+    return rows.select("*", hashed).join(F.broadcast(bloom), passes, how).drop("_hash")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import first_deliveries
-from holdfast.operators.records import first_sound_records, typed_records
-from holdfast.operators.skew import broadcast_if_small, hot_keys, salted_join
+from holdfast.operators.records import first_sound_records, records_of, typed_records
+from holdfast.operators.skew import SparseLookup
 from holdfast.schemas import ACCOUNTS, SOURCE_TABLES, USAGE, SourceTable
 from holdfast.session import side_by_side
 from holdfast.sources.csv_export import read_export
 from holdfast.sources.tables import loaded_table, read_table
-from holdfast.storage import Folder, small_table, staged
+from holdfast.storage import Folder, small_table, staged_compactly
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,8 @@ def load_records(records: DataFrame, table: SourceTable, store: Folder) -> DataF
     """
     typed = _parse(records, table)
     losers = _losers(typed, table, store, check_parents=False)
-    writes = [partial(write, typed, losers, table, store) for write in (_write_table, _write_refused)]
-    return side_by_side(store.spark, writes)[0]
+    writes = (_write_table, partial(_write_refused, records))
+    return side_by_side(store.spark, [partial(write, typed, losers, table, store) for write in writes])[0]
 
 
 def ingest_export(export: Folder, store: Folder) -> DataFrame:
@@ -71,7 +71,7 @@ def ingest_export(export: Folder, store: Folder) -> DataFrame:
     def load(table: SourceTable) -> Callable[[], tuple]:
         losers = _losers(typed[table], table, store, check_parents=table.parent is not None)
         _write_table(typed[table], losers, table, store)
-        return partial(_account_for, typed[table], losers, table, store)
+        return partial(_account_for, records, typed[table], losers, table, store)
 
     audits = _parents_first(spark, load)
     return (store / "reports" / "ingest").replace(small_table(spark, side_by_side(spark, audits), INGEST_REPORT))
@@ -116,39 +116,55 @@ def remove_repeats(usage: DataFrame, store: Folder) -> tuple[DataFrame, int]:
 
 
 def _parse(records: DataFrame, table: SourceTable) -> DataFrame:
-    """The one pass over a table's records. All later steps read just the columns that they need from its result."""
-    return staged(typed_records(records, table), f"typed-{table.name}")
+    """Parse a table's records once. All later steps read just the columns that they need from the result.
+
+    Only malformed records keep their raw text, which would double the size of all others.
+    """
+    typed = typed_records(records, table).withColumn("csv_text", F.when(F.isnotnull("reason"), F.col("csv_text")))
+    return staged_compactly(typed, f"typed-{table.name}")
 
 
-def _losers(typed: DataFrame, table: SourceTable, store: Folder, check_parents: bool) -> DataFrame:
-    """The `record_id` and `outcome` of the sound records that are not loaded. Only keys are shuffled to find them."""
-    winners = first_sound_records(typed, table).withColumn("outcome", F.lit("loaded"))
+def _losers(typed: DataFrame, table: SourceTable, store: Folder, check_parents: bool) -> SparseLookup:
+    """The `record_id` and `outcome` of the sound records that are not loaded.
+
+    The hashes of the keys and the distinct parents are shuffled, and then only the records that those cast doubt on.
+    A repeated record counts as that even if it has no parent.
+    """
+    sound = typed.where(F.isnull("reason")).withColumn("key_hash", F.xxhash64(table.key))
+    shared = sound.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    rivals = SparseLookup(shared, "key_hash").matched(sound)
+    winners = first_sound_records(rivals, table).select("record_id")
+    losers = rivals.join(winners, "record_id", "left_anti").select("record_id", F.lit(True).alias("repeated"))
     if check_parents:
         link = table.parent.key
-        parents = loaded_table(store, table.parent).read({link: "string"}).withColumn("has_parent", F.lit(True))
-        winners = salted_join(winners.select("record_id", link), parents, link, "left", hot_keys(typed, link))
-        winners = winners.withColumn("outcome", F.expr(f"if(has_parent OR {link} IS NULL, 'loaded', 'orphaned')"))
-    sound = typed.where(F.isnull("reason")).select("record_id")
-    outcomes = sound.join(winners.select("record_id", "outcome"), "record_id", "left").fillna("repeated")
-    return broadcast_if_small(outcomes.where("outcome != 'loaded'"))
+        children = sound.select("record_id", link).where(F.isnotnull(link))
+        parents = loaded_table(store, table.parent).read({link: "string"})
+        missing = SparseLookup(children.select(link).distinct().join(parents, link, "left_anti"), link)
+        orphans = missing.matched(children).select("record_id", F.lit(False))
+        losers = losers.union(orphans).groupBy("record_id").agg(F.bool_or("repeated").alias("repeated"))
+    return SparseLookup(losers.selectExpr("record_id", "if(repeated, 'repeated', 'orphaned') AS outcome"), "record_id")
 
 
-def _write_table(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
-    loaded = typed.where(F.isnull("reason")).join(losers, "record_id", "left_anti")
+def _write_table(typed: DataFrame, losers: SparseLookup, table: SourceTable, store: Folder) -> DataFrame:
+    loaded = losers.unmatched(typed.where(F.isnull("reason")))
     return loaded_table(store, table).replace(loaded.select(*table.columns))
 
 
-def _write_refused(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> DataFrame:
+def _write_refused(
+    records: DataFrame, typed: DataFrame, losers: SparseLookup, table: SourceTable, store: Folder
+) -> DataFrame:
     malformed = typed.where(F.isnotnull("reason")).withColumn("outcome", F.lit("malformed"))
     reason = F.expr(f"if(outcome = 'orphaned', 'its parent was not loaded', '{table.key} was seen before')")
-    sound = typed.join(losers, "record_id").withColumn("reason", reason)
+    sound = losers.matched(records_of(records, table), unique=True).withColumn("reason", reason)
     return set_aside(store, table).replace(malformed.select(*SET_ASIDE).union(sound.select(*SET_ASIDE)))
 
 
-def _account_for(typed: DataFrame, losers: DataFrame, table: SourceTable, store: Folder) -> tuple:
+def _account_for(
+    records: DataFrame, typed: DataFrame, losers: SparseLookup, table: SourceTable, store: Folder
+) -> tuple:
     """Set a loaded table's refused records aside, and return its row of the ingest report."""
     outcomes = (
-        _write_refused(typed, losers, table, store)
+        _write_refused(records, typed, losers, table, store)
         .select("outcome")
         .union(typed.select(F.lit("read")))
         .union(loaded_table(store, table).read(table.columns).select(F.lit("stored")))

@@ -11,7 +11,7 @@ from holdfast.functions.text import ends_inside_quotes, is_valid_record, without
 from holdfast.operators.ranking import POSITION_BITS, rank_all, running_totals
 from holdfast.operators.skew import broadcast_if_small, lookup_join
 from holdfast.schemas import SOURCE_TABLES, TABLES, Columns, ddl
-from holdfast.storage import Folder, materialize, staged
+from holdfast.storage import Folder, materialize, staged_compactly
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 DIALECT = {
@@ -70,7 +70,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     The lines are stored, because positions could come out differently in another scan. A header that is not valid
     CSV also counts as a record, so that it is refused in the open with whatever it swallowed.
     """
-    lines = staged(lines, "export-lines")
+    lines = staged_compactly(lines, "export-lines")
     blocks = _describe_blocks(lines)
     numbered = lookup_join(lines, blocks, "block").withColumn("line", F.col("position") + F.col("line_shift"))
     record_id = (F.shiftleft("block_number", POSITION_BITS) + F.col("position")).alias("record_id")
@@ -78,15 +78,17 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     of_file = ["source_table", "file_name", "header_line"]
     records = body.select("record_id", *of_file, "text")
 
-    if not blocks.where("open_quote").isEmpty():
-        parts = broadcast_if_small(_multiline_parts(body.where("open_quote")))
+    if tables := [row.table_name for row in blocks.where("open_quote").select("table_name").distinct().collect()]:
+        # Naming the tables lets the scan skip the lines of all others.
+        quoted = body.where(F.col("open_quote") & F.col("source_table").isin(tables))
+        parts = broadcast_if_small(_multiline_parts(quoted))
         in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
         joined = (
-            body.join(parts, ["file", "line"])
+            quoted.join(parts, ["file", "line"])
             .groupBy("file", "first_line", *of_file)
             .agg(F.min("record_id").alias("record_id"), F.array_join(in_order["text"], "\n").alias("text"))
         )
-        whole = body.where("open_quote").join(parts, ["file", "line"], "left_anti")
+        whole = quoted.join(parts, ["file", "line"], "left_anti")
         records = reduce(
             DataFrame.union, [rows.select(*records.columns) for rows in (body.where("NOT open_quote"), whole, joined)]
         )
@@ -96,11 +98,11 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """Per block: its number and what turns its positions into line numbers.
 
-    Beside those are its file's number and header line, and whether any line of the file has an `open_quote`.
+    Beside those are its file's table, number and header line, and whether any line of the file has an `open_quote`.
     """
     file = Window.partitionBy("file_name")
     blocks = rank_all(
-        lines.groupBy("block", "file_name", "offset").agg(
+        lines.groupBy("block", "file_name", "offset", F.col("source_table").alias("table_name")).agg(
             F.min("position").alias("first_position"),
             F.count("*").alias("size"),
             F.bool_or(ends_inside_quotes("text")).alias("open_quote"),
@@ -118,6 +120,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         blocks.join(headers, "file_name").select(
             "block",
             "block_number",
+            "table_name",
             (lines_before - F.col("first_position")).alias("line_shift"),
             F.min("block_number").over(file).alias("file"),
             "header_line",

@@ -109,6 +109,13 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return scratch_folder(rows.sparkSession, purpose).replace(rows)
 
 
+def staged_compactly(rows: DataFrame, purpose: str) -> DataFrame:
+    """`staged` for a table as large as the input: Zstandard packs ids and text much tighter than the default codec."""
+    path = scratch_folder(rows.sparkSession, purpose).path
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from holdfast.operators import skew
 from holdfast.operators.features import usage_with_accounts
 from holdfast.operators.ranking import keep_first, rank_all, running_totals, top_rows, with_ordered_buckets
-from holdfast.operators.skew import hot_keys, lookup_join, probably_among, salted_join
+from holdfast.operators.skew import SparseLookup, hot_keys, lookup_join, probably_among, salted_join
 from holdfast.operators.vocabulary import for_each_entry
 from holdfast.storage import small_table
 from tests.compare import assert_same_table, final_plan
@@ -74,6 +75,20 @@ def test_rows_are_screened_against_keys_without_a_shuffle(facts):
     assert "hashpartitioning(id" not in final_plan(screened)
 
 
+def test_a_sparse_lookup_too_large_to_broadcast_joins_exactly_and_moves_few_other_rows(facts, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    listed = facts.sparkSession.range(127).selectExpr("if(id = 0, 'hot', string(id)) AS key", "id AS parent")
+    lookup = SparseLookup(listed, "key")
+    matched = lookup.matched(facts)
+    assert_same_table(matched, facts.join(listed, "key"))
+    salted, plain = salted_join(facts, listed, "key", "inner"), facts.join(listed, "key")
+    assert largest_partition_share(matched) == largest_partition_share(salted) < largest_partition_share(plain) / 2
+    assert_same_table(lookup.unmatched(facts), facts.join(listed, "key", "left_anti"))
+    others = lookup.unmatched(facts.withColumn("task", F.spark_partition_id()))
+    moved = [before != after for before, after in others.select("task", F.spark_partition_id()).collect()]
+    assert sum(moved) < 0.05 * len(moved)
+
+
 def test_rank_all_spreads_a_long_tie_and_leaves_no_gaps(facts):
     order = [F.desc("key"), "id"]
     ranked = rank_all(facts, order, "rank")

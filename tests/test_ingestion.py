@@ -10,6 +10,8 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast import storage
+from holdfast.operators import skew
 from holdfast.operators.records import typed_records
 from holdfast.plans.ingestion import (
     SET_ASIDE,
@@ -79,6 +81,23 @@ def test_every_record_is_loaded_or_set_aside_with_its_reason(export, store):
     assert outcomes == {"u,T": "orphaned", "u,S": "repeated"}
 
 
+def test_refused_records_that_are_too_many_to_broadcast_give_the_same_store(export, store, monkeypatch):
+    report = ingest_export(export(FILES), store / "few")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_same_table(ingest_export(export(FILES), store / "many"), report)
+    for source in (ACCOUNTS, SUBSCRIPTIONS, USAGE):
+        assert_same_table(stored(store / "many", source), stored(store / "few", source))
+        assert_same_table(*[set_aside(store / name, source).read(SET_ASIDE) for name in ("many", "few")])
+
+
+def test_the_raw_text_of_sound_records_is_stored_only_once(export, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_folder", lambda spark, name: Folder(spark, str(tmp_path / "scratch" / name)))
+    draw = random.Random(1)
+    content = "\n".join(["account_id,notes", *[f"A{number},{draw.randbytes(500).hex()}" for number in range(1000)]])
+    assert by_key(ingest_export(export({"accounts.csv": content}), store))["accounts"] == (1000, 0, 0, 0, 1000, True)
+    assert 0 < sum(file.stat().st_size for file in (tmp_path / "scratch").rglob("*.parquet")) < 0.8 * len(content)
+
+
 def test_a_new_export_replaces_every_table(export, store):
     ingest_export(export(FILES), store)
     ingest_export(export({"accounts/all.csv.gz": "account_id\nZ\n"}, "next"), store)
