@@ -24,6 +24,9 @@ USAGE_TREND_CAP = 5.0
 # The columns of a usage row that the features depend on.
 MEASURED = ("usage_date", "feature_name", "usage_count", "usage_duration_secs", "error_count", "is_beta_feature")
 
+# The start of a row's subscription, which only `owned_usage` has.
+OWNED_SINCE = "owned_since"
+
 # What one row, marked by `with_periods`, adds to each of its account's sums.
 AMOUNTS = {
     "events": "1",
@@ -83,12 +86,17 @@ def first_deliveries(usage: DataFrame) -> DataFrame:
     return keep_first(usage, [F.xxhash64("usage_id"), "usage_id"], [DELIVERY_ORDER])
 
 
-def subscription_owners(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.select("subscription_id", ACCOUNT).where(F.isnotnull(ACCOUNT))
+def subscription_owners(subscriptions: DataFrame, *more: str) -> DataFrame:
+    return subscriptions.select("subscription_id", ACCOUNT, *more).where(F.isnotnull(ACCOUNT))
 
 
 def usage_with_accounts(
-    usage: DataFrame, subscriptions: DataFrame, columns: Collection[str], how: str = "inner", shares: dict | None = None
+    usage: DataFrame,
+    subscriptions: DataFrame,
+    columns: Collection[str],
+    how: str = "inner",
+    shares: dict | None = None,
+    subscription_columns: Collection[str] = (),
 ) -> DataFrame:
     """`columns` of each first delivery, with its subscription and account; by default only rows that have one.
 
@@ -97,8 +105,14 @@ def usage_with_accounts(
     # The id stays until the join, because it is what deals events with equal measures to different lanes.
     rows = first_deliveries(usage).select(*dict.fromkeys(["subscription_id", "usage_id", *columns]))
     hot = hot_keys(usage, "subscription_id", shares)
-    joined = salted_join(rows, subscription_owners(subscriptions), "subscription_id", how, hot)
-    return joined.select("subscription_id", *columns, ACCOUNT)
+    joined = salted_join(rows, subscription_owners(subscriptions, *subscription_columns), "subscription_id", how, hot)
+    return joined.select("subscription_id", *columns, ACCOUNT, *subscription_columns)
+
+
+def owned_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Usage that already has its account, which `usage_features` takes without a join, at any horizon."""
+    rows = usage_with_accounts(usage, subscriptions, MEASURED, subscription_columns=["start_date"])
+    return rows.select(ACCOUNT, F.col("start_date").alias(OWNED_SINCE), *MEASURED)
 
 
 def with_periods(rows: DataFrame, horizon: Horizon) -> DataFrame:
@@ -117,7 +131,8 @@ def usage_features(
     If only recent features are chosen, only recent rows are joined, and only their accounts are listed.
     """
     scope = is_recent("usage_date", horizon) if all(name.startswith("recent_") for name in features) else F.lit(True)
-    totals = _sums if _NEED_DISTINCT_COUNTS.isdisjoint(features) else _sums_and_distinct_counts
+    by_subscription = OWNED_SINCE not in usage.columns and _NEED_DISTINCT_COUNTS.isdisjoint(features)
+    totals = _sums if by_subscription else _sums_and_distinct_counts
     return features_from_totals(totals(usage, subscriptions, horizon, scope), horizon, features)
 
 
@@ -164,8 +179,11 @@ def _sums_and_distinct_counts(usage: DataFrame, subscriptions: DataFrame, horizo
     Sums and bits let an account's rows combine into one small row before the shuffle. A row with a rare
     feature or day is also copied into a group for that value, and those groups are counted on top.
     """
-    busiest, most_used = frequent_values(usage, ["subscription_id", "feature_name"])
-    rows = usage_with_accounts(usage, subscriptions, MEASURED, shares=busiest)
+    if OWNED_SINCE in usage.columns:
+        rows, [most_used] = usage, frequent_values(usage, ["feature_name"])
+    else:
+        busiest, most_used = frequent_values(usage, ["subscription_id", "feature_name"])
+        rows = usage_with_accounts(usage, subscriptions, MEASURED, shares=busiest)
     common = constant(list(most_used)[:_COMMON_FEATURES], "array<string>")
     copies = (
         with_periods(rows.where(scope), horizon)

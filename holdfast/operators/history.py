@@ -1,14 +1,18 @@
 """The source tables as they stood at the end of a past day."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import first_deliveries
+from holdfast.operators.features.usage import OWNED_SINCE, owned_usage
 from holdfast.operators.ranking import keep_first
 from holdfast.schemas import ACCOUNT, LABEL
+from holdfast.session import side_by_side
 from holdfast.sources.tables import CustomerTables
+from holdfast.storage import staged_compactly
 
 VERSIONED = ("plan_tier", "seats", "is_trial", LABEL)
 KNOWN_ON_CLOSING = ("closed_at", "resolution_time_hours", "satisfaction_score")
@@ -20,6 +24,21 @@ def versions_on(history: DataFrame, day: date) -> DataFrame:
     return keep_first(dated, [ACCOUNT], [F.desc("valid_from"), F.desc("change_id")]).select(ACCOUNT, *VERSIONED)
 
 
+def stored_by_account(tables: CustomerTables) -> CustomerTables:
+    """The tables after the shuffles that are the same for every day, to build the features of several days from.
+
+    Usage is freed of repeats and joined to its accounts, and each account's activity is stored together. A day's
+    aggregates then reduce it to about one row as they read it. A very busy account is still spread over many files.
+    """
+
+    def together(rows: DataFrame) -> DataFrame:
+        return staged_compactly(rows.hint("rebalance", F.col(ACCOUNT)).sortWithinPartitions(ACCOUNT), "activity")
+
+    activity = tables.subscriptions, owned_usage(tables.usage, tables.subscriptions), tables.tickets
+    stored = side_by_side(tables.accounts.sparkSession, [partial(together, rows) for rows in activity])
+    return CustomerTables(tables.accounts, *stored)
+
+
 def tables_as_of(tables: CustomerTables, history: DataFrame, day: date) -> CustomerTables:
     """The accounts that had a version on a day, as they were then, without the activity that is dated later.
 
@@ -30,9 +49,10 @@ def tables_as_of(tables: CustomerTables, history: DataFrame, day: date) -> Custo
         return F.isnull(moment) | (F.col(moment).cast("date") <= day)
 
     outcome = {name: F.when(not_later("closed_at"), F.col(name)) for name in KNOWN_ON_CLOSING}
+    usage = first_deliveries(tables.usage).where(not_later("usage_date"))
     return CustomerTables(
         tables.accounts.drop(*VERSIONED).join(versions_on(history, day), ACCOUNT),
         tables.subscriptions.where(not_later("start_date")),
-        first_deliveries(tables.usage).where(not_later("usage_date")),
+        usage.where(not_later(OWNED_SINCE)) if OWNED_SINCE in usage.columns else usage,
         tables.tickets.where(not_later("submitted_at")).withColumns(outcome),
     )

@@ -1,7 +1,6 @@
 """Going back in time: the feature table of past days, and how well the models of those days foresaw churn."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.encoding import flag
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.comparison import published_quality
-from holdfast.operators.features import feature_table, first_deliveries
-from holdfast.operators.history import tables_as_of, versions_on
-from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, FEATURE_TABLE, LABEL
+from holdfast.operators.features import feature_table
+from holdfast.operators.history import stored_by_account, tables_as_of, versions_on
+from holdfast.schemas import ACCOUNT, FEATURE_TABLE, LABEL
 from holdfast.session import side_by_side
 from holdfast.settings import Horizon
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import CustomerTables
-from holdfast.storage import Folder, empty_table, small_table, staged
+from holdfast.storage import Folder, empty_table, small_table
 
 SNAPSHOT_DATE = "snapshot_date"
 PREDICTION_DAYS = 30
@@ -33,18 +32,18 @@ def backfill_features(
 ) -> DataFrame:
     """Store the labelled feature table as it stood on each day, leaving other days alone, and read those back.
 
-    Usage is freed of repeats once for all days, since that shuffle of the largest table is the same for each.
+    The activity is shuffled once for all days, so a further day shuffles only a few rows per account.
     """
-    spark = store.spark
-    if DELIVERY_ORDER in tables.usage.columns:
-        tables = replace(tables, usage=staged(first_deliveries(tables.usage).drop(DELIVERY_ORDER), "usage"))
+    spark, days = store.spark, sorted(set(days))
+    if len(days) > 1:
+        tables = stored_by_account(tables)
 
     def build(day: date) -> DataFrame:
         features = feature_table(tables_as_of(tables, history, day), Horizon(day, window_days))
         return _editions(store, day).publish(features).select(F.lit(day), "*")
 
     nothing = empty_table(spark, {SNAPSHOT_DATE: "date", **FEATURE_TABLE})
-    return reduce(DataFrame.union, side_by_side(spark, [partial(build, day) for day in sorted(set(days))]), nothing)
+    return reduce(DataFrame.union, side_by_side(spark, [partial(build, day) for day in days]), nothing)
 
 
 def features_on(store: Folder, day: date) -> DataFrame:

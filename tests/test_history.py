@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from holdfast.operators.features import usage as usage_operators
 from holdfast.plans.history import backfill_features, features_on
 from holdfast.queries.history import MONTH_ENDS, backfill_feature_snapshots, backtest_churn_scores
 from holdfast.queries.sql import stated_sql
@@ -12,7 +13,7 @@ from holdfast.settings import Horizon
 from holdfast.sources.tables import CustomerTables, read_table
 from tests.brute_force import pairwise_auc, rates_at
 from tests.compare import assert_same_table, duckdb_over
-from tests.tables import read_rows, write_tables
+from tests.tables import customer_tables, read_rows, table, write_tables
 
 
 def versions_by_hand(folder, day):
@@ -56,6 +57,35 @@ def test_each_day_has_the_features_of_its_own_tables_and_is_replaced_alone(spark
     assert [features_on(store, day).isEmpty() for day in days] == [True, False]
 
 
+@pytest.fixture
+def usage_joins(monkeypatch):
+    """Gets an entry whenever usage is joined to its subscriptions."""
+    joins, join = [], usage_operators.salted_join
+    monkeypatch.setattr(usage_operators, "salted_join", lambda *arguments: joins.append(arguments) or join(*arguments))
+    return joins
+
+
+def test_usage_is_joined_once_for_all_days_and_counts_from_the_start_of_its_subscription(spark, store, usage_joins):
+    early, late = date(2024, 7, 31), date(2024, 8, 31)
+    starts = {"old": early, "new": late, "undated": None}
+    events = [("a", "old", late), ("a", "old", early), ("b", "new", early), ("c", "undated", None), ("d", "", early)]
+    sources = customer_tables(
+        spark,
+        accounts=[{"account_id": "A"}],
+        subscriptions=[{"subscription_id": own, "account_id": "A", "start_date": day} for own, day in starts.items()],
+        feature_usage=[
+            {"usage_id": name, "subscription_id": own, "usage_date": day, "load_seq": n, "error_count": 10**n}
+            for n, (name, own, day) in enumerate(events)
+        ],
+    )
+    history = table(spark, "account_history", [{"change_id": 1, "account_id": "A", "valid_from": early}])
+    snapshots = backfill_features(sources, history, store, [early, late])
+    assert dict(snapshots.select("snapshot_date", "total_errors").collect()) == {early: 1000, late: 1101}
+    assert len(usage_joins) == 1
+    backfill_features(sources, history, store / "alone", [early])
+    assert_same_table(features_on(store / "alone", early), features_on(store, early))
+
+
 def test_all_month_ends_are_listed(spark, tiny_dir):
     accounts = {row["account_id"] for row in read_rows(tiny_dir, "accounts")}
     wanted = [(day, own) for day in MONTH_ENDS for own in sorted(accounts & set(versions_by_hand(tiny_dir, day)))]
