@@ -15,7 +15,7 @@ from holdfast.functions.encoding import constant
 from holdfast.functions.periods import days_since, is_older, is_recent
 from holdfast.operators.ranking import keep_first
 from holdfast.operators.reshape import named
-from holdfast.operators.skew import frequent_values, hot_keys, salted_join
+from holdfast.operators.skew import SparseLookup, frequent_values, hot_keys, salted_join
 from holdfast.schemas import ACCOUNT, DELIVERY_ORDER, USAGE_FEATURES
 from holdfast.settings import Horizon
 
@@ -110,8 +110,16 @@ def usage_with_accounts(
 
 
 def owned_usage(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Usage that already has its account, which `usage_features` takes without a join, at any horizon."""
-    rows = usage_with_accounts(usage, subscriptions, MEASURED, subscription_columns=["start_date"])
+    """Usage that already has its account, which `usage_features` takes without a join, at any horizon.
+
+    Few ids repeat, so only the rows whose id shares its hash with another are sorted to find the first deliveries.
+    """
+    [busiest] = frequent_values(usage, ["subscription_id"])
+    if DELIVERY_ORDER in usage.columns:
+        hashed = usage.withColumn("id_hash", F.xxhash64("usage_id"))
+        repeats = SparseLookup.of_repeats(hashed, "id_hash")
+        usage = repeats.unmatched(hashed).unionByName(first_deliveries(repeats.matched(hashed))).drop(DELIVERY_ORDER)
+    rows = usage_with_accounts(usage, subscriptions, MEASURED, shares=busiest, subscription_columns=["start_date"])
     return rows.select(ACCOUNT, F.col("start_date").alias(OWNED_SINCE), *MEASURED)
 
 

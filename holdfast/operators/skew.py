@@ -91,6 +91,11 @@ class SparseLookup:
         self._is_small = count <= MAX_BROADCAST_ROWS
         self._words = min(FILTER_WORDS, 1 << (count // _KEYS_PER_WORD).bit_length())
 
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: str) -> "SparseLookup":
+        """The values of a column that more than one row has."""
+        return cls(rows.groupBy(key).count().where("count > 1").select(key), key)
+
     def matched(self, facts: DataFrame, unique: bool = False) -> DataFrame:
         """An inner join. Hot keys are salted, unless the key is known to be `unique` in the facts too."""
         if self._is_small:

@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import flag
 from holdfast.models.churn_model import ChurnModel
-from holdfast.models.comparison import published_quality
+from holdfast.models.comparison import MODELS_PER_PASS, published_quality
 from holdfast.operators.features import feature_table
 from holdfast.operators.history import stored_by_account, tables_as_of, versions_on
 from holdfast.schemas import ACCOUNT, FEATURE_TABLE, LABEL
@@ -58,7 +59,7 @@ def backtest(
     """Per backfilled day, the quality of the model then serving; a day before the first model has no row.
 
     The model scores the accounts that had not churned by that day, and is held against whether they had churned
-    `prediction_days` later.
+    `prediction_days` later. Up to `MODELS_PER_PASS` days are scored in one job, so that no core waits between them.
     """
     models = ModelStore(store)
     dated = models.registry().join(models.runs().select("run_id", "start_time"), "run_id")
@@ -74,7 +75,8 @@ def backtest(
 
     served = [(day, version) for day in sorted(set(days)) if (version := serving_version(day)) is not None]
     listed = small_table(store.spark, served, {SNAPSHOT_DATE: "date", "model_version": "bigint"})
-    return published_quality(listed, SNAPSHOT_DATE, (scores(*pair) for pair in served))
+    passes = [served[start : start + MODELS_PER_PASS] for start in range(0, len(served), MODELS_PER_PASS)]
+    return published_quality(listed, SNAPSHOT_DATE, (reduce(DataFrame.union, starmap(scores, own)) for own in passes))
 
 
 def _editions(store: Folder, day: date) -> Folder:

@@ -131,8 +131,7 @@ def _losers(typed: DataFrame, table: SourceTable, store: Folder, check_parents:
     A repeated record counts as that even if it has no parent.
     """
     sound = typed.where(F.isnull("reason")).withColumn("key_hash", F.xxhash64(table.key))
-    shared = sound.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    rivals = SparseLookup(shared, "key_hash").matched(sound)
+    rivals = SparseLookup.of_repeats(sound, "key_hash").matched(sound)
     winners = first_sound_records(rivals, table).select("record_id")
     losers = rivals.join(winners, "record_id", "left_anti").select("record_id", F.lit(True).alias("repeated"))
     if check_parents:

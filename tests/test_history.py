@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from holdfast.models import comparison
+from holdfast.operators import skew
 from holdfast.operators.features import usage as usage_operators
 from holdfast.plans.history import backfill_features, features_on
 from holdfast.queries.history import MONTH_ENDS, backfill_feature_snapshots, backtest_churn_scores
@@ -120,5 +122,24 @@ def test_a_backtest_holds_the_model_of_the_day_against_later_labels(spark, reque
                 assert found[day].f1_score == round(float(rates_at(scored, 0.5)["f1_score"]), 4)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_only_repeated_usage_ids_are_sorted(spark, monkeypatch, broadcast_rows):
+    ranked, keep = [], usage_operators.keep_first
+    monkeypatch.setattr(usage_operators, "keep_first", lambda rows, *by: ranked.append(rows) or keep(rows, *by))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    events = [{"usage_id": str(n % 990), "subscription_id": "S", "load_seq": -n, "usage_count": n} for n in range(1000)]
+    subscriptions = table(spark, "subscriptions", [{"subscription_id": "S", "account_id": "A"}])
+    owned = usage_operators.owned_usage(table(spark, "feature_usage", events), subscriptions)
+    assert sorted(row.usage_count for row in owned.collect()) == list(range(10, 1000))
+    assert [rows.count() for rows in ranked] == [20]
+
+
+def test_a_backtest_scores_its_days_in_one_pass(spark, tiny_dir, monkeypatch, usage_joins):
+    passes, measure = [], comparison.score_quality
+    monkeypatch.setattr(comparison, "score_quality", lambda rows, **how: passes.append(rows) or measure(rows, **how))
+    assert backtest_churn_scores(spark, tiny_dir, MONTH_ENDS[3:5]).count() == 2
+    assert (len(passes), len(usage_joins)) == (1, 1)
+
+
 def test_empty_tables_have_no_past(spark, empty_dir):
     assert backtest_churn_scores(spark, empty_dir, MONTH_ENDS[:1]).isEmpty()
